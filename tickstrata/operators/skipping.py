@@ -1,0 +1,35 @@
+"""Turn the values in one DataFrame into a small filter that lets a Parquet scan of another skip row groups."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_RANGES = 256
+MAX_BLOCKS = 10_000
+
+
+def covering_filter(rows: DataFrame, column: str, length: int = 1) -> str:
+    """SQL that holds for every value of an integer or timestamp column in ``rows``, and for few others.
+
+    Trade ids count up within a symbol and times cluster around the present, so a micro-batch lies in a few
+    narrow ranges. The values are summed up in at most MAX_BLOCKS blocks, and the widest gaps are left out.
+    With a ``length``, each value stands for the period of that length which it starts.
+    """
+    is_time = dict(rows.dtypes)[column] == "timestamp"
+    numbers = rows.selectExpr(f"{'unix_micros' if is_time else 'bigint'}({column}) AS number")
+    for bits in range(13, 64, 10):
+        spans = numbers.groupBy(F.shiftright("number", bits)).agg(F.min("number"), F.max("number"))
+        blocks = spans.limit(MAX_BLOCKS + 1).collect()
+        if len(blocks) <= MAX_BLOCKS:
+            break
+    filled = sorted((low, high + length - 1) for _, low, high in blocks if low is not None)
+    by_gap = sorted(range(1, len(filled)), key=lambda index: filled[index - 1][1] - filled[index][0])
+    edges = [0, *sorted(by_gap[: MAX_RANGES - 1]), len(filled)]
+    literal = ("timestamp_micros({}L)" if is_time else "{}L").format
+
+    def search(first: int, end: int) -> str:
+        within = f"{column} >= {literal(filled[edges[first]][0])} AND {column} <= {literal(filled[edges[end] - 1][1])}"
+        middle = (first + end) // 2
+        return within if middle == first else f"{within} AND (({search(first, middle)}) OR ({search(middle, end)}))"
+
+    covered = search(0, len(edges) - 1) if filled else "false"
+    return f"{column} IS NULL OR ({covered})" if len(filled) < len(blocks) else covered

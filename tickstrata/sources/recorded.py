@@ -1,0 +1,46 @@
+"""Recorded tables: a folder that holds one Parquet file or folder per table, named ``<table>.parquet``."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tickstrata import schemas
+from tickstrata.sources.files import Folder
+
+SCHEMAS = {
+    "feed_frames": schemas.FEED_FRAME,
+    "topic_records": schemas.TOPIC_RECORD,
+    "bronze_events": schemas.BRONZE,
+    "silver_trades": schemas.SILVER,
+    "trade_batches": schemas.BATCHED_TRADE,
+    "subscriptions": schemas.SUBSCRIPTION,
+}
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A recorded table under its declared schema, which spares a job to infer it."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A recorded table with whatever columns its files have."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """A growing Parquet folder, or a single file, as a stream of at most ``max_files`` files per batch."""
+    if Folder(spark, path).is_file():
+        # The file source takes folders and patterns only, so name the file by a pattern.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(path)

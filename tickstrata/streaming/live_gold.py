@@ -1,0 +1,62 @@
+"""Gold figures kept current from a stream of trades."""
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tickstrata.layers import gold_updates, silver
+from tickstrata.layers.gold import METRICS, REVENUE, TOP, Gold
+from tickstrata.sources.table import Table
+from tickstrata.streaming.ingest import WATERMARK_DELAY
+from tickstrata.streaming.runner import MERGE_INTERVAL, start, start_batches
+
+
+def start_live_gold(
+    trades: DataFrame,
+    table: Table,
+    gold: Gold,
+    checkpoint: str,
+    interval: str | None = MERGE_INTERVAL,
+    precedence: Sequence[str] = silver.BY_INGESTION,
+    names: Collection[str] = (REVENUE, METRICS, TOP),
+) -> StreamingQuery:
+    """Upsert each micro-batch into a Silver table and update the named Gold tables from what it changed.
+
+    Repeats count once, and a correction takes back what its trade added before, however long ago that was.
+    Silver is the only memory of past trades, so there is no streaming state to outgrow the executors.
+    """
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        silver.merge_newest(table, batch, precedence, batch_id)
+        gold_updates.update(table, gold, names)
+
+    return start_batches(trades, update, [table, gold.minute_totals, gold.tables[REVENUE]], checkpoint, interval)
+
+
+def closed_minutes(trades: DataFrame, delay: int = WATERMARK_DELAY) -> DataFrame:
+    """Totals per symbol and minute of a stream of distinct trades, under a watermark of ``delay`` microseconds."""
+    return (
+        trades.where("event_ts IS NOT NULL")
+        .selectExpr("symbol", "event_ts", "price", "qty")
+        .withWatermark("event_ts", f"{delay} microseconds")
+        .groupBy("symbol", F.window("event_ts", "1 minute"))
+        .agg(
+            F.expr("sum(price * qty) AS notional_volume"),
+            F.expr("count(*) AS trade_count"),
+            F.expr("sum(qty) AS total_qty"),
+        )
+        .selectExpr("symbol", "window.start AS minute", "notional_volume", "trade_count", "total_qty")
+    )
+
+
+def start_closed_minutes(
+    trades: DataFrame, path: str, checkpoint: str, interval: str | None = MERGE_INTERVAL, delay: int = WATERMARK_DELAY
+) -> StreamingQuery:
+    """Append each minute's totals to a Parquet folder once, when the watermark passes the minute's end.
+
+    Trades for a minute that has been written are dropped. The state holds only the open minutes.
+    """
+    writer = closed_minutes(trades, delay).writeStream.outputMode("append").format("parquet")
+    return start(writer.option("path", path), checkpoint, interval)
