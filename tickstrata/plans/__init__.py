@@ -3,3 +3,21 @@
 A plan that stores tables or runs a stream does so in a new scratch folder and returns what was stored.
 Beside a plan stands, where SQL can state it, a ``*_SQL`` constant with the same result in DuckDB's dialect.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every plan by name."""
+    areas = ("ingest", "silver", "gold", "marts", "live", "audits", "market", "learning")
+    modules = [import_module(f"{__name__}.{area}") for area in areas]
+    return {
+        name: plan
+        for module in modules
+        for name, plan in inspect.getmembers(module, inspect.isfunction)
+        if plan.__module__ == module.__name__ and not name.startswith(("_", "stored_"))
+    }
