@@ -7,26 +7,25 @@ from pyspark.sql import functions as F
 _SUM_ERROR = 1e-14
 
 
-def round_value(column: str, digits: int) -> Column:
+def round_value(value: Column, digits: int) -> Column:
     """Round a stored number by its shortest decimal spelling: 2.00005 gives 2.0001.
 
     Spark's ``round`` does this through BigDecimal. Only values close to a half, or too large to scale,
     need that; for all others plain double arithmetic gives the same answer several times faster.
     """
-    scaled = f"({column} * 1e{digits})"
-    return F.expr(
-        f"""if(abs({scaled}) < 1e14 AND abs({scaled} - rint({scaled})) < 0.45d,
-               rint({scaled}) / 1e{digits} + 0d,
-               round({column}, {digits}))"""
-    )
+    scaled = value * 10.0**digits
+    nearest = F.rint(scaled)
+    is_clear = (F.abs(scaled) < 1e14) & (F.abs(scaled - nearest) < 0.45)
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(is_clear, nearest / 10.0**digits + 0.0).otherwise(F.round(value, digits))
 
 
-def round_total(column: str, digits: int) -> Column:
+def round_total(total: Column, digits: int) -> Column:
     """Round a computed sum, mean or ratio as exact decimal arithmetic would.
 
     Doubles that add up to exactly 1.005 on paper can come out a hair below it, by an amount that depends
     on the order of the additions. Moving the value outwards by that hair first decides such halves the
-    same way on every run.
+    same way on every run. The hair never exceeds a ten-thousandth of the last digit that is kept.
     """
-    hair = f"least(abs({column}) * {_SUM_ERROR}, 1e-{digits + 4})"
-    return F.expr(f"round({column} + sign({column}) * {hair}, {digits})")
+    hair = F.least(F.abs(total) * _SUM_ERROR, F.lit(10.0 ** -(digits + 4)))
+    return F.round(total + F.signum(total) * hair, digits)

@@ -1,50 +1,61 @@
-"""UTC time arithmetic on whole microseconds. Arguments are column names or SQL expressions."""
+"""UTC time arithmetic on whole microseconds, so that no result depends on the session's time zone."""
 
-from pyspark.sql import Column
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-MILLISECOND = 1_000
-SECOND = 1_000 * MILLISECOND
-MINUTE = 60 * SECOND
-HOUR = 60 * MINUTE
-DAY = 24 * HOUR
+MILLISECOND = timedelta(milliseconds=1)
+SECOND = timedelta(seconds=1)
+MINUTE = timedelta(minutes=1)
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
 
-# ISO-8601 as feeds nearly always spell it, and in general: year, month, day, hour, minute, second, zone.
-_FULL_ISO = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+# ISO-8601 as feeds nearly always spell it, which Spark can cast as it stands.
+_FULL_ISO = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)$"
+# ISO-8601 in general. The groups are year, month, day, hour, minute, second and zone; below are their defaults.
 _ANY_ISO = (
-    "^([0-9]{4})-?([0-9]{2})-?([0-9]{2})"
-    "(?:[T ]([0-9]{2})(?::?([0-9]{2})(?::?([0-9]{2}(?:[.,][0-9]+)?))?)?(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$"
+    r"^(\d{4})-?(\d\d)-?(\d\d)"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d(?:[.,]\d+)?))?)?(Z|[+-]\d\d(?::?\d\d)?)?)?$"
 )
 _ISO_DEFAULTS = ("", "", "", "00", "00", "00", "Z")
 
 
-def instant(micros: int) -> Column:
-    """The timestamp that lies a number of microseconds after 1970."""
-    return F.expr(f"timestamp_micros({micros}L)")
+def micros(length: timedelta) -> int:
+    """A length of time in whole microseconds."""
+    return length // timedelta(microseconds=1)
+
+
+def ticks(rows: DataFrame, column: str) -> Column:
+    """A timestamp column as microseconds since 1970, and any other column as it is."""
+    return F.unix_micros(column) if isinstance(rows.schema[column].dataType, TimestampType) else F.col(column)
 
 
-def shift_time(column: str, micros: int) -> Column:
-    """A timestamp moved by a length of time."""
-    return F.expr(f"timestamp_micros(unix_micros({column}) + {micros}L)")
+def tick_range(rows: DataFrame, column: str) -> tuple[int, int] | None:
+    """The least and greatest ``ticks`` of a column, or None if it has no values. This runs a job."""
+    least, greatest = rows.select(F.min(ticks(rows, column)), F.max(ticks(rows, column))).first()
+    return None if least is None else (least, greatest)
 
 
-def _floor_micros(column: str, length: int) -> str:
-    return f"(unix_micros({column}) - pmod(unix_micros({column}), {length}L))"
+def _period_start(time: Column | str, length: timedelta) -> Column:
+    moment = F.unix_micros(time)
+    return moment - F.pmod(moment, micros(length))
 
 
-def floor_time(column: str, length: int) -> Column:
+def floor_time(time: Column | str, length: timedelta) -> Column:
     """The start of the UTC period of the given length that holds a timestamp."""
-    return F.expr(f"timestamp_micros({_floor_micros(column, length)})")
+    return F.timestamp_micros(_period_start(time, length))
 
 
-def period_number(column: str, length: int) -> Column:
+def period_number(time: Column | str, length: timedelta) -> Column:
     """How many whole periods of the given length lie between 1970 and a timestamp."""
-    return F.expr(f"{_floor_micros(column, length)} div {length}L")
+    return F.call_function("div", _period_start(time, length), F.lit(micros(length)))
 
 
-def utc_date(column: str) -> Column:
+def utc_date(time: Column | str) -> Column:
     """The UTC calendar date of a timestamp."""
-    return F.expr(f"date_from_unix_date(int({_floor_micros(column, DAY)} div {DAY}L))")
+    return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
 def parse_instant(column: str) -> Column:
@@ -52,20 +63,16 @@ def parse_instant(column: str) -> Column:
 
     A bare cast would also take a lone year or time of day, and read zoneless text in the session's zone.
     """
-    parts = ", ".join(
-        f"coalesce(nullif(regexp_extract({column}, '{_ANY_ISO}', {group}), ''), '{default}')"
+    text = F.col(column)
+    parts = [
+        F.regexp_replace(F.regexp_extract(text, _ANY_ISO, group), "^$", default)
         for group, default in enumerate(_ISO_DEFAULTS, start=1)
-    )
-    return F.expr(
-        f"""try_cast(CASE
-            WHEN {column} RLIKE '{_FULL_ISO}' THEN {column}
-            WHEN {column} RLIKE '{_ANY_ISO}'
-                THEN replace(format_string('%s-%s-%sT%s:%s:%s%s', {parts}), ',', '.')
-        END AS timestamp_ltz)"""
-    )
+    ]
+    respelled = F.translate(F.format_string("%s-%s-%sT%s:%s:%s%s", *parts), ",", ".")
+    return F.when(text.rlike(_FULL_ISO), text).when(text.rlike(_ANY_ISO), respelled).try_cast("timestamp_ltz")
 
 
-def format_instant(column: str) -> Column:
+def format_instant(time: Column | str) -> Column:
     """A timestamp as UTC ISO-8601 text with all six digits of its microseconds."""
-    utc = f"timestampadd(MICROSECOND, unix_micros({column}), timestamp_ntz'1970-01-01 00:00:00')"
-    return F.date_format(F.expr(utc), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr("timestamp_ntz'1970-01-01'"))
+    return F.date_format(utc_clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
+from tickstrata.functions.naming import named
 from tickstrata.functions.time import format_instant
 from tickstrata.schemas import ENVELOPE, TEXT, WIRE_TRADE, struct, widen
 
@@ -12,7 +13,7 @@ ANY_ENTRY = struct(side=TEXT)
 
 IS_TRADE_EVENT = "message.channel = 'trade' AND message.type IN ('update', 'snapshot')"
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_fault')"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_fault"}
 
 
 def with_message(
@@ -23,46 +24,49 @@ def with_message(
     A missing or ill-typed field is null and leaves its neighbours intact. ``entry`` is the type to read
     the entries of ``data`` as, or None to skip them. ``extra_fields`` are further top-level fields.
 
-    Clean text is parsed once. Text with a fault is checked again for its syntax alone, and is read entry by
-    entry only if the fault spoiled its whole list. The result passes through a generator, which keeps
-    later filters from being rewritten into further parses.
+    Clean text is parsed once. Spark reports bad syntax and a wrong type alike, so text with a fault is parsed
+    a second time with text fields only, which any value fits and only bad syntax can fail.
     """
+    text, extra_fields = F.col(column).cast("string"), extra_fields or struct()
+    data = struct() if entry is None else struct(data=ArrayType(entry))
+    is_clean = _is_one_object("_typed")
+    parsed = mended = F.expr("get(_typed.items, 0)")
+    if entry is not None:
+        has_list = F.expr("_typed.closed AND get(_typed.items, 0).data IS NOT NULL")
+        mended = F.when(has_list, parsed).otherwise(_parse_entry_by_entry(text, entry, extra_fields))
+    message = F.when(is_clean, parsed).when(_is_one_object("_untyped"), mended)
+    return (
+        rows.withColumn("_typed", _parse_enclosed(text, widen(ENVELOPE, data, extra_fields)))
+        .withColumn("_untyped", F.when(is_clean, None).otherwise(_parse_enclosed(text, ENVELOPE)))
+        # Filters cannot move below a generator. If they could, each would repeat the parse.
+        .withColumn("message", F.explode_outer(F.array(message)))
+        .drop("_typed", "_untyped")
+    )
 
-    def message_type(element: DataType | None) -> StructType:
-        data = struct() if entry is None else struct(data=ArrayType(element))
-        return widen(ENVELOPE, data, extra_fields or struct())
 
-    text = f"string({column})"
-    intact, salvaged = "parsed.closed", _parse(text, message_type(TEXT))
-    if entry is not None:
-        intact += " AND get(parsed.items, 0).data IS NOT NULL"
-        entries = f"transform(loose.data, item -> if(startswith(item, '{{'), {_parse('item', entry)}, NULL))"
-        fields = [f"{entries if n == 'data' else f'loose.`{n}`'} AS `{n}`" for n in message_type(entry).names]
-        salvaged = f"transform(array({salvaged}), loose -> struct({', '.join(fields)}))[0]"
-    flawless = "{0}._fault IS NULL AND {0}.closed AND size({0}.items) = 1 AND get({0}.items, 0) IS NOT NULL"
-    message = f"""transform({_parse_enclosed(text, message_type(entry))}, parsed -> CASE
-        WHEN {flawless.format("parsed")} THEN parsed.items[0]
-        WHEN exists({_parse_enclosed(text, ENVELOPE)}, syntax -> {flawless.format("syntax")})
-            THEN if({intact}, get(parsed.items, 0), {salvaged})
-    END)"""
-    return rows.selectExpr("*", f"explode_outer({message}) AS message")
+def _parse_enclosed(text: Column, schema: StructType) -> Column:
+    """Parse text inside a wrapper, because ``from_json`` alone ignores whatever follows the first value."""
+    wrapper = struct(items=ArrayType(schema), closed=BooleanType(), _fault=TEXT)
+    return F.from_json(F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')), wrapper, _STRICT_JSON)
 
 
-def _parse(text: str, data_type: DataType) -> str:
-    return f"from_json({text}, '{data_type.simpleString()}', {_STRICT})"
+def _is_one_object(enclosed: str) -> Column:
+    is_whole = f"{enclosed}._fault IS NULL AND {enclosed}.closed"
+    return F.expr(f"{is_whole} AND size({enclosed}.items) = 1 AND get({enclosed}.items, 0) IS NOT NULL")
 
 
-def _parse_enclosed(text: str, schema: StructType) -> str:
-    """Parse text inside a wrapper, because ``from_json`` alone ignores whatever follows the first value."""
-    wrapper = struct(items=ArrayType(schema), closed=BooleanType(), _fault=TEXT)
-    wrapped = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
-    return f"array({_parse(wrapped, wrapper)})"
+def _parse_entry_by_entry(text: Column, entry: DataType, extra_fields: StructType) -> Column:
+    """Parse a message whose list holds something other than objects, for which Spark would drop the whole list."""
+
+    def parse_entry(item: Column) -> Column:
+        return F.when(item.startswith("{"), F.from_json(item, entry, _STRICT_JSON))
+
+    loose = F.from_json(text, widen(ENVELOPE, struct(data=ArrayType(TEXT)), extra_fields), _STRICT_JSON)
+    return F.transform(F.array(loose), lambda m: m.withField("data", F.transform(m["data"], parse_entry)))[0]
 
 
 def trade_message() -> Column:
     """The JSON text of an update that carries the one trade in a typed trade row."""
     fields = [name for name in WIRE_TRADE.names if name != "timestamp"]
     entry = F.struct(*fields, format_instant("event_ts").alias("timestamp"))
-    return F.to_json(
-        F.struct(F.lit("trade").alias("channel"), F.lit("update").alias("type"), F.array(entry).alias("data"))
-    )
+    return F.to_json(F.struct(*named(channel=F.lit("trade"), type=F.lit("update"), data=F.array(entry))))

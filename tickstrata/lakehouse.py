@@ -1,31 +1,33 @@
 """One deployment: where its tables lie, and its jobs wired to them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tickstrata.layers import silver
+from tickstrata.layers import silver, staging
 from tickstrata.layers.bronze import Bronze
 from tickstrata.layers.gold import Gold
 from tickstrata.layers.marts import Marts
-from tickstrata.quality.gate import GateReport, refresh_marts
+from tickstrata.layers.tape import Tape
+from tickstrata.quality import gate
 from tickstrata.schemas import SILVER
-from tickstrata.session import scratch_folder
+from tickstrata.sources.scratch import scratch_folder
 from tickstrata.sources.table import Table
 from tickstrata.sources.topic import FolderTopic, Topic
 from tickstrata.streaming import ingest
-from tickstrata.streaming.runner import INGEST_INTERVAL, MERGE_INTERVAL, ONCE
+from tickstrata.streaming.runner import INGEST_INTERVAL, MERGE_INTERVAL, NO_PAUSE, ONCE
 
-AREAS = ("topic", "bronze", "silver", "gold", "marts", "quarantine", "live", "checkpoints")
+AREAS = ("topic", "bronze", "silver", "tape", "gold", "marts", "quarantine", "live", "checkpoints")
 
 
 class Lakehouse:
     """Every area lies in a folder of its name under ``root``, unless ``paths`` names another place for it.
 
-    Among deliveries of a trade the one with the latest log time wins, so rebuilding Bronze from the topic
-    gives the same Silver.
+    By default the delivery of a trade with the latest log time wins, so rebuilding Bronze from the topic gives
+    the same Silver.
     """
 
     def __init__(
@@ -34,35 +36,60 @@ class Lakehouse:
         root: str,
         paths: Mapping[str, str] | None = None,
         topic: Topic | None = None,
-        keys: tuple[str, ...] = silver.TRADE_KEY,
+        keys: Sequence[str] = silver.TRADE_KEY,
+        precedence: Sequence[str] = silver.BY_LOG_TIME,
     ):
         self.spark = spark
         self.paths = {area: f"{root}/{area}" for area in AREAS} | dict(paths or {})
+        self.precedence = precedence
         self.topic = topic or FolderTopic(self.paths["topic"])
         self.bronze = Bronze(spark, self.paths["bronze"])
-        self.silver = silver.silver_table(spark, self.paths["silver"], keys, silver.BY_LOG_TIME)
+        self.silver = silver.silver_table(spark, self.paths["silver"], keys, precedence)
+        self.tape = Tape(spark, self.paths["tape"])
         self.gold = Gold(spark, self.paths["gold"])
         self.marts = Marts(spark, self.paths["marts"])
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession, topic: Topic | None = None) -> "Lakehouse":
-        return cls(spark, scratch_folder(spark), topic=topic)
+    def in_scratch(cls, spark: SparkSession, **options) -> "Lakehouse":
+        """A new, empty lakehouse in scratch space."""
+        return cls(spark, scratch_folder(spark), **options)
 
     @property
     def tables(self) -> dict[str, Table]:
-        """The versioned tables by name."""
+        """The versioned tables of the main layers by name."""
         return {"silver": self.silver} | self.gold.tables | self.marts.tables
 
+    def table(self, name: str) -> Table:
+        """One of ``tables``, or any other by its area and folder, such as ``live/ticker``."""
+        area, _, folder = name.partition("/")
+        if folder and area in self.paths:
+            return Table(self.spark, f"{self.paths[area]}/{folder}")
+        if name not in self.tables:
+            raise LookupError(f"there is no table {name}; choose from {', '.join(self.tables)}")
+        return self.tables[name]
+
     def checkpoint(self, job: str) -> str:
         return f"{self.paths['checkpoints']}/{job}"
 
+    def trades(self) -> DataFrame:
+        """The current rows of Silver, none before its first write."""
+        return self.silver.read_or_empty(SILVER)
+
     def quarantine(self, name: str, rejects: DataFrame) -> DataFrame:
         """Replace a quarantine table and return what it holds."""
-        table = Table(self.spark, f"{self.paths['quarantine']}/{name}")
+        table = self.table(f"quarantine/{name}")
         table.replace(rejects)
         return table.read()
 
-    def start_publisher(self, frames: DataFrame, interval: str | None = "0 seconds") -> StreamingQuery:
+    def register_views(self) -> None:
+        """Offer the stored tables and the staging views to ``spark.sql``, as they stand now."""
+        staging.register_views(self.trades(), self.gold)
+        for name, table in self.tables.items():
+            if table.exists():
+                table.read().createOrReplaceTempView(name)
+
+    def start_publisher(self, frames: DataFrame, interval: str | None = NO_PAUSE) -> StreamingQuery:
+        """Publish the trade events of a stream of feed frames to the topic."""
         return ingest.start_publisher(frames, self.topic, self.checkpoint("publisher"), interval)
 
     def start_bronze(
@@ -71,18 +98,37 @@ class Lakehouse:
         batch_limit: int | None = None,
         extra_fields: StructType | None = None,
     ) -> StreamingQuery:
+        """Append the topic to Bronze."""
         records = self.topic.read_stream(self.spark, batch_limit)
         return ingest.start_bronze(records, self.bronze, self.checkpoint("bronze"), interval, extra_fields)
 
-    def start_silver(self, interval: str | None = MERGE_INTERVAL, batch_limit: int | None = None) -> StreamingQuery:
+    def start_silver(
+        self,
+        interval: str | None = MERGE_INTERVAL,
+        batch_limit: int | None = None,
+        with_gold: bool = False,
+        with_tape: bool = False,
+    ) -> StreamingQuery:
+        """Upsert Bronze into Silver, and if asked update Gold and the tape after every micro-batch."""
+        trades = silver.flatten(self.bronze.read_stream(batch_limit))
+        followers = {"gold": self.gold if with_gold else None, "tape": self.tape if with_tape else None}
+        return ingest.start_silver(trades, self.silver, self.checkpoint("silver"), interval, self.precedence, **followers)
+
+    def start_silver_dropping_late(
+        self, delay: timedelta, interval: str | None = MERGE_INTERVAL, batch_limit: int | None = None
+    ) -> StreamingQuery:
+        """Upsert Bronze into Silver under a watermark, in place of ``start_silver``."""
         trades = silver.flatten(self.bronze.read_stream(batch_limit))
-        return ingest.start_silver(trades, self.silver, self.checkpoint("silver"), interval, silver.BY_LOG_TIME)
+        return ingest.start_silver_dropping_late(trades, self.silver, self.checkpoint("silver"), interval, delay)
+
+    def refresh_marts(self, subscriptions: DataFrame, alert: gate.Alert = gate.log_alert) -> gate.GateReport:
+        """Build the marts from stored Gold and test them."""
+        return gate.refresh_marts(self.trades(), subscriptions, self.gold, self.marts, alert)
 
-    def run_once(self, frames: DataFrame, subscriptions: DataFrame) -> GateReport:
+    def run_once(self, frames: DataFrame, subscriptions: DataFrame) -> gate.GateReport:
         """Carry whatever is new in a stream of feed frames through every layer, up to the tested marts."""
         self.start_publisher(frames, ONCE).awaitTermination()
         self.start_bronze(ONCE).awaitTermination()
         self.start_silver(ONCE).awaitTermination()
-        trades = self.silver.read_or_empty(SILVER)
-        self.gold.refresh(trades)
-        return refresh_marts(trades, subscriptions, self.gold, self.marts)
+        self.gold.refresh(self.trades())
+        return self.refresh_marts(subscriptions)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickstrata.functions.naming import named
 from tickstrata.functions.time import utc_date
 from tickstrata.functions.wire import with_message
 from tickstrata.operators.keyed import numbered_top
@@ -52,16 +53,18 @@ class Bronze:
             self._folder.publish_text(f"_schemas/{hashlib.sha256(text.encode()).hexdigest()}.json", text)
 
     def schema(self) -> StructType:
-        if schemas := self._schemas():
-            return widen(*schemas)
-        raise FileNotFoundError(f"there is no Bronze table at {self.path}")
+        """All columns that any job has written, with the partition column last, where Spark reads it."""
+        schemas = self._schemas()
+        if not schemas:
+            raise FileNotFoundError(f"there is no Bronze table at {self.path}")
+        return StructType(sorted(widen(*schemas), key=lambda field: field.name == "ingest_date"))
 
     def read(self) -> DataFrame:
         """All rows under the merged schema. Rows from before a column was added have null in it."""
         return self.spark.read.schema(self.schema()).parquet(self.path)
 
     def read_stream(self, max_files: int | None = None) -> DataFrame:
-        return stream_parquet(self.spark, self.path, self.read().schema, max_files)
+        return stream_parquet(self.spark, self.path, self.schema(), max_files)
 
     def _schemas(self) -> list[StructType]:
         texts = [self._folder.read_text(f"_schemas/{name}") for name in self._folder.names("_schemas/*.json")]
@@ -70,14 +73,8 @@ class Bronze:
 
 def sample_report(bronze: DataFrame, rows: int = 3) -> DataFrame:
     """A few rows of Bronze beside its row count and column names."""
-    return bronze.limit(rows).select(
-        bronze.selectExpr("count(*)").scalar().alias("total_rows"),
-        F.lit(",".join(bronze.columns)).alias("column_names"),
-        "kafka_ts",
-        "ingested_at",
-        "channel",
-        "type",
-    )
+    whole = named(total_rows=bronze.select(F.count("*")).scalar(), column_names=F.lit(",".join(bronze.columns)))
+    return bronze.limit(rows).select(*whole, "kafka_ts", "ingested_at", "channel", "type")
 
 
 def append_history(bronze: DataFrame, last: int = 10) -> DataFrame:
@@ -85,7 +82,7 @@ def append_history(bronze: DataFrame, last: int = 10) -> DataFrame:
 
     Version numbers and sizes are counted back from the table's totals, so only the listed versions are sorted.
     """
-    appends = bronze.groupBy(F.col("ingested_at").alias("committed_at")).agg(F.expr("count(*) AS rows_added"))
+    appends = bronze.groupBy("ingested_at").count().toDF("committed_at", "rows_added")
     totals = appends.selectExpr("struct(count(*) AS versions, sum(rows_added) AS size)").scalar()
     return (
         numbered_top(appends, [F.desc("committed_at")], last)

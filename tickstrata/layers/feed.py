@@ -1,20 +1,17 @@
 """The feed and the topic: which frames get published, which are turned away, and what the topic holds."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tickstrata.functions.naming import named
 from tickstrata.functions.wire import IS_TRADE_EVENT, trade_message, with_message
 from tickstrata.schemas import DOUBLE, TEXT, struct
 
 
 def trade_event_records(frames: DataFrame) -> DataFrame:
     """The trade events among the feed's frames as topic records. Each keeps its text, byte for byte."""
-    return (
-        with_message(frames, "payload", entry=None)
-        .where(IS_TRADE_EVENT)
-        .selectExpr(
-            "frame_id AS log_offset", "0L AS log_partition", "received_at AS kafka_ts", "binary(payload) AS payload"
-        )
+    events = with_message(frames, "payload", entry=None).where(IS_TRADE_EVENT)
+    return events.select(
+        named(log_offset="frame_id", log_partition="0L", kafka_ts="received_at", payload="binary(payload)")
     )
 
 
@@ -25,22 +22,15 @@ def rejected_frames(frames: DataFrame) -> DataFrame:
         WHEN message.channel IS NULL THEN 'no_channel'
         WHEN message.channel != 'trade' THEN 'other_channel'
         ELSE 'other_type'
-    END"""
-    return (
-        with_message(frames, "payload", entry=None)
-        .where(f"({IS_TRADE_EVENT}) IS NOT TRUE")
-        .selectExpr("frame_id", "received_at", f"{reason} AS reason", "payload")
-    )
+    END AS reason"""
+    others = with_message(frames, "payload", entry=None).where(f"({IS_TRADE_EVENT}) IS NOT TRUE")
+    return others.selectExpr("frame_id", "received_at", reason, "payload")
 
 
 def replay_records(trades: DataFrame) -> DataFrame:
     """Typed trades as topic records again, one message per trade."""
-    return trades.select(
-        F.col("trade_id").alias("log_offset"),
-        F.expr("0L AS log_partition"),
-        F.current_timestamp().alias("kafka_ts"),
-        trade_message().cast("binary").alias("payload"),
-    )
+    payload = trade_message().cast("binary")
+    return trades.select(named(log_offset="trade_id", log_partition="0L", kafka_ts="now()", payload=payload))
 
 
 def peek_trades(records: DataFrame) -> DataFrame:
@@ -48,10 +38,11 @@ def peek_trades(records: DataFrame) -> DataFrame:
     line = """concat(
         rpad(symbol, greatest(length(symbol), 8)),
         ' price=', coalesce(string(price), '?'),
-        ' qty=', coalesce(string(qty), '?'))"""
+        ' qty=', coalesce(string(qty), '?')
+    ) AS line"""
     return (
         with_message(records, "payload", struct(symbol=TEXT, price=DOUBLE, qty=DOUBLE))
         .selectExpr("log_partition", "log_offset", "posexplode(message.data) AS (position, entry)")
         .selectExpr("* EXCEPT (entry)", "coalesce(entry.symbol, '?') AS symbol", "entry.price", "entry.qty")
-        .selectExpr("*", f"{line} AS line")
+        .selectExpr("*", line)
     )

@@ -1,28 +1,26 @@
 """Gold: traded value per minute, metrics per symbol, and the largest trades."""
 
-import time
+from collections.abc import Collection
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstrata import schemas
-from tickstrata.functions.time import MINUTE, floor_time, instant
-from tickstrata.operators.keyed import numbered_top
-from tickstrata.operators.ordered import Total, with_totals
+from tickstrata.functions.naming import named
+from tickstrata.functions.time import MINUTE, floor_time
 from tickstrata.session import cached, concurrently
 from tickstrata.sources.commits import Layout
 from tickstrata.sources.table import Table
 
 TOP_COUNT = 100
 
-REVENUE, METRICS, TOP = "revenue_per_minute", "symbol_metrics", "top_trades"
-MINUTE_LAYOUT = Layout(keys=("minute", "symbol"))
-_TABLES = {
-    REVENUE: (schemas.REVENUE_PER_MINUTE, MINUTE_LAYOUT),
-    METRICS: (schemas.SYMBOL_METRICS, Layout(keys=("symbol",))),
-    TOP: (schemas.TOP_TRADES, Layout()),
-}
+REVENUE, METRICS, TOP = GOLD_TABLES = ("revenue_per_minute", "symbol_metrics", "top_trades")
+MINUTE_KEY = ("minute", "symbol")
+
+_SCHEMAS = {REVENUE: schemas.REVENUE_PER_MINUTE, METRICS: schemas.SYMBOL_METRICS, TOP: schemas.TOP_TRADES}
+_KEYS = {REVENUE: MINUTE_KEY, METRICS: ("symbol",), TOP: ()}
 _TOTALS = {
     "notional_volume": "sum(price * qty)",
     "trade_count": "count(*)",
@@ -34,26 +32,22 @@ _TOTALS = {
 
 def minute_totals(trades: DataFrame) -> DataFrame:
     """Sums and counts per symbol and UTC minute. Null symbols and null minutes are groups like any other."""
-    return trades.groupBy("symbol", floor_time("event_ts", MINUTE).alias("minute")).agg(*_trade_totals())
-
-
-def _trade_totals() -> list[Column]:
-    return [F.expr(f"{sql} AS {name}") for name, sql in _TOTALS.items()]
+    return trades.groupBy("symbol", floor_time("event_ts", MINUTE).alias("minute")).agg(*named(**_TOTALS))
 
 
 def revenue_per_minute(trades: DataFrame) -> DataFrame:
+    """Traded value, trades and quantity per symbol and UTC minute."""
     return minute_totals(trades).drop("buy_count", "sell_count")
 
 
 def symbol_metrics(trades: DataFrame) -> DataFrame:
     """Totals, volume-weighted average price and buy/sell ratio per symbol. A zero divisor gives null."""
-    return _with_ratios(trades.groupBy("symbol").agg(*_trade_totals()))
+    return _with_ratios(trades.groupBy("symbol").agg(*named(**_TOTALS)))
 
 
 def symbol_metrics_from_minutes(minutes: DataFrame) -> DataFrame:
     """The same as ``symbol_metrics``, rolled up from ``minute_totals``."""
-    sums = [F.expr(f"sum({name}) AS {name}") for name in _TOTALS]
-    return _with_ratios(minutes.groupBy("symbol").agg(*sums))
+    return _with_ratios(minutes.groupBy("symbol").agg(*(F.sum(name).alias(name) for name in _TOTALS)))
 
 
 def _with_ratios(totals: DataFrame) -> DataFrame:
@@ -75,6 +69,7 @@ def with_notional(trades: DataFrame) -> DataFrame:
 
 
 def largest_first() -> list[Column]:
+    """The order of the top list. It is total, so the list is the same on every run."""
     return [F.desc_nulls_last("notional"), F.asc("trade_id"), F.asc("symbol")]
 
 
@@ -83,8 +78,9 @@ def top_trades(trades: DataFrame, n: int = TOP_COUNT) -> DataFrame:
     return with_notional(trades).orderBy(*largest_first()).limit(n)
 
 
-def stamped(rows: DataFrame, at: Column | None = None) -> DataFrame:
-    return rows.withColumn("gold_processed_at", F.current_timestamp() if at is None else at)
+def stamped(rows: DataFrame, at: datetime | None = None) -> DataFrame:
+    """Add the time of processing that every Gold row carries."""
+    return rows.withColumn("gold_processed_at", F.current_timestamp() if at is None else F.lit(at))
 
 
 class Gold:
@@ -92,65 +88,30 @@ class Gold:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.tables = {name: Table(spark, f"{path}/{name}", layout) for name, (_, layout) in _TABLES.items()}
-        self.minute_totals = Table(spark, f"{path}/minute_totals", MINUTE_LAYOUT)
+        self.tables = {name: Table(spark, f"{path}/{name}", Layout(keys)) for name, keys in _KEYS.items()}
+        self.minute_totals = Table(spark, f"{path}/minute_totals", Layout(MINUTE_KEY))
 
     def read(self, name: str) -> DataFrame:
         """A table's rows. There are none until Silver has had trades."""
-        return self.tables[name].read_or_empty(_TABLES[name][0])
+        return self.tables[name].read_or_empty(_SCHEMAS[name])
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table by stamped rows and return what it then holds."""
-        self.tables[name].replace(stamped(rows))
+    def rebuild(self, name: str, silver: DataFrame) -> DataFrame:
+        """Replace one table from all of Silver and return what it then holds."""
+        compute = {REVENUE: revenue_per_minute, METRICS: symbol_metrics, TOP: top_trades}[name]
+        self.tables[name].replace(stamped(compute(silver)))
         return self.tables[name].read()
 
-    def refresh(self, silver: DataFrame, names: tuple[str, ...] = (REVENUE, METRICS, TOP)) -> bool:
+    def refresh(self, silver: DataFrame, names: Collection[str] = GOLD_TABLES) -> bool:
         """Replace the tables from all of Silver, in two scans of it. If it is empty, write nothing and say so."""
         if silver.isEmpty():
             return False
-        now = instant(time.time_ns() // 1000)
+        now = datetime.now(UTC)
         with cached(minute_totals(silver)) as minutes:
             contents = {
-                REVENUE: minutes.drop("buy_count", "sell_count").sortWithinPartitions(*MINUTE_LAYOUT.keys),
+                REVENUE: minutes.drop("buy_count", "sell_count").sortWithinPartitions(*MINUTE_KEY),
                 METRICS: symbol_metrics_from_minutes(minutes),
                 TOP: top_trades(silver),
             }
-            concurrently(self.spark, *(partial(self.tables[n].replace, stamped(contents[n], now)) for n in names))
+            writes = [partial(self.tables[name].replace, stamped(contents[name], now)) for name in names]
+            concurrently(self.spark, *writes)
         return True
-
-    def summary(self) -> DataFrame:
-        """One row per stored table: its size, and the trades and value that it covers."""
-        revenue, metrics, top = (coverage(name, self.read(name)) for name in _TABLES)
-        return revenue.union(metrics).union(top).where("row_count > 0")
-
-    def report(self, n: int = 10) -> DataFrame:
-        """Three numbered sections: the n latest minute rows, every symbol's totals, and the n largest trades."""
-        latest = [F.desc_nulls_last("minute"), F.asc_nulls_last("symbol")]
-        minutes = numbered_top(self.read(REVENUE), latest, n).selectExpr(
-            f"'{REVENUE}' AS section",
-            "position",
-            "symbol",
-            "minute AS ts",
-            "bigint(NULL) AS trade_id",
-            "trade_count",
-            "notional_volume AS notional",
-        )
-        spelled = self.read(METRICS).selectExpr("*", "int(symbol IS NULL) AS unnamed", "nvl(symbol, '') AS name")
-        symbols = with_totals(spelled, [], ["unnamed", "name"], {"position": Total("sum", "1")}).selectExpr(
-            f"'{METRICS}'", "int(position)", "symbol", "NULL", "NULL", "trade_count", "notional_volume"
-        )
-        trades = numbered_top(self.read(TOP), largest_first(), n).selectExpr(
-            f"'{TOP}'", "position", "symbol", "event_ts", "trade_id", "1L", "notional"
-        )
-        return minutes.union(symbols).union(trades)
-
-
-def coverage(name: str, rows: DataFrame) -> DataFrame:
-    """One row for a table of trades or of their totals: its size, and the trades and value that it covers."""
-    trades, value = ("trade_count", "notional_volume") if "trade_count" in rows.columns else ("1", "price * qty")
-    return rows.agg(
-        F.lit(name).alias("table_name"),
-        F.expr("count(*) AS row_count"),
-        F.expr(f"coalesce(sum({trades}), 0) AS trade_count"),
-        F.expr(f"sum({value}) AS notional"),
-    )

@@ -10,19 +10,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstrata.functions.time import MINUTE, floor_time
+from tickstrata.functions.time import MINUTE, floor_time, utc_date
 from tickstrata.layers import gold
-from tickstrata.layers.gold import METRICS, REVENUE, TOP, Gold
+from tickstrata.layers.gold import GOLD_TABLES, METRICS, MINUTE_KEY, REVENUE, TOP, Gold
 from tickstrata.operators.keyed import join_on
-from tickstrata.operators.skipping import covering_filter
 from tickstrata.session import cached, concurrently
 from tickstrata.sources.commits import WRITE, Commit
-from tickstrata.sources.table import DELETED, Table
+from tickstrata.sources.snapshot import DELETED, Snapshot
+from tickstrata.sources.table import Table
 
 SOURCE_VERSION = "source_version"
 
 
-def update(silver: Table, target: Gold, names: Collection[str] = (REVENUE, METRICS, TOP)) -> None:
+def update(silver: Table, target: Gold, names: Collection[str] = GOLD_TABLES) -> None:
     """Update the named Gold tables side by side."""
     updates = {
         REVENUE: partial(update_minutes, silver, target.tables[REVENUE]),
@@ -36,7 +36,7 @@ def _pending(source: Table, target: Table) -> tuple[list[Commit], bool]:
     """The source's commits that the target doesn't reflect yet, and whether it must be rebuilt from scratch."""
     reflected = target.head().properties.get(SOURCE_VERSION)
     if reflected is None:
-        return source.commits(after=source.head().version - 1), True
+        return source.last_commits(1), True
     commits = source.commits(after=reflected)
     return commits, any(commit.operation == WRITE for commit in commits)
 
@@ -47,27 +47,34 @@ def update_minutes(
     """Update a table of totals per symbol and minute.
 
     The groups that merged trades entered or left are summed again from their trades, and those left empty are
-    deleted. Subtracting old values instead would let rounding errors pile up.
+    deleted. Subtracting old values instead would let rounding errors pile up. Only the dates of those groups
+    are read, so Silver's ``event_date`` must be that of ``event_ts``, as every merge sets it.
     """
     commits, rebuild = _pending(silver, target)
     if not commits:
         return
-    version, group = commits[-1].version, ["symbol", "minute"]
-    trades = silver.read(version)
+    current, progress = silver.snapshot(commits[-1].version), {SOURCE_VERSION: commits[-1].version}
     if rebuild:
-        target.replace(gold.stamped(aggregate(trades)), {SOURCE_VERSION: version})
+        target.replace(gold.stamped(aggregate(current.rows())), progress)
         return
-    minute = floor_time("event_ts", MINUTE).alias("minute")
     entered = silver.merged_rows(commits)
-    left = silver.lookup(entered, commits[0].version - 1)
-    with cached(entered.select("symbol", minute).union(left.select("symbol", minute)).distinct()) as touched:
-        # Counting fills the cache, so Spark knows the groups' real size before it plans the join with Silver.
-        if touched.count() and silver.worth_skipping(version):
-            trades = trades.where(covering_filter(touched.selectExpr("minute AS event_ts"), "event_ts", MINUTE))
-        members = join_on(trades.select("*", minute), touched, group, "semi").drop("minute")
-        totals = join_on(touched, aggregate(members), group, "left")
-        totals = gold.stamped(totals).withColumn(DELETED, F.expr("trade_count IS NULL"))
-        target.upsert(totals, {SOURCE_VERSION: version})
+    left = silver.snapshot(commits[0].version - 1).lookup(entered)
+    moved = entered.select("symbol", "event_ts").union(left.select("symbol", "event_ts"))
+    with cached(_with_minute(moved).drop("event_ts").distinct()) as groups:
+        totals = join_on(groups, aggregate(_trades_in(current, groups)), MINUTE_KEY, "left")
+        target.upsert(gold.stamped(totals).withColumn(DELETED, F.isnull("trade_count")), progress)
+
+
+def _with_minute(trades: DataFrame) -> DataFrame:
+    return trades.withColumn("minute", floor_time("event_ts", MINUTE))
+
+
+def _trades_in(silver: Snapshot, groups: DataFrame) -> DataFrame:
+    """The trades of cached groups. Listing their dates fills the cache, so Spark plans the join by its real size."""
+    dates, earliest = groups.select(F.collect_set(F.struct(utc_date("minute"))), F.min(F.unix_micros("minute"))).first()
+    is_recent = F.isnull("event_ts") | (F.col("event_ts") >= F.timestamp_micros(F.lit(earliest or 0)))
+    trades = silver.on_dates([day for (day,) in dates]).where(is_recent)
+    return join_on(_with_minute(trades), groups, MINUTE_KEY, "semi").drop("minute")
 
 
 def update_symbol_metrics(silver: Table, minutes: Table, target: Table) -> None:
@@ -78,26 +85,25 @@ def update_symbol_metrics(silver: Table, minutes: Table, target: Table) -> None:
     update_minutes(silver, minutes, gold.minute_totals)
     commits, _ = _pending(minutes, target)
     if commits:
-        version = commits[-1].version
-        target.replace(gold.stamped(gold.symbol_metrics_from_minutes(minutes.read(version))), {SOURCE_VERSION: version})
+        metrics = gold.symbol_metrics_from_minutes(minutes.read(commits[-1].version))
+        target.replace(gold.stamped(metrics), {SOURCE_VERSION: commits[-1].version})
 
 
 def update_top_trades(silver: Table, target: Table, n: int = gold.TOP_COUNT) -> None:
     """Update the list of the n largest trades.
 
-    The old list and the merged trades normally decide the new list. All of Silver is read only when
-    corrections leave fewer than n of them at or above the old list's last place.
+    The old list and the merged trades normally decide the new list. All of Silver is read only when a listed
+    trade was corrected downwards, because any unlisted trade may then take its place.
     """
     commits, rebuild = _pending(silver, target)
     if not commits:
         return
     version, keys = commits[-1].version, commits[-1].layout.keys
-    candidates = silver.read(version)
+    candidates = None
     if not rebuild:
         listed, merged = gold.with_notional(target.read()), gold.with_notional(silver.merged_rows(commits))
-        contenders = join_on(listed, merged.select(*keys), keys, "anti").union(merged)
-        rank = "struct(notional, ~trade_id AS seniority)"
-        last_place = listed.selectExpr(f"min({rank})").scalar()
-        if contenders.where(F.expr(rank) >= last_place).count() >= n:
-            candidates = contenders
-    target.replace(gold.stamped(gold.top_trades(candidates, n)), {SOURCE_VERSION: version})
+        corrected = join_on(merged, listed.selectExpr(*keys, "notional AS listed_notional"), keys)
+        if corrected.where("notional IS NULL OR notional < listed_notional").isEmpty():
+            candidates = join_on(listed, corrected.select(*keys), keys, "anti").union(merged)
+    largest = gold.top_trades(silver.read(version) if candidates is None else candidates, n)
+    target.replace(gold.stamped(largest), {SOURCE_VERSION: version})

@@ -1,31 +1,33 @@
 """Marts: the summary per symbol and the volume per hour, built on the staging views and stored as tables."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstrata.functions.naming import named
 from tickstrata.functions.rounding import round_total
 from tickstrata.functions.time import HOUR, floor_time
-from tickstrata.layers import staging
-from tickstrata.layers.gold import METRICS, REVENUE, Gold
+from tickstrata.layers.gold import Gold
+from tickstrata.layers.staging import METRICS_VIEW, REVENUE_VIEW, register_views
 from tickstrata.session import concurrently
 from tickstrata.sources.table import Table
 
 SUMMARY, HOURLY = "mart_symbol_summary", "mart_hourly_volume"
 
-# Minute values are whole cents. Added as such, their sum is exact in any order.
-_CENTS = "sum(rint(notional_volume * 100))"
+
+def _total_cents() -> Column:
+    """Staged minute values are whole cents. Added as such, their sum is exact in any order."""
+    return F.expr("sum(rint(notional_volume * 100))")
 
 
 def symbol_summary(metrics_view: DataFrame, revenue_view: DataFrame) -> DataFrame:
     """Each symbol's metrics, revenue, and first and last traded minute. The null symbol matches no revenue."""
     revenue = revenue_view.groupBy("symbol").agg(
-        F.expr(f"{_CENTS} / 100 AS total_revenue"),
-        F.expr("min(revenue_minute) AS first_minute"),
-        F.expr("max(revenue_minute) AS last_minute"),
+        *named(total_revenue=_total_cents() / 100, first_minute="min(revenue_minute)", last_minute="max(revenue_minute)")
     )
-    return metrics_view.join(revenue, "symbol", "left").selectExpr(
+    return metrics_view.join(revenue, "symbol", "left").select(
         "symbol",
         "trade_count",
         "vwap",
@@ -41,10 +43,13 @@ def symbol_summary(metrics_view: DataFrame, revenue_view: DataFrame) -> DataFram
 
 def hourly_volume(revenue_view: DataFrame) -> DataFrame:
     """Traded value, trades, and the mean value of the minutes that had any, per symbol and UTC hour."""
+    mean = F.try_divide(_total_cents(), 100 * F.count("notional_volume"))
     return revenue_view.groupBy("symbol", floor_time("revenue_minute", HOUR).alias("hour")).agg(
-        F.expr(f"{_CENTS} / 100 AS hourly_notional_volume"),
-        F.expr("sum(trade_count) AS hourly_trade_count"),
-        round_total(f"try_divide({_CENTS}, 100 * count(notional_volume))", 2).alias("avg_per_minute_volume"),
+        *named(
+            hourly_notional_volume=_total_cents() / 100,
+            hourly_trade_count="sum(trade_count)",
+            avg_per_minute_volume=round_total(mean, 2),
+        )
     )
 
 
@@ -62,19 +67,12 @@ class Marts:
         stored.createOrReplaceTempView(name)
         return stored
 
-    def build(self, silver: DataFrame, gold: Gold) -> dict[str, DataFrame]:
-        """Register the three staging views, then write both marts. Returns all five models by name."""
-        trades = staging.trades_view(silver)
-        revenue, metrics = staging.revenue_view(gold.read(REVENUE)), staging.metrics_view(gold.read(METRICS))
-        summary, hourly = concurrently(
-            self.spark,
-            partial(self.write, SUMMARY, symbol_summary(metrics, revenue)),
-            partial(self.write, HOURLY, hourly_volume(revenue)),
-        )
-        return {
-            "stg_silver_trades": trades,
-            "stg_gold_revenue_per_minute": revenue,
-            "stg_gold_symbol_metrics": metrics,
-            SUMMARY: summary,
-            HOURLY: hourly,
+    def build(self, silver: DataFrame, gold: Gold, names: Sequence[str] = (SUMMARY, HOURLY)) -> dict[str, DataFrame]:
+        """Register the three staging views, then write the named marts. Returns views and marts by name."""
+        views = register_views(silver, gold)
+        models = {
+            SUMMARY: partial(symbol_summary, views[METRICS_VIEW], views[REVENUE_VIEW]),
+            HOURLY: partial(hourly_volume, views[REVENUE_VIEW]),
         }
+        stored = concurrently(self.spark, *(partial(self.write, name, models[name]()) for name in names))
+        return views | dict(zip(names, stored, strict=True))

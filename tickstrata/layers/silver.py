@@ -1,20 +1,19 @@
 """Silver: typed trades, one row per trade, kept current by upserts."""
 
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstrata.functions.time import parse_instant, utc_date
+from tickstrata.functions.time import parse_instant, tick_range, utc_date
 from tickstrata.operators.keyed import greatest_per_key, join_on
 from tickstrata.schemas import TRADE
-from tickstrata.session import cached, materialize
 from tickstrata.sources.commits import Commit, Layout
-from tickstrata.sources.table import Table
+from tickstrata.sources.scratch import materialize
+from tickstrata.sources.table import Properties, Table
 
 TRADE_KEY = ("trade_id",)
-SYMBOL_KEY = ("symbol", "trade_id")
+SYMBOL_KEY = ("trade_id", "symbol")
 
 IS_VALID = "trade_id IS NOT NULL AND price IS NOT NULL"
 
@@ -52,19 +51,17 @@ def rejected_entries(bronze: DataFrame) -> DataFrame:
         WHEN position IS NULL THEN 'no_entries'
         WHEN entry.trade_id IS NULL THEN 'null_trade_id'
         ELSE 'null_price'
-    END"""
+    END AS reason"""
     return (
         bronze.selectExpr("kafka_ts", "ingested_at", "json_str", "posexplode_outer(data) AS (position, entry)")
         .where("entry.trade_id IS NULL OR entry.price IS NULL")
-        .selectExpr(
-            "kafka_ts", "ingested_at", "position", f"{reason} AS reason", "entry.trade_id", "entry.symbol", "json_str"
-        )
+        .selectExpr("kafka_ts", "ingested_at", "position", reason, "entry.trade_id", "entry.symbol", "json_str")
     )
 
 
 def subscribed(trades: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The trades of subscribed symbols, with the two assets of their symbol."""
-    return trades.join(subscriptions, "symbol").selectExpr(*trades.columns, "base_asset", "quote_asset")
+    return trades.join(subscriptions, "symbol").select(*trades.columns, "base_asset", "quote_asset")
 
 
 def winners(trades: DataFrame, keys: Sequence[str] = TRADE_KEY, precedence: Sequence[str] = BY_BATCH) -> DataFrame:
@@ -72,26 +69,25 @@ def winners(trades: DataFrame, keys: Sequence[str] = TRADE_KEY, precedence: Sequ
 
     Precedence columns that the rows lack are passed over, and any further columns settle the last ties.
     """
-    ranked = dict.fromkeys(name for name in (*precedence, *trades.columns) if name in trades.columns)
-    return greatest_per_key(trades.where(IS_VALID), keys, [name for name in ranked if name not in keys])
+    ranked = [name for name in precedence if name in trades.columns]
+    further = [name for name in trades.columns if name not in ranked]
+    return greatest_per_key(trades.where(IS_VALID), keys, [name for name in ranked + further if name not in keys])
 
 
 def stamped(trades: DataFrame) -> DataFrame:
-    """Add the two columns that Silver derives on every write."""
+    """Set the two columns that Silver derives on every write."""
     return trades.withColumns({"event_date": utc_date("event_ts"), "silver_processed_at": F.current_timestamp()})
 
 
-def merge(
-    table: Table, trades: DataFrame, batch_id: int | None = None, properties: Mapping[str, Any] | None = None
-) -> Commit:
+def merge(table: Table, trades: DataFrame, batch_id: int | None = None, properties: Properties | None = None) -> Commit:
     """Upsert one load. Its winners overwrite stored trades whatever their times, so the table isn't read."""
     return table.upsert(stamped(winners(trades, table.head().layout.keys)), properties, batch_id)
 
 
 def merge_batches(table: Table, batches: DataFrame) -> Commit:
     """Upsert each ``batch_id`` as a commit of its own, in ascending order. Batches without valid rows make none."""
-    keys = ("batch_id", *table.head().layout.keys)
-    return table.upsert(stamped(winners(batches, keys)), batch_id="batch_id")
+    keys = (*table.head().layout.keys, "batch_id")
+    return table.upsert_batches(stamped(winners(batches, keys)), "batch_id")
 
 
 def merge_newest(
@@ -102,24 +98,17 @@ def merge_newest(
     A stored row can win only if it arrived no earlier than the load's oldest row. While loads come in order
     the commit shows that there is none, and the table isn't read at all.
     """
-    head = table.head()
-    keys, clock = head.layout.keys, precedence[0]
-    if head.layout.clock != clock:
-        raise ValueError(f"{table.path} tracks arrival by {head.layout.clock}, not by {clock}")
-    best = winners(trades, keys, precedence)
-    if head.version < 0:
-        return table.upsert(stamped(best), batch_id=batch_id)
-    with cached(best):
-        ticks = f"unix_micros({clock})" if dict(best.dtypes)[clock] == "timestamp" else clock
-        oldest = best.selectExpr(f"min({ticks})").first()[0]
-        if oldest is None:
-            return head
-        newer, rivals = best, table.read_since(oldest)
-        if rivals is not None:
-            rank = f"struct({', '.join(precedence)})"
-            rivals = join_on(rivals, best.select(*keys), keys, "semi").selectExpr(*keys, f"{rank} AS _stored")
-            newer = join_on(best, rivals, keys, "left").where(f"_stored IS NULL OR {rank} > _stored").drop("_stored")
-        return table.upsert(stamped(newer), batch_id=batch_id)
+    layout = table.head().layout
+    if layout.clock != precedence[0]:
+        raise ValueError(f"{table.path} tracks arrival by {layout.clock}, not by {precedence[0]}")
+    arrivals = tick_range(trades, layout.clock) if table.exists() else None
+    rivals = table.snapshot().lookup_since(trades, arrivals[0]) if arrivals else None
+
+    contest = trades.withColumn("_is_stored", F.lit(False))
+    if rivals is not None:
+        contest = contest.unionByName(rivals.withColumn("_is_stored", F.lit(True)), allowMissingColumns=True)
+    best = winners(contest.select(*trades.columns, "_is_stored"), layout.keys, [*precedence, "_is_stored"])
+    return table.upsert(stamped(best.where("NOT _is_stored").drop("_is_stored")), batch_id=batch_id)
 
 
 def backfill(table: Table, bronze: DataFrame) -> DataFrame:
@@ -127,17 +116,19 @@ def backfill(table: Table, bronze: DataFrame) -> DataFrame:
 
     Returns each trade of Bronze as Silver now holds it, with its ``action``: inserted, updated or kept.
     """
-    keys = table.head().layout.keys
+    keys, trade = table.head().layout.keys, F.struct(*TRADE.names)
     best = materialize(winners(flatten(bronze), keys))
-    row = f"struct({', '.join(TRADE.names)})"
-    stored = (table.lookup(best) if table.exists() else best.limit(0)).selectExpr(*keys, f"{row} AS stored")
+    stored = table.snapshot().lookup(best) if table.exists() else best.limit(0)
     action = """CASE
-        WHEN stored IS NULL THEN 'inserted' WHEN ingested_at > stored.ingested_at THEN 'updated' ELSE 'kept'
+        WHEN stored IS NULL THEN 'inserted'
+        WHEN ingested_at > stored.ingested_at THEN 'updated'
+        ELSE 'kept'
     END"""
     outcome = materialize(
-        join_on(best, stored, keys, "left")
-        .selectExpr(f"{action} AS action", f"if(action = 'kept', stored, {row}) AS trade")
-        .select("trade.*", "action")
+        join_on(best, stored.select(*keys, trade.alias("stored")), keys, "left")
+        .withColumn("action", F.expr(action))
+        .withColumn("held", F.when(F.col("action") == "kept", F.col("stored")).otherwise(trade))
+        .select("held.*", "action")
     )
     table.upsert(stamped(outcome.where("action != 'kept'").drop("action")))
     return outcome

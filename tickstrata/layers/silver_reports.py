@@ -1,12 +1,12 @@
 """Inspection of Silver: what it holds, how it got there, and what a merge changed."""
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickstrata.functions.naming import named
 from tickstrata.layers.silver import TRADE_KEY, TRADE_VALUES
 from tickstrata.operators.keyed import join_on, numbered_top
 from tickstrata.session import concurrently, small_frame
@@ -19,9 +19,9 @@ _HISTORY = """version long, committed_at timestamp, operation string, batch_id l
 
 def symbol_report(silver: DataFrame) -> DataFrame:
     """Trades per symbol, beside the exact totals of the table. A null symbol counts as a symbol."""
-    per_symbol = silver.groupBy("symbol").agg(F.expr("count(*) AS trade_count"))
+    per_symbol = silver.groupBy("symbol").agg(*named(trade_count="count(*)"))
     totals = per_symbol.selectExpr("struct(sum(trade_count) AS size, count(*) AS symbols)").scalar()
-    ids = silver.select("trade_id").distinct().selectExpr("count(*)").scalar()
+    ids = silver.select("trade_id").distinct().select(F.count("*")).scalar()
     return (
         per_symbol.withColumns({"whole": totals, "unique_trade_ids": ids})
         .selectExpr(
@@ -31,85 +31,107 @@ def symbol_report(silver: DataFrame) -> DataFrame:
     )
 
 
+def date_report(silver: DataFrame) -> DataFrame:
+    """Trades, symbols, time span and traded value of each stored date."""
+    return silver.groupBy("event_date").agg(
+        *named(
+            row_count="count(*)",
+            symbol_count="count(DISTINCT symbol)",
+            first_event_ts="min(event_ts)",
+            last_event_ts="max(event_ts)",
+            notional="sum(price * qty)",
+        )
+    )
+
+
 def latest_trades(silver: DataFrame, n: int = 5) -> DataFrame:
     """The most recent trades by trade time."""
     shown = ["trade_id", "symbol", "side", "price", "qty", "event_ts"]
     order = [F.desc_nulls_last("event_ts"), "trade_id"]
-    return numbered_top(silver.selectExpr(*shown), order, n).selectExpr("position", *shown)
+    return numbered_top(silver.select(*shown), order, n).select("position", *shown)
 
 
 def with_id_sharing(trades: DataFrame) -> DataFrame:
     """Add ``symbols_with_id``. Above 1 it marks trades that a merge by trade id alone would collapse."""
-    shared = trades.groupBy("trade_id").agg(F.expr("count(*) AS sharing")).where("sharing > 1")
-    return trades.join(shared, "trade_id", "left").selectExpr(*trades.columns, "nvl(sharing, 1) AS symbols_with_id")
+    shared = trades.groupBy("trade_id").count().where("count > 1")
+    return trades.join(shared, "trade_id", "left").selectExpr(*trades.columns, "nvl(count, 1) AS symbols_with_id")
 
 
 def changed_trades(before: DataFrame, after: DataFrame, keys: Sequence[str] = TRADE_KEY) -> DataFrame:
     """The trades of ``after`` that are new or differ in value from ``before``, with old and new values."""
-    old = join_on(before, after.select(*keys), keys, "semi")
-    old = old.selectExpr(*keys, f"struct({', '.join(TRADE_VALUES)}) AS old")
-    differing = ", ".join(f"if({name} <=> old.{name}, NULL, '{name}')" for name in TRADE_VALUES)
-    pairs = [sql for c in ("price", "qty", "event_ts") for sql in (f"old.{c} AS old_{c}", f"{c} AS new_{c}")]
-    return (
-        join_on(after, old, keys, "left")
-        .selectExpr(
-            "trade_id",
-            "if(old IS NULL, 'insert', 'update') AS change",
-            f"if(old IS NULL, NULL, concat_ws(',', {differing})) AS changed_columns",
-            "symbol",
-            *pairs,
-        )
-        .where("changed_columns IS DISTINCT FROM ''")
+    # The semi join lets Spark broadcast a small ``after``, which the outer join alone would not.
+    old = join_on(before, after.select(*keys), keys, "semi").select(*keys, F.struct(*TRADE_VALUES).alias("old"))
+    differing = [F.when(~F.equal_null(name, f"old.{name}"), name) for name in TRADE_VALUES]
+    report = named(
+        change="if(old IS NULL, 'insert', 'update')",
+        changed_columns=F.when(F.isnotnull("old"), F.concat_ws(",", *differing)),
+        symbol="symbol",
+        old_price="old.price",
+        new_price="price",
+        old_qty="old.qty",
+        new_qty="qty",
+        old_event_ts="old.event_ts",
+        new_event_ts="event_ts",
     )
+    return join_on(after, old, keys, "left").select("trade_id", *report).where("changed_columns IS DISTINCT FROM ''")
 
 
 def version_diff(table: Table, old: int, new: int | None = None) -> DataFrame:
-    """What changed between two stored versions. Only the trades that the merges wrote are compared."""
-    keys = table.head().layout.keys
+    """What changed between two stored versions. Unless the table was replaced, only merged trades are compared."""
+    before = table.snapshot(old)
+    keys = before.commit.layout.keys
     commits = [commit for commit in table.commits(after=old) if new is None or commit.version <= new]
-    only_merged = commits and all(commit.operation != WRITE for commit in commits)
-    after = table.lookup(table.merged_rows(commits), new) if only_merged else table.read(new)
-    return changed_trades(table.read(old), after, keys)
+    if not commits or any(commit.operation == WRITE for commit in commits):
+        return changed_trades(before.rows(), table.read(new), keys)
+    merged = table.merged_rows(commits)
+    return changed_trades(before.lookup(merged), merged, keys)
 
 
 def merge_history(table: Table, last: int = 5) -> DataFrame:
-    """The newest commits, with the rows each inserted and updated and the table's size after it.
+    """The newest commits, newest first, with the rows each inserted and updated and the table's size after it.
 
-    A merge doesn't read the table, so these figures are worked out here, from the keys each commit stored.
+    A merge doesn't read the table, so these figures are worked out here, from the keys that each commit stored.
     """
     runs: list[list[Commit]] = []
-    for commit in table.commits(after=table.head().version - last):
+    for commit in table.last_commits(last):
         if not runs or commit.operation == WRITE:
             runs.append([])
         runs[-1].append(commit)
-    return small_frame(table.spark, [row for run in runs for row in _count_run(table, run)][::-1], _HISTORY)
-
-
-def _count_run(table: Table, commits: Sequence[Commit]) -> list[tuple]:
-    """History rows for successive commits, of which only the first can have replaced the table."""
-    first, keys = commits[0], commits[0].layout.keys
-    start = first.version if first.operation == WRITE else first.version - 1
-    existing = (table.read(start) if start >= 0 else table.read(0).limit(0)).select(*keys)
-    written = reduce(
-        DataFrame.union,
-        (table.merged_rows([c]).selectExpr(*keys, f"{c.version}L") for c in commits if c.operation == MERGE),
-        existing.limit(0).selectExpr("*", "0L AS version"),
-    )
-    known = join_on(existing, written.select(*keys), keys, "semi").selectExpr("*", "-1L")
-    debuts = written.union(known).groupBy(*keys).agg(F.expr("min(version) AS version"))
-    total, sizes, inserts = concurrently(
+    rows = [row for run in runs for row in _history_rows(table, run)]
+    return small_frame(table.spark, rows[::-1], _HISTORY)
+
+
+def _history_rows(table: Table, run: Sequence[Commit]) -> Iterator[tuple]:
+    """The rows for successive commits, of which only the first can have replaced the table."""
+    start = run[0].version if run[0].operation == WRITE else run[0].version - 1
+    merges = [commit for commit in run if commit.operation == MERGE]
+    total, counts = concurrently(
         table.spark,
-        existing.count,
-        lambda: dict(written.groupBy("version").count().collect()),
-        lambda: dict(debuts.groupBy("version").count().collect()),
+        lambda: table.read(start).count() if start >= 0 else 0,
+        partial(_merge_counts, table, start, merges),
     )
-    if first.operation == WRITE:
-        sizes[first.version], inserts[first.version], total = total, total, 0
-    rows = []
-    for commit in commits:
-        inserted = inserts.get(commit.version, 0)
-        updated = sizes.get(commit.version, 0) - inserted
+    for commit in run:
+        inserted, updated = counts.get(commit.version, (0, 0))
         total += inserted
-        committed_at = datetime.fromtimestamp(commit.committed_at, UTC)
-        rows.append((commit.version, committed_at, commit.operation, commit.batch_id, inserted, updated, total))
-    return rows
+        inserted = total if commit.operation == WRITE else inserted
+        yield commit.version, commit.committed_at, commit.operation, commit.batch_id, inserted, updated, total
+
+
+def _merge_counts(table: Table, start: int, merges: Sequence[Commit]) -> dict[int, tuple[int, int]]:
+    """Inserted and updated rows by version, for the merges after version ``start``, with one lookup for all."""
+    if not merges:
+        return {}
+    keys = merges[0].layout.keys
+
+    def keys_at(rows: DataFrame, version: int) -> DataFrame:
+        return rows.select(*keys, F.lit(version).alias("version"))
+
+    seen = reduce(DataFrame.union, (keys_at(table.merged_rows([merge]), merge.version) for merge in merges))
+    if start >= 0:
+        seen = seen.union(keys_at(table.snapshot(start).lookup(seen), start))
+    counts = (
+        seen.withColumn("debut", F.min("version").over(Window.partitionBy(*keys)))
+        .groupBy("version")
+        .agg(*named(inserted="count_if(version = debut)", updated="count_if(version > debut)"))
+    )
+    return {row.version: (row.inserted, row.updated) for row in counts.collect()}

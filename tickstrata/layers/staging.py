@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.functions.rounding import round_total, round_value
+from tickstrata.layers.gold import METRICS, REVENUE, Gold
+
+TRADES_VIEW, REVENUE_VIEW, METRICS_VIEW = "stg_silver_trades", "stg_gold_revenue_per_minute", "stg_gold_symbol_metrics"
 
 
 def _named_view(name: str, rows: DataFrame) -> DataFrame:
@@ -11,14 +14,18 @@ def _named_view(name: str, rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _with_rounded_totals(rows: DataFrame, **digits: int) -> DataFrame:
+    return rows.withColumns({name: round_total(F.col(name), count) for name, count in digits.items()})
+
+
 def trades_view(silver: DataFrame) -> DataFrame:
     """Register and return the SQL view ``stg_silver_trades``."""
     rows = silver.where("trade_id IS NOT NULL").select(
         "trade_id",
         "symbol",
         "side",
-        round_value("price", 4).alias("price"),
-        round_value("qty", 8).alias("qty"),
+        round_value(F.col("price"), 4).alias("price"),
+        round_value(F.col("qty"), 8).alias("qty"),
         "ord_type",
         "event_ts",
         "kafka_ts",
@@ -26,24 +33,25 @@ def trades_view(silver: DataFrame) -> DataFrame:
         "event_date",
         "silver_processed_at",
     )
-    return _named_view("stg_silver_trades", rows)
+    return _named_view(TRADES_VIEW, rows)
 
 
 def revenue_view(revenue_per_minute: DataFrame) -> DataFrame:
     """Register and return the SQL view ``stg_gold_revenue_per_minute``."""
-    rows = revenue_per_minute.select(
-        "symbol",
-        F.col("minute").alias("revenue_minute"),
-        round_total("notional_volume", 2).alias("notional_volume"),
-        "trade_count",
-        round_total("total_qty", 8).alias("total_qty"),
-        "gold_processed_at",
-    )
-    return _named_view("stg_gold_revenue_per_minute", rows)
+    rows = _with_rounded_totals(revenue_per_minute, notional_volume=2, total_qty=8)
+    return _named_view(REVENUE_VIEW, rows.withColumnRenamed("minute", "revenue_minute"))
 
 
 def metrics_view(symbol_metrics: DataFrame) -> DataFrame:
     """Register and return the SQL view ``stg_gold_symbol_metrics``."""
-    digits = {"notional_volume": 2, "total_qty": 8, "vwap": 2, "buy_sell_ratio": 4}
-    rows = symbol_metrics.withColumns({name: round_total(name, count) for name, count in digits.items()})
-    return _named_view("stg_gold_symbol_metrics", rows)
+    rows = _with_rounded_totals(symbol_metrics, notional_volume=2, total_qty=8, vwap=2, buy_sell_ratio=4)
+    return _named_view(METRICS_VIEW, rows)
+
+
+def register_views(silver: DataFrame, gold: Gold) -> dict[str, DataFrame]:
+    """Register all three views and return them by name."""
+    return {
+        TRADES_VIEW: trades_view(silver),
+        REVENUE_VIEW: revenue_view(gold.read(REVENUE)),
+        METRICS_VIEW: metrics_view(gold.read(METRICS)),
+    }

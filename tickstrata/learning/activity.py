@@ -5,9 +5,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstrata.functions.naming import named
 from tickstrata.functions.time import HOUR, period_number
 from tickstrata.market.prints import placed
-from tickstrata.session import cached, materialize_measured
+from tickstrata.session import cached, small_frame
+from tickstrata.sources.scratch import materialize_measured
 
 _PROFILES_PER_TASK = 50_000
 _MAX_STARTS = 50
@@ -16,47 +18,52 @@ _MAX_STARTS = 50
 def activity_profiles(trades: DataFrame, min_trades: int = 20) -> DataFrame:
     """Each symbol's share of trades in every UTC hour of the day, if it has at least ``min_trades``."""
     hours = placed(trades).groupBy("symbol", F.pmod(period_number("event_ts", HOUR), 24).alias("hour")).count()
+    profile = "transform(sequence(0L, 23L), h -> nvl(by_hour[h], 0) / trade_count) AS profile"
     return (
         hours.groupBy("symbol")
-        .agg(F.expr("sum(count) AS trade_count"), F.expr("map_from_entries(collect_list((hour, count))) AS by_hour"))
-        .where(f"trade_count >= {min_trades}")
-        .selectExpr(
-            "symbol", "trade_count", "transform(sequence(0L, 23L), h -> nvl(by_hour[h], 0) / trade_count) AS profile"
-        )
+        .agg(*named(trade_count="sum(count)", by_hour="map_from_entries(collect_list((hour, count)))"))
+        .where(F.col("trade_count") >= min_trades)
+        .selectExpr("symbol", "trade_count", profile)
     )
 
 
 def activity_clusters(trades: DataFrame, clusters: int = 4, min_trades: int = 20) -> DataFrame:
     """K-means over the activity profiles, run until it settles. Clusters are numbered by their smallest symbol."""
-    profiles, symbols = materialize_measured(activity_profiles(trades, min_trades), "count(*)")
+    profiles, symbols = materialize_measured(activity_profiles(trades, min_trades), F.count("*"))
+    k = profiles.select("profile").distinct().limit(clusters).count()
+    assigned = _assign(profiles, symbols, k) if k > 1 else profiles.selectExpr("*", "0 AS cluster", "profile AS centre")
+    squares = F.zip_with("profile", "centre", lambda own, centre: F.pow(own - centre, 2))
+    return assigned.select(
+        "symbol",
+        "trade_count",
+        F.expr("int(array_position(profile, array_max(profile))) - 1").alias("peak_hour"),
+        "cluster",
+        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance"),
+    )
+
+
+def _assign(profiles: DataFrame, symbols: int, k: int) -> DataFrame:
+    """Add each profile's ``cluster`` and its ``centre``."""
     # Seeded sampling depends on how rows are divided and ordered, so both are made to depend on the data alone.
     points = profiles.repartition(symbols // _PROFILES_PER_TASK + 2, "symbol").sortWithinPartitions("symbol")
     points = points.withColumn("features", array_to_vector(F.col("profile")))
-    k = profiles.select("profile").distinct().limit(clusters).count()
-    if k > 1:
+    with cached(points):
         model = _fit(points, k)
         assigned = model.transform(points)
-        leaders = sorted(assigned.groupBy("prediction").agg(F.min("symbol")).collect(), key=lambda row: row[1])
-        centres = ", ".join(f"array({', '.join(f'{share}d' for share in c.tolist())})" for c in model.clusterCenters())
-        squares = f"zip_with(profile, array({centres})[prediction], (own, centre) -> pow(own - centre, 2))"
-        number = f"int(array_position(array({', '.join(str(row[0]) for row in leaders)}), prediction)) - 1"
-        distance = f"sqrt(aggregate({squares}, 0d, (total, square) -> total + square))"
-    else:
-        assigned, number, distance = profiles, "0", "0d"
-    return assigned.selectExpr(
-        "symbol",
-        "trade_count",
-        "int(array_position(profile, array_max(profile))) - 1 AS peak_hour",
-        f"{number} AS cluster",
-        f"{distance} AS distance",
-    )
+        leaders = assigned.groupBy("prediction").agg(F.min("symbol").alias("symbol")).collect()
+    centres = model.clusterCenters()
+    numbered = [
+        (leader.prediction, number, centres[leader.prediction].tolist())
+        for number, leader in enumerate(sorted(leaders, key=lambda leader: leader.symbol))
+    ]
+    columns = "prediction int, cluster int, centre array<double>"
+    return assigned.join(small_frame(profiles.sparkSession, numbered, columns), "prediction")
 
 
 def _fit(points: DataFrame, k: int) -> KMeansModel:
     """The first seed's model that leaves no cluster empty."""
-    with cached(points):
-        for seed in range(_MAX_STARTS):
-            model = KMeans(k=k, seed=seed, tol=1e-9, maxIter=1000).fit(points)
-            if sum(size > 0 for size in model.summary.clusterSizes) == k:
-                return model
+    for seed in range(_MAX_STARTS):
+        model = KMeans(k=k, seed=seed, tol=1e-9, maxIter=1000).fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == k:
+            return model
     raise RuntimeError(f"found no {k} non-empty clusters in {_MAX_STARTS} starts")

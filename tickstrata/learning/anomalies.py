@@ -1,19 +1,29 @@
 """Learn what a normal minute looks like for each symbol, and score every minute against that."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickstrata.functions.naming import named
 from tickstrata.functions.time import MINUTE
 from tickstrata.market.prints import per_period, placed
-from tickstrata.session import materialize
+from tickstrata.sources.scratch import materialize
+
+
+class _Signal(NamedTuple):
+    """A measure that grows as a minute gets stranger. At least ``least_spread`` is assumed for it, so that a
+    symbol whose minutes are nearly all alike isn't flagged for trifles."""
+
+    measure: str
+    least_spread: float
+
 
-# Each signal grows as a minute gets stranger. Beside it stands the least spread that is assumed for it, so
-# that a symbol whose minutes are nearly all alike isn't flagged for trifles.
 _SIGNALS = {
-    "volume": ("log1p(notional_volume / usual_volume)", 0.5),
-    "activity": ("ln(trade_count)", 0.5),
-    "range": ("log1p(range_bps)", 0.5),
-    "imbalance": ("abs(imbalance) * sqrt(trade_count)", 0.6),
+    "volume": _Signal("log1p(notional_volume / usual_volume)", 0.5),
+    "activity": _Signal("ln(trade_count)", 0.5),
+    "range": _Signal("log1p(range_bps)", 0.5),
+    "imbalance": _Signal("abs(imbalance) * sqrt(trade_count)", 0.6),
 }
 # In a normal distribution the 95th percentile lies this many standard deviations above the median.
 _UPPER_Z = 1.645
@@ -38,10 +48,11 @@ def minute_features(trades: DataFrame) -> DataFrame:
         low="min(ln(price))",
         high="max(ln(price))",
     )
-    earlier = ", ".join(f"lag(low + high, {n}) OVER (PARTITION BY symbol ORDER BY minute) / 2" for n in (1, 2, 3))
+    in_order = Window.partitionBy("symbol").orderBy("minute")
+    earlier = [F.lag(F.expr("(low + high) / 2"), distance).over(in_order) for distance in (1, 2, 3)]
     return (
-        minutes.selectExpr("*", f"array_sort(array({earlier}))[1] AS anchor")
-        .selectExpr("*", "nvl(10000 * (greatest(high, anchor) - least(low, anchor)), 0) AS range_bps")
+        minutes.withColumn("anchor", F.sort_array(F.array(*earlier))[1])
+        .withColumn("range_bps", F.expr("nvl(10000 * (greatest(high, anchor) - least(low, anchor)), 0)"))
         .drop("low", "high", "anchor")
     )
 
@@ -55,35 +66,36 @@ def score_minutes(trades: DataFrame, threshold: float = 4.0) -> DataFrame:
     quantity is a fault outright and counts as a signal at the threshold.
     """
     minutes = materialize(minute_features(trades))
-    usual = "nvl(percentile_approx(nullif(notional_volume, 0), 0.5), 1) AS usual_volume"
-    signals = minutes.join(materialize(minutes.groupBy("symbol").agg(F.expr(usual))), "symbol")
-    signals = signals.selectExpr("*", *(f"{sql} AS {name}_signal" for name, (sql, _) in _SIGNALS.items()))
+    usual = named(usual_volume="nvl(percentile_approx(nullif(notional_volume, 0), 0.5), 1)")
+    signals = minutes.join(materialize(minutes.groupBy("symbol").agg(*usual)), "symbol")
+    signals = signals.withColumns({f"{name}_signal": F.expr(signal.measure) for name, signal in _SIGNALS.items()})
 
     standardized = [f"({name}_signal - {name}_centre) / {name}_spread AS {name}_z" for name in _SIGNALS]
-    excess = {name: f"greatest({name}_z, 0)" for name in _SIGNALS} | {"fault": f"{threshold} * sign(faulty_count)"}
-    strongest = ", ".join(f"struct({sql} AS strength, '{name}' AS name)" for name, sql in excess.items())
+    excess = {name: F.greatest(f"{name}_z", F.lit(0.0)) for name in _SIGNALS}
+    excess["fault"] = threshold * F.signum("faulty_count")
+    strongest = F.greatest(*(F.struct(named(size=size, name=F.lit(name))) for name, size in excess.items()))
+    score = F.col("score")
     return (
-        signals.join(materialize(_norms(signals)), "symbol")
+        signals.join(_norms(signals), "symbol")
         .selectExpr(*minutes.columns, *standardized)
-        .selectExpr(
-            "*",
-            f"sqrt({' + '.join(f'pow({sql}, 2)' for sql in excess.values())}) AS score",
-            f"score >= {threshold} AS is_anomalous",
-            f"if(score > 0, greatest({strongest}).name, NULL) AS main_signal",
-        )
+        .withColumn("score", F.sqrt(sum(size * size for size in excess.values())))
+        .withColumns({"is_anomalous": score >= threshold, "main_signal": F.when(score > 0, strongest["name"])})
     )
 
 
 def _norms(signals: DataFrame) -> DataFrame:
-    """The centre and spread of each signal per symbol."""
-    quantiles = [F.expr(f"percentile_approx({name}_signal, array(0.5, 0.95)) AS {name}") for name in _SIGNALS]
-    own = signals.groupBy("symbol").agg(F.expr("count(*) AS n"), *quantiles)
-    pooled = ", ".join(f"sum(n * {name}[{i}]) / sum(n) AS {name}_{i}" for name in _SIGNALS for i in (0, 1))
-    columns = []
-    for name, (_, least_spread) in _SIGNALS.items():
-        median, upper = (
-            f"(n * {name}[{i}] + {_PRIOR_MINUTES} * market.{name}_{i}) / (n + {_PRIOR_MINUTES})" for i in (0, 1)
-        )
-        spread = f"greatest(({upper} - {median}) / {_UPPER_Z}, {least_spread})"
-        columns += [f"{median} AS {name}_centre", f"{spread} AS {name}_spread"]
-    return own.withColumn("market", own.selectExpr(f"struct({pooled})").scalar()).selectExpr("symbol", *columns)
+    """The centre and spread of each signal per symbol, from its median and 95th percentile."""
+    quantiles = {name: F.percentile_approx(f"{name}_signal", [0.5, 0.95]) for name in _SIGNALS}
+    own = materialize(signals.groupBy("symbol").agg(*named(n="count(*)", **quantiles)))
+    pooled = [f"array(sum(n * {name}[0]) / sum(n), sum(n * {name}[1]) / sum(n)) AS {name}" for name in _SIGNALS]
+    market, n = own.selectExpr(*pooled).first(), F.col("n")
+
+    def blended(name: str, index: int) -> Column:
+        return (n * F.col(name)[index] + _PRIOR_MINUTES * F.lit(market[name][index])) / (n + _PRIOR_MINUTES)
+
+    norms = {}
+    for name, signal in _SIGNALS.items():
+        median, upper = blended(name, 0), blended(name, 1)
+        norms[f"{name}_centre"] = median
+        norms[f"{name}_spread"] = F.greatest((upper - median) / _UPPER_Z, F.lit(signal.least_spread))
+    return own.select("symbol", *named(**norms))

@@ -1,23 +1,23 @@
 """Forecast each symbol's number of trades one hour ahead."""
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstrata.functions.time import HOUR, period_number
+from tickstrata.functions.naming import named
+from tickstrata.functions.time import HOUR, micros, period_number
+from tickstrata.learning.linear import feature_vector, linear_score
 from tickstrata.market.prints import placed
-from tickstrata.session import materialize, materialize_measured
+from tickstrata.sources.scratch import materialize, materialize_measured
 
-# Stretches of earlier hours, as window frames, whose mean log count is a feature.
+# Stretches of earlier hours, counted back from the one to forecast, whose mean log count is a feature.
 _LOOKBACKS = {
-    "recent": "3 PRECEDING AND 1 PRECEDING",
-    "shift": "8 PRECEDING AND 1 PRECEDING",
-    "day": "24 PRECEDING AND 1 PRECEDING",
-    "history": "UNBOUNDED PRECEDING AND 1 PRECEDING",
-    "yesterday": "25 PRECEDING AND 22 PRECEDING",
+    "recent": (-3, -1),
+    "shift": (-8, -1),
+    "day": (-24, -1),
+    "history": (Window.unboundedPreceding, -1),
+    "yesterday": (-25, -22),
 }
-_FEATURES = [*(f"{name} - previous" for name in _LOOKBACKS), "market"]
 
 
 def forecast_last_day(trades: DataFrame) -> DataFrame:
@@ -28,51 +28,53 @@ def forecast_last_day(trades: DataFrame) -> DataFrame:
     busy the whole market was. Every feature looks backwards only.
     """
     counts = placed(trades).groupBy("symbol", period_number("event_ts", HOUR).alias("number")).count()
-    counts, newest = materialize_measured(counts, "nvl(max(number), 0)")
+    counts, newest = materialize_measured(counts, F.expr("nvl(max(number), 0)"))
     test_start = newest - newest % 24
-    hours, trainable = materialize_measured(_features(counts, test_start), f"count_if(number < {test_start})")
-    change = _fit(hours.where(f"number < {test_start}")) if trainable else "0"
-    return hours.where(f"number >= {test_start}").selectExpr(
+    is_training = F.col("number") < test_start
+    hours, examples = materialize_measured(_with_lookbacks(_hour_grid(counts, test_start)), F.count_if(is_training))
+    # Rounded, like the weights, so that the order of additions cannot show in a prediction.
+    market = hours.groupBy("number").agg(*named(market="round(avg(previous - history), 6)"))
+    hours = hours.join(materialize(market), "number")
+
+    change = _fit(hours.where(is_training)) if examples else F.lit(0.0)
+    return hours.where(~is_training).select(
         "symbol",
-        f"timestamp_micros(number * {HOUR}) AS hour",
+        F.timestamp_micros(F.col("number") * micros(HOUR)).alias("hour"),
         "actual_count",
         "previous_count",
-        f"greatest(expm1(previous + {change}), 0) AS predicted_count",
+        F.greatest((1 + F.col("previous_count")) * F.exp(change) - 1, F.lit(0.0)).alias("predicted_count"),
     )
 
 
-def _features(counts: DataFrame, test_start: int) -> DataFrame:
-    """Every hour after a symbol's first, empty ones included, up to the end of the test day."""
-    grid = (
-        counts.where(f"number < {test_start}")
+def _hour_grid(counts: DataFrame, test_start: int) -> DataFrame:
+    """Every hour from a symbol's first to the end of the test day, empty ones included, with its log count."""
+    return (
+        counts.where(F.col("number") < test_start)
         .groupBy("symbol")
-        .agg(F.expr("min(number) AS first"))
-        .selectExpr("symbol", f"explode(sequence(first, {test_start + 23})) AS number")
+        .agg(F.min("number").alias("first"))
+        .select("symbol", F.explode(F.sequence("first", F.lit(test_start + 23))).alias("number"))
         .join(counts, ["symbol", "number"], "left")
-        .selectExpr("symbol", "number", "nvl(count, 0) AS actual_count", "log1p(nvl(count, 0)) AS level")
+        .select("symbol", "number", *named(actual_count="nvl(count, 0)", level="log1p(nvl(count, 0))"))
     )
-    in_order = "PARTITION BY symbol ORDER BY number"
-    means = {name: f"avg(level) OVER ({in_order} ROWS BETWEEN {frame})" for name, frame in _LOOKBACKS.items()}
-    hours = materialize(
-        grid.selectExpr(
-            "*",
-            f"lag(actual_count) OVER ({in_order}) AS previous_count",
-            f"lag(level) OVER ({in_order}) AS previous",
-            *(f"nvl({mean}, {means['history']}) AS {name}" for name, mean in means.items()),
-        ).where("previous IS NOT NULL")
+
+
+def _with_lookbacks(grid: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("symbol").orderBy("number")
+    means = {name: F.avg("level").over(in_order.rowsBetween(*frame)) for name, frame in _LOOKBACKS.items()}
+    features = named(
+        previous_count=F.lag("actual_count").over(in_order),
+        previous=F.lag("level").over(in_order),
+        **{name: F.coalesce(mean, means["history"]) for name, mean in means.items()},
     )
-    # Rounded, like the coefficients, so that the order of additions cannot show in a prediction.
-    market = hours.groupBy("number").agg(F.expr("round(avg(previous - history), 6) AS market"))
-    return hours.join(market, "number")
+    return grid.select("*", *features).where("previous IS NOT NULL")
 
 
-def _fit(training: DataFrame) -> str:
-    """The fitted model as a SQL expression."""
-    features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")).alias("features")
-    examples = training.select(features, F.expr("level - previous AS label"))
+def _fit(training: DataFrame) -> Column:
+    """The fitted change of the log count."""
+    features = [*(F.expr(f"{name} - previous") for name in _LOOKBACKS), F.col("market")]
+    examples = training.select(feature_vector(features), F.expr("level - previous").alias("label"))
     model = LinearRegression(regParam=0.001, solver="normal").fit(examples)
-    terms = [f"{weight:.6f}d * ({feature})" for weight, feature in zip(model.coefficients, _FEATURES, strict=True)]
-    return " + ".join([f"{model.intercept:.6f}d", *terms])
+    return linear_score(features, model.coefficients.toArray(), model.intercept)
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
 """Learn calm and turbulent market states, and label each symbol's minutes with them."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstrata.functions.time import MINUTE
-from tickstrata.market.prints import CLOSE, per_period, priced
-from tickstrata.session import materialize
+from tickstrata.functions.naming import named
+from tickstrata.functions.time import MINUTE, period_number
+from tickstrata.learning.linear import linear_score, probability
+from tickstrata.market.prints import CLOSE, clamp, per_period, priced
+from tickstrata.sources.scratch import materialize
+
+_MEASURES = ("volatility", "volume")
 
 # Levels are log ratios to the symbol's norm. Clamping them keeps one bad print from making a regime, and
 # limits the histogram that the model is fitted on to (2 * _LIMIT * _BINS_PER_UNIT + 1)**2 cells.
@@ -15,6 +19,7 @@ _BINS_PER_UNIT = 20
 _EM_STEPS = 100
 # The weight of the belief that neither state is rare, as a share of the data.
 _BALANCE = 0.1
+_SURELY_CALM = -30.0
 
 
 def market_levels(trades: DataFrame, reach: int = 7) -> DataFrame:
@@ -22,28 +27,24 @@ def market_levels(trades: DataFrame, reach: int = 7) -> DataFrame:
 
     A return is scaled by the root of the time it spans, so that thinly traded symbols compare with busy ones.
     """
-    in_order = "PARTITION BY symbol ORDER BY minute"
-    elapsed = f"(unix_micros(minute) - unix_micros(lag(minute) OVER ({in_order}))) / {MINUTE}"
+    in_order, number = Window.partitionBy("symbol").orderBy("minute"), period_number("minute", MINUTE)
+    changes = named(
+        log_return=F.ln(F.col("close") / F.lag("close").over(in_order)), elapsed=number - F.lag(number).over(in_order)
+    )
     minutes = materialize(
         per_period(priced(trades), "minute", MINUTE, close=CLOSE, trade_count="count(*)", total_qty="sum(qty)")
-        .selectExpr("*", f"ln(close / lag(close) OVER ({in_order})) AS log_return", f"{elapsed} AS elapsed")
-        .selectExpr("*", "abs(log_return) / sqrt(elapsed) AS volatility", "total_qty / elapsed AS volume")
-    )
-    measures = ("volatility", "volume")
-    norms = minutes.groupBy("symbol").agg(
-        *(F.expr(f"percentile_approx(nullif({name}, 0), 0.5) AS usual_{name}") for name in measures)
-    )
-    around = f"OVER ({in_order} ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)"
-    clamped = "if({0} IS NULL, NULL, least(greatest(ln(nvl({0} / usual_{0}, 0)), -{1}d), {1}d))"
-    return minutes.join(norms, "symbol").selectExpr(
-        "symbol",
-        "minute",
-        "close",
-        "log_return",
-        "trade_count",
-        "total_qty",
-        *(f"nvl(avg({clamped.format(name, _LIMIT)}) {around}, 0) AS {name}_level" for name in measures),
+        .select("*", *changes)
+        .select("*", *named(volatility="abs(log_return) / sqrt(elapsed)", volume="total_qty / elapsed"))
     )
+    norms = [F.expr(f"percentile_approx(nullif({name}, 0), 0.5) AS usual_{name}") for name in _MEASURES]
+
+    def level(name: str) -> Column:
+        against_norm = clamp(F.ln(F.col(name) / F.col(f"usual_{name}")), _LIMIT)
+        own = F.when(F.col(name) == 0, -_LIMIT).otherwise(against_norm)
+        return F.zeroifnull(F.avg(own).over(in_order.rowsBetween(-reach, reach))).alias(f"{name}_level")
+
+    shown = ("symbol", "minute", "close", "log_return", "trade_count", "total_qty")
+    return minutes.join(minutes.groupBy("symbol").agg(*norms), "symbol").select(*shown, *map(level, _MEASURES))
 
 
 def label_regimes(trades: DataFrame, reach: int = 7) -> DataFrame:
@@ -53,25 +54,22 @@ def label_regimes(trades: DataFrame, reach: int = 7) -> DataFrame:
     Labels look ``reach`` traded minutes both ways, so they describe history and are no trading signal.
     """
     levels = materialize(market_levels(trades, reach))
-    cell = [F.expr(f"rint({name}_level * {_BINS_PER_UNIT}) / {_BINS_PER_UNIT}") for name in ("volatility", "volume")]
-    histogram = np.array(sorted(levels.groupBy(*cell).count().collect()), dtype=float).reshape(-1, 3)
-    by_volatility, by_volume, bias = _log_odds(histogram[:, :2], histogram[:, 2])
-    log_odds = f"{by_volatility}d * volatility_level + {by_volume}d * volume_level + {bias}d"
-    return levels.selectExpr(
-        "*",
-        f"1 / (1 + exp(-({log_odds}))) AS turbulent_probability",
-        "if(turbulent_probability > 0.5, 'turbulent', 'calm') AS regime",
-    )
+    features = [F.col(f"{name}_level") for name in _MEASURES]
+    cells = levels.groupBy(*(F.rint(feature * _BINS_PER_UNIT) / _BINS_PER_UNIT for feature in features)).count()
+    histogram = np.array(sorted(cells.collect()), dtype=float).reshape(-1, 3)
+    slopes, bias = _fit_mixture(histogram[:, :2], histogram[:, 2])
+    scored = levels.withColumn("turbulent_probability", probability(linear_score(features, slopes, bias)))
+    return scored.selectExpr("*", "if(turbulent_probability > 0.5, 'turbulent', 'calm') AS regime")
 
 
-def _log_odds(cells: np.ndarray, counts: np.ndarray) -> list[float]:
-    """Fit the mixture by expectation maximization. Returns the log odds of turbulence as two slopes and a bias.
+def _fit_mixture(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
+    """Expectation maximization on the histogram. Returns the log odds of turbulence as two slopes and a bias.
 
     The components share their covariance, so the odds are linear and a very quiet minute can never pass as
     turbulent for lying in a wider component's tail.
     """
     if len(np.unique(cells[:, 0])) < 2:
-        return [0.0, 0.0, -30.0]
+        return np.zeros(2), _SURELY_CALM
     shares = counts / counts.sum()
     turbulent = (cells[:, 0] > shares @ cells[:, 0]).astype(float)
     for _ in range(_EM_STEPS):
@@ -83,14 +81,17 @@ def _log_odds(cells: np.ndarray, counts: np.ndarray) -> list[float]:
         calm_weight, turbulent_weight = members.sum(axis=1) + _BALANCE
         bias = np.log(turbulent_weight / calm_weight) - slopes @ means.mean(axis=0)
         turbulent = (1 + np.tanh((cells @ slopes + bias) / 2)) / 2
-    return (np.append(slopes, bias) * (1 if means[1, 0] >= means[0, 0] else -1)).tolist()
+    is_more_volatile = means[1, 0] >= means[0, 0]
+    return (slopes, bias) if is_more_volatile else (-slopes, -bias)
 
 
 def regime_summary(labelled: DataFrame) -> DataFrame:
-    """What each state looks like: its minutes, and their typical return and trading."""
+    """What each state looks like: its minutes, and their typical volatility and trading."""
     return labelled.groupBy("regime").agg(
-        F.expr("count(*) AS minutes"),
-        F.expr("exp(avg(volatility_level)) AS relative_volatility"),
-        F.expr("exp(avg(volume_level)) AS relative_volume"),
-        F.expr("avg(trade_count) AS trades_per_minute"),
+        *named(
+            minutes="count(*)",
+            relative_volatility="exp(avg(volatility_level))",
+            relative_volume="exp(avg(volume_level))",
+            trades_per_minute="avg(trade_count)",
+        )
     )

@@ -1,24 +1,18 @@
 """Tell buys from sells by how the price moves around a trade."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.functions.time import DAY, period_number
-from tickstrata.market.prints import HAS_SIDE, TAPE_ORDER, priced
+from tickstrata.learning.linear import feature_vector, linear_score, probability
+from tickstrata.market.prints import HAS_SIDE, TRADE_ORDER, priced
 from tickstrata.operators.ordered import with_neighbours
-from tickstrata.session import materialize_measured
+from tickstrata.sources.scratch import materialize_measured
 
 _REACH = 3
-_BEFORE, _AFTER = ([f"{side}_{distance}" for distance in range(1, _REACH + 1)] for side in ("before", "after"))
-
-
-def _nearest_move(signs: list[str]) -> str:
-    return f"coalesce({', '.join(f'nullif({sign}, 0)' for sign in signs)}, 0)"
-
-
-_FEATURES = [*_BEFORE, *_AFTER, _nearest_move(_BEFORE), _nearest_move(_AFTER)]
+_BEFORE = [f"before_{distance}" for distance in range(1, _REACH + 1)]
+_AFTER = [f"after_{distance}" for distance in range(1, _REACH + 1)]
 
 
 def classify_sides(trades: DataFrame) -> DataFrame:
@@ -27,45 +21,45 @@ def classify_sides(trades: DataFrame) -> DataFrame:
     A buy lifts the offer, so it tends to print above the trades before and after it. The model is a logistic
     regression on whether a price is above, at or below each of its neighbours. ``baseline_side`` is the plain
     tick rule: a buy if the price rose.
-    """
-    tape = priced(trades).selectExpr("trade_id", "symbol", "event_ts", "price", f"if({HAS_SIDE}, side, NULL) AS label")
-    moves = with_neighbours(tape, ["symbol"], TAPE_ORDER, "price", _REACH)
-    moves = moves.withColumn("day", period_number("event_ts", DAY)).selectExpr(
-        "trade_id", "label", "day", *(f"tinyint(nvl(sign(price - {name}), 0)) AS {name}" for name in _BEFORE + _AFTER)
-    )
-    moves, last_day, first_labelled_day = materialize_measured(
-        moves, "nvl(max(day), 0)", "min(if(label IS NULL, NULL, day))"
-    )
-    trainable = first_labelled_day is not None and first_labelled_day < last_day
-    logit = _fit(moves.where(f"day < {last_day} AND label IS NOT NULL")) if trainable else "0"
-    return moves.where(f"day = {last_day} OR label IS NULL").selectExpr(
-        "trade_id",
-        "label",
-        f"1 / (1 + exp(-({logit}))) AS buy_probability",
-        "if(buy_probability >= 0.5, 'buy', 'sell') AS predicted_side",
-        "if(before_1 > 0, 'buy', 'sell') AS baseline_side",
-    )
-
-
-def _fit(training: DataFrame) -> str:
-    """The fitted log odds of a buy as a SQL expression.
 
     There are only 3**6 patterns of moves. Counting the trades per pattern and side loses nothing, and lets
     the optimizer iterate over those counts instead of over every trade.
     """
-    examples = (
-        training.groupBy("label", *_BEFORE, *_AFTER)
-        .count()
-        .select(
-            array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")).alias("features"),
-            F.expr("double(label = 'buy') AS label"),
-            "count",
+    moves, last_day = materialize_measured(_price_moves(trades), F.expr("nvl(max(day), 0)"))
+    is_training = (F.col("day") < last_day) & F.isnotnull("label")
+    patterns = moves.where(is_training).groupBy("label", *_BEFORE, *_AFTER).count()
+    patterns, examples = materialize_measured(patterns, F.count("*"))
+    return (
+        moves.where(~is_training)
+        .withColumn("buy_probability", probability(_fit(patterns) if examples else F.lit(0.0)))
+        .selectExpr(
+            "trade_id",
+            "label",
+            "buy_probability",
+            "if(buy_probability >= 0.5, 'buy', 'sell') AS predicted_side",
+            "if(before_1 > 0, 'buy', 'sell') AS baseline_side",
         )
     )
+
+
+def _price_moves(trades: DataFrame) -> DataFrame:
+    """For each trade, the sign of its price against each neighbour's, or 0 where it has no such neighbour."""
+    used = priced(trades).selectExpr("trade_id", "symbol", "event_ts", "price", f"if({HAS_SIDE}, side, NULL) AS label")
+    signs = [F.expr(f"tinyint(nvl(sign(price - {name}), 0)) AS {name}") for name in _BEFORE + _AFTER]
+    day = period_number("event_ts", DAY).alias("day")
+    return with_neighbours(used, ["symbol"], TRADE_ORDER, "price", _REACH).select("trade_id", "label", day, *signs)
+
+
+def _nearest_move(signs: list[str]) -> Column:
+    return F.coalesce(*map(F.nullifzero, signs), F.lit(0))
+
+
+def _fit(patterns: DataFrame) -> Column:
+    """The fitted log odds of a buy."""
+    features = [*map(F.col, _BEFORE + _AFTER), _nearest_move(_BEFORE), _nearest_move(_AFTER)]
+    examples = patterns.select(feature_vector(features), F.expr("double(label = 'buy')").alias("label"), "count")
     model = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-5, family="binomial").fit(examples)
-    terms = [f"{weight:.4f}d * {feature}" for weight, feature in zip(model.coefficients.toArray(), _FEATURES, strict=True)]
-    # With only one side to learn from, the intercept is infinite.
-    return " + ".join([f"{min(max(model.intercept, -30), 30):.4f}d", *terms])
+    return linear_score(features, model.coefficients.toArray(), model.intercept)
 
 
 def side_accuracy(predictions: DataFrame) -> DataFrame:

@@ -1,70 +1,79 @@
 """Finding far-off prices, and averaging without them."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstrata.functions.naming import named
 from tickstrata.functions.time import HOUR, floor_time, utc_date
 from tickstrata.market.prints import placed, priced
-from tickstrata.operators.quantiles import exact_percentiles
-from tickstrata.session import materialize, materialize_measured
+from tickstrata.operators.quantiles import discrete_percentiles
+from tickstrata.sources.scratch import materialize, materialize_measured
+
+_DAY_KEYS = ["symbol", "day"]
+_VWAP = "sum(price * qty) / sum(qty)"
 
 
 def price_outliers(trades: DataFrame, low: float = 0.9, high: float = 1.1, min_prices: int = 5) -> DataFrame:
     """The trades priced outside ``low`` to ``high`` times the exact median of their symbol's hour."""
-    keys = ["symbol", "hour"]
+    keys, ratio = ["symbol", "hour"], F.expr("price / median_price")
     hourly = placed(trades).withColumn("hour", floor_time("event_ts", HOUR))
-    medians = exact_percentiles(hourly.where("price > 0"), keys, "price", {"median_price": 50}, n="sum(occurrences)")
+    medians = discrete_percentiles(hourly.where("price > 0"), keys, "price", {"median_price": 50})
     # Once its size is known, a small table of medians is broadcast and the trades need no shuffle.
-    medians = materialize(medians.where(f"n >= {min_prices}").drop("n"))
+    medians = materialize(medians.where(F.col("value_count") >= min_prices).drop("value_count"))
     return (
         hourly.join(medians, keys)
-        .selectExpr("trade_id", "symbol", "event_ts", "price", "median_price", "price / median_price AS price_ratio")
-        .where(f"price_ratio < {low}d OR price_ratio > {high}d")
+        .where(~ratio.between(low, high))
+        .select("trade_id", "symbol", "event_ts", "price", "median_price", ratio.alias("price_ratio"))
     )
 
 
-def clipped_vwap(trades: DataFrame, deviations: float = 3, max_rounds: int = 10) -> DataFrame:
+def clipped_vwap(trades: DataFrame, deviations: float = 3, max_passes: int = 10) -> DataFrame:
     """Each symbol's daily volume-weighted average price, before and after sigma clipping.
 
     Clipping repeatedly removes the trades that lie more than ``deviations`` standard deviations from the mean
     of those that remain. What remains is always a band of prices, so the state is two numbers per symbol and
     day. Each pass aggregates distinct prices, not trades, and only for the days that are still changing.
     """
-    keys = ["symbol", "day"]
     levels = priced(trades).groupBy("symbol", utc_date("event_ts").alias("day"), "price")
-    levels = materialize(levels.agg(F.expr("count(*) AS n"), F.expr("sum(qty) AS qty")))
-    vwap = "sum(price * qty) / sum(qty)"
+    levels = materialize(levels.agg(*named(n="count(*)", qty="sum(qty)")))
     # Squares are taken around a typical price, or a narrow band would drown in the digits of the price itself.
-    active = materialize(
-        levels.groupBy(*keys).agg(
-            F.expr("sum(n) AS trade_count"),
-            F.expr(f"{vwap} AS raw_vwap"),
-            F.expr("percentile_approx(price, 0.5, 100) AS centre"),
-            F.expr("min(price) AS low"),
-            F.expr("max(price) AS high"),
-        )
+    start = named(
+        trade_count="sum(n)",
+        raw_vwap=_VWAP,
+        centre="percentile_approx(price, 0.5, 100)",
+        rounds="0",
+        low="min(price)",
+        high="max(price)",
+    )
+    bands = levels.groupBy(*_DAY_KEYS).agg(*start)
+    settled = None
+    while True:
+        judged, unsettled = materialize_measured(_judge(levels, bands, deviations, max_passes), F.count_if("clips"))
+        done = judged.where("NOT clips")
+        settled = done if settled is None else settled.union(done)
+        if not unsettled:
+            return settled.select(*_DAY_KEYS, "trade_count", "kept_count", "rounds", "raw_vwap", "clipped_vwap")
+        bands = judged.where("clips").withColumn("rounds", F.expr("rounds + 1"))
+
+
+def _judge(levels: DataFrame, bands: DataFrame, deviations: float, max_passes: int) -> DataFrame:
+    """What each band keeps, the narrower band that follows from it, and whether that ``clips`` anything."""
+    moments = named(
+        kept_count="sum(n)",
+        clipped_vwap=_VWAP,
+        lowest="min(price)",
+        highest="max(price)",
+        shift="sum(n * (price - centre)) / sum(n)",
+        squares="sum(n * pow(price - centre, 2))",
+    )
+    deviation = F.expr("sqrt(greatest(try_divide(squares - kept_count * shift * shift, kept_count - 1), 0))")
+    narrowed = named(low="greatest(lowest, centre + shift - reach)", high="least(highest, centre + shift + reach)")
+    return (
+        levels.join(bands, _DAY_KEYS)
+        .where("price BETWEEN low AND high")
+        .groupBy(*_DAY_KEYS, "trade_count", "raw_vwap", "centre", "rounds")
+        .agg(*moments)
+        .withColumn("reach", deviations * deviation)
+        .select("*", *narrowed)
+        .selectExpr("*", f"rounds < {max_passes} AND lowest < highest AND (low > lowest OR high < highest) AS clips")
     )
-    offset = "sum(n * (price - centre)) / sum(n)"
-    variance = f"try_divide(sum(n * pow(price - centre, 2)) - sum(n) * pow({offset}, 2), sum(n) - 1)"
-    reach = f"{deviations} * sqrt(greatest({variance}, 0))"
-    finished = []
-    for rounds in range(max_rounds + 1):
-        remaining = levels.join(active, keys).where("price BETWEEN low AND high")
-        bands = remaining.groupBy(*keys, "trade_count", "raw_vwap", "centre").agg(
-            F.expr("sum(n) AS kept_count"),
-            F.expr(f"{vwap} AS clipped_vwap"),
-            F.expr("min(price) AS lowest"),
-            F.expr("max(price) AS highest"),
-            F.expr(f"greatest(min(price), centre + {offset} - {reach}) AS low"),
-            F.expr(f"least(max(price), centre + {offset} + {reach}) AS high"),
-        )
-        clips = f"{rounds < max_rounds} AND lowest < highest AND (low > lowest OR high < highest) AS clips"
-        bands, clipping = materialize_measured(bands.selectExpr("*", clips, f"{rounds} AS rounds"), "count_if(clips)")
-        finished.append(bands.where("NOT clips"))
-        active = bands.where("clips")
-        if not clipping:
-            break
-    columns = [*keys, "trade_count", "kept_count", "rounds", "raw_vwap", "clipped_vwap"]
-    return reduce(DataFrame.union, finished).selectExpr(*columns)

@@ -4,58 +4,59 @@ Trades are summed into periods before anything is sorted. The windows that follo
 the clock limits, so a busy symbol costs no more there than a quiet one.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstrata.functions.time import DAY, HOUR, MINUTE, floor_time, period_number, utc_date
+from tickstrata.functions.naming import named
+from tickstrata.functions.time import DAY, HOUR, MINUTE, micros, period_number, utc_date
 from tickstrata.market.prints import CLOSE, OPEN, per_period, placed, priced
 from tickstrata.operators.smoothing import with_ema
 
+_BAR_OF_TRADES = {
+    "open": OPEN,
+    "high": "max(price)",
+    "low": "min(price)",
+    "close": CLOSE,
+    "trade_count": "count(*)",
+    "total_qty": "sum(qty)",
+    "notional": "sum(price * qty)",
+}
+_BAR_OF_BARS = {
+    "open": "min_by(open, event_ts)",
+    "high": "max(high)",
+    "low": "min(low)",
+    "close": "max_by(close, event_ts)",
+    "trade_count": "sum(trade_count)",
+    "total_qty": "sum(total_qty)",
+    "notional": "sum(notional)",
+}
+
 
 def candles(trades: DataFrame) -> DataFrame:
     """Open, high, low, close and volume per minute, hour and day. Each level is built from the one below."""
-    bars = per_period(
-        priced(trades),
-        "bar_start",
-        MINUTE,
-        open=OPEN,
-        high="max(price)",
-        low="min(price)",
-        close=CLOSE,
-        trade_count="count(*)",
-        total_qty="sum(qty)",
-        notional="sum(price * qty)",
-    )
-    levels = bars.selectExpr("'minute' AS resolution", "*")
+    bars = per_period(priced(trades), "bar_start", MINUTE, **_BAR_OF_TRADES)
+    levels = bars.select(F.lit("minute").alias("resolution"), "*")
     for resolution, length in (("hour", HOUR), ("day", DAY)):
-        bars = per_period(
-            bars.withColumnRenamed("bar_start", "event_ts"),
-            "bar_start",
-            length,
-            open="min_by(open, event_ts)",
-            high="max(high)",
-            low="min(low)",
-            close="max_by(close, event_ts)",
-            trade_count="sum(trade_count)",
-            total_qty="sum(total_qty)",
-            notional="sum(notional)",
-        )
-        levels = levels.union(bars.selectExpr(f"'{resolution}'", "*"))
+        bars = per_period(bars.withColumnRenamed("bar_start", "event_ts"), "bar_start", length, **_BAR_OF_BARS)
+        levels = levels.union(bars.select(F.lit(resolution), "*"))
     return levels.selectExpr("* EXCEPT (notional)", "notional / total_qty AS vwap")
 
 
-def gap_filled_bars(trades: DataFrame, length: int = 15 * MINUTE) -> DataFrame:
+def gap_filled_bars(trades: DataFrame, length: timedelta = 15 * MINUTE) -> DataFrame:
     """A regular series from each day's first traded bar to its last. An empty bar repeats the close before it."""
-    traded = per_period(
-        priced(trades), "traded_at", length, trade_count="count(*)", notional="sum(price * qty)", close=CLOSE
-    ).withColumns({"day": utc_date("traded_at"), "bar": period_number("traded_at", length)})
+    traded = per_period(priced(trades), "start", length, n="count(*)", notional="sum(price * qty)", close=CLOSE)
+    same_day = Window.partitionBy("symbol", utc_date("start")).orderBy("bar")
     return (
-        traded.selectExpr("*", "lead(bar) OVER (PARTITION BY symbol, day ORDER BY bar) - bar - 1 AS empty_after")
+        traded.withColumn("bar", period_number("start", length))
+        .withColumn("empty_after", F.lead("bar").over(same_day) - F.col("bar") - 1)
         .selectExpr("*", "explode(sequence(0, int(nvl(empty_after, 0)))) AS bars_since_trade")
         .selectExpr(
             "symbol",
-            f"timestamp_micros((bar + bars_since_trade) * {length}) AS bar_start",
-            "if(bars_since_trade = 0, trade_count, 0) AS trade_count",
+            f"timestamp_micros((bar + bars_since_trade) * {micros(length)}) AS bar_start",
+            "if(bars_since_trade = 0, n, 0) AS trade_count",
             "if(bars_since_trade = 0, notional, 0) AS notional_volume",
             "close",
             "bars_since_trade",
@@ -63,7 +64,7 @@ def gap_filled_bars(trades: DataFrame, length: int = 15 * MINUTE) -> DataFrame:
     )
 
 
-def minute_ema(trades: DataFrame, spans: tuple[int, ...] = (12, 26)) -> DataFrame:
+def minute_ema(trades: DataFrame, spans: Sequence[int] = (12, 26)) -> DataFrame:
     """Exponential moving averages of minute closes over a symbol's whole history. Empty minutes don't decay them."""
     closes = per_period(priced(trades), "minute", MINUTE, close=CLOSE)
     block = period_number("minute", 120 * min(spans) * MINUTE)
@@ -72,17 +73,18 @@ def minute_ema(trades: DataFrame, spans: tuple[int, ...] = (12, 26)) -> DataFram
 
 def daily_risk(trades: DataFrame) -> DataFrame:
     """Realized volatility and maximum drawdown per symbol and day, from that day's minute closes."""
-    so_far = "OVER (PARTITION BY symbol, day ORDER BY minute)"
+    so_far = Window.partitionBy("symbol", "day").orderBy("minute")
+    measures = named(
+        minute_count="count(*)",
+        realized_volatility="sqrt(sum(pow(ln(close / previous), 2)))",
+        max_drawdown="max(1 - close / peak)",
+    )
     return (
         per_period(priced(trades), "minute", MINUTE, close=CLOSE)
         .withColumn("day", utc_date("minute"))
-        .selectExpr("symbol", "day", f"ln(close / lag(close) {so_far}) AS r", f"1 - close / max(close) {so_far} AS fall")
+        .withColumns({"previous": F.lag("close").over(so_far), "peak": F.max("close").over(so_far)})
         .groupBy("symbol", "day")
-        .agg(
-            F.expr("count(*) AS minute_count"),
-            F.expr("sqrt(sum(r * r)) AS realized_volatility"),
-            F.expr("max(fall) AS max_drawdown"),
-        )
+        .agg(*measures)
     )
 
 
@@ -92,12 +94,14 @@ def volume_spikes(trades: DataFrame, min_trades: int = 10, factor: int = 5, look
     Each day is judged on its own, together with a copy of the minutes that lead up to it.
     """
     minutes = per_period(placed(trades), "minute", MINUTE, trade_count="count(*)", notional_volume="sum(price * qty)")
-    own_day, last_day = (f"floor((number + {ahead}) / {DAY // MINUTE})" for ahead in (0, lookback))
-    before = f"PARTITION BY symbol, day ORDER BY number RANGE BETWEEN {lookback} PRECEDING AND 1 PRECEDING"
+    number, count, per_day = F.col("number"), F.col("trade_count"), DAY // MINUTE
+    days = F.sequence(F.floor(number / per_day), F.floor((number + lookback) / per_day))
+    before = Window.partitionBy("symbol", "day").orderBy("number").rangeBetween(-lookback, -1)
     return (
         minutes.withColumn("number", period_number("minute", MINUTE))
-        .selectExpr("*", f"posexplode(sequence({own_day}, {last_day})) AS (copy, day)")
-        .selectExpr("*", f"nvl(sum(trade_count) OVER ({before}), 0) AS prior_count")
-        .where(f"copy = 0 AND trade_count >= {min_trades} AND trade_count * {lookback} > {factor} * prior_count")
-        .selectExpr("symbol", "minute", "trade_count", "prior_count", "notional_volume")
+        .select("*", F.posexplode(days).alias("copy", "day"))
+        .withColumn("prior_count", F.zeroifnull(F.sum(count).over(before)))
+        .where("copy = 0")
+        .where((count >= min_trades) & (count * lookback > factor * F.col("prior_count")))
+        .select("symbol", "minute", "trade_count", "prior_count", "notional_volume")
     )

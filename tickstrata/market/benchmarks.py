@@ -1,66 +1,58 @@
 """Price benchmarks for every single trade, to judge how well it was executed."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickstrata.functions.time import MINUTE, utc_date
-from tickstrata.market.prints import HAS_SIDE, TAPE_ORDER, priced
+from tickstrata.functions.naming import named
+from tickstrata.functions.time import MINUTE, micros, utc_date
+from tickstrata.market.prints import HAS_SIDE, TRADE_ORDER, priced
 from tickstrata.operators.ordered import Total, with_range_totals, with_totals
 
-_SUMS = {"trades": Total("sum", "1"), "volume": Total("sum", "qty"), "notional": Total("sum", "price * qty")}
+_SHOWN = ("trade_id", "symbol", "event_ts", "price")
 
 
-def _tape(trades: DataFrame, *more: str) -> DataFrame:
-    return priced(trades).selectExpr("trade_id", "symbol", "event_ts", "price", *more)
+def _volume_sums() -> dict[str, Total]:
+    return {
+        "trades": Total(F.sum, F.lit(1)),
+        "volume": Total(F.sum, F.col("qty")),
+        "notional": Total(F.sum, F.expr("price * qty")),
+    }
 
 
-def rolling_vwap(trades: DataFrame, length: int = 5 * MINUTE) -> DataFrame:
-    """The symbol's volume-weighted average price over the ``length`` microseconds up to each trade's instant."""
-    return with_range_totals(_tape(trades, "qty"), ["symbol"], "event_ts", "trade_id", _SUMS, before=length).selectExpr(
-        "trade_id",
-        "symbol",
-        "event_ts",
-        "price",
-        "trades AS window_trades",
-        "volume AS window_qty",
-        "notional / volume AS vwap",
-    )
+def rolling_vwap(trades: DataFrame, length: timedelta = 5 * MINUTE) -> DataFrame:
+    """The symbol's volume-weighted average price over the ``length`` of time up to each trade's instant."""
+    used = priced(trades).select(*_SHOWN, "qty")
+    summed = with_range_totals(used, ["symbol"], "event_ts", "trade_id", _volume_sums(), before=length)
+    return summed.select(*_SHOWN, *named(window_trades="trades", window_qty="volume", vwap="notional / volume"))
 
 
 def daily_running_vwap(trades: DataFrame) -> DataFrame:
     """The symbol's quantity and volume-weighted average price from the start of the day up to each trade."""
-    tape = _tape(trades, "qty").withColumn("day", utc_date("event_ts"))
-    return with_totals(tape, ["symbol", "day"], TAPE_ORDER, _SUMS).selectExpr(
-        "trade_id",
-        "symbol",
-        "day",
-        "trades AS trade_number",
-        "volume AS running_qty",
-        "notional / volume AS running_vwap",
-    )
+    used = priced(trades).select(*_SHOWN, "qty", utc_date("event_ts").alias("day"))
+    running = named(trade_number="trades", running_qty="volume", running_vwap="notional / volume")
+    return with_totals(used, ["symbol", "day"], TRADE_ORDER, _volume_sums()).select("trade_id", "symbol", "day", *running)
 
 
-def markouts(trades: DataFrame, horizon: int = MINUTE) -> DataFrame:
-    """How far the price had moved for each buy or sell ``horizon`` microseconds later, in basis points.
+def markouts(trades: DataFrame, horizon: timedelta = MINUTE) -> DataFrame:
+    """How far the price had moved for each buy or sell one ``horizon`` later, in basis points.
 
-    This is an as-of join without a join: each trade is placed on the tape a second time, as a question at its
-    horizon, and takes the newest real trade that precedes it there.
+    This is an as-of join without a join: each trade is placed in its symbol's order a second time, as a question
+    at its horizon, and takes the newest real trade that precedes it there.
     """
-    tape = (
-        _tape(trades, "side", f"explode(if({HAS_SIDE}, array(0, 1), array(0))) AS asks")
-        .selectExpr("*", f"2 * (unix_micros(event_ts) + asks * {horizon}L) + asks AS place")
+    placed = (
+        priced(trades)
+        .selectExpr(*_SHOWN, "side", f"explode(if({HAS_SIDE}, array(0, 1), array(0))) AS asks")
+        # The lowest bit puts a question after the trades of its instant.
+        .withColumn("place", F.expr(f"2 * (unix_micros(event_ts) + asks * {micros(horizon)}L) + asks"))
         .drop("event_ts")
     )
-    mark = Total("max", "if(asks = 0, struct(place, trade_id, price), NULL)")
-    return (
-        with_totals(tape, ["symbol"], ["place", "trade_id"], {"mark": mark})
-        .where("asks = 1")
-        .selectExpr(
-            "trade_id",
-            "symbol",
-            "side",
-            "price",
-            "mark.trade_id AS mark_trade_id",
-            "mark.price AS mark_price",
-            "10000 * if(side = 'buy', mark.price - price, price - mark.price) / price AS markout_bps",
-        )
+    newest = Total(F.max, F.expr("if(asks = 0, struct(place, trade_id, price), NULL)"))
+    outcome = named(
+        mark_trade_id="mark.trade_id",
+        mark_price="mark.price",
+        markout_bps="10000 * if(side = 'buy', mark.price - price, price - mark.price) / price",
     )
+    marked = with_totals(placed, ["symbol"], ["place", "trade_id"], {"mark": newest})
+    return marked.where("asks = 1").select("trade_id", "symbol", "side", "price", *outcome)

@@ -1,34 +1,34 @@
 """Order flow: buying against selling, and how it moves prices."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickstrata.functions.naming import named
 from tickstrata.functions.time import HOUR, MINUTE
-from tickstrata.market.prints import CLOSE, HAS_SIDE, OPEN, per_period, priced
+from tickstrata.market.prints import CLOSE, HAS_SIDE, OPEN, clamp, per_period, priced
 
 
 def hourly_order_flow(trades: DataFrame) -> DataFrame:
     """Bought and sold quantity per symbol and hour, with the share of buys in it and in all hours so far."""
-    so_far = "OVER (PARTITION BY symbol ORDER BY hour ROWS UNBOUNDED PRECEDING)"
-    return per_period(
+    hours = per_period(
         priced(trades).where(HAS_SIDE),
         "hour",
         HOUR,
         buy_qty="sum(if(side = 'buy', qty, 0))",
         sell_qty="sum(if(side = 'sell', qty, 0))",
         market_order_share="sum(if(ord_type = 'market', qty, 0)) / sum(qty)",
-    ).selectExpr(
-        "symbol",
-        "hour",
-        "buy_qty",
-        "sell_qty",
-        "buy_qty / (buy_qty + sell_qty) AS buy_share",
-        "market_order_share",
-        f"sum(buy_qty) {so_far} / sum(buy_qty + sell_qty) {so_far} AS running_buy_share",
     )
+    so_far = Window.partitionBy("symbol").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    bought, total = F.col("buy_qty"), F.expr("buy_qty + sell_qty")
+    shares = named(
+        buy_share=bought / total,
+        market_order_share="market_order_share",
+        running_buy_share=F.sum(bought).over(so_far) / F.sum(total).over(so_far),
+    )
+    return hours.select("symbol", "hour", "buy_qty", "sell_qty", *shares)
 
 
-def price_impact(trades: DataFrame, min_points: int = 10, max_move_bps: int = 100) -> DataFrame:
+def price_impact(trades: DataFrame, min_points: int = 10, max_move_bps: float = 100) -> DataFrame:
     """Per symbol, the least-squares line of a minute's price move in basis points on its excess of buys.
 
     Moves are clamped so that a single bad print cannot decide the line.
@@ -37,19 +37,23 @@ def price_impact(trades: DataFrame, min_points: int = 10, max_move_bps: int = 10
         priced(trades).where(HAS_SIDE),
         "minute",
         MINUTE,
-        n="count(*)",
+        trade_count="count(*)",
         x="sum(if(side = 'buy', 1, -1)) / count(*)",
-        y=f"greatest(-{max_move_bps}, least({max_move_bps}, 10000 * ln({CLOSE} / {OPEN})))",
-    ).where("n >= 2")
-    slope = "try_divide(covar_pop(x, y), var_pop(x))"
-    r_squared = "least(try_divide(pow(covar_pop(x, y), 2), var_pop(x) * var_pop(y)), 1)"
-    return (
-        points.groupBy("symbol")
-        .agg(
-            F.expr("count(*) AS point_count"),
-            F.expr(f"if(min(x) < max(x), {slope}, NULL) AS slope"),
-            F.expr(f"if(min(x) < max(x), avg(y) - {slope} * avg(x), NULL) AS intercept"),
-            F.expr(f"if(min(x) < max(x) AND min(y) < max(y), {r_squared}, NULL) AS r_squared"),
-        )
-        .where(f"point_count >= {min_points}")
+        y=clamp(10000 * F.ln(F.expr(CLOSE) / F.expr(OPEN)), max_move_bps),
+    ).where("trade_count >= 2")
+    # A computed variance need not be exactly zero for equal values, so those are told by their range.
+    moments = named(
+        point_count="count(*)",
+        mean_x="avg(x)",
+        mean_y="avg(y)",
+        var_x="if(min(x) < max(x), var_pop(x), NULL)",
+        var_y="if(min(y) < max(y), var_pop(y), NULL)",
+        covariance="covar_pop(x, y)",
+    )
+    line = named(
+        slope="try_divide(covariance, var_x)",
+        intercept="mean_y - try_divide(covariance, var_x) * mean_x",
+        r_squared=clamp(F.expr("try_divide(covariance * covariance, var_x * var_y)"), 1),
     )
+    fitted = points.groupBy("symbol").agg(*moments).where(F.col("point_count") >= min_points)
+    return fitted.select("symbol", "point_count", *line)

@@ -1,12 +1,15 @@
-"""The trades that market analytics can use, and their closing prices."""
+"""The trades that market analytics can use, and their aggregates per period."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickstrata.functions.naming import named
 from tickstrata.functions.time import floor_time
 
 # The order of a symbol's trades. The fills of one order share a time, so the id settles ties.
-TAPE_ORDER = ("event_ts", "trade_id")
+TRADE_ORDER = ("event_ts", "trade_id")
 OPEN = "min_by(price, struct(event_ts, trade_id))"
 CLOSE = "max_by(price, struct(event_ts, trade_id))"
 HAS_SIDE = "side IN ('buy', 'sell')"
@@ -22,7 +25,11 @@ def priced(trades: DataFrame) -> DataFrame:
     return placed(trades).where("price > 0 AND qty > 0")
 
 
-def per_period(trades: DataFrame, name: str, length: int, **aggregates: str) -> DataFrame:
-    """SQL aggregates per symbol and UTC period. The period's start gets the given name."""
-    grouped = trades.groupBy("symbol", floor_time("event_ts", length).alias(name))
-    return grouped.agg(*(F.expr(f"{sql} AS {alias}") for alias, sql in aggregates.items()))
+def per_period(trades: DataFrame, name: str, length: timedelta, **aggregates: Column | str) -> DataFrame:
+    """Aggregates per symbol and UTC period of ``event_ts``. The period's start gets the given name."""
+    return trades.groupBy("symbol", floor_time("event_ts", length).alias(name)).agg(*named(**aggregates))
+
+
+def clamp(value: Column, limit: float) -> Column:
+    """A value held between minus and plus the limit. Null stays null."""
+    return F.signum(value) * F.least(F.abs(value), F.lit(limit))

@@ -1,10 +1,12 @@
 """Daily rankings of symbols and trades, and sketches of trade sizes."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickstrata.functions.naming import named
 from tickstrata.functions.time import utc_date
 from tickstrata.market.prints import placed, priced
 from tickstrata.operators.keyed import first_per_key
@@ -17,48 +19,39 @@ _TRACKED_LOTS = 3_000
 
 def daily_leaderboard(trades: DataFrame) -> DataFrame:
     """Symbols ranked by trades per day, with their share and their rank on the calendar day before."""
-    days = placed(trades).groupBy(utc_date("event_ts").alias("day"), "symbol")
-    days = days.agg(F.expr("count(*) AS trade_count"), F.expr("sum(price * qty) AS notional_volume"))
-    by_day = "OVER (PARTITION BY symbol ORDER BY day)"
-    return days.selectExpr(
-        "*",
-        "trade_count / sum(trade_count) OVER (PARTITION BY day) AS trade_share",
-        "rank() OVER (PARTITION BY day ORDER BY trade_count DESC) AS day_rank",
-    ).selectExpr(
-        "day",
-        "symbol",
-        "trade_count",
-        "trade_share",
-        "day_rank",
-        f"if(datediff(day, lag(day) {by_day}) = 1, lag(day_rank) {by_day}, NULL) AS previous_rank",
-        "notional_volume",
+    totals = named(trade_count="count(*)", notional_volume="sum(price * qty)")
+    days = placed(trades).groupBy(utc_date("event_ts").alias("day"), "symbol").agg(*totals)
+    same_day, history = Window.partitionBy("day"), Window.partitionBy("symbol").orderBy("day")
+    traded_day_before = F.datediff("day", F.lag("day").over(history)) == 1
+    return (
+        days.withColumn("trade_share", F.col("trade_count") / F.sum("trade_count").over(same_day))
+        .withColumn("day_rank", F.rank().over(same_day.orderBy(F.desc("trade_count"))))
+        .withColumn("previous_rank", F.when(traded_day_before, F.lag("day_rank").over(history)))
+        .select("day", "symbol", "trade_count", "trade_share", "day_rank", "previous_rank", "notional_volume")
     )
 
 
 def daily_top_trades(trades: DataFrame, n: int = 10) -> DataFrame:
     """Each symbol's n largest trades of each day, with their share of that day's traded value."""
     keys = ["symbol", "day"]
-    sized = priced(trades).withColumns({"day": utc_date("event_ts"), "notional": F.expr("price * qty")})
+    sized = priced(trades).select("symbol", "trade_id", "side", *named(day=utc_date("event_ts"), notional="price * qty"))
     return (
         first_per_key(sized, keys, [F.desc("notional"), "trade_id"], n)
-        .join(sized.groupBy(*keys).agg(F.expr("sum(notional) AS traded")), keys)
+        .join(sized.groupBy(*keys).agg(F.sum("notional").alias("traded")), keys)
         .selectExpr(*keys, "position", "trade_id", "side", "notional", "try_divide(notional, traded) AS day_share")
     )
 
 
-def notional_quantiles(trades: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+def notional_quantiles(trades: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles of trade value per symbol, all from one mergeable sketch of fixed size."""
-    shares = ", ".join(f"{percentile / 100}d" for percentile in percentiles)
+    shares = [percentile / 100 for percentile in percentiles]
+    estimates = F.percentile_approx(F.expr("price * qty"), shares, _QUANTILE_ACCURACY)
     return (
         trades.where("symbol IS NOT NULL AND qty IS NOT NULL")
         .groupBy("symbol")
-        .agg(
-            F.expr("count(*) AS trade_count"),
-            F.expr(f"percentile_approx(price * qty, array({shares}), {_QUANTILE_ACCURACY}) AS estimate"),
-        )
-        .withColumn("percentile", F.lit(list(percentiles)))
+        .agg(*named(trade_count="count(*)", percentile=F.lit(list(percentiles)), estimate=estimates))
         .selectExpr("symbol", "trade_count", "inline(arrays_zip(percentile, estimate))")
-        .selectExpr("symbol", "percentile", "trade_count", "estimate")
+        .select("symbol", "percentile", "trade_count", "estimate")
     )
 
 
@@ -68,11 +61,15 @@ def frequent_lots(trades: DataFrame, min_share: float = 0.005, min_count: int =
     Most quantities occur once, so counting them exactly would shuffle nearly every trade. A frequent-items
     sketch per symbol never undercounts, which is why no frequent quantity is missed.
     """
-    listed = min(math.ceil(2 / min_share), _TRACKED_LOTS)
+    if min_share < 0.002:
+        raise ValueError("the sketch cannot tell shares below 0.002 from its own error")
+    # Each reported quantity truly has at least half the share, so no more than this many can be reported.
+    most = math.ceil(2 / min_share)
+    threshold = F.greatest(F.lit(min_count), F.expr(f"{min_share} * symbol_trades"))
     return (
         trades.where("symbol IS NOT NULL AND qty > 0")
         .groupBy("symbol")
-        .agg(F.expr("count(*) AS symbol_trades"), F.expr(f"approx_top_k(qty, {listed}, {_TRACKED_LOTS}) AS lots"))
+        .agg(*named(symbol_trades="count(*)", lots=f"approx_top_k(qty, {most}, {_TRACKED_LOTS})"))
         .selectExpr("symbol", "inline(lots) AS (qty, estimated_count)", "symbol_trades")
-        .where(f"estimated_count >= greatest({min_count}, {min_share} * symbol_trades)")
+        .where(F.col("estimated_count") >= threshold)
     )

@@ -2,20 +2,22 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickstrata.functions.naming import named
 from tickstrata.functions.time import HOUR
 from tickstrata.market.prints import CLOSE, per_period, priced
 from tickstrata.operators.components import connected_components
 from tickstrata.operators.correlation import correlation_matrix
-from tickstrata.session import materialize, materialize_measured
+from tickstrata.sources.scratch import materialize, materialize_measured
 
 
 def hourly_returns(trades: DataFrame) -> DataFrame:
     """The log return of each traded hour's close over the symbol's previous close; null for its first hour."""
-    change = "ln(close / lag(close) OVER (PARTITION BY symbol ORDER BY hour)) AS log_return"
-    return per_period(priced(trades), "hour", HOUR, close=CLOSE).selectExpr("symbol", "hour", change)
+    closes = per_period(priced(trades), "hour", HOUR, close=CLOSE)
+    previous = F.lag("close").over(Window.partitionBy("symbol").orderBy("hour"))
+    return closes.select("symbol", "hour", F.ln(F.col("close") / previous).alias("log_return"))
 
 
 def _correlations(returns: DataFrame, min_hours: int) -> DataFrame:
@@ -31,16 +33,17 @@ def return_correlations(trades: DataFrame, min_hours: int = 10) -> DataFrame:
 def comoving_groups(trades: DataFrame, min_correlation: float = 0.7, min_hours: int = 10) -> DataFrame:
     """Each symbol's group of symbols connected to it by chains of strong correlations, named by its smallest."""
     returns = materialize(hourly_returns(trades))
-    links = materialize(_correlations(returns, min_hours).where(f"correlation >= {min_correlation}d").select("a", "b"))
+    strong = _correlations(returns, min_hours).where(F.col("correlation") >= min_correlation)
+    links = materialize(strong.select("a", "b"))
     mentions = returns.selectExpr("symbol", "0 AS links").union(links.selectExpr("explode(array(a, b))", "1"))
     members = materialize(
         mentions.groupBy("symbol")
-        .agg(F.expr("sum(links) AS link_count"))
+        .agg(F.sum("links").alias("link_count"))
         .join(connected_components(links).toDF("symbol", "component"), "symbol", "left")
         .withColumn("component", F.coalesce("component", "symbol"))
     )
-    groups = members.groupBy("component").agg(F.expr("min(symbol) AS group_symbol"), F.expr("count(*) AS group_size"))
-    return members.join(groups, "component").selectExpr("symbol", "group_symbol", "group_size", "link_count")
+    groups = members.groupBy("component").agg(*named(group_symbol="min(symbol)", group_size="count(*)"))
+    return members.join(groups, "component").select("symbol", "group_symbol", "group_size", "link_count")
 
 
 def conversion_rates(trades: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -48,27 +51,34 @@ def conversion_rates(trades: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
     A breadth-first search from that asset. Among equally short ways the most traded symbol is taken.
     """
-    traded = trades.where("price > 0 AND qty > 0").groupBy("symbol")
-    traded = traded.agg(F.expr("count(*) AS trades"), F.expr("sum(price * qty) / sum(qty) AS price"))
-    both_ways = "stack(2, base_asset, quote_asset, price, quote_asset, base_asset, try_divide(1, price))"
-    links = subscriptions.join(traded, "symbol")
-    links = materialize(links.selectExpr("symbol", "trades", f"{both_ways} AS (asset, neighbour, worth)"))
-
+    links = materialize(_conversion_links(trades, subscriptions))
     root = subscriptions.groupBy("quote_asset").count().orderBy(F.desc("count"), "quote_asset").limit(1)
-    rings = [materialize(root.selectExpr("quote_asset AS asset", "0 AS hops", "string(NULL) AS via_symbol", "1d AS rate"))]
+    rings = [materialize(root.select(named(asset="quote_asset", hops="0", via_symbol="string(NULL)", rate="1d")))]
     while True:
         # Links go both ways, so a neighbour of the outermost ring is either new or in one of the last two.
         known = reduce(DataFrame.union, rings[-2:])
+        best_way = F.expr("min(struct(-trades, symbol, hops + 1 AS hops, worth * rate AS rate))")
         ring = (
             links.join(rings[-1].selectExpr("asset AS neighbour", "hops", "rate"), "neighbour")
             .join(known, "asset", "anti")
             .groupBy("asset")
-            .agg(F.expr("min(struct(-trades, symbol, hops + 1 AS hops, worth * rate AS rate)) AS best"))
-            .selectExpr("asset", "best.hops", "best.symbol AS via_symbol", "best.rate")
+            .agg(best_way.alias("way"))
+            .selectExpr("asset", "way.hops", "way.symbol AS via_symbol", "way.rate")
         )
-        ring, size = materialize_measured(ring, "count(*)")
+        ring, size = materialize_measured(ring, F.count("*"))
         if not size:
             break
         rings.append(ring)
     assets = subscriptions.selectExpr("explode(array(base_asset, quote_asset)) AS asset").distinct()
     return assets.join(reduce(DataFrame.union, rings), "asset", "left")
+
+
+def _conversion_links(trades: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Two rows per traded subscription: the ``worth`` of each of its assets in the other, its ``neighbour``."""
+    totals = named(trades="count(*)", price="sum(price * qty) / sum(qty)")
+    traded = trades.where("price > 0 AND qty > 0").groupBy("symbol").agg(*totals)
+    both_ways = """stack(2,
+        base_asset, quote_asset, price,
+        quote_asset, base_asset, try_divide(1, price)
+    ) AS (asset, neighbour, worth)"""
+    return subscriptions.join(traded, "symbol").selectExpr("symbol", "trades", both_ways)

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstrata.session import materialize, materialize_measured
+from tickstrata.sources.scratch import materialize, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,21 +15,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of those unions replaces the old one. A fresh hash per pass shrinks any graph, long chains included, by a
     constant share, so the number of passes is logarithmic. A hub costs only an aggregation and a join.
     """
-    both_ways = "inline(array(struct(a, b), struct(b AS a, a AS b)))"
-    links = edges.selectExpr(both_ways)
-    moves = []
+    links = edges.select("a", "b").union(edges.select("b", "a"))
+    passes = []
     for seed in count():
-        choice = f"min(least(struct(xxhash64(a, {seed}) AS h, a AS n), struct(xxhash64(b, {seed}) AS h, b AS n))).n"
-        joins = links.groupBy("a").agg(F.expr(choice)).toDF("node", "component")
-        joins = materialize(joins)
-        moves.append(joins)
-        contracted = links.join(joins.toDF("a", "new_a"), "a").join(joins.toDF("b", "new_b"), "b")
-        contracted = contracted.selectExpr("new_a AS a", "new_b AS b").where("a != b").distinct()
-        links, remaining = materialize_measured(contracted, "count(*)")
+        ranked = [F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node")) for end in "ab"]
+        unions = materialize(links.groupBy("a").agg(F.min(F.least(*ranked))["node"]).toDF("node", "component"))
+        passes.append(unions)
+        renamed = links.join(unions.toDF("a", "new_a"), "a").join(unions.toDF("b", "new_b"), "b")
+        contracted = renamed.selectExpr("new_a AS a", "new_b AS b").where("a != b").distinct()
+        links, remaining = materialize_measured(contracted, F.count("*"))
         if not remaining:
             break
-    labels = moves.pop()
-    for earlier in reversed(moves):
+
+    labels = passes.pop()
+    for earlier in reversed(passes):
         followed = earlier.join(labels.toDF("component", "final"), "component", "left")
-        labels = followed.selectExpr("node", "coalesce(final, component) AS component")
+        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels

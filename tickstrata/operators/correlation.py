@@ -1,14 +1,21 @@
 """The correlation matrix of many series with gaps, computed in tiles."""
 
 import math
+import sys
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SERIES_PER_BAND = 128
 
+_RESULT = pa.schema({"a": pa.string(), "b": pa.string(), "shared": pa.int64(), "correlation": pa.float64()})
+
+# This is the library's only Python that runs in tasks. Shipped with them, it needs no install on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def correlation_matrix(points: DataFrame, key: str, time: str, value: str, min_shared: int) -> DataFrame:
     """Pearson's correlation of every two series, over the times they share, if those are ``min_shared`` or more.
@@ -19,36 +26,49 @@ def correlation_matrix(points: DataFrame, key: str, time: str, value: str, min_s
     bands, and one task computes the tile of the matrix between two bands as dense arrays. A task holds about
     2 * SERIES_PER_BAND series however many there are, and emits nothing but result rows. ``points`` is read twice.
     """
-    bands = max(math.ceil(points.select(F.approx_count_distinct(key)).first()[0] / SERIES_PER_BAND), 1)
-    result = pa.schema({"a": pa.string(), "b": pa.string(), "shared": pa.int64(), "correlation": pa.float64()})
+    series = points.select(F.approx_count_distinct(key)).first()[0]
+    bands = max(math.ceil(series / SERIES_PER_BAND), 1)
 
     def tile(corner: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        encoded = rows["name"].combine_chunks().dictionary_encode()
-        names, line = encoded.dictionary, encoded.indices.to_numpy()
-        times, column = np.unique(rows["time"].to_numpy(), return_inverse=True)
-        values, band = np.full((len(names), len(times)), np.nan), np.zeros(len(names), int)
-        values[line, column], band[line] = rows["value"].to_numpy(), rows["band"].to_numpy()
-        found = []
-        for first in range(len(names)):
-            others = np.arange(first + 1, len(names))
-            others = others[(band[others] != band[first]) | (corner[0] == corner[1])]
-            both = ~np.isnan(values[others]) & ~np.isnan(values[first])
-            enough = both.sum(axis=1) >= max(min_shared, 1)
-            others, both = others[enough], both[enough]
-            sides = np.where(both, np.stack(np.broadcast_arrays(values[first], values[others])), np.nan)
-            constant = (np.nanmin(sides, axis=2) == np.nanmax(sides, axis=2)).any(axis=0)
-            x, y = np.nan_to_num(sides - np.nanmean(sides, axis=2, keepdims=True))
-            spread = np.where(constant, 1.0, np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1))
-            pearson = pa.array(np.clip((x * y).sum(axis=1) / spread, -1, 1), mask=constant)
-            pairs = [names.take(np.full(len(others), first)), names.take(others), both.sum(axis=1), pearson]
-            found.append(pa.table(pairs, schema=result))
-        return pa.concat_tables(found)
+        return _tile(rows, on_diagonal=corner[0] == corner[1], min_shared=max(min_shared, 1))
 
     return (
-        points.selectExpr(f"{key} AS name", f"{time} AS time", f"{value} AS value")
-        .selectExpr("*", f"pmod(hash(name), {bands}) AS band", f"explode(sequence(0, {bands - 1})) AS other")
-        .selectExpr("* EXCEPT (other)", "least(band, other) AS low", "greatest(band, other) AS high")
+        points.select(key, time, value)
+        .toDF("name", "time", "value")
+        .withColumn("band", F.pmod(F.hash("name"), bands))
+        .withColumn("other_band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+        .withColumns({"low": F.least("band", "other_band"), "high": F.greatest("band", "other_band")})
         .groupBy("low", "high")
         .applyInArrow(tile, "a string, b string, shared long, correlation double")
-        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "shared", "correlation")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared", "correlation")
     )
+
+
+def _tile(rows: pa.Table, on_diagonal: bool, min_shared: int) -> pa.Table:
+    """The correlations between the series of two bands, or on the diagonal among those of one."""
+    encoded = rows["name"].combine_chunks().dictionary_encode()
+    names, line = encoded.dictionary, encoded.indices.to_numpy()
+    times, column = np.unique(rows["time"].to_numpy(), return_inverse=True)
+    values, band = np.full((len(names), len(times)), np.nan), np.zeros(len(names), int)
+    values[line, column], band[line] = rows["value"].to_numpy(), rows["band"].to_numpy()
+    present = ~np.isnan(values)
+
+    found = []
+    for own in range(len(names)):
+        shared = (present & present[own]).sum(axis=1)
+        is_partner = (np.arange(len(names)) > own) & ((band != band[own]) | on_diagonal) & (shared >= min_shared)
+        partners = np.flatnonzero(is_partner)
+        correlations = pa.array(_pearson(values[own], values[partners]), from_pandas=True)
+        columns = [names.take(np.full(len(partners), own)), names.take(partners), shared[partners], correlations]
+        found.append(pa.table(columns, schema=_RESULT))
+    return pa.concat_tables(found)
+
+
+def _pearson(own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """One series' correlation with each of the others where both have values. NaN if either is constant there."""
+    both = ~np.isnan(own) & ~np.isnan(others)
+    sides = np.stack([np.where(both, own, np.nan), np.where(both, others, np.nan)])
+    is_constant = (np.nanmin(sides, axis=2) == np.nanmax(sides, axis=2)).any(axis=0)
+    x, y = np.nan_to_num(sides - np.nanmean(sides, axis=2, keepdims=True))
+    spread = np.where(is_constant, np.nan, np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1))
+    return np.clip((x * y).sum(axis=1) / spread, -1, 1)

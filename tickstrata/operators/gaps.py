@@ -1,21 +1,23 @@
 """Holes in sequences of numbers."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickstrata.operators.ordered import with_previous
 
 
 def missing_ranges(rows: DataFrame, key: str, number: str, time: str) -> DataFrame:
     """The ranges absent between each key's distinct numbers, with the times of the rows on either side."""
+    above, below = F.col(number), F.col(f"previous_{number}")
     return (
         with_previous(rows.select(key, number, time), [key], [number], [number, time])
-        .where(f"{number} > previous_{number} + 1")
-        .selectExpr(
+        .where(above > below + 1)
+        .select(
             key,
-            f"previous_{number} + 1 AS first_missing",
-            f"{number} - 1 AS last_missing",
-            f"try_subtract({number} - 1, previous_{number}) AS missing_count",
-            f"previous_{time} AS {time}_before",
-            f"{time} AS {time}_after",
+            (below + 1).alias("first_missing"),
+            (above - 1).alias("last_missing"),
+            F.try_subtract(above - 1, below).alias("missing_count"),
+            F.col(f"previous_{time}").alias(f"{time}_before"),
+            F.col(time).alias(f"{time}_after"),
         )
     )

@@ -9,24 +9,24 @@ from pyspark.sql import functions as F
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null matches null. The keys appear once."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+    equal = [F.equal_null(key, other) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
-    """The first n rows of each key, numbered from 1 in ``position``.
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, number: str = "position"
+) -> DataFrame:
+    """The first n rows of each key, counted from 1 in the column ``number``.
 
     Spark applies the limit before the shuffle too, so a hot key ships only n rows per task.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("position", position).where(f"position <= {n}")
+    return rows.withColumn(number, position).where(F.col(number) <= n)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by the precedence columns, nulls lowest."""
-    order = ", ".join(f"`{name}` DESC NULLS LAST" for name in precedence)
-    place = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})")
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    return first_per_key(rows, keys, [F.desc_nulls_last(name) for name in precedence], 1, "_place").drop("_place")
 
 
 def numbered_top(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:

@@ -1,187 +1,115 @@
 """Running totals, neighbours and time ranges within ordered groups of any size.
 
 A window function sends a whole group through one task, which fails when one symbol, one day or even one
-instant holds a third of the rows. These operators cut the sort order into slices of about equal size, at
-points drawn from the data, run the window inside each slice, and then mend the seams exactly. The result
-never depends on where the cuts fall.
-
-Keys may be of any type and null. Order columns are numbers, timestamps or text, never null, and
-together they tell the rows of a group apart.
+instant holds a third of the rows. These operators run the window inside each of a hot group's ``Slices`` and
+then mend the seams exactly, so the result never depends on where the cuts fall. Without a hot group they are
+plain windows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickstrata.functions.time import micros
 from tickstrata.operators.keyed import join_on
+from tickstrata.operators.slicing import SLICE, Slices
 
-MIN_SLICE_ROWS = 2_000
-MAX_SLICE_ROWS = 5_000_000
-MAX_SLICES = 32_768
-SLICES_PER_PARTITION = 4
-SAMPLES_PER_SLICE = 16
-
-_COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_FRAMES = {
-    "so_far": "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW",
-    "before": _EARLIER,
-    "after": _EARLIER,
-    "all": "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING",
-}
+Span = Literal["so_far", "before", "after", "all"]
 
 
 @dataclass(frozen=True)
 class Total:
-    """An aggregate of a SQL expression over those rows of its group that ``span`` names, seen from a row."""
+    """``F.sum``, ``F.min`` or ``F.max`` of a value, over those rows of its group that ``span`` names."""
 
-    function: Literal["sum", "min", "max"]
-    expression: str
-    span: Literal["so_far", "before", "after", "all"] = "so_far"
+    function: Callable[[Column], Column]
+    value: Column
+    span: Span = "so_far"
 
+    def combine(self, one: Column, other: Column) -> Column:
+        """The total of two sets of rows from the total of each, which is null for an empty set."""
+        if self.function is F.sum:
+            return F.coalesce(one + other, one, other)
+        return {F.min: F.least, F.max: F.greatest}[self.function](one, other)
 
-class _Slices:
-    """Rows numbered by ``_slice``. Each cut is the position of an actual row, the last one of its slice.
 
-    A position is the hash of the keys followed by the order columns, which is cheap to compare. The
-    sample that the cuts come from holds about SAMPLES_PER_SLICE * MAX_SLICES positions at most.
-    """
+def _window(groups: Sequence[str], order: Sequence[str], span: Span) -> WindowSpec:
+    # Spark recomputes a frame that reaches the end for every row, so later rows are summed in reverse order.
+    direction = F.desc if span == "after" else F.asc
+    end = {"so_far": Window.currentRow, "before": -1, "after": -1, "all": Window.unboundedFollowing}[span]
+    return Window.partitionBy(*groups).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, end)
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        types = dict(rows.dtypes)
-        self._position = ["_group", *(f"unix_micros({c})" if types[c] == "timestamp" else c for c in order)]
-        hashed = rows.selectExpr("*", f"xxhash64({', '.join(keys) or 0}) AS _group")
-        self.cuts = self._draw_cuts(hashed)
-        self.rows = self._number(hashed)
-
-    def _draw_cuts(self, rows: DataFrame) -> list[tuple]:
-        size = rows.count()
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = max(SLICES_PER_PARTITION * partitions, size // MAX_SLICE_ROWS)
-        slices = min(wanted, size // MIN_SLICE_ROWS, MAX_SLICES)
-        if slices <= 1:
-            return []
-        one_in = max(size // (slices * SAMPLES_PER_SLICE), 1)
-        drawn = rows.where(f"pmod(xxhash64({', '.join(self._position)}), {one_in}) = 0")
-        sample = sorted(map(tuple, drawn.selectExpr(*self._position).collect()))
-        step = len(sample) // slices + 1
-        return sample[step - 1 : -1 : step]
-
-    def _number(self, rows: DataFrame) -> DataFrame:
-        """Binary search among the cuts, one projection per halving, which all compiles into the scan."""
-        rows = rows.selectExpr("*", "0 AS _slice")
-        for level in reversed(range(len(self.cuts).bit_length())):
-            *leading, (last, last_cut) = self._beside(self.cuts[(1 << level) - 1 :: 2 << level])
-            beyond = f"{last} > {last_cut}"
-            for value, cut in reversed(leading):
-                beyond = f"if({value} = {cut}, {beyond}, {value} > {cut})"
-            rows = rows.withColumn("_slice", F.expr(f"2 * _slice + if({beyond}, 1, 0)"))
-        return rows
-
-    def _beside(self, cuts: Sequence[tuple]) -> list[tuple[str, str]]:
-        """Each part of a row's position, paired with that part of the cut that ``_slice`` points at."""
-        arrays = [", ".join(map(_literal, values)) for values in zip(*cuts, strict=True)]
-        return [(part, f"get(array({values}), _slice)") for part, values in zip(self._position, arrays, strict=True)]
-
-    @property
-    def ends_slice(self) -> str:
-        """SQL that holds for the rows that are cuts."""
-        return " AND ".join(f"{value} <=> {cut}" for value, cut in self._beside(self.cuts)) if self.cuts else "false"
-
-    @property
-    def in_cut_group(self) -> str:
-        """SQL that holds for every row whose group may span several slices."""
-        groups = ", ".join(f"{group}L" for group in sorted({cut[0] for cut in self.cuts}))
-        return f"_group IN ({groups})" if groups else "false"
-
-
-def _literal(value: int | float | str) -> str:
-    if isinstance(value, str):
-        return f"string(X'{value.encode().hex()}')"
-    return f"{value}L" if isinstance(value, int) else f"double('{value}')"
-
-
-def _over(groups: Sequence[str], order: Sequence[str], frame: str = "", descending: bool = False) -> str:
-    partition = f"PARTITION BY {', '.join(groups)}" if groups else ""
-    direction = " DESC" if descending else ""
-    return f"OVER ({partition} ORDER BY {', '.join(name + direction for name in order)} {frame})"
-
-
-def with_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Total]
-) -> DataFrame:
-    """Add running aggregates within each group of ``keys``.
 
-    What a slice inherits from the other slices of its group is broadcast. Only the groups at the two ends
-    of a slice inherit anything, so that table has at most 2 * MAX_SLICES rows.
-    """
-    slices = _Slices(rows, keys, order)
-    groups = ["_slice", *keys]
-    within, partial, inherited, combined = [], [], [], {}
-    for name, total in totals.items():
-        call, descending = f"{total.function}({total.expression})", total.span == "after"
-        if total.span == "all":
-            across, combine = _FRAMES["all"], "coalesce({1}, {0})"
-        else:
-            across, combine = _EARLIER, _COMBINE[total.function]
-        within.append(f"{call} {_over(groups, order, _FRAMES[total.span], descending)} AS {name}")
-        partial.append(F.expr(f"{call} AS {name}"))
-        inherited.append(f"{total.function}({name}) {_over(keys, ['_slice'], across, descending)} AS _seam_{name}")
-        combined[name] = F.expr(combine.format(name, f"_seam_{name}"))
-    result = slices.rows.selectExpr("*", *within)
+def with_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
+    """Add running aggregates within each group of ``keys``."""
+    slices, groups = Slices(rows, keys, order), [*keys, SLICE]
+    result = slices.rows.withColumns(
+        {name: total.function(total.value).over(_window(groups, order, total.span)) for name, total in totals.items()}
+    )
     if slices.cuts:
-        seams = slices.rows.where(slices.in_cut_group).groupBy(*groups).agg(*partial)
-        seams = F.broadcast(seams.selectExpr(*groups, *inherited))
-        result = join_on(result, seams, groups, "left").withColumns(combined)
-    return result.selectExpr(*rows.columns, *totals)
+        # At most two rows for each cut, and MAX_SLICES bounds the cuts.
+        carried = F.broadcast(_totals_of_other_slices(slices, keys, totals))
+        result = join_on(result, carried, groups, "left")
+        for name, total in totals.items():
+            own, other = F.col(name), F.col(f"_other_{name}")
+            mended = F.coalesce(other, own) if total.span == "all" else total.combine(own, other)
+            result = result.withColumn(name, mended)
+    return result.select(*rows.columns, *totals)
+
+
+def _totals_of_other_slices(slices: Slices, keys: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
+    """For each slice of a hot group, each total over the slices before it, after it, or all of them."""
+    per_slice = slices.rows.where(slices.in_hot_group).groupBy(*keys, SLICE)
+    per_slice = per_slice.agg(*(total.function(total.value).alias(name) for name, total in totals.items()))
+    across = []
+    for name, total in totals.items():
+        window = _window(keys, [SLICE], "before" if total.span == "so_far" else total.span)
+        across.append(total.function(F.col(name)).over(window).alias(f"_other_{name}"))
+    return per_slice.select(*keys, SLICE, *across)
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add ``previous_<column>`` from the row before, within each group of ``keys``.
 
-    The last row of each slice also visits the next slice, to be seen by the first row there.
+    The last row of each slice also visits the next slice as a guest, to be seen by the first row there.
     """
-    slices = _Slices(rows, keys, order)
-    visits = f"posexplode(if({slices.ends_slice}, array(_slice, _slice + 1), array(_slice))) AS (_guest, _host)"
-    window = _over(["_host", *keys], order)
+    slices, own = Slices(rows, keys, order), F.col(SLICE)
+    hosts = F.when(slices.ends_slice, F.array(own, own + 1)).otherwise(F.array(own))
+    window = Window.partitionBy(*keys, "_host").orderBy(*order)
     return (
-        slices.rows.selectExpr(*rows.columns, visits)
-        .selectExpr("*", *(f"lag({name}) {window} AS previous_{name}" for name in columns))
+        slices.rows.select(*rows.columns, F.posexplode_outer(hosts).alias("_guest", "_host"))
+        .withColumns({f"previous_{name}": F.lag(name).over(window) for name in columns})
         .where("_guest = 0")
         .drop("_guest", "_host")
     )
 
 
-def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, reach: int
-) -> DataFrame:
+def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, reach: int) -> DataFrame:
     """Add ``before_1`` to ``before_<reach>``, and likewise ``after_*``: a value of the surrounding rows.
 
     Rows within reach of a seam are worked out again among the 2 * reach rows at either end of each slice.
     """
-    slices = _Slices(rows, keys, order)
-    in_slice, in_group = _over(["_slice", *keys], order), _over(keys, order)
+    slices = Slices(rows, keys, order)
+    in_slice, in_group = (Window.partitionBy(*groups).orderBy(*order) for groups in ([*keys, SLICE], keys))
+    distances = range(1, reach + 1)
 
-    def neighbours(window: str) -> list[str]:
-        return [
-            f"{function}({value}, {distance}) {window} AS {name}_{distance}"
-            for function, name in (("lag", "before"), ("lead", "after"))
-            for distance in range(1, reach + 1)
-        ]
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        earlier = {f"before_{n}": F.lag(value, n).over(window) for n in distances}
+        return earlier | {f"after_{n}": F.lead(value, n).over(window) for n in distances}
 
-    def near_seam(distance: int) -> str:
-        both_sides = f"lag(_slice, {distance}) {in_slice} + lead(_slice, {distance}) {in_slice}"
-        return f"{both_sides} IS NULL AND {slices.in_cut_group}"
+    def near_seam(distance: int) -> Column:
+        earlier, later = F.lag(SLICE, distance).over(in_slice), F.lead(SLICE, distance).over(in_slice)
+        return (earlier.isNull() | later.isNull()) & slices.in_hot_group
 
-    flags = [f"{near_seam(reach)} AS _open", f"{near_seam(2 * reach)} AS _needed"]
-    within = slices.rows.selectExpr(*rows.columns, *neighbours(in_slice), *flags)
-    mended = within.where("_needed").selectExpr(*rows.columns, *neighbours(in_group), "_open", "_needed")
-    return within.where("NOT _open").union(mended.where("_open")).drop("_open", "_needed")
+    if not slices.cuts:
+        return rows.withColumns(neighbours(in_group))
+    found = neighbours(in_slice)
+    sliced = slices.rows.withColumns(found | {"_incomplete": near_seam(reach), "_needed": near_seam(2 * reach)})
+    mended = sliced.where("_needed").withColumns(neighbours(in_group)).where("_incomplete")
+    return sliced.where("NOT _incomplete").union(mended).select(*rows.columns, *found)
 
 
 def with_range_totals(
@@ -191,33 +119,37 @@ def with_range_totals(
     row_id: str,
     totals: Mapping[str, Total],
     *,
-    before: int,
-    after: int = 0,
-    asks: str = "true",
-    counts: str = "true",
+    before: timedelta,
+    after: timedelta = timedelta(0),
+    asks: Column | bool = True,
+    counts: Column | bool = True,
 ) -> DataFrame:
-    """For each row that ``asks``, aggregate the rows of its group that ``counts`` selects and that lie from
-    ``before`` microseconds before it to ``after`` microseconds after it, both ends included.
+    """For each row that ``asks``, aggregate the rows of its group that ``counts`` selects and whose time lies
+    from ``before`` its own to ``after`` it, both ends included.
 
     Time is divided into blocks as long as the range, so every range is the tail of one block plus the head
-    of the next. Both are running totals. The cost per row is therefore constant however many rows a range
-    holds, no pairs of rows are formed, and no precision is lost to subtracting large prefix sums.
+    of the next. Each row is placed in a block in up to three roles: as part of a head at its own time, as
+    part of a tail one block later, and as a question at the end of its range. A question's answer is then the
+    heads before it plus the tails after it, which are running totals. So the cost per row is constant however
+    many rows a range holds, no pairs of rows are formed, and no precision is lost to subtracting prefix sums.
     """
-    length = before + after
+    length = micros(before + after)
     if length <= 0:
         raise ValueError("the range must have a positive length")
-    head, question, tail = 0, 1, 2
-    moment = f"(unix_micros({time}) + array(0L, {after}L, {length}L)[_role])"
-    offset = f"pmod({moment}, {length}L)"
+    # In this order at equal times, which makes both ends of a range inclusive.
+    head, question, tail = roles = [0, 1, 2]
+    role = F.col("_role")
+    moment = F.unix_micros(time) + F.when(role == head, 0).when(role == question, micros(after)).otherwise(length)
+    offset = F.pmod(moment, length)
     placed = (
-        rows.selectExpr("*", f"explode(array({head}, {question}, {tail})) AS _role")
-        .where(f"if(_role = {question}, {asks}, {counts})")
-        .selectExpr("*", f"{moment} - {offset} AS _block", f"{offset} * 3 + _role AS _place")
+        rows.withColumn("_role", F.explode(F.lit(roles)))
+        .where(F.when(role == question, asks).otherwise(counts))
+        .withColumns({"_block": moment - offset, "_place": offset * len(roles) + role})
     )
-    parts, combined = {}, []
+    parts = {}
     for name, total in totals.items():
-        parts[f"_head_{name}"] = Total(total.function, f"if(_role = {head}, {total.expression}, NULL)", "before")
-        parts[f"_tail_{name}"] = Total(total.function, f"if(_role = {tail}, {total.expression}, NULL)", "after")
-        combined.append(_COMBINE[total.function].format(f"_head_{name}", f"_tail_{name}") + f" AS {name}")
-    answered = with_totals(placed, [*keys, "_block"], ["_place", row_id], parts)
-    return answered.where(f"_role = {question}").selectExpr(*rows.columns, *combined)
+        parts[f"_head_{name}"] = Total(total.function, F.when(role == head, total.value), "before")
+        parts[f"_tail_{name}"] = Total(total.function, F.when(role == tail, total.value), "after")
+    answers = [total.combine(F.col(f"_head_{n}"), F.col(f"_tail_{n}")).alias(n) for n, total in totals.items()]
+    answered = with_totals(placed, ["_block", *keys], ["_place", row_id], parts)
+    return answered.where(role == question).select(*rows.columns, *answers)

@@ -1,27 +1,58 @@
-"""Exact percentiles that never hold a group's values in one place."""
+"""Exact percentiles that never hold a group's values in one place, as Spark's own ``percentile`` does.
+
+A percentile is the smallest value with at least that percentage of the group's values at or below it. Both
+functions return the keys, ``value_count``, and a column for each named percentile. Null values are ignored.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickstrata.operators.keyed import join_on
 from tickstrata.operators.ordered import Total, with_totals
-from tickstrata.session import materialize
+from tickstrata.sources.scratch import materialize
+
+# Each bracket is about 2 percent wider than the last, so 64-bit integers fall into some 4,400 of them.
+_BRACKETS_PER_LOG_UNIT = 50
+
 
+def discrete_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+    """For values that repeat a lot, such as prices: equal values are counted before the shuffle, then ranked."""
+    counts = materialize(rows.where(F.isnotnull(value)).groupBy(*keys, value).count())
+    totals = {"_rank": Total(F.sum, F.col("count")), "value_count": Total(F.sum, F.col("count"), "all")}
+    return _pick(with_totals(counts, keys, [value], totals), keys, value, percents)
 
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], **aggregates: str
-) -> DataFrame:
-    """Per group, the smallest value with at least each given percentage of the values at or below it.
 
-    Equal values are counted before the shuffle and the counts are ranked slice by slice. Further SQL
-    ``aggregates`` see one row per distinct value, with its number of ``occurrences``. Nulls are ignored.
+def scattered_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+    """For integers that seldom repeat, such as delays in microseconds.
+
+    A first scan counts the values in logarithmic brackets. A second ranks only the values in the brackets that
+    hold a percentile, so most rows are never shuffled.
     """
-    counts = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(F.expr("count(*) AS occurrences"))
-    totals = {"_rank": Total("sum", "occurrences"), "_size": Total("sum", "occurrences", "all")}
-    picks = {name: f"min(if(100 * _rank >= {percent} * _size, {value}, NULL))" for name, percent in percents.items()}
-    return (
-        with_totals(materialize(counts), keys, [value], totals)
-        .groupBy(*keys)
-        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in (picks | aggregates).items()))
+    bracket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BRACKETS_PER_LOG_UNIT)
+    values, groups = rows.where(F.isnotnull(value)).select(*keys, bracket.alias("_bracket"), value), [*keys, "_bracket"]
+
+    group = Window.partitionBy(*keys)
+    below = F.sum("count").over(group.orderBy("_bracket")) - F.col("count")
+    brackets = values.groupBy(*groups).count().withColumns({"_below": below, "value_count": F.sum("count").over(group)})
+    holds_one = F.exists(
+        F.lit(list(percents.values())),
+        lambda percent: _reaches(F.col("_below") + F.col("count"), percent) & ~_reaches(F.col("_below"), percent),
     )
+    wanted = materialize(brackets.where(holds_one).drop("count"))
+
+    counts = materialize(join_on(values, wanted, groups).groupBy(*wanted.columns, value).count())
+    ranked = with_totals(counts, groups, [value], {"_within": Total(F.sum, F.col("count"))})
+    return _pick(ranked.withColumn("_rank", F.col("_below") + F.col("_within")), keys, value, percents)
+
+
+def _reaches(rank: Column, percent: Column | int) -> Column:
+    return 100 * rank >= percent * F.col("value_count")
+
+
+def _pick(ranked: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+    picks = [
+        F.min(F.when(_reaches(F.col("_rank"), percent), F.col(value))).alias(name) for name, percent in percents.items()
+    ]
+    return ranked.groupBy(*keys, "value_count").agg(*picks)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -13,24 +13,37 @@ def with_ema(series: DataFrame, key: str, time: str, value: str, block: Column,
     sum over the block's own rows. So blocks are worked on independently, and only one summary per block
     passes through the recurrence. ``block`` must keep d**-i finite, that is under about 300 * span rows.
     """
-    decays = {name: f"{1 - 2 / (span + 1)!r}d" for name, span in spans.items()}
-    in_block = f"OVER (PARTITION BY {key}, _block ORDER BY {time} ROWS UNBOUNDED PRECEDING)"
-    own = [f"(1 - {d}) * pow({d}, _i) * sum({value} * pow({d}, -_i)) {in_block} AS {n}" for n, d in decays.items()]
-    local = series.withColumn("_block", block).selectExpr("*", f"row_number() {in_block} AS _i").selectExpr("*", *own)
+    if min(spans.values()) < 2:
+        raise ValueError("a span must be at least 2")
+    decays = {name: 1 - 2 / (span + 1) for name, span in spans.items()}
+    step = F.col("_step")
+    in_block = Window.partitionBy("_block", key).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
 
-    blocks = local.groupBy(key, "_block").agg(
-        F.expr("max(_i) AS length"),
-        F.expr(f"min_by({value}, _i) AS first_value"),
-        *(F.expr(f"max_by({name}, _i) AS {name}") for name in spans),
+    def own_share(decay: float) -> Column:
+        return (1 - decay) * F.pow(decay, step) * F.sum(F.col(value) * F.pow(decay, -step)).over(in_block)
+
+    local = (
+        series.withColumn("_block", block)
+        .withColumn("_step", F.row_number().over(in_block))
+        .withColumns({name: own_share(decay) for name, decay in decays.items()})
     )
-    histories = blocks.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*blocks.columns[1:]))).alias("blocks"))
-    carried = [
-        f"""aggregate(blocks, array(blocks[0].first_value), (starts, b) ->
-            array_append(starts, element_at(starts, -1) * pow({d}, b.length) + b.{name})) AS _start_{name}"""
-        for name, d in decays.items()
+    averages = [
+        (F.col(name) + F.pow(decay, step) * F.col(f"_carried_{name}")).alias(name) for name, decay in decays.items()
     ]
-    starts = histories.selectExpr(key, "blocks._block", *carried)
-    starts = starts.select(key, F.inline(F.arrays_zip(*starts.columns[1:])))
+    return local.join(_carried(local, key, value, decays), [key, "_block"]).select(*series.columns, *averages)
+
+
+def _carried(local: DataFrame, key: str, value: str, decays: Mapping[str, float]) -> DataFrame:
+    """The averages that each block starts from, by running the recurrence over the summaries of earlier blocks."""
+    blocks = local.groupBy(key, "_block").agg(
+        F.min_by(value, "_step").alias("opening"),
+        F.struct(F.max("_step").alias("steps"), *(F.max_by(name, "_step").alias(name) for name in decays)).alias("end"),
+    )
+    in_order = Window.partitionBy(key).orderBy("_block")
+    earlier = F.collect_list("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.withColumns({"start": F.first("opening").over(in_order), "earlier": earlier})
+
+    def carried(name: str) -> Column:
+        return F.aggregate("earlier", "start", lambda ema, end: ema * F.pow(decays[name], end["steps"]) + end[name])
 
-    averages = [f"{name} + pow({d}, _i) * _start_{name} AS {name}" for name, d in decays.items()]
-    return local.join(starts, [key, "_block"]).selectExpr(*series.columns, *averages)
+    return blocks.select(key, "_block", *(carried(name).alias(f"_carried_{name}") for name in decays))

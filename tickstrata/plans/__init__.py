@@ -1,7 +1,8 @@
 """Every job and report as one function of ``(spark, data_dir)`` over a folder of recorded tables.
 
-A plan that stores tables or runs a stream does so in a new scratch folder and returns what was stored.
+A plan that stores tables or runs a stream does so in a new scratch lakehouse and returns what was stored.
 Beside a plan stands, where SQL can state it, a ``*_SQL`` constant with the same result in DuckDB's dialect.
+The tests compare the two.
 """
 
 import inspect
@@ -10,14 +11,17 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+Plan = Callable[[SparkSession, str], DataFrame]
 
-def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every plan by name."""
-    areas = ("ingest", "silver", "gold", "marts", "live", "audits", "market", "learning")
-    modules = [import_module(f"{__name__}.{area}") for area in areas]
+_AREAS = ("ingest", "silver", "gold", "marts", "live", "audits", "market", "learning")
+
+
+def catalog() -> dict[str, Plan]:
+    """Every plan by name: the public functions of this package's area modules."""
+    modules = [import_module(f"{__name__}.{area}") for area in _AREAS]
     return {
         name: plan
         for module in modules
-        for name, plan in inspect.getmembers(module, inspect.isfunction)
-        if plan.__module__ == module.__name__ and not name.startswith(("_", "stored_"))
+        for name, plan in vars(module).items()
+        if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
     }

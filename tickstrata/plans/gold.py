@@ -5,35 +5,30 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstrata.layers import gold, gold_updates, maintenance, silver
+from tickstrata.lakehouse import Lakehouse
+from tickstrata.layers import gold, gold_reports, gold_updates, maintenance, silver
 from tickstrata.layers.gold import METRICS, REVENUE, TOP, Gold
 from tickstrata.plans import common_sql as sql
-from tickstrata.plans.silver import stored_silver
-from tickstrata.session import concurrently, scratch_folder
-from tickstrata.sources.recorded import read_table
+from tickstrata.session import concurrently
+from tickstrata.sources.recorded import read_table, spread
+from tickstrata.sources.scratch import scratch_folder
 
+_STAMP = "gold_processed_at"
 
-def stored_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    trades = read_table(spark, data_dir, "silver_trades")
-    return Gold(spark, scratch_folder(spark)).write(REVENUE, gold.revenue_per_minute(trades))
 
-
-def stored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    trades = read_table(spark, data_dir, "silver_trades")
-    return Gold(spark, scratch_folder(spark)).write(METRICS, gold.symbol_metrics(trades))
+def _refreshed(spark: SparkSession, data_dir: str) -> Gold:
+    tables = Gold(spark, scratch_folder(spark))
+    tables.refresh(read_table(spark, data_dir, "silver_trades"))
+    return tables
 
 
-def stored_gold(trades: DataFrame, names: tuple[str, ...] = (REVENUE, METRICS, TOP)) -> Gold:
-    """New Gold tables, refreshed from the trades."""
-    tables = Gold(trades.sparkSession, scratch_folder(trades.sparkSession))
-    tables.refresh(trades, names)
-    return tables
+def _rebuilt(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return Gold(spark, scratch_folder(spark)).rebuild(name, read_table(spark, data_dir, "silver_trades")).drop(_STAMP)
 
 
 def gold_revenue_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store traded value, trade count and quantity per symbol and minute, and list them in time order."""
-    order = [F.asc_nulls_last("minute"), F.asc_nulls_last("symbol")]
-    return stored_revenue(spark, data_dir).drop("gold_processed_at").orderBy(*order)
+    return _rebuilt(spark, data_dir, REVENUE).orderBy(F.asc_nulls_last("minute"), F.asc_nulls_last("symbol"))
 
 
 GOLD_REVENUE_PER_MINUTE_SQL = sql.revenue_per_minute("silver_trades")
@@ -41,7 +36,7 @@ GOLD_REVENUE_PER_MINUTE_SQL = sql.revenue_per_minute("silver_trades")
 
 def gold_symbol_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store totals, volume-weighted average price and buy/sell ratio per symbol, and list them by symbol."""
-    return stored_metrics(spark, data_dir).drop("gold_processed_at").orderBy(F.asc_nulls_last("symbol"))
+    return _rebuilt(spark, data_dir, METRICS).orderBy(F.asc_nulls_last("symbol"))
 
 
 GOLD_SYMBOL_METRICS_SQL = sql.symbol_metrics("silver_trades")
@@ -49,8 +44,7 @@ GOLD_SYMBOL_METRICS_SQL = sql.symbol_metrics("silver_trades")
 
 def gold_top_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 100 largest trades by notional value, and list them."""
-    largest = gold.top_trades(read_table(spark, data_dir, "silver_trades"))
-    return Gold(spark, scratch_folder(spark)).write(TOP, largest).drop("gold_processed_at")
+    return _rebuilt(spark, data_dir, TOP)
 
 
 GOLD_TOP_TRADES_SQL = sql.top_trades("silver_trades")
@@ -58,7 +52,7 @@ GOLD_TOP_TRADES_SQL = sql.top_trades("silver_trades")
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the three Gold tables from all of Silver, and sum up what each then holds."""
-    return stored_gold(read_table(spark, data_dir, "silver_trades")).summary()
+    return gold_reports.table_summary(_refreshed(spark, data_dir))
 
 
 GOLD_REFRESH_SQL = f"""
@@ -71,7 +65,7 @@ GROUP BY table_name"""
 
 def gold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From stored Gold: the ten latest minute rows, every symbol's totals and the ten largest trades."""
-    return stored_gold(read_table(spark, data_dir, "silver_trades")).report()
+    return gold_reports.highlights(_refreshed(spark, data_dir))
 
 
 GOLD_REPORT_SQL = f"""
@@ -91,34 +85,35 @@ FROM ({GOLD_TOP_TRADES_SQL}) QUALIFY position <= 10"""
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build per-minute Gold, merge the batches into Silver, and redo only the minutes that they touched."""
-    trades, revenue = stored_silver(spark, data_dir), Gold(spark, scratch_folder(spark)).tables[REVENUE]
-    gold_updates.update_minutes(trades, revenue)
-    silver.merge_batches(trades, read_table(spark, data_dir, "trade_batches"))
-    gold_updates.update_minutes(trades, revenue)
-    return revenue.read().drop("gold_processed_at")
+    lake = Lakehouse.in_scratch(spark)
+    revenue = lake.gold.tables[REVENUE]
+    lake.silver.replace(silver.stamped(spread(read_table(spark, data_dir, "silver_trades"), "event_date")))
+    gold_updates.update_minutes(lake.silver, revenue)
+    silver.merge_batches(lake.silver, read_table(spark, data_dir, "trade_batches"))
+    gold_updates.update_minutes(lake.silver, revenue)
+    return revenue.read().drop(_STAMP)
 
 
 GOLD_INCREMENTAL_REFRESH_SQL = sql.revenue_per_minute(sql.upserted("trade_batches"))
 
 
 def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load Silver day by day and build two Gold tables, with a file from every core; then compact all three.
+    """Compaction drill: load Silver day by day and two Gold tables, with a file from every core; compact all three.
 
     Returns what each table holds afterwards, beside the number of its files before and after.
     """
-    folder, writers = scratch_folder(spark), max(spark.sparkContext.defaultParallelism, 2)
-    trades, totals = read_table(spark, data_dir, "silver_trades"), Gold(spark, f"{folder}/gold")
-    tables = {"silver": silver.silver_table(spark, f"{folder}/silver")}
-    tables |= {name: totals.tables[name] for name in (REVENUE, METRICS)}
+    lake, trades = Lakehouse.in_scratch(spark), read_table(spark, data_dir, "silver_trades")
+    tables = {name: lake.table(name) for name in ("silver", REVENUE, METRICS)}
+    writers = max(spark.sparkContext.defaultParallelism, 2)
     days = trades.repartition(writers, "trade_id").selectExpr("*", "nvl(unix_date(event_date), 0) AS day")
     concurrently(
         spark,
-        partial(tables["silver"].upsert, days, batch_id="day"),
-        partial(totals.write, REVENUE, gold.revenue_per_minute(trades).repartition(writers)),
-        partial(totals.write, METRICS, gold.symbol_metrics(trades).repartition(writers)),
+        partial(lake.silver.upsert_batches, days, "day"),
+        partial(tables[REVENUE].replace, gold.stamped(gold.revenue_per_minute(trades)).repartition(writers)),
+        partial(tables[METRICS].replace, gold.stamped(gold.symbol_metrics(trades)).repartition(writers)),
     )
-    if not tables["silver"].exists():
-        tables["silver"].replace(trades)
+    if not lake.silver.exists():
+        lake.silver.replace(trades)
     files = maintenance.compact_tables(spark, tables)
-    contents = reduce(DataFrame.union, (gold.coverage(name, table.read()) for name, table in tables.items()))
+    contents = reduce(DataFrame.union, (gold_reports.coverage(name, table.read()) for name, table in tables.items()))
     return contents.join(files, "table_name")

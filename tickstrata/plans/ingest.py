@@ -3,15 +3,17 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickstrata.functions.wire import ANY_ENTRY, with_message
 from tickstrata.lakehouse import Lakehouse
 from tickstrata.layers import bronze, feed
 from tickstrata.plans import common_sql as sql
 from tickstrata.schemas import LONG, struct
-from tickstrata.session import materialize_measured, scratch_folder, small_frame
-from tickstrata.sources.recorded import read_as_stored, read_table, stream_table, table_path
+from tickstrata.session import small_frame
+from tickstrata.sources.recorded import read_as_stored, read_table, spread, stream_table, table_path
 from tickstrata.sources.replay import Replay
+from tickstrata.sources.scratch import materialize_measured, scratch_folder
 from tickstrata.sources.topic import FolderTopic
 from tickstrata.streaming.ingest import start_bronze
 from tickstrata.streaming.runner import ONCE
@@ -52,7 +54,8 @@ FROM {sql.FRAMES} WHERE ({sql.IS_TRADE_EVENT}) IS NOT TRUE"""
 
 def topic_peek(spark: SparkSession, data_dir: str) -> DataFrame:
     """List symbol, price and quantity of every trade in the topic, and log how many there are."""
-    trades, seen = materialize_measured(feed.peek_trades(read_table(spark, data_dir, "topic_records")), "count(*)")
+    records = read_table(spark, data_dir, "topic_records")
+    trades, seen = materialize_measured(feed.peek_trades(records), F.count("*"))
     log.info("the topic holds %d trades", seen)
     return trades
 
@@ -60,7 +63,7 @@ def topic_peek(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every Silver trade as a wire message for a replay, and read the messages back."""
     topic = FolderTopic(scratch_folder(spark))
-    topic.write(feed.replay_records(read_table(spark, data_dir, "silver_trades")))
+    topic.write(feed.replay_records(spread(read_table(spark, data_dir, "silver_trades"), "trade_id")))
     return (
         with_message(topic.read(spark), "payload")
         .selectExpr("inline(message.data)", "string(payload) AS message")
@@ -70,7 +73,7 @@ def silver_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into Bronze, which keeps each raw message beside its parsed envelope."""
-    lake = Lakehouse.in_scratch(spark, FolderTopic(table_path(data_dir, "topic_records")))
+    lake = Lakehouse.in_scratch(spark, topic=FolderTopic(table_path(data_dir, "topic_records")))
     lake.start_bronze(ONCE).awaitTermination()
     return lake.bronze.read().selectExpr("json_str", "kafka_ts", "channel", "type", "data")
 
@@ -82,7 +85,7 @@ FROM {sql.RECORDS}"""
 
 
 def _growing_topic(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay.in_halves(read_table(spark, data_dir, "topic_records"), "unix_micros(kafka_ts)")
+    return Replay.in_halves(read_table(spark, data_dir, "topic_records"), "kafka_ts")
 
 
 def bronze_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickstrata.functions.time import DAY, period_number
+from tickstrata.lakehouse import Lakehouse
 from tickstrata.layers import silver
-from tickstrata.layers.gold import METRICS, REVENUE, TOP, Gold
+from tickstrata.layers.gold import METRICS, REVENUE, TOP
 from tickstrata.plans import common_sql as sql
-from tickstrata.session import scratch_folder
-from tickstrata.sources.files import Folder
 from tickstrata.sources.recorded import read_table, stream_table
 from tickstrata.sources.replay import Replay
+from tickstrata.sources.scratch import scratch_folder
 from tickstrata.sources.table import Table
-from tickstrata.streaming import live_gold, live_market, monitors
-from tickstrata.streaming.runner import ONCE
+from tickstrata.streaming import live_market, monitors
+from tickstrata.streaming.closed_minutes import CLOSED_MINUTES, start_closed_minutes
+from tickstrata.streaming.ingest import start_silver
+from tickstrata.streaming.runner import NO_PAUSE, ONCE
 
 
 def _run_to_end(spark: SparkSession, start: Callable[..., StreamingQuery], schema: StructType) -> DataFrame:
@@ -27,10 +29,10 @@ def _run_to_end(spark: SparkSession, start: Callable[..., StreamingQuery], schem
 
 
 def _live_gold_table(trades: DataFrame, precedence: Sequence[str], name: str) -> DataFrame:
-    spark, folder = trades.sparkSession, scratch_folder(trades.sparkSession)
-    table, gold = silver.silver_table(spark, f"{folder}/silver", precedence=precedence), Gold(spark, f"{folder}/gold")
-    live_gold.start_live_gold(trades, table, gold, f"{folder}/checkpoint", ONCE, precedence, [name]).awaitTermination()
-    return gold.read(name).drop("gold_processed_at")
+    lake = Lakehouse.in_scratch(trades.sparkSession, precedence=precedence)
+    progress = lake.checkpoint("silver")
+    start_silver(trades, lake.silver, progress, ONCE, precedence, gold=lake.gold, gold_tables=[name]).awaitTermination()
+    return lake.gold.read(name).drop("gold_processed_at")
 
 
 def stream_revenue_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,11 +63,9 @@ STREAM_TOP_TRADES_SQL = sql.top_trades(sql.BATCH_WINNERS)
 def stream_closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Silver one ingestion day at a time, appending each minute once the two-minute watermark closes it."""
     trades = read_table(spark, data_dir, "silver_trades").select("symbol", "event_ts", "price", "qty", "ingested_at")
-    days, folder = Replay(trades, period_number("ingested_at", DAY)), Folder(spark, scratch_folder(spark))
-    folder.make("minutes")
-    for _ in days:
-        live_gold.start_closed_minutes(days.stream, folder / "minutes", folder / "checkpoint", ONCE).awaitTermination()
-    return spark.read.schema(live_gold.closed_minutes(trades).schema).parquet(folder / "minutes")
+    days, folder = Replay(trades, period_number("ingested_at", DAY)), scratch_folder(spark)
+    days.play(start_closed_minutes(days.stream, f"{folder}/minutes", f"{folder}/checkpoint", NO_PAUSE))
+    return spark.read.schema(CLOSED_MINUTES).parquet(f"{folder}/minutes")
 
 
 STREAM_CLOSED_MINUTES_SQL = f"""

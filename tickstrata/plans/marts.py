@@ -1,22 +1,31 @@
 """Staging views, marts, their tests and gate, and the run of the whole project."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstrata.lakehouse import Lakehouse
 from tickstrata.layers import marts, staging
-from tickstrata.layers.gold import METRICS, REVENUE
+from tickstrata.layers.gold import METRICS, REVENUE, Gold
 from tickstrata.layers.marts import HOURLY, SUMMARY, Marts
 from tickstrata.plans import common_sql as sql
-from tickstrata.plans.gold import stored_gold, stored_metrics, stored_revenue
 from tickstrata.quality import data_tests
 from tickstrata.quality.gate import refresh_marts
-from tickstrata.session import scratch_folder, small_frame
+from tickstrata.session import small_frame
 from tickstrata.sources.recorded import read_table, stream_table
+from tickstrata.sources.scratch import scratch_folder
+
+_STAMP = "gold_processed_at"
+
+
+def _gold_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return Gold(spark, scratch_folder(spark)).rebuild(name, read_table(spark, data_dir, "silver_trades"))
 
-log = logging.getLogger(__name__)
+
+def _ready_for_marts(trades: DataFrame) -> Lakehouse:
+    """A new lakehouse with the two Gold tables that the marts are built on."""
+    lake = Lakehouse.in_scratch(trades.sparkSession)
+    lake.gold.refresh(trades, (REVENUE, METRICS))
+    return lake
 
 
 def stg_silver_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +42,7 @@ FROM silver_trades WHERE trade_id IS NOT NULL"""
 
 def stg_gold_revenue_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view over the stored per-minute Gold table, renamed and rounded."""
-    return staging.revenue_view(stored_revenue(spark, data_dir)).drop("gold_processed_at")
+    return staging.revenue_view(_gold_table(spark, data_dir, REVENUE)).drop(_STAMP)
 
 
 def _revenue_view_sql(trades: str) -> str:
@@ -48,7 +57,7 @@ STG_GOLD_REVENUE_PER_MINUTE_SQL = _revenue_view_sql("silver_trades")
 
 def stg_gold_symbol_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view over the stored per-symbol Gold table, rounded."""
-    return staging.metrics_view(stored_metrics(spark, data_dir)).drop("gold_processed_at")
+    return staging.metrics_view(_gold_table(spark, data_dir, METRICS)).drop(_STAMP)
 
 
 def _metrics_view_sql(trades: str) -> str:
@@ -62,17 +71,16 @@ def _metrics_view_sql(trades: str) -> str:
 STG_GOLD_SYMBOL_METRICS_SQL = _metrics_view_sql("silver_trades")
 
 
-def _summary_models(trades: DataFrame) -> dict[str, DataFrame]:
-    """The stored summary mart and the view of metrics that it is built on."""
-    spark, gold = trades.sparkSession, stored_gold(trades, (REVENUE, METRICS))
-    metrics, revenue = staging.metrics_view(gold.read(METRICS)), staging.revenue_view(gold.read(REVENUE))
-    summary = Marts(spark, scratch_folder(spark)).write(SUMMARY, marts.symbol_summary(metrics, revenue))
-    return {"stg_gold_symbol_metrics": metrics, SUMMARY: summary}
+def _summary_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The staging views and the stored summary mart."""
+    trades = read_table(spark, data_dir, "silver_trades")
+    lake = _ready_for_marts(trades)
+    return lake.marts.build(trades, lake.gold, [SUMMARY])
 
 
 def mart_symbol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart of each symbol's metrics, total revenue, and first and last traded minute."""
-    return _summary_models(read_table(spark, data_dir, "silver_trades"))[SUMMARY].drop("gold_processed_at")
+    return _summary_models(spark, data_dir)[SUMMARY].drop(_STAMP)
 
 
 def _summary_sql(trades: str) -> str:
@@ -89,7 +97,7 @@ MART_SYMBOL_SUMMARY_SQL = _summary_sql("silver_trades")
 
 def mart_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart of traded value and trades per symbol and hour, and list it from the latest hour back."""
-    hours = marts.hourly_volume(staging.revenue_view(stored_revenue(spark, data_dir)))
+    hours = marts.hourly_volume(staging.revenue_view(_gold_table(spark, data_dir, REVENUE)))
     stored = Marts(spark, scratch_folder(spark)).write(HOURLY, hours)
     return stored.orderBy(F.desc_nulls_last("hour"), F.asc_nulls_last("symbol"))
 
@@ -105,12 +113,8 @@ GROUP BY ALL"""
 
 def model_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the tested models and run the nine declared tests on their rows."""
-    trades = read_table(spark, data_dir, "silver_trades")
-    models = _summary_models(trades) | {
-        "stg_silver_trades": staging.trades_view(trades),
-        data_tests.SUBSCRIPTIONS: read_table(spark, data_dir, "subscriptions"),
-    }
-    return data_tests.run_tests(models)
+    subscriptions = {data_tests.SUBSCRIPTIONS: read_table(spark, data_dir, "subscriptions")}
+    return data_tests.run_tests(_summary_models(spark, data_dir) | subscriptions)
 
 
 def unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +151,8 @@ def mart_refresh_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = data_tests.with_offence(trades, subscriptions).where("NOT offends").drop("offends")
     steps = []
     for run, rows in (("all", trades), ("clean", clean)):
-        gold, target = stored_gold(rows, (REVENUE, METRICS)), Marts(spark, scratch_folder(spark))
-        steps += [(run, *step) for step in refresh_marts(rows, subscriptions, gold, target).steps]
+        lake = _ready_for_marts(rows)
+        steps += [(run, *step) for step in refresh_marts(rows, subscriptions, lake.gold, lake.marts).steps]
     return small_frame(spark, steps, "run string, step string, status string, observed long")
 
 
@@ -172,10 +176,8 @@ UNION ALL SELECT run, 'notify_failure', if(offending > 0 OR symbols = 0, 'succes
 def feed_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every layer, from raw feed frames to the symbol mart. The result of each data test is logged."""
     lake = Lakehouse.in_scratch(spark)
-    report = lake.run_once(stream_table(spark, data_dir, "feed_frames"), read_table(spark, data_dir, "subscriptions"))
-    for test in report.tests:
-        log.info("%s on %s.%s: %d failures", test.test, test.model, test.column_name, test.failures)
-    return lake.marts.tables[SUMMARY].read().drop("buy_sell_ratio", "gold_processed_at")
+    lake.run_once(stream_table(spark, data_dir, "feed_frames"), read_table(spark, data_dir, "subscriptions")).log()
+    return lake.marts.tables[SUMMARY].read().drop("buy_sell_ratio", _STAMP)
 
 
 _FEED_AS_BRONZE = f"""(

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,39 +12,38 @@ from tickstrata.lakehouse import Lakehouse
 from tickstrata.layers import silver, silver_reports
 from tickstrata.plans import common_sql as sql
 from tickstrata.schemas import BATCHED_TRADE, SILVER, TRADE, widen
-from tickstrata.session import materialize, scratch_folder
-from tickstrata.sources.recorded import read_as_stored, read_table, stream_table, table_path
+from tickstrata.sources.recorded import read_as_stored, read_table, spread, stream_table, table_path
 from tickstrata.sources.replay import Replay
+from tickstrata.sources.scratch import materialize, scratch_folder
 from tickstrata.sources.table import Table
 from tickstrata.sources.topic import FolderTopic
 from tickstrata.streaming.ingest import WATERMARK_DELAY, start_silver, start_silver_dropping_late
-from tickstrata.streaming.runner import ONCE, start_batches
+from tickstrata.streaming.runner import NO_PAUSE, ONCE, start_batches
 
 log = logging.getLogger(__name__)
 
 _STAMP = "silver_processed_at"
 
 
-def stored_silver(spark: SparkSession, data_dir: str) -> Table:
+def _stored_silver(spark: SparkSession, data_dir: str) -> Table:
     """A new Silver table whose version 0 is the recorded one."""
     table = silver.silver_table(spark, scratch_folder(spark))
-    table.replace(read_table(spark, data_dir, "silver_trades"))
+    table.replace(spread(read_table(spark, data_dir, "silver_trades"), "event_date"))
     return table
 
 
 def _merged_silver(spark: SparkSession, data_dir: str) -> Table:
-    table = stored_silver(spark, data_dir)
+    table = _stored_silver(spark, data_dir)
     silver.merge_batches(table, read_table(spark, data_dir, "trade_batches"))
     return table
 
 
 def silver_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Bronze into an empty Silver table: typed, with the latest delivery of each trade."""
-    folder = scratch_folder(spark)
-    table = silver.silver_table(spark, f"{folder}/silver")
+    lake = Lakehouse.in_scratch(spark, precedence=silver.BY_INGESTION)
     trades = silver.flatten(stream_table(spark, data_dir, "bronze_events"))
-    start_silver(trades, table, f"{folder}/checkpoint", ONCE).awaitTermination()
-    return table.read_or_empty(SILVER).drop(_STAMP)
+    start_silver(trades, lake.silver, lake.checkpoint("silver"), ONCE, lake.precedence).awaitTermination()
+    return lake.trades().drop(_STAMP)
 
 
 SILVER_UPSERT_STREAM_SQL = f"SELECT *, event_ts::DATE AS event_date FROM {sql.BRONZE_WINNERS}"
@@ -51,10 +51,10 @@ SILVER_UPSERT_STREAM_SQL = f"SELECT *, event_ts::DATE AS event_date FROM {sql.BR
 
 def topic_to_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the Bronze and Silver streams as a chain, from raw topic bytes to one row per trade."""
-    lake = Lakehouse.in_scratch(spark, FolderTopic(table_path(data_dir, "topic_records")))
+    lake = Lakehouse.in_scratch(spark, topic=FolderTopic(table_path(data_dir, "topic_records")))
     lake.start_bronze(ONCE).awaitTermination()
     lake.start_silver(ONCE).awaitTermination()
-    return lake.silver.read_or_empty(SILVER).drop("ingested_at", _STAMP)
+    return lake.trades().drop("ingested_at", _STAMP)
 
 
 _TOPIC_AS_BRONZE = f"""(
@@ -83,37 +83,34 @@ def silver_crash_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the final table, which equals that of one undisturbed run.
     """
-    folder = scratch_folder(spark)
-    table = silver.silver_table(spark, f"{folder}/silver", precedence=silver.BY_BATCH)
+    lake = Lakehouse.in_scratch(spark, precedence=silver.BY_BATCH)
     batches = Replay.in_halves(read_table(spark, data_dir, "trade_batches"), "batch_id")
 
     def merge_and_crash(batch: DataFrame, batch_id: int) -> None:
-        silver.merge_newest(table, batch, silver.BY_BATCH, batch_id)
+        silver.merge_newest(lake.silver, batch, lake.precedence, batch_id)
         raise PlannedCrash
 
     batches.release(1)
     try:
-        start_batches(batches.stream, merge_and_crash, [table], f"{folder}/progress", ONCE).awaitTermination()
+        start_batches(batches.stream, merge_and_crash, [lake.silver], lake.checkpoint("silver"), ONCE).awaitTermination()
     except StreamingQueryException as error:
         if PlannedCrash.__name__ not in str(error):
             raise
     batches.release(2)
-    for checkpoint in ("progress", "fresh_progress"):
-        start_silver(batches.stream, table, f"{folder}/{checkpoint}", ONCE, silver.BY_BATCH).awaitTermination()
-    return table.read_or_empty(SILVER).drop(_STAMP)
+    for progress in (lake.checkpoint("silver"), lake.checkpoint("silver_from_scratch")):
+        start_silver(batches.stream, lake.silver, progress, ONCE, lake.precedence).awaitTermination()
+    return lake.trades().drop(_STAMP)
 
 
 SILVER_CRASH_REPLAY_SQL = f"SELECT {sql.TRADE_COLUMNS}, event_ts::DATE AS event_date FROM {sql.BATCH_WINNERS}"
 
 
-def stream_late_drop(spark: SparkSession, data_dir: str, delay: int = WATERMARK_DELAY) -> DataFrame:
+def stream_late_drop(spark: SparkSession, data_dir: str, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
     """Stream the batches one by one into Silver under a watermark, dropping the trades that come too late."""
-    folder = scratch_folder(spark)
-    table = silver.silver_table(spark, f"{folder}/silver")
+    lake = Lakehouse.in_scratch(spark)
     batches = Replay(read_table(spark, data_dir, "trade_batches"), F.col("batch_id"))
-    for _ in batches:
-        start_silver_dropping_late(batches.stream, table, f"{folder}/checkpoint", ONCE, delay).awaitTermination()
-    return table.read_or_empty(widen(TRADE, BATCHED_TRADE))
+    batches.play(start_silver_dropping_late(batches.stream, lake.silver, lake.checkpoint("silver"), NO_PAUSE, delay))
+    return lake.silver.read_or_empty(widen(TRADE, BATCHED_TRADE))
 
 
 STREAM_LATE_DROP_SQL = f"""
@@ -140,7 +137,7 @@ FROM {sql.winners("trade_batches", sql.BY_BATCH, "symbol, trade_id")}"""
 
 def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a load that adds a column and lacks another. The table widens, and the lacking column keeps its values."""
-    table, load = stored_silver(spark, data_dir), read_as_stored(spark, data_dir, "evolved_trades")
+    table, load = _stored_silver(spark, data_dir), read_as_stored(spark, data_dir, "evolved_trades")
     silver.merge(table, load)
     return table.read().to(widen(SILVER, load.schema)).drop(_STAMP)
 
@@ -155,7 +152,7 @@ FROM best LEFT JOIN silver_trades kept USING (trade_id)"""
 
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill Silver from Bronze without letting older deliveries overwrite newer ones, and list the outcome."""
-    return silver.backfill(stored_silver(spark, data_dir), read_table(spark, data_dir, "bronze_events"))
+    return silver.backfill(_stored_silver(spark, data_dir), read_table(spark, data_dir, "bronze_events"))
 
 
 SILVER_BACKFILL_SQL = f"""
@@ -219,14 +216,7 @@ WHERE changed_columns IS DISTINCT FROM ''"""
 
 def silver_layout_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver in a folder per event date, and sum up each date as read back from there."""
-    stored = stored_silver(spark, data_dir).read()
-    return stored.groupBy("event_date").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(DISTINCT symbol) AS symbol_count"),
-        F.expr("min(event_ts) AS first_event_ts"),
-        F.expr("max(event_ts) AS last_event_ts"),
-        F.expr("sum(price * qty) AS notional"),
-    )
+    return silver_reports.date_report(_stored_silver(spark, data_dir).read())
 
 
 SILVER_LAYOUT_BY_DATE_SQL = """

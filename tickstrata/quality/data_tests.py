@@ -1,21 +1,24 @@
 """Declared tests on the rows of models: unique, not null and accepted values."""
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickstrata.functions.naming import named
+from tickstrata.layers.marts import SUMMARY
+from tickstrata.layers.staging import METRICS_VIEW, TRADES_VIEW
+
 SIDES = ("buy", "sell")
 SUBSCRIPTIONS = "subscriptions"
 
 # Each test's number of failures, as an aggregate over a column's distinct values.
 _FAILURES = {
     "unique": "count_if(value IS NOT NULL AND occurrences > 1)",
-    "not_null": "coalesce(sum(occurrences) FILTER (WHERE value IS NULL), 0)",
-    "accepted_values": "count_if(unaccepted)",
+    "not_null": "nvl(sum(occurrences) FILTER (WHERE value IS NULL), 0)",
+    "accepted_values": "count_if(is_unaccepted)",
 }
 
 
@@ -30,11 +33,11 @@ class ColumnTests:
 
 
 MODEL_TESTS = (
-    ColumnTests("stg_silver_trades", "trade_id", ("unique", "not_null")),
-    ColumnTests("stg_silver_trades", "symbol", ("not_null", "accepted_values"), SUBSCRIPTIONS),
-    ColumnTests("stg_silver_trades", "side", ("accepted_values",), SIDES),
-    ColumnTests("stg_gold_symbol_metrics", "symbol", ("unique", "not_null")),
-    ColumnTests("mart_symbol_summary", "symbol", ("unique", "not_null")),
+    ColumnTests(TRADES_VIEW, "trade_id", ("unique", "not_null")),
+    ColumnTests(TRADES_VIEW, "symbol", ("not_null", "accepted_values"), SUBSCRIPTIONS),
+    ColumnTests(TRADES_VIEW, "side", ("accepted_values",), SIDES),
+    ColumnTests(METRICS_VIEW, "symbol", ("unique", "not_null")),
+    ColumnTests(SUMMARY, "symbol", ("unique", "not_null")),
 )
 
 
@@ -48,44 +51,43 @@ def run_tests(models: Mapping[str, DataFrame], declared: Sequence[ColumnTests] =
 
 
 def _test_column(models: Mapping[str, DataFrame], declared: ColumnTests) -> DataFrame:
-    values = models[declared.model].groupBy(F.col(declared.column).alias("value"))
-    values = values.agg(F.expr("count(*) AS occurrences"))
+    values = models[declared.model].groupBy(declared.column).count().toDF("value", "occurrences")
     if "accepted_values" in declared.tests:
         accepted = declared.accepted
         values = _judged(values, models[accepted].select(declared.column) if isinstance(accepted, str) else accepted)
-    outcomes = ", ".join(f"'{test}', {_FAILURES[test]}" for test in declared.tests)
-    return values.selectExpr(f"map({outcomes}) AS outcomes").select(
-        F.lit(declared.model).alias("model"),
-        F.lit(declared.column).alias("column_name"),
-        F.expr("explode(outcomes) AS (test, failures)"),
+    failures = F.map_from_arrays(F.lit(list(declared.tests)), F.array(*(F.expr(_FAILURES[t]) for t in declared.tests)))
+    return values.agg(failures.alias("outcomes")).select(
+        *named(model=F.lit(declared.model), column_name=F.lit(declared.column)),
+        F.explode("outcomes").alias("test", "failures"),
     )
 
 
+def _is_outside(column: str, accepted: Sequence[str]) -> Column:
+    return F.isnotnull(column) & ~F.col(column).isin(*accepted)
+
+
 def _judged(values: DataFrame, accepted: DataFrame | Sequence[str]) -> DataFrame:
-    """Add ``unaccepted`` to distinct values. Null is always accepted."""
-    if isinstance(accepted, DataFrame):
-        listed = accepted.toDF("value").distinct().selectExpr("value", "true AS listed")
-        return values.join(listed, "value", "left").selectExpr("*", "value IS NOT NULL AND listed IS NULL AS unaccepted")
-    return values.withColumn("unaccepted", F.col("value").isNotNull() & ~F.col("value").isin(*accepted))
+    """Add ``is_unaccepted`` to distinct values. Null is always accepted."""
+    if not isinstance(accepted, DataFrame):
+        return values.withColumn("is_unaccepted", _is_outside("value", accepted))
+    listed = accepted.toDF("value").distinct().selectExpr("value", "true AS is_listed")
+    return values.join(listed, "value", "left").selectExpr("*", "value IS NOT NULL AND is_listed IS NULL AS is_unaccepted")
 
 
 def unaccepted_values(trades: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The symbols and sides behind failed accepted-values tests, with their number of trades and an example."""
 
     def offenders(column: str, accepted: DataFrame | Sequence[str]) -> DataFrame:
-        values = trades.groupBy(F.col(column).alias("value"))
-        values = values.agg(F.expr("count(*) AS trade_count"), F.expr("min(trade_id) AS example_trade_id"))
-        return (
-            _judged(values, accepted)
-            .where("unaccepted")
-            .selectExpr(f"'{column}' AS column_name", "value AS bad_value", "trade_count", "example_trade_id")
-        )
+        counts = named(trade_count="count(*)", example_trade_id="min(trade_id)")
+        values = _judged(trades.groupBy(F.col(column).alias("value")).agg(*counts), accepted)
+        shown = named(column_name=F.lit(column), bad_value="value")
+        return values.where("is_unaccepted").select(*shown, "trade_count", "example_trade_id")
 
     return offenders("symbol", subscriptions.select("symbol")).union(offenders("side", SIDES))
 
 
 def with_offence(trades: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Add ``offends``: whether a trade's symbol or side makes one of the model tests fail."""
-    subscribed = subscriptions.selectExpr("symbol", "true AS subscribed")
-    offends = F.col("subscribed").isNull() | (F.col("side").isNotNull() & ~F.col("side").isin(*SIDES))
+    subscribed = subscriptions.selectExpr("symbol", "true AS is_subscribed")
+    offends = F.isnull("is_subscribed") | _is_outside("side", SIDES)
     return trades.join(subscribed, "symbol", "left").select(*trades.columns, offends.alias("offends"))

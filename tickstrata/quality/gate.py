@@ -1,7 +1,8 @@
 """The scheduled mart run: build the models, test them, check that the summary has rows, alert on failure."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,6 +18,8 @@ log = logging.getLogger(__name__)
 SUCCESS, FAILED, SKIPPED = "success", "failed", "skipped"
 BUILD, TEST, COUNT, NOTIFY = "run_models", "test_models", "check_mart_row_count", "notify_failure"
 
+Alert = Callable[[str, str], None]
+
 
 class Step(NamedTuple):
     step: str
@@ -35,50 +38,55 @@ class GateReport:
     def passed(self) -> bool:
         return all(step.status != FAILED for step in self.steps)
 
+    def log(self) -> None:
+        for test in self.tests:
+            log.info("%s on %s.%s: %d failures", test.test, test.model, test.column_name, test.failures)
+        for step in self.steps:
+            log.info("%s: %s (%s)", *step)
+
 
 def log_alert(step: str, reason: str) -> None:
     log.error("mart run failed in step %s: %s", step, reason)
 
 
+@contextmanager
+def _alerting(step: str, alert: Alert) -> Iterator[None]:
+    try:
+        yield
+    except Exception as error:
+        alert(step, str(error))
+        raise
+
+
 def refresh_marts(
-    silver: DataFrame,
-    subscriptions: DataFrame,
-    gold: Gold,
-    marts: Marts,
-    alert: Callable[[str, str], None] = log_alert,
-    min_rows: int = 1,
+    silver: DataFrame, subscriptions: DataFrame, gold: Gold, marts: Marts, alert: Alert = log_alert, min_rows: int = 1
 ) -> GateReport:
     """Run the steps and call ``alert(step, reason)`` for the one that fails.
 
     The steps observe, in turn: rows of the hourly mart, trades that offend a test, rows of the summary mart,
     and failed steps. Bad data is reported in the result. A step that raises is alerted and raises on.
     """
-    running = BUILD
-    try:
-        models = marts.build(silver, gold) | {SUBSCRIPTIONS: subscriptions}
-        running = TEST
-        hours, tests, offending = concurrently(
-            silver.sparkSession,
-            models[HOURLY].count,
-            run_tests(models).collect,
-            with_offence(silver, subscriptions).where("offends").count,
-        )
-        failures = [f"{t.test} on {t.model}.{t.column_name} ({t.failures})" for t in tests if not t.passed]
-        running = COUNT
-        symbols = None if failures else models[SUMMARY].count()
-    except Exception as error:
-        alert(running, str(error))
-        raise
 
-    too_small = symbols is not None and symbols < min_rows
-    if failures:
-        alert(TEST, ", ".join(failures))
-    if too_small:
-        alert(COUNT, f"{SUMMARY} has {symbols} rows")
-    steps = [
-        Step(BUILD, SUCCESS, hours),
-        Step(TEST, FAILED if failures else SUCCESS, offending),
-        Step(COUNT, SKIPPED if failures else FAILED if too_small else SUCCESS, symbols),
-    ]
-    failed = sum(step.status == FAILED for step in steps)
-    return GateReport([*steps, Step(NOTIFY, SUCCESS if failed else SKIPPED, failed)], tests)
+    def outcome(step: str, observed: int, fault: str) -> Step:
+        if fault:
+            alert(step, fault)
+        return Step(step, FAILED if fault else SUCCESS, observed)
+
+    with _alerting(BUILD, alert):
+        models = marts.build(silver, gold) | {SUBSCRIPTIONS: subscriptions}
+        built = Step(BUILD, SUCCESS, models[HOURLY].count())
+
+    with _alerting(TEST, alert):
+        offending = with_offence(silver, subscriptions).where("offends")
+        tests, offences = concurrently(silver.sparkSession, run_tests(models).collect, offending.count)
+    failures = [f"{t.test} on {t.model}.{t.column_name} ({t.failures})" for t in tests if not t.passed]
+    tested = outcome(TEST, offences, ", ".join(failures))
+
+    counted = Step(COUNT, SKIPPED, None)
+    if tested.status == SUCCESS:
+        with _alerting(COUNT, alert):
+            symbols = models[SUMMARY].count()
+        counted = outcome(COUNT, symbols, f"{SUMMARY} has {symbols} rows" if symbols < min_rows else "")
+
+    failed = [tested.status, counted.status].count(FAILED)
+    return GateReport([built, tested, counted, Step(NOTIFY, SUCCESS if failed else SKIPPED, failed)], tests)

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstrata.functions.time import HOUR, MINUTE, SECOND, floor_time
+from tickstrata.functions.naming import named
+from tickstrata.functions.time import HOUR, MINUTE, SECOND, floor_time, micros
 from tickstrata.layers.silver import flatten
 from tickstrata.operators.ordered import Total, with_totals
-from tickstrata.operators.quantiles import exact_percentiles
-from tickstrata.session import materialize
+from tickstrata.operators.quantiles import scattered_percentiles
+from tickstrata.sources.scratch import materialize
 
 # The times at which a trade starts and ends the way to each stage.
 _STAGES = {
@@ -22,19 +23,13 @@ _PERCENTILES = {"p50_us": 50, "p95_us": 95, "p99_us": 99}
 
 def hourly_latency(silver: DataFrame) -> DataFrame:
     """Exact percentiles, in microseconds, of each stage's delay per hour of log time."""
-    stages = ", ".join(f"'{name}', unix_micros({end}) - unix_micros({start})" for name, (start, end) in _STAGES.items())
-    delays = silver.select(
-        floor_time("kafka_ts", HOUR).alias("hour"), F.expr(f"stack({len(_STAGES)}, {stages}) AS (stage, delay)")
-    )
-    return exact_percentiles(
-        delays,
-        ["hour", "stage"],
-        "delay",
-        _PERCENTILES,
-        trade_count="sum(occurrences)",
-        max_us="max(delay)",
-        over_two_minutes=f"sum(if(delay > {2 * MINUTE}, occurrences, 0))",
-    ).selectExpr("hour", "stage", "trade_count", *_PERCENTILES, "max_us", "over_two_minutes")
+    keys = ["hour", "stage"]
+    stages = {name: F.unix_micros(end) - F.unix_micros(start) for name, (start, end) in _STAGES.items()}
+    delays = silver.select(named(hour=floor_time("kafka_ts", HOUR), **stages)).unpivot("hour", None, "stage", "delay")
+    is_slow = F.col("delay") > micros(2 * MINUTE)
+    tails = delays.groupBy(*keys).agg(*named(max_us="max(delay)", over_two_minutes=F.count_if(is_slow)))
+    percentiles = scattered_percentiles(delays, keys, "delay", _PERCENTILES)
+    return percentiles.withColumnRenamed("value_count", "trade_count").join(tails, keys)
 
 
 def watermark_losses(bronze: DataFrame, delays: Sequence[int] = (10, 30, 120, 600, 3600)) -> DataFrame:
@@ -44,13 +39,19 @@ def watermark_losses(bronze: DataFrame, delays: Sequence[int] = (10, 30, 120, 60
     out once, and all delays are judged in the same aggregation.
     """
     trades = materialize(flatten(bronze).selectExpr("trade_id", "ingested_at", "unix_micros(event_ts) AS traded"))
-    appends = materialize(trades.groupBy("ingested_at").agg(F.expr("max(traded) AS newest")))
-    fronts = with_totals(appends, [], ["ingested_at"], {"front": Total("max", "newest", "before")})
-    late = [F.expr(f"count_if(front - traded >= {delay * SECOND}) AS late_{n}") for n, delay in enumerate(delays)]
-    per_trade = trades.join(fronts, "ingested_at").groupBy("trade_id").agg(F.expr("count(*) AS deliveries"), *late)
-    outcomes = ", ".join(
-        f"""struct({delay} AS delay_seconds, nvl(sum(deliveries), 0) AS candidate_count,
-            nvl(sum(late_{n}), 0) AS late_count, count_if(late_{n} = deliveries) AS lost_trades)"""
-        for n, delay in enumerate(delays)
-    )
-    return per_trade.selectExpr(f"array({outcomes}) AS outcomes").selectExpr("inline(outcomes)")
+    appends = materialize(trades.groupBy("ingested_at").agg(F.max("traded").alias("newest")))
+    fronts = with_totals(appends, [], ["ingested_at"], {"front": Total(F.max, F.col("newest"), "before")})
+
+    lag = F.col("front") - F.col("traded")
+    late = F.array(*(F.count_if(lag >= micros(delay * SECOND)) for delay in delays))
+    per_trade = trades.join(fronts, "ingested_at").groupBy("trade_id").agg(*named(deliveries="count(*)", late=late))
+    outcomes = [
+        named(
+            delay_seconds=F.lit(delay),
+            candidate_count="nvl(sum(deliveries), 0)",
+            late_count=f"nvl(sum(late[{index}]), 0)",
+            lost_trades=f"count_if(late[{index}] = deliveries)",
+        )
+        for index, delay in enumerate(delays)
+    ]
+    return per_trade.agg(F.array(*map(F.struct, outcomes)).alias("outcomes")).select(F.inline("outcomes"))

@@ -1,13 +1,15 @@
 """Audits of trades on their way into Silver: repeats, broken batches, holes, and drift between the layers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstrata.functions.naming import named
 from tickstrata.functions.time import DAY, HOUR, floor_time
 from tickstrata.layers.silver import TRADE_VALUES, flatten, winners
 from tickstrata.operators.gaps import missing_ranges
 
-_VALUES = f"struct({', '.join(TRADE_VALUES)})"
 # 2**14 registers give a standard error under 1 percent in at most 16 KB per sketch.
 _SKETCH_BITS = 14
 
@@ -18,35 +20,37 @@ def repeated_ids(batches: DataFrame) -> DataFrame:
     Distinct counts expand every row, so they are taken only over the ids that a plain count shows to repeat.
     """
     repeated = batches.groupBy("trade_id").count().where("count > 1")
-    kind = "CASE WHEN symbol_count > 1 THEN 'collision' WHEN variant_count > 1 THEN 'correction' ELSE 'repeat' END"
-    return (
-        batches.join(repeated, "trade_id", "semi")
-        .groupBy("trade_id")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count(DISTINCT batch_id) AS batch_count"),
-            F.expr(f"count(DISTINCT {_VALUES}) AS variant_count"),
-            F.expr("count(DISTINCT symbol) AS symbol_count"),
-        )
-        .selectExpr("*", f"{kind} AS kind")
+    counts = named(
+        row_count="count(*)",
+        batch_count="count(DISTINCT batch_id)",
+        variant_count=F.count_distinct(F.struct(*TRADE_VALUES)),
+        symbol_count="count(DISTINCT symbol)",
     )
+    kind = """CASE
+        WHEN symbol_count > 1 THEN 'collision'
+        WHEN variant_count > 1 THEN 'correction'
+        ELSE 'repeat'
+    END AS kind"""
+    return batches.join(repeated, "trade_id", "semi").groupBy("trade_id").agg(*counts).selectExpr("*", kind)
 
 
-def column_profile(batches: DataFrame, columns: tuple[str, ...] = ("trade_id", *TRADE_VALUES)) -> DataFrame:
+def column_profile(batches: DataFrame, columns: Sequence[str] = ("trade_id", *TRADE_VALUES)) -> DataFrame:
     """Nulls, exact distinct values and the top frequency per batch and column, from one scan."""
-    names = ", ".join(f"if(grouping({name}) = 0, '{name}', NULL)" for name in columns)
-    is_null = " AND ".join(f"{name} IS NULL" for name in columns)
+    column_name = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in columns))
+    # In a row of one grouping set, all other columns are null.
+    has_value = F.array_max(F.array(*map(F.isnotnull, columns)))
+    profile = named(
+        row_count="sum(n)",
+        null_count="sum(if(has_value, 0, n))",
+        distinct_count="count_if(has_value)",
+        top_count="max(if(has_value, n, 0))",
+    )
     return (
         batches.groupingSets([("batch_id", name) for name in columns], "batch_id", *columns)
-        .agg(F.expr(f"coalesce({names}) AS column_name"), F.expr("count(*) AS n"))
-        .selectExpr("batch_id", "column_name", "n", f"{is_null} AS is_null")
+        .agg(*named(column_name=column_name, n="count(*)"))
+        .withColumn("has_value", has_value)
         .groupBy("batch_id", "column_name")
-        .agg(
-            F.expr("sum(n) AS row_count"),
-            F.expr("sum(if(is_null, n, 0)) AS null_count"),
-            F.expr("count_if(NOT is_null) AS distinct_count"),
-            F.expr("max(if(is_null, 0, n)) AS top_count"),
-        )
+        .agg(*profile)
     )
 
 
@@ -57,17 +61,17 @@ def missing_trade_ids(silver: DataFrame) -> DataFrame:
 
 def reconcile(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Per symbol, how many of Bronze's trades are missing from Silver, equal there, or different."""
-    return (
-        winners(flatten(bronze))
-        .join(silver.selectExpr("trade_id", f"{_VALUES} AS stored"), "trade_id", "left")
-        .groupBy("symbol")
-        .agg(
-            F.expr("count(*) AS bronze_trades"),
-            F.expr("count_if(stored IS NULL) AS missing_trades"),
-            F.expr(f"count_if(stored <=> {_VALUES}) AS equal_trades"),
-        )
-        .selectExpr("*", "bronze_trades - missing_trades - equal_trades AS differing_trades")
+    # Within structs, null equals null.
+    values = F.struct(*TRADE_VALUES)
+    counts = named(
+        bronze_trades="count(*)",
+        missing_trades="count_if(stored IS NULL)",
+        equal_trades="count_if(stored = delivered)",
+        differing_trades="count_if(stored != delivered)",
     )
+    delivered = winners(flatten(bronze)).select("trade_id", "symbol", values.alias("delivered"))
+    stored = silver.select("trade_id", values.alias("stored"))
+    return delivered.join(stored, "trade_id", "left").groupBy("symbol").agg(*counts)
 
 
 def distinct_trade_estimates(bronze: DataFrame) -> DataFrame:
@@ -76,17 +80,16 @@ def distinct_trade_estimates(bronze: DataFrame) -> DataFrame:
     Ids are sketched once per hour of log time. Days and the total are unions of those sketches.
     """
     hours = (
-        bronze.select(floor_time("kafka_ts", HOUR).alias("hour"), F.expr("explode(data.trade_id) AS trade_id"))
+        bronze.select(floor_time("kafka_ts", HOUR).alias("hour"), F.explode("data.trade_id").alias("trade_id"))
         .where("trade_id IS NOT NULL")
         .groupBy("hour")
-        .agg(F.expr("count(*) AS entries"), F.expr(f"hll_sketch_agg(trade_id, {_SKETCH_BITS}) AS sketch"))
+        .agg(*named(entries="count(*)", sketch=F.hll_sketch_agg("trade_id", _SKETCH_BITS)))
         .withColumn("day", floor_time("hour", DAY))
     )
+    levels = "stack(3, 'hour', hour, 'day', day, 'all', NULL) AS (level, period_start)"
+    estimate = "least(hll_sketch_estimate(hll_union_agg(sketch)), sum(entries))"
     return (
-        hours.selectExpr("stack(3, 'hour', hour, 'day', day, 'all', NULL) AS (level, period_start)", "entries", "sketch")
+        hours.selectExpr(levels, "entries", "sketch")
         .groupBy("level", "period_start")
-        .agg(
-            F.expr("sum(entries) AS entry_count"),
-            F.expr("least(hll_sketch_estimate(hll_union_agg(sketch)), sum(entries)) AS distinct_trades"),
-        )
+        .agg(*named(entry_count="sum(entries)", distinct_trades=estimate))
     )

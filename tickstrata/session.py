@@ -1,7 +1,5 @@
-"""The Spark session, scratch space on shared storage, and small helpers for running jobs."""
+"""The Spark session, and small helpers for running jobs in it."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -9,18 +7,22 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# These make the jobs faster. No result depends on them, so the library also works in a session of your own.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even if that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Merge the small partitions of a cached aggregate, which would otherwise be written as a file each.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default INT96, this encoding has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles a longer method, and a filter on many key ranges would make one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -32,41 +34,6 @@ def session_builder(app_name: str = "tickstrata") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tickstrata-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """A path on shared storage that nothing else uses."""
-    return f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table and read them from there.
-
-    That cuts their lineage in a way that outlives any executor, and gives Spark their real size when it
-    decides whether a later join may broadcast them.
-    """
-    path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def materialize_measured(rows: DataFrame, *aggregates: str) -> tuple[Any, ...]:
-    """The materialized rows, followed by the value of each SQL aggregate over them, all from one pass."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, *(F.expr(f"{sql} AS m{n}") for n, sql in enumerate(aggregates))))
-    values = seen.get
-    return stored, *(values[f"m{n}"] for n in range(len(aggregates)))
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for the length of a block. Lost partitions are recomputed from their lineage."""

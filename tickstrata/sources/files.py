@@ -7,12 +7,12 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on the cluster's storage. Names are relative to it."""
+    """A folder on the cluster's storage. Names are relative to it, and ``folder / name`` is a name's full path."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -54,7 +54,11 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Make a file appear with its whole content at once. Raises FileExistsError if the name is taken."""
+        """Make a file appear with its whole content at once. Raises FileExistsError if the name is taken.
+
+        Of two writers at the same moment exactly one succeeds if the storage renames atomically and without
+        overwriting, as HDFS does.
+        """
         if self.exists(name):
             raise FileExistsError(self / name)
         draft = f"{name}.{uuid.uuid4().hex}.draft"

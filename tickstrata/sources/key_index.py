@@ -1,0 +1,37 @@
+"""A side table that tells which files of a large table can hold a key, so that lookups open only those.
+
+Trade ids count up within a symbol and compaction sorts by key, so a file covers few blocks of neighbouring
+keys, and the index has one row for each. With scattered keys it is larger, but still right.
+"""
+
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickstrata.functions.time import ticks
+
+_BLOCK_BITS = 16
+
+
+def indexed_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """The first key that is a number or a time, if there is one."""
+    types = dict(rows.dtypes)
+    return next((key for key in keys if types[key] in ("bigint", "timestamp")), None)
+
+
+def _block(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.nvl(F.shiftright(ticks(rows, indexed_key(rows, keys)), _BLOCK_BITS), F.lit(0)).alias("block")
+
+
+def write_index(stored: DataFrame, keys: Sequence[str], path: str) -> None:
+    """Index rows as read straight from their Parquet files. Only the indexed key is scanned."""
+    stored.select(_block(stored, keys), "_metadata.file_path").distinct().write.parquet(path)
+
+
+def files_holding(wanted: DataFrame, keys: Sequence[str], index_paths: Sequence[str]) -> list[str]:
+    """The indexed files that may hold a key of ``wanted``. A plain scan would have to list these and more."""
+    index = wanted.sparkSession.read.schema("block long, file_path string").parquet(*index_paths)
+    hits = index.join(wanted.select(_block(wanted, keys)).distinct(), "block", "semi")
+    return [unquote(row.file_path) for row in hits.select("file_path").distinct().collect()]

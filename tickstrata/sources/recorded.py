@@ -15,6 +15,8 @@ SCHEMAS = {
     "subscriptions": schemas.SUBSCRIPTION,
 }
 
+MAX_BATCH_BYTES = 1 << 40
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -30,17 +32,26 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(rows: DataFrame, column: str) -> DataFrame:
+    """A scan as it is, or shuffled by a column if it has so few splits that most cores would stand idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, column) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A recorded table as a stream under its declared schema."""
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """A growing Parquet folder, or a single file, as a stream of at most ``max_files`` files per batch."""
+    """A growing Parquet folder, or a single file, as a stream.
+
+    A micro-batch takes at most ``max_files`` files, or by default MAX_BATCH_BYTES, so that a large backlog is
+    worked off in steps that each save their progress.
+    """
     if Folder(spark, path).is_file():
         # The file source takes folders and patterns only, so name the file by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    limit = {"maxBytesPerTrigger": MAX_BATCH_BYTES} if max_files is None else {"maxFilesPerTrigger": max_files}
+    return spark.readStream.schema(schema).options(**limit).parquet(path)

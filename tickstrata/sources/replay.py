@@ -1,19 +1,19 @@
 """Play recorded rows back as a stream that grows one delivery at a time."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tickstrata.session import scratch_folder
+from tickstrata.functions.time import tick_range, ticks
 from tickstrata.sources.files import Folder
+from tickstrata.sources.scratch import scratch_folder
 
 
 class Replay:
-    """Rows waiting in scratch space, divided by an integer expression into deliveries.
+    """Rows waiting in scratch space, divided by an integer expression into deliveries, and a ``stream`` of them.
 
-    A delivery has as many files as the cluster wrote for it. A job that runs once after each release sees
-    each delivery as one micro-batch, which no limit on files per trigger could promise.
+    A delivery has as many files as the cluster wrote for it, and they all appear at once. So a job sees each
+    delivery as one micro-batch, which no limit on files per trigger could promise.
     """
 
     def __init__(self, rows: DataFrame, delivery: Column):
@@ -26,10 +26,10 @@ class Replay:
         self.stream = reader.parquet(self._folder / "inbox")
 
     @classmethod
-    def in_halves(cls, rows: DataFrame, number: str) -> "Replay":
-        """Delivery 1 holds the rows up to the midpoint of an integer expression's range, delivery 2 the rest."""
-        low, high = rows.selectExpr(f"coalesce(min({number}), 0)", f"coalesce(max({number}), 0)").first()
-        return cls(rows, F.expr(f"if({number} <= {(low + high) // 2}L, 1, 2)"))
+    def in_halves(cls, rows: DataFrame, column: str) -> "Replay":
+        """Delivery 1 holds the rows up to the midpoint of an integer or timestamp column, delivery 2 the rest."""
+        midpoint = sum(tick_range(rows, column) or ()) // 2
+        return cls(rows, F.when(ticks(rows, column) <= midpoint, 1).otherwise(2))
 
     def release(self, delivery: int) -> None:
         """Let the stream see a delivery, if it has any rows."""
@@ -37,8 +37,11 @@ class Replay:
             self._folder.move(f"waiting/delivery={delivery}", f"inbox/{delivery}")
             self._waiting.remove(delivery)
 
-    def __iter__(self) -> Iterator[int]:
-        """Release the remaining deliveries in ascending order, pausing after each."""
-        for delivery in sorted(self._waiting):
-            self.release(delivery)
-            yield delivery
+    def play(self, query: StreamingQuery) -> None:
+        """Hand the remaining deliveries to a running query in ascending order, then stop it."""
+        try:
+            for delivery in sorted(self._waiting):
+                self.release(delivery)
+                query.processAllAvailable()
+        finally:
+            query.stop()

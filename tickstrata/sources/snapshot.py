@@ -1,0 +1,136 @@
+"""Reading one version of a table: its changes laid over its base, opening as few folders as the question allows."""
+
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from datetime import date
+from itertools import dropwhile
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType, TimestampType
+
+from tickstrata.operators.keyed import greatest_per_key, join_on
+from tickstrata.schemas import LONG, TEXT, struct, widen
+from tickstrata.session import small_frame
+from tickstrata.sources.commits import Commit, Part
+from tickstrata.sources.files import Folder
+from tickstrata.sources.key_index import files_holding
+
+BASE, CHANGES = "base", "changes"
+
+# A change carries a mark for removing its key. The two folder levels above its files tell its age.
+DELETED, WRITE_NAME, BATCH = "_deleted", "_write", "_batch"
+_CHANGE_COLUMNS = struct(**{DELETED: BooleanType(), WRITE_NAME: TEXT, BATCH: LONG})
+
+
+class Snapshot:
+    """The rows of a table as one commit left them."""
+
+    def __init__(self, folder: Folder, commit: Commit):
+        self.commit = commit
+        self._folder = folder
+        self._keys = commit.layout.keys
+
+    def rows(self) -> DataFrame:
+        """All rows. In a large table only the dates that hold replaced rows are joined with the changes."""
+        base, changes = self.commit.base, self.commit.changes
+        if not changes or not any(part.index for part in base):
+            return self.overlay(base, changes)
+        joined = self._parts_holding(self._scan_changes(changes))
+        untouched = [part for part in base if part not in joined]
+        return self.overlay(joined, changes).union(self.overlay(untouched, ()))
+
+    def on_dates(self, dates: Collection[date | None]) -> DataFrame:
+        """The rows of some dates, without listing the folders of any other."""
+        column = F.col(self.commit.layout.date_column)
+        wanted = column.isin([day for day in dates if day is not None]) | (column.isNull() & F.lit(None in dates))
+        return self.overlay(self._parts_on(dates), self.commit.changes).where(wanted)
+
+    def since(self, oldest: int) -> DataFrame | None:
+        """The rows whose clock is at least ``oldest`` ticks, or None if no folder can hold any."""
+        base, changes = self._recent_parts(oldest)
+        return self.overlay(base, changes).where(self._clock_reaches(oldest)) if base or changes else None
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows that have the keys of ``wanted``."""
+        return self._lookup(wanted, self.commit.base, self.commit.changes)
+
+    def lookup_since(self, wanted: DataFrame, oldest: int) -> DataFrame | None:
+        """The rows of ``since`` that have the keys of ``wanted``."""
+        base, changes = self._recent_parts(oldest)
+        return self._lookup(wanted, base, changes).where(self._clock_reaches(oldest)) if base or changes else None
+
+    def overlay(self, base: Sequence[Part], changes: Sequence[Part]) -> DataFrame:
+        """The last change of each key unless that removed it, and the base rows that no change replaced."""
+        if not changes:
+            return self._scan_base(base)
+        written = self._scan_changes(changes)
+        live = self._last_written(written, overlapping=len(changes) > 1)
+        if not base:
+            return live
+        return join_on(self._scan_base(base), written.select(*self._keys), self._keys, "anti").union(live)
+
+    def changed_base(self) -> list[Part]:
+        """The base folders that the changes add rows to or replace rows in."""
+        base, changes, date_column = self.commit.base, self.commit.changes, self.commit.layout.date_column
+        if not base or not changes:
+            return []
+        if date_column is None:
+            return list(base)
+        written = self._scan_changes(changes)
+        dates = self._lookup(written, base, ()).select(date_column).union(written.select(date_column))
+        return self._parts_on([row[0] for row in dates.distinct().collect()])
+
+    def _lookup(self, wanted: DataFrame, base: Sequence[Part], changes: Sequence[Part]) -> DataFrame:
+        keys = wanted.select(*self._keys).distinct()
+        paths = [path for files in self._paths_holding(keys, base).values() for path in files]
+        stored = self._scan(BASE, paths, self.commit.schema)
+        candidates = stored.unionByName(self._scan_changes(changes), allowMissingColumns=True)
+        found = join_on(candidates, keys, self._keys, "semi")
+        return self._last_written(found, overlapping=bool(paths) + len(changes) > 1)
+
+    def _last_written(self, rows: DataFrame, overlapping: bool) -> DataFrame:
+        newest = greatest_per_key(rows, self._keys, [WRITE_NAME, BATCH]) if overlapping else rows
+        return newest.where(f"{DELETED} IS NOT TRUE").drop(*_CHANGE_COLUMNS.names)
+
+    def _paths_holding(self, wanted: DataFrame, base: Sequence[Part]) -> dict[Part, list[str]]:
+        """What to read of each part to find keys: the files that its index names, or without one all of it."""
+        indexes = sorted({self._folder / part.index for part in base if part.index})
+        hits = defaultdict(list)
+        for file in files_holding(wanted, self._keys, indexes) if indexes else ():
+            hits[file[file.rindex(f"{BASE}/{WRITE_NAME}=") : file.rindex("/")]].append(file)
+        return {part: hits[part.folder] if part.index else [self._folder / part.folder] for part in base}
+
+    def _parts_holding(self, wanted: DataFrame) -> list[Part]:
+        return [part for part, paths in self._paths_holding(wanted, self.commit.base).items() if paths]
+
+    def _parts_on(self, dates: Collection[date | None]) -> list[Part]:
+        names = {day and day.isoformat() for day in dates}
+        return [part for part in self.commit.base if part.partition in names]
+
+    def _recent_parts(self, oldest: int) -> tuple[Sequence[Part], Sequence[Part]]:
+        def is_old(part: Part) -> bool:
+            return part.newest is None or part.newest < oldest
+
+        base = [part for part in self.commit.base if not is_old(part)]
+        # An old change still matters if it may replace a recent row that was written before it.
+        return base, self.commit.changes if base else list(dropwhile(is_old, self.commit.changes))
+
+    def _clock_reaches(self, oldest: int) -> Column:
+        clock = self.commit.schema[self.commit.layout.clock]
+        is_time = isinstance(clock.dataType, TimestampType)
+        return F.col(clock.name) >= (F.timestamp_micros(F.lit(oldest)) if is_time else oldest)
+
+    def _scan_base(self, parts: Sequence[Part]) -> DataFrame:
+        return self._scan(BASE, [self._folder / part.folder for part in parts], self.commit.schema)
+
+    def _scan_changes(self, parts: Sequence[Part]) -> DataFrame:
+        schema = widen(self.commit.schema, _CHANGE_COLUMNS)
+        return self._scan(CHANGES, [self._folder / part.folder for part in parts], schema)
+
+    def _scan(self, area: str, paths: Sequence[str], schema: StructType) -> DataFrame:
+        spark = self._folder.spark
+        if not paths:
+            return small_frame(spark, [], schema)
+        rows = spark.read.schema(schema).option("basePath", self._folder / area).parquet(*paths)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))

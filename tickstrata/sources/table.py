@@ -2,243 +2,211 @@
 
 Every write goes to a new folder and becomes visible through one commit, so readers never see half of it and
 a crash leaves the table as it was. An upsert writes only its own rows, however large the table is. Readers
-lay those changes over the base with an anti join, and compaction folds them in. Nothing is ever deleted.
+lay those changes over the base, and compaction folds them in. Nothing is ever deleted.
 """
 
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
-from tickstrata.operators.keyed import greatest_per_key, join_on
-from tickstrata.operators.skipping import covering_filter
-from tickstrata.schemas import LONG, TEXT, struct, widen
+from tickstrata.functions.naming import named
+from tickstrata.functions.time import ticks
+from tickstrata.operators.keyed import join_on
+from tickstrata.schemas import widen
 from tickstrata.session import small_frame
-from tickstrata.sources.commits import COMPACT, MERGE, WRITE, Commit, CommitLog, Layout, Part
+from tickstrata.sources.commits import COMPACT, MERGE, WRITE, Commit, CommitLog, Layout, Part, size_of
 from tickstrata.sources.files import Folder
+from tickstrata.sources.key_index import indexed_key, write_index
+from tickstrata.sources.snapshot import BASE, BATCH, CHANGES, DELETED, WRITE_NAME, Snapshot
 
-DELETED = "_deleted"
 TARGET_FILE_BYTES = 128 << 20
-SKIPPING_MIN_BYTES = 1 << 30
+# Below this size, scanning a table for a key is faster than asking an index.
+INDEX_MIN_BYTES = 1 << 30
 
-_CHANGE_COLUMNS = struct(_deleted=BooleanType(), _write=TEXT, _batch=LONG)
-_NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
+Properties = Mapping[str, Any]
 
 
 class Table:
-    """A versioned table at a path. ``layout`` applies when the table is created or replaced."""
+    """A versioned table at a path. ``layout`` applies when the table is created or replaced.
+
+    One job may upsert into it and another compact it at the same time.
+    """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._layout = layout
+        self._log = CommitLog(self._folder)
         self.path = self._folder.path
-        self.log = CommitLog(self._folder)
+
+    def exists(self) -> bool:
+        return self._log.newest_version() >= 0
 
     def head(self) -> Commit:
         """The newest commit, or an empty one of version -1 before the table exists."""
-        return self.log.head() or Commit(layout=self._layout or Layout())
+        version = self._log.newest_version()
+        return self._log.at(version) if version >= 0 else Commit(layout=self._layout or Layout())
 
-    def exists(self) -> bool:
-        return self.head().version >= 0
+    def commits(self, after: int = -1) -> list[Commit]:
+        """The commits above a version, oldest first."""
+        return [self._log.at(version) for version in range(max(after, -1) + 1, self._log.newest_version() + 1)]
+
+    def last_commits(self, n: int) -> list[Commit]:
+        """The n newest commits, oldest first."""
+        return self.commits(after=self._log.newest_version() - n)
+
+    def history(self, last: int = 10) -> DataFrame:
+        """The newest commits, newest first."""
+        rows = [(c.version, c.committed_at, c.operation, c.batch_id, c.files, c.size) for c in self.last_commits(last)]
+        columns = "version long, committed_at timestamp, operation string, batch_id long, files long, bytes long"
+        return small_frame(self.spark, rows[::-1], columns)
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """A version to read from, by default the newest."""
+        commit = self.head() if version is None else self._log.at(version)
+        if commit.version < 0:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return Snapshot(self._folder, commit)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest."""
-        commit = self._existing(version)
-        return self._rows(commit, commit.base, commit.changes)
+        return self.snapshot(version).rows()
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The named columns of the newest version, or no rows if nothing has been written yet."""
-        return self.read().selectExpr(*schema.names) if self.exists() else small_frame(self.spark, [], schema)
-
-    def read_since(self, oldest: int) -> DataFrame | None:
-        """The current rows whose clock is at least ``oldest``, or None if no folder can hold any."""
-        commit = self.head()
-
-        def recent(part: Part) -> bool:
-            return part.newest is not None and part.newest >= oldest
-
-        base, changes = [part for part in commit.base if recent(part)], list(commit.changes)
-        # An old change still matters if it may replace a recent row that was written before it.
-        while changes and not base and not recent(changes[0]):
-            del changes[0]
-        if not base and not changes:
-            return None
-        rows = self._rows(commit, base, changes)
-        is_time = dict(rows.dtypes)[commit.layout.clock] == "timestamp"
-        return rows.where(f"{commit.layout.clock} >= {'timestamp_micros' if is_time else 'bigint'}({oldest}L)")
-
-    def worth_skipping(self, version: int | None = None) -> bool:
-        """Whether the table is so large that a job to work out a row-group filter pays for itself."""
-        return self._existing(version).size >= SKIPPING_MIN_BYTES
-
-    def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The stored rows that have the keys of ``wanted``."""
-        commit = self._existing(version)
-        return self._matching(commit, self.read(commit.version), wanted)
+        return self.read().select(*schema.names) if self.exists() else small_frame(self.spark, [], schema)
 
     def merged_rows(self, commits: Sequence[Commit]) -> DataFrame:
         """The last row for each key that the merges among ``commits`` wrote. The rest of the table isn't read."""
         parts = [commit.changes[-1] for commit in commits if commit.operation == MERGE]
-        return self._rows(commits[-1], (), parts)
-
-    def commits(self, after: int = -1) -> list[Commit]:
-        """The commits above a version, oldest first."""
-        return [self.log.at(version) for version in range(max(after, -1) + 1, self.head().version + 1)]
-
-    def history(self, last: int = 10) -> DataFrame:
-        """The newest commits, newest first."""
-        rows = [
-            (c.version, datetime.fromtimestamp(c.committed_at, UTC), c.operation, c.batch_id, c.files, c.size)
-            for c in reversed(self.commits(after=self.head().version - last))
-        ]
-        columns = "version long, committed_at timestamp, operation string, batch_id long, files long, bytes long"
-        return small_frame(self.spark, rows, columns)
+        return Snapshot(self._folder, commits[-1]).overlay((), parts)
 
-    def replace(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> Commit:
-        """Make ``rows`` the whole table, schema and properties included."""
+    def replace(self, rows: DataFrame, properties: Properties | None = None) -> Commit:
+        """Make ``rows`` the whole table, schema and properties included. They are written without a shuffle."""
         head = self.head()
         layout = self._layout or head.layout
-        base = self._write("base", rows, head, layout.date_column, layout.clock)
-        new = Commit(schema=widen(rows.schema).jsonValue(), layout=layout, base=base, properties=dict(properties or {}))
-        return self.log.append(head, lambda _: new, tolerated=(WRITE, MERGE, COMPACT))
+        base = self._write_base(rows, head, layout)
+        new = Commit(schema=widen(rows.schema), layout=layout, base=base, properties=dict(properties or {}))
+        return self._log.append(head, lambda _: new, tolerated=(WRITE, MERGE, COMPACT))
 
-    def upsert(
-        self, rows: DataFrame, properties: Mapping[str, Any] | None = None, batch_id: int | str | None = None
-    ) -> Commit:
+    def upsert(self, rows: DataFrame, properties: Properties | None = None, batch_id: int | None = None) -> Commit:
         """Insert ``rows``, one per key, or overwrite the stored rows with their keys. No rows, no commit.
 
         A row whose ``_deleted`` column is true removes its key. New columns widen the table, and a column that
-        ``rows`` lack keeps its stored value. ``properties`` are saved in the same commit as the rows.
-
-        ``batch_id`` labels the commit. If it names a column instead, each of its values is a batch of its
-        own: all are written in a single pass and then committed one by one, in ascending order.
+        ``rows`` lack keeps its stored value. ``properties`` and the label ``batch_id`` are saved in the commit.
         """
         head = self.head()
-        layout, many = head.layout, isinstance(batch_id, str)
-        if not layout.keys:
-            raise ValueError(f"{self.path} has no keys to upsert by")
-        stored = StructType.fromJson(head.schema)
-        schema = widen(stored, StructType([f for f in rows.schema if f.name not in (DELETED, batch_id)]))
-        details = {"schema": schema.jsonValue(), "properties": head.properties | dict(properties or {})}
-
-        if head.version < 0 and not many:
-            live = rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED) if DELETED in rows.columns else rows
-            base = self._write("base", live, head, layout.date_column, layout.clock)
-            first = replace(head, base=base, batch_id=batch_id, **details)
-            return self.log.append(head, lambda _: first, tolerated=()) if base else head
-
-        if lacking := [name for name in stored.names if name not in rows.columns]:
-            rows = join_on(rows, self.lookup(rows, head.version).select(*layout.keys, *lacking), layout.keys, "left")
-        rows = rows.withColumnRenamed(batch_id, "_batch") if many else rows.withColumn("_batch", F.lit(0))
-        written = self._write("changes", rows, head, "_batch", layout.clock)
-        for number, part in sorted((int(part.folder.rpartition("=")[2]), part) for part in written):
-            merge = {"operation": MERGE, "batch_id": number if many else batch_id, **details}
-            head = self.log.append(
-                head,
-                lambda parent, part=part, merge=merge: replace(parent, changes=(*parent.changes, part), **merge),
-                tolerated=(COMPACT,),
-            )
+        parts = self._write_changes(rows.withColumn(BATCH, F.lit(0)), head)
+        return self._commit_merge(head, parts[0], rows.schema, batch_id, properties) if parts else head
+
+    def upsert_batches(self, rows: DataFrame, batch_column: str) -> Commit:
+        """Upsert each value of an integer column as a commit of its own, ascending. One pass writes them all."""
+        head, schema = self.head(), rows.drop(batch_column).schema
+        parts = self._write_changes(rows.withColumnRenamed(batch_column, BATCH), head)
+        for part in sorted(parts, key=lambda part: int(part.partition)):
+            head = self._commit_merge(head, part, schema, int(part.partition))
         return head
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> Commit:
         """Fold the changes into the base and combine small files. The rows stay the same.
 
-        Only dates that changed or have small files are rewritten. A stream may go on upserting meanwhile.
+        Only the dates that changed or have small files are rewritten, sorted by key.
         """
-        head = self._existing(None)
-        layout, changed = head.layout, self._changed_base(head)
-        stale = [p for p in head.base if p in changed or (p.files - 1) * target_file_bytes > 2 * p.size]
+        snapshot = self.snapshot()
+        head, changed = snapshot.commit, snapshot.changed_base()
+        stale = [part for part in head.base if part in changed or _is_fragmented(part, target_file_bytes)]
         if not stale and not head.changes:
             return head
-        files = sum(part.size for part in (*stale, *head.changes)) // target_file_bytes + 1
-        dates = [layout.date_column] if layout.date_column else []
-        order = [*dates, *layout.keys]
-        rows = self._rows(head, stale, head.changes)
-        if files > 1 and order:
-            rows = rows.repartitionByRange(files, *order)
-        else:
-            rows = rows.repartition(*dates) if dates else rows.repartition(files)
-        rows = rows.sortWithinPartitions(*order) if order else rows
-        fresh = self._write("base", rows, head, layout.date_column, layout.clock)
-        base = tuple(part for part in head.base if part not in stale) + fresh
+        files = size_of([*stale, *head.changes]) // target_file_bytes + 1
+        rows = _clustered(snapshot.overlay(stale, head.changes), head.layout, files)
+        base = tuple(part for part in head.base if part not in stale) + self._write_base(rows, head, head.layout)
 
         def fold(parent: Commit) -> Commit:
             later = parent.changes[len(head.changes) :]
             return replace(parent, operation=COMPACT, batch_id=None, base=base, changes=later)
 
-        return self.log.append(head, fold, tolerated=(MERGE,))
+        return self._log.append(head, fold, tolerated=(MERGE,))
 
     def expired_folders(self, keep_versions: int) -> list[str]:
         """Folders that only versions before the newest ``keep_versions`` use, for a retention job to remove."""
+
+        def folders(commits: Sequence[Commit]) -> set[str]:
+            parts = {part for commit in commits for part in commit.base + commit.changes}
+            return {name for part in parts for name in (part.folder, part.index) if name}
+
         commits = self.commits()
-        kept = {part for commit in commits[-max(keep_versions, 1) :] for part in commit.base + commit.changes}
-        used = {part for commit in commits for part in commit.base + commit.changes}
-        return sorted(self._folder / part.folder for part in used - kept)
+        return sorted(self._folder / name for name in folders(commits) - folders(commits[-max(keep_versions, 1) :]))
 
-    def _existing(self, version: int | None) -> Commit:
-        commit = self.head() if version is None else self.log.at(version)
-        if commit.version < 0:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        return commit
-
-    def _matching(self, commit: Commit, rows: DataFrame, wanted: DataFrame) -> DataFrame:
-        keys = wanted.select(*commit.layout.keys)
-        if self.worth_skipping(commit.version):
-            for name, data_type in keys.dtypes:
-                if data_type in ("bigint", "timestamp"):
-                    rows = rows.where(covering_filter(keys, name))
-        return join_on(rows, keys, commit.layout.keys, "semi")
-
-    def _changed_base(self, commit: Commit) -> set[Part]:
-        """The base folders that the changes add rows to or replace rows in."""
-        date = commit.layout.date_column
-        if not commit.changes or date is None:
-            return set(commit.base if commit.changes else ())
-        schema = StructType.fromJson(commit.schema)
-        changes = self._scan("changes", commit.changes, schema)
-        replaced = self._matching(commit, self._scan("base", commit.base, schema), changes)
-        dates = replaced.select(date).union(changes.select(date)).distinct().collect()
-        endings = tuple(f"={row[0] or _NULL_DATE}" for row in dates)
-        return {part for part in commit.base if part.folder.endswith(endings)}
-
-    def _rows(self, commit: Commit, base: Sequence[Part], changes: Sequence[Part]) -> DataFrame:
-        schema, keys = StructType.fromJson(commit.schema), commit.layout.keys
-        if not changes:
-            return self._scan("base", base, schema)
-        written = self._scan("changes", changes, widen(schema, _CHANGE_COLUMNS))
-        newest = greatest_per_key(written, keys, ["_write", "_batch"]) if len(changes) > 1 else written
-        live = newest.where(f"{DELETED} IS NOT TRUE").drop(*_CHANGE_COLUMNS.names)
-        if not base:
-            return live
-        return join_on(self._scan("base", base, schema), written.select(*keys), keys, "anti").union(live)
-
-    def _scan(self, area: str, parts: Sequence[Part], schema: StructType) -> DataFrame:
-        if not parts:
-            return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._folder / area)
-        rows = reader.parquet(*(self._folder / part.folder for part in parts))
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
-
-    def _write(
-        self, area: str, rows: DataFrame, parent: Commit, divide_by: str | None, clock: str | None
-    ) -> tuple[Part, ...]:
-        """Write rows to a new folder whose name sorts after those of earlier writes."""
-        name = f"{area}/_write=v{parent.version + 1:012d}-{uuid.uuid4().hex}"
-        ticks = "unix_micros" if dict(rows.dtypes).get(clock) == "timestamp" else "bigint"
-        seen = Observation()
-        writer = rows.observe(seen, F.expr("count(*) AS n"), F.expr(f"max({ticks}({clock or 'NULL'})) AS newest")).write
-        writer.parquet(self._folder / name, partitionBy=divide_by)
-        measured = seen.get
-        if not measured["n"]:
+    def _commit_merge(
+        self, head: Commit, part: Part, schema: StructType, batch_id: int | None, properties: Properties | None = None
+    ) -> Commit:
+        def add(parent: Commit) -> Commit:
+            return replace(
+                parent,
+                operation=MERGE,
+                batch_id=batch_id,
+                schema=widen(parent.schema, StructType([field for field in schema if field.name != DELETED])),
+                changes=(*parent.changes, part),
+                properties=parent.properties | dict(properties or {}),
+            )
+
+        return self._log.append(head, add, tolerated=(COMPACT,))
+
+    def _write_changes(self, rows: DataFrame, head: Commit) -> tuple[Part, ...]:
+        keys = head.layout.keys
+        if not keys:
+            raise ValueError(f"{self.path} has no keys to upsert by")
+        if lacking := [name for name in head.schema.names if name not in rows.columns]:
+            stored = Snapshot(self._folder, head).lookup(rows)
+            rows = join_on(rows, stored.select(*keys, *lacking), keys, "left")
+        return self._write(rows, f"{CHANGES}/{_new_write(head)}", BATCH, head.layout.clock)
+
+    def _write_base(self, rows: DataFrame, head: Commit, layout: Layout) -> tuple[Part, ...]:
+        write = _new_write(head)
+        parts = self._write(rows, f"{BASE}/{write}", layout.date_column, layout.clock)
+        is_large = parts and max(head.size, size_of(parts)) >= INDEX_MIN_BYTES
+        if not is_large or indexed_key(rows, layout.keys) is None:
+            return parts
+        stored, index = self.spark.read.schema(rows.schema).parquet(self._folder / f"{BASE}/{write}"), f"index/{write}"
+        write_index(stored, layout.keys, self._folder / index)
+        return tuple(replace(part, index=index) for part in parts)
+
+    def _write(self, rows: DataFrame, name: str, divide_by: str | None, clock: str | None) -> tuple[Part, ...]:
+        """Write rows to a folder and describe the parts that this made, none if there were no rows."""
+        observation = Observation()
+        measures = named(rows="count(*)", newest=F.max(ticks(rows, clock)) if clock else "bigint(NULL)")
+        rows.observe(observation, *measures).write.parquet(self._folder / name, partitionBy=divide_by)
+        measured = observation.get
+        if not measured["rows"]:
             return ()
         folders = [f"{name}/{leaf}" for leaf in self._folder.names(f"{name}/*=*")] if divide_by else [name]
         return tuple(
             Part(folder, self._folder.count(f"{folder}/*.parquet"), self._folder.size(folder), measured["newest"])
             for folder in folders
         )
+
+
+def _new_write(head: Commit) -> str:
+    """A folder name that no other write has and that sorts after those of earlier versions."""
+    return f"{WRITE_NAME}=v{head.version + 1:012d}-{uuid.uuid4().hex}"
+
+
+def _is_fragmented(part: Part, target_file_bytes: int) -> bool:
+    """Whether the part's files, but for one, hold less than half the target size on average."""
+    return 2 * part.size < (part.files - 1) * target_file_bytes
+
+
+def _clustered(rows: DataFrame, layout: Layout, files: int) -> DataFrame:
+    """Rows arranged for about that many files of equal size, each a sorted stretch of one date's keys."""
+    dates = [layout.date_column] if layout.date_column else []
+    order = [*dates, *layout.keys]
+    if not order:
+        return rows.repartition(files)
+    if files > 1:
+        return rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    return (rows.repartition(*dates) if dates else rows.repartition(1)).sortWithinPartitions(*order)

@@ -1,26 +1,31 @@
 """The streams that carry trades from the feed through the topic and Bronze into Silver."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tickstrata.functions.time import MILLISECOND, MINUTE
-from tickstrata.layers import feed, silver
+from tickstrata.functions.time import MILLISECOND, MINUTE, micros, tick_range
+from tickstrata.layers import feed, gold_updates, silver
 from tickstrata.layers.bronze import Bronze, bronze_rows
+from tickstrata.layers.gold import GOLD_TABLES, REVENUE, Gold
+from tickstrata.layers.tape import Tape
 from tickstrata.sources.table import Table
 from tickstrata.sources.topic import Topic
-from tickstrata.streaming.runner import INGEST_INTERVAL, MERGE_INTERVAL, start, start_batches, start_exactly_once
+from tickstrata.streaming import runner
+from tickstrata.streaming.runner import INGEST_INTERVAL, MERGE_INTERVAL, NO_PAUSE, STREAM_BATCH, Progress
 
 WATERMARK_DELAY = 2 * MINUTE
 
+_FRONT = "event_time_front"
 
-def start_publisher(
-    frames: DataFrame, topic: Topic, checkpoint: str, interval: str | None = "0 seconds"
-) -> StreamingQuery:
+
+def start_publisher(frames: DataFrame, topic: Topic, checkpoint: str, interval: str | None = NO_PAUSE) -> StreamingQuery:
     """Publish the trade events of a stream of feed frames, and skip all other frames."""
-    return start(topic.stream_writer(feed.trade_event_records(frames)), checkpoint, interval)
+    return runner.start(topic.stream_writer(feed.trade_event_records(frames)), checkpoint, interval)
 
 
 def start_bronze(
@@ -37,7 +42,7 @@ def start_bronze(
     rows = bronze_rows(records, extra_fields)
     bronze.admit(rows.schema)
     writer = rows.writeStream.format("parquet").partitionBy("ingest_date").option("path", bronze.path)
-    return start(writer, checkpoint, interval)
+    return runner.start(writer, checkpoint, interval)
 
 
 def start_silver(
@@ -46,16 +51,29 @@ def start_silver(
     checkpoint: str,
     interval: str | None = MERGE_INTERVAL,
     precedence: Sequence[str] = silver.BY_INGESTION,
+    *,
+    gold: Gold | None = None,
+    gold_tables: Collection[str] = GOLD_TABLES,
+    tape: Tape | None = None,
 ) -> StreamingQuery:
     """Upsert a stream of flattened trades into Silver, however late they come.
 
-    The table ends the same however the stream is cut, ordered or repeated, and no streaming state is kept.
+    The table ends the same however the stream is cut, ordered or repeated. It is the only memory of past
+    trades, so there is no streaming state to outgrow the executors.
+
+    Given ``gold``, its ``gold_tables`` are updated after every micro-batch: repeats count once, and a correction
+    takes back what its trade added before, however long ago that was. Given a ``tape``, new trades are added.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         silver.merge_newest(table, batch, precedence, batch_id)
+        if gold is not None:
+            gold_updates.update(table, gold, gold_tables)
+        if tape is not None:
+            tape.extend(table)
 
-    return start_batches(trades, merge, [table], checkpoint, interval)
+    upserted = [table] if gold is None else [table, gold.tables[REVENUE], gold.minute_totals]
+    return runner.start_batches(trades, merge, upserted, checkpoint, interval)
 
 
 def start_silver_dropping_late(
@@ -63,22 +81,21 @@ def start_silver_dropping_late(
     table: Table,
     checkpoint: str,
     interval: str | None = MERGE_INTERVAL,
-    delay: int = WATERMARK_DELAY,
+    delay: timedelta = WATERMARK_DELAY,
 ) -> StreamingQuery:
-    """Upsert a stream of flattened trades, except those that lie ``delay`` microseconds or more behind the
-    newest trade of earlier batches. Trades without a time are kept.
+    """Upsert a stream of flattened trades, except those that lie ``delay`` or more behind the newest trade
+    of earlier batches. Trades without a time are kept.
 
     Spark's own watermark drops rows only in operators that would also swallow corrections, so the newest
     trade time is committed with the table instead. Like Spark's, it is cut to whole milliseconds.
     """
 
-    def merge(batch: DataFrame, progress: dict) -> None:
-        front = table.head().properties.get("event_time_front")
-        newest = batch.selectExpr("max(unix_micros(event_ts))").first()[0]
+    def merge(batch: DataFrame, progress: Progress) -> None:
+        times, front = list(tick_range(batch, "event_ts") or ()), table.head().properties.get(_FRONT)
         if front is not None:
-            watermark = front - front % MILLISECOND - delay
-            batch = batch.where(f"event_ts IS NULL OR unix_micros(event_ts) > {watermark}L")
-        front = max((time for time in (front, newest) if time is not None), default=None)
-        silver.merge(table, batch, progress["stream_batch"], progress | {"event_time_front": front})
+            times.append(front)
+            watermark = front - front % micros(MILLISECOND) - micros(delay)
+            batch = batch.where(F.isnull("event_ts") | (F.unix_micros("event_ts") > watermark))
+        silver.merge(table, batch, progress[STREAM_BATCH], progress | {_FRONT: max(times, default=None)})
 
-    return start_exactly_once(trades.where(silver.IS_VALID), merge, table, checkpoint, interval)
+    return runner.start_exactly_once(trades.where(silver.IS_VALID), merge, table, checkpoint, interval)

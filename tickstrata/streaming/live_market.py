@@ -5,18 +5,21 @@ jobs instead condense each micro-batch and fold it into the stored result, of wh
 that is recent enough to be affected.
 """
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickstrata.functions.time import MINUTE, SECOND
+from tickstrata.functions.naming import named
+from tickstrata.functions.time import MINUTE, micros, tick_range
 from tickstrata.market.prints import per_period, priced
 from tickstrata.operators.keyed import first_per_key
 from tickstrata.schemas import DOUBLE, INSTANT, LONG, TEXT, struct
-from tickstrata.session import cached
 from tickstrata.sources.commits import Layout
-from tickstrata.sources.table import DELETED, Table
-from tickstrata.streaming.runner import MERGE_INTERVAL, start_exactly_once
+from tickstrata.sources.snapshot import DELETED
+from tickstrata.sources.table import Table
+from tickstrata.streaming.runner import MERGE_INTERVAL, Progress, start_exactly_once
 
 SLIDING_VWAP = struct(
     symbol=TEXT, window_start=INSTANT, window_end=INSTANT, trade_count=LONG, total_qty=DOUBLE, vwap=DOUBLE
@@ -34,46 +37,53 @@ TICKER = struct(
 )
 
 
-def _stored_since(table: Table, fresh: DataFrame, start: str, margin: int = 0) -> DataFrame | None:
-    """The stored rows whose clock is no more than ``margin`` before the earliest start among fresh rows."""
-    oldest = fresh.selectExpr(f"unix_micros(min({start}))").first()[0] if table.exists() else None
-    return None if oldest is None else table.read_since(oldest - margin)
+def _stored_near(table: Table, batch: DataFrame, margin: timedelta) -> DataFrame | None:
+    """The stored rows whose clock is no more than ``margin`` before the batch's earliest trade, if any can be."""
+    times = tick_range(batch, "event_ts") if table.exists() else None
+    return table.snapshot().since(times[0] - micros(margin)) if times else None
+
+
+def _marked_union(fresh: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Both sets of rows in the columns of the fresh ones, told apart by ``is_new``."""
+    marked = fresh.withColumn("is_new", F.lit(True))
+    return marked if stored is None else marked.union(stored.select(*fresh.columns, F.lit(False)))
 
 
 def start_sliding_vwap(
     trades: DataFrame, path: str, checkpoint: str, interval: str | None = MERGE_INTERVAL, minutes: int = 5
 ) -> StreamingQuery:
     """Keep each symbol's volume-weighted average price in windows of ``minutes`` that start every minute."""
-    keys = ["window_start", "symbol"]
-    table = Table(trades.sparkSession, path, Layout(tuple(keys), clock="window_start"))
+    table = Table(trades.sparkSession, path, Layout(("window_start", "symbol"), clock="window_start"))
     totals = {"trade_count": "count(*)", "total_qty": "sum(qty)", "notional": "sum(price * qty)"}
-    sums = [F.expr(f"sum({name}) AS {name}") for name in totals]
+    sums = [F.sum(name).alias(name) for name in totals]
 
-    def fold(batch: DataFrame, progress: dict) -> None:
+    def fold(batch: DataFrame, progress: Progress) -> None:
         # Minutes, not trades, are copied into the windows that overlap them.
         fresh = (
             per_period(batch, "minute", MINUTE, **totals)
-            .groupBy(F.window("minute", f"{minutes} minutes", "1 minute"), "symbol")
-            .agg(*sums)
-            .selectExpr("window.start AS window_start", "symbol", "window.end AS window_end", *totals)
+            .withColumn("window", F.window("minute", f"{minutes} minutes", "1 minute"))
+            .selectExpr("symbol", "window.start AS window_start", "window.end AS window_end", *totals)
+        )
+        windows = (
+            _marked_union(fresh, _stored_near(table, batch, minutes * MINUTE))
+            .groupBy("window_start", "window_end", "symbol")
+            .agg(*sums, F.bool_or("is_new").alias("has_changed"))
+            .where("has_changed")
+            .selectExpr("* EXCEPT (has_changed)", "notional / total_qty AS vwap")
         )
-        with cached(fresh) as windows:
-            if (stored := _stored_since(table, fresh, "window_start")) is not None:
-                affected = stored.join(fresh, keys, "semi").select(*fresh.columns)
-                windows = fresh.union(affected).groupBy(*keys, "window_end").agg(*sums)
-            table.upsert(windows.selectExpr("*", "notional / total_qty AS vwap"), progress)
+        table.upsert(windows, progress)
 
-    used = priced(trades).selectExpr("symbol", "event_ts", "price", "qty")
+    used = priced(trades).select("symbol", "event_ts", "price", "qty")
     return start_exactly_once(used, fold, table, checkpoint, interval)
 
 
 def start_bursts(
-    trades: DataFrame, path: str, checkpoint: str, interval: str | None = MERGE_INTERVAL, gap: int = 60 * SECOND
+    trades: DataFrame, path: str, checkpoint: str, interval: str | None = MERGE_INTERVAL, gap: timedelta = MINUTE
 ) -> StreamingQuery:
-    """Keep each symbol's bursts: runs of trades at most ``gap`` microseconds apart. A late trade can unite two."""
+    """Keep each symbol's bursts: runs of trades at most ``gap`` apart. A late trade can unite two."""
     table = Table(trades.sparkSession, path, Layout(("first_ts", "symbol"), clock="last_ts"))
 
-    def fold(batch: DataFrame, progress: dict) -> None:
+    def fold(batch: DataFrame, progress: Progress) -> None:
         # All trades within one period of the gap's length belong together, so they can be summed at once.
         fresh = per_period(
             batch,
@@ -83,62 +93,60 @@ def start_bursts(
             last_ts="max(event_ts)",
             trade_count="count(*)",
             notional_volume="sum(price * qty)",
-        ).selectExpr(*BURSTS.names, "1 AS is_new")
-        with cached(fresh) as pieces:
-            if (stored := _stored_since(table, fresh, "first_ts", gap)) is not None:
-                pieces = fresh.union(stored.selectExpr(*BURSTS.names, "0"))
-            pieces = _with_burst_start(pieces, gap)
-            bursts = pieces.groupBy("symbol", F.col("burst_start").alias("first_ts")).agg(
-                F.expr("max(last_ts) AS last_ts"),
-                F.expr("sum(trade_count) AS trade_count"),
-                F.expr("sum(notional_volume) AS notional_volume"),
-                F.expr("max(is_new) AS changed"),
-            )
-            changes = bursts.where("changed = 1").drop("changed")
-            if stored is not None:
-                absorbed = pieces.where("is_new = 0 AND first_ts > burst_start")
-                absorbed = absorbed.selectExpr(*BURSTS.names, f"true AS {DELETED}")
-                changes = changes.unionByName(absorbed, allowMissingColumns=True)
-            table.upsert(changes, progress)
-
-    used = priced(trades).selectExpr("symbol", "event_ts", "price", "qty")
+        ).drop("period")
+        stored = _stored_near(table, batch, gap)
+        pieces = _with_burst_start(_marked_union(fresh, stored), gap)
+        totals = named(
+            last_ts="max(last_ts)",
+            trade_count="sum(trade_count)",
+            notional_volume="sum(notional_volume)",
+            has_changed="bool_or(is_new)",
+        )
+        bursts = pieces.groupBy("symbol", F.col("burst_start").alias("first_ts")).agg(*totals)
+        changes = bursts.where("has_changed").drop("has_changed")
+        if stored is not None:
+            absorbed = pieces.where("NOT is_new AND first_ts > burst_start").select(*BURSTS.names)
+            changes = changes.unionByName(absorbed.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
+        table.upsert(changes, progress)
+
+    used = priced(trades).select("symbol", "event_ts", "price", "qty")
     return start_exactly_once(used, fold, table, checkpoint, interval)
 
 
-def _with_burst_start(pieces: DataFrame, gap: int) -> DataFrame:
+def _with_burst_start(pieces: DataFrame, gap: timedelta) -> DataFrame:
     """Tell each piece where its burst starts. A symbol has at most two pieces per period, however busy it is."""
-    in_order = "PARTITION BY symbol ORDER BY first_ts, is_new ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    reached = f"max(unix_micros(last_ts)) OVER ({in_order} 1 PRECEDING)"
-    opens = f"if(unix_micros(first_ts) - {reached} <= {gap}, NULL, first_ts) AS opens"
-    return pieces.selectExpr("*", opens).selectExpr("*", f"max(opens) OVER ({in_order} CURRENT ROW) AS burst_start")
+    in_order = Window.partitionBy("symbol").orderBy("first_ts", "is_new")
+    reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.unix_micros("first_ts") - F.unix_micros(reached) <= micros(gap)
+    opened = pieces.withColumn("opens", F.when(continues, None).otherwise(F.col("first_ts")))
+    return opened.withColumn("burst_start", F.max("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
 
 
-def start_ticker(
-    trades: DataFrame, path: str, checkpoint: str, interval: str | None = MERGE_INTERVAL
-) -> StreamingQuery:
+def start_ticker(trades: DataFrame, path: str, checkpoint: str, interval: str | None = MERGE_INTERVAL) -> StreamingQuery:
     """Keep each symbol's last and previous price by trade time, with its high, low and number of trades."""
     table = Table(trades.sparkSession, path)
-    newest_first = [F.desc("event_ts"), F.desc("trade_id")]
 
-    def fold(batch: DataFrame, progress: dict) -> None:
-        ranges = batch.groupBy("symbol").agg(
-            F.expr("max(price) AS high"), F.expr("min(price) AS low"), F.expr("count(*) AS trade_count")
-        )
-        newest = first_per_key(batch, ["symbol"], newest_first, 2)
+    def fold(batch: DataFrame, progress: Progress) -> None:
+        ranges = batch.groupBy("symbol").agg(*named(high="max(price)", low="min(price)", trade_count="count(*)"))
+        newest = first_per_key(batch, ["symbol"], [F.desc("event_ts"), F.desc("trade_id")], 2)
         newest = newest.selectExpr("symbol", "array(struct(event_ts, trade_id, price)) AS newest")
         parts = ranges.unionByName(newest, allowMissingColumns=True)
         if table.exists():
             parts = parts.union(table.read().select(*parts.columns))
         # A symbol has at most four rows here: its range, its two newest trades, and its stored row.
-        ticker = parts.groupBy("symbol").agg(
-            F.expr("max(high) AS high"),
-            F.expr("min(low) AS low"),
-            F.expr("sum(trade_count) AS trade_count"),
-            F.expr("slice(sort_array(flatten(collect_list(newest)), false), 1, 2) AS newest"),
+        state = named(
+            high="max(high)",
+            low="min(low)",
+            trade_count="sum(trade_count)",
+            newest="slice(sort_array(flatten(collect_list(newest)), false), 1, 2)",
+        )
+        shown = named(
+            last_trade_id="newest[0].trade_id",
+            last_ts="newest[0].event_ts",
+            last_price="newest[0].price",
+            previous_price="get(newest, 1).price",
         )
-        shown = ["newest[0].trade_id AS last_trade_id", "newest[0].event_ts AS last_ts"]
-        shown += ["newest[0].price AS last_price", "get(newest, 1).price AS previous_price"]
-        table.replace(ticker.selectExpr("*", *shown), progress)
+        table.replace(parts.groupBy("symbol").agg(*state).select("*", *shown), progress)
 
-    used = priced(trades).selectExpr("symbol", "event_ts", "trade_id", "price")
+    used = priced(trades).select("symbol", "event_ts", "trade_id", "price")
     return start_exactly_once(used, fold, table, checkpoint, interval)

@@ -1,26 +1,28 @@
 """Streams that watch the pipeline itself: the quality of Bronze, and whether the feed reaches the topic."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickstrata.functions.time import MINUTE, SECOND, floor_time, parse_instant, utc_date
+from tickstrata.functions.naming import named
+from tickstrata.functions.time import MINUTE, floor_time, micros, parse_instant, tick_range, utc_date
 from tickstrata.functions.wire import IS_TRADE_EVENT, with_message
 from tickstrata.operators.ordered import Total, with_range_totals
 from tickstrata.schemas import INSTANT, LONG, struct
-from tickstrata.session import cached
 from tickstrata.sources.commits import Layout
 from tickstrata.sources.table import Table
 from tickstrata.streaming.runner import MERGE_INTERVAL, start_batches
 
 _QUALITY_COUNTS = {
-    "message_count": "nvl(position, 0) = 0",
-    "empty_count": "position IS NULL",
-    "entry_count": "position IS NOT NULL",
-    "rejected_count": "position IS NOT NULL AND NOT valid",
-    "bad_symbol_count": "valid AND subscribed IS NULL",
-    "bad_side_count": "valid AND side NOT IN ('buy', 'sell')",
-    "bad_time_count": "valid AND event_ts IS NULL",
+    "message_count": "count_if(nvl(position, 0) = 0)",
+    "empty_count": "count_if(position IS NULL)",
+    "entry_count": "count(position)",
+    "rejected_count": "count_if(position IS NOT NULL AND NOT is_valid)",
+    "bad_symbol_count": "count_if(is_valid AND is_subscribed IS NULL)",
+    "bad_side_count": "count_if(is_valid AND side NOT IN ('buy', 'sell'))",
+    "bad_time_count": "count_if(is_valid AND event_ts IS NULL)",
 }
 QUALITY = struct(minute=INSTANT, **dict.fromkeys(_QUALITY_COUNTS, LONG))
 DELIVERY_AUDIT = struct(frame_id=LONG, trade_id=LONG, received_at=INSTANT, match_count=LONG, first_kafka_ts=INSTANT)
@@ -28,19 +30,17 @@ DELIVERY_AUDIT = struct(frame_id=LONG, trade_id=LONG, received_at=INSTANT, match
 
 def quality_per_minute(bronze: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Empty messages, rejected entries and unaccepted values per minute of log time, for a batch or a stream."""
+    judged = named(
+        minute=floor_time("kafka_ts", MINUTE),
+        event_ts=parse_instant("entry.timestamp"),
+        is_valid="entry.trade_id IS NOT NULL AND entry.price IS NOT NULL",
+    )
     return (
         bronze.selectExpr("kafka_ts", "posexplode_outer(data) AS (position, entry)")
-        .select(
-            floor_time("kafka_ts", MINUTE).alias("minute"),
-            "position",
-            "entry.symbol",
-            "entry.side",
-            parse_instant("entry.timestamp").alias("event_ts"),
-            F.expr("entry.trade_id IS NOT NULL AND entry.price IS NOT NULL AS valid"),
-        )
-        .join(subscriptions.selectExpr("symbol", "true AS subscribed"), "symbol", "left")
+        .select("position", "entry.symbol", "entry.side", *judged)
+        .join(subscriptions.selectExpr("symbol", "true AS is_subscribed"), "symbol", "left")
         .groupBy("minute")
-        .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in _QUALITY_COUNTS.items()))
+        .agg(*named(**_QUALITY_COUNTS))
     )
 
 
@@ -56,17 +56,20 @@ def start_quality_monitor(
     return start_batches(quality_per_minute(bronze, subscriptions), store, [table], checkpoint, interval)
 
 
-def _sightings(messages: DataFrame, time: str, number: str, log_partition: str) -> DataFrame:
-    """One row per trade event and distinct trade id in it. A frame has no log partition."""
+def _sightings(frames: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per trade event of either stream and distinct trade id in it. A frame has no log partition."""
+    received = frames.select(
+        named(number="frame_id", log_partition="bigint(NULL)", seen_at="received_at", text="payload")
+    )
+    logged = records.select(
+        named(number="log_offset", log_partition="log_partition", seen_at="kafka_ts", text="string(payload)")
+    )
     return (
-        with_message(messages, "payload", struct(trade_id=LONG))
+        with_message(received.union(logged), "text", struct(trade_id=LONG))
         .where(IS_TRADE_EVENT)
-        .selectExpr(
-            "explode(array_distinct(array_compact(message.data.trade_id))) AS trade_id",
-            f"{time} AS seen_at",
-            f"{number} AS number",
-            f"bigint({log_partition}) AS log_partition",
-        )
+        .withColumn("trade_id", F.explode(F.array_distinct("message.data.trade_id")))
+        .where("trade_id IS NOT NULL")
+        .select("trade_id", "number", "log_partition", "seen_at", utc_date("seen_at").alias("day"))
     )
 
 
@@ -76,45 +79,39 @@ def start_delivery_audit(
     path: str,
     checkpoint: str,
     interval: str | None = MERGE_INTERVAL,
-    tolerance: int = 120 * SECOND,
+    tolerance: timedelta = 2 * MINUTE,
 ) -> StreamingQuery:
-    """For each trade in each frame, count the topic records that carry it within ``tolerance`` microseconds.
+    """For each trade in each frame, count the topic records that carry it within ``tolerance`` of the frame.
 
     A stream-stream outer join would have to drop late rows and hold back the newest. Here both streams are
     logged in a table of sightings, and each micro-batch audits again the frames that share a trade id and a
     stretch of time with it. Matches are counted by running totals, so an id that is sent over and over never
     turns into pairs.
     """
-    spark = frames.sparkSession
+    spark, reach = frames.sparkSession, micros(tolerance)
     audit = Table(spark, path, Layout(("frame_id", "trade_id"), "day"))
     seen = Table(spark, f"{path}/sightings", Layout(("trade_id", "number", "log_partition"), "day", "seen_at"))
-    totals = {"matches": Total("sum", "1"), "first_kafka_ts": Total("min", "seen_at")}
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            first, last = batch.selectExpr("unix_micros(min(seen_at))", "unix_micros(max(seen_at))").first()
-            if first is None:
-                return
-            has_past = seen.exists()
-            seen.upsert(batch.withColumn("day", utc_date("seen_at")), batch_id=batch_id)
-            nearby = seen.read_since(first - 2 * tolerance).where(f"unix_micros(seen_at) <= {last + 2 * tolerance}L")
-            affected = f"unix_micros(seen_at) BETWEEN {first - tolerance}L AND {last + tolerance}L"
-            audited = with_range_totals(
-                nearby.join(batch, "trade_id", "semi") if has_past else nearby,
-                ["trade_id"],
-                "seen_at",
-                "number",
-                totals,
-                before=tolerance,
-                after=tolerance,
-                asks=f"log_partition IS NULL AND {affected}",
-                counts="log_partition IS NOT NULL",
-            ).selectExpr(
-                "number AS frame_id", "trade_id", "seen_at AS received_at", "nvl(matches, 0) AS match_count", "first_kafka_ts"
-            )
-            audit.upsert(audited.withColumn("day", utc_date("received_at")), batch_id=batch_id)
-
-    both = _sightings(frames, "received_at", "frame_id", "NULL").union(
-        _sightings(records, "kafka_ts", "log_offset", "log_partition")
-    )
-    return start_batches(both, update, [seen, audit], checkpoint, interval)
+        previous = seen.head()
+        commit = seen.upsert(batch, batch_id=batch_id)
+        if commit.version == previous.version:
+            return
+        fresh, time = seen.merged_rows([commit]), F.unix_micros("seen_at")
+        first, last = tick_range(fresh, "seen_at")
+        nearby = seen.snapshot(commit.version).since(first - 2 * reach).where(time <= last + 2 * reach)
+        audited = with_range_totals(
+            nearby.join(fresh.select("trade_id").distinct(), "trade_id", "semi") if commit.version else fresh,
+            ["trade_id"],
+            "seen_at",
+            "number",
+            {"matches": Total(F.sum, F.lit(1)), "first_kafka_ts": Total(F.min, F.col("seen_at"))},
+            before=tolerance,
+            after=tolerance,
+            asks=F.isnull("log_partition") & time.between(first - reach, last + reach),
+            counts=F.isnotnull("log_partition"),
+        )
+        shown = named(frame_id="number", trade_id="trade_id", received_at="seen_at", match_count="nvl(matches, 0)")
+        audit.upsert(audited.select(*shown, "first_kafka_ts", "day"), batch_id=batch_id)
+
+    return start_batches(_sightings(frames, records), update, [seen, audit], checkpoint, interval)

@@ -4,25 +4,32 @@ Every job takes an ``interval``: a trigger interval such as ``"20 seconds"`` to
 work off what is available and then end.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickstrata.sources.commits import ConcurrentWriteError
+from tickstrata.sources.commits import ConcurrentWriteError, size_of
 from tickstrata.sources.table import Table
 
 ONCE = None
+NO_PAUSE = "0 seconds"
 INGEST_INTERVAL = "10 seconds"
 MERGE_INTERVAL = "20 seconds"
 
-# A stream compacts a table of its own once readers would have to lay this many changes over its base.
+# A stream compacts a table of its own once readers would have to lay this much over its base.
 MAX_PENDING_CHANGES = 200
+MAX_PENDING_BYTES = 256 << 30
+
+STREAM_ID, STREAM_BATCH = "stream_id", "stream_batch"
+
+Progress = dict[str, Any]
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
+    """Start a writer that saves its progress in ``checkpoint`` and resumes from there."""
     trigger = {"availableNow": True} if interval is ONCE else {"processingTime": interval}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
@@ -30,7 +37,7 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> St
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], Any],
-    tables: list[Table],
+    tables: Sequence[Table],
     checkpoint: str,
     interval: str | None,
 ) -> StreamingQuery:
@@ -39,7 +46,8 @@ def start_batches(
     def run(batch: DataFrame, batch_id: int) -> None:
         handle(batch, batch_id)
         for table in tables:
-            if len(table.head().changes) >= MAX_PENDING_CHANGES:
+            changes = table.head().changes
+            if len(changes) >= MAX_PENDING_CHANGES or size_of(changes) >= MAX_PENDING_BYTES:
                 # Losing the race against a compaction job is fine: it has done the same work.
                 with suppress(ConcurrentWriteError):
                     table.compact()
@@ -49,7 +57,7 @@ def start_batches(
 
 def start_exactly_once(
     stream: DataFrame,
-    handle: Callable[[DataFrame, dict[str, Any]], Any],
+    handle: Callable[[DataFrame, Progress], Any],
     table: Table,
     checkpoint: str,
     interval: str | None,
@@ -64,9 +72,9 @@ def start_exactly_once(
     def run(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         saved = table.head().properties
-        if saved.get("stream_id", stream_id) != stream_id:
+        if saved.get(STREAM_ID, stream_id) != stream_id:
             raise RuntimeError(f"{table.path} was filled under another checkpoint; start with a new table")
-        if batch_id > saved.get("stream_batch", -1):
-            handle(batch, {"stream_id": stream_id, "stream_batch": batch_id})
+        if batch_id > saved.get(STREAM_BATCH, -1):
+            handle(batch, {STREAM_ID: stream_id, STREAM_BATCH: batch_id})
 
     return start_batches(stream, run, [table], checkpoint, interval)
