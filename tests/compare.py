@@ -5,10 +5,21 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
+def records(rows: DataFrame) -> list[dict]:
+    """A DataFrame's rows as dicts. Unlike ``collect``, this keeps the zone of timestamps."""
+    return rows.toArrow().to_pylist()
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The values of the named columns, or of all."""
+    return [tuple(row.values()) for row in records(rows.select(*columns) if columns else rows)]
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a folder."""
     connection = duckdb.connect()
     connection.sql("SET timezone = 'UTC'")
@@ -19,7 +30,7 @@ def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = repr([value for value in row if not isinstance(value, float)])
+    exact = repr([None if isinstance(value, float) else str(value) for value in row])
     return exact, [float(f"{value:.6g}") for value in row if isinstance(value, float)]
 
 
@@ -36,8 +47,8 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert not different, f"{len(different)} rows differ, first: {different[0]}"
 
 
-def _plain_rows(table) -> list[tuple]:
-    columns = [c.cast("int64") if str(c.type).startswith("timestamp") else c for c in table.columns]
+def _plain_rows(table: pa.Table) -> list[tuple]:
+    columns = [c.cast("int64") if pa.types.is_timestamp(c.type) else c for c in table.columns]
     return list(zip(*(column.to_pylist() for column in columns), strict=True))
 
 
@@ -46,7 +57,7 @@ def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_rows(_plain_rows(actual.toArrow()), _plain_rows(expected.toArrow()))
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path) -> None:
+def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
     expected = duck(data_dir).sql(statement).to_arrow_table()
     assert actual.columns == expected.column_names
     assert_same_rows(_plain_rows(actual.toArrow()), _plain_rows(expected))

@@ -58,11 +58,15 @@ def _is_one_object(enclosed: str) -> Column:
 def _parse_entry_by_entry(text: Column, entry: DataType, extra_fields: StructType) -> Column:
     """Parse a message whose list holds something other than objects, for which Spark would drop the whole list."""
 
-    def parse_entry(item: Column) -> Column:
-        return F.when(item.startswith("{"), F.from_json(item, entry, _STRICT_JSON))
+    def parse_entry(spelling: Column, value: Column) -> Column:
+        return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.from_json(spelling, entry, _STRICT_JSON))
 
-    loose = F.from_json(text, widen(ENVELOPE, struct(data=ArrayType(TEXT)), extra_fields), _STRICT_JSON)
-    return F.transform(F.array(loose), lambda m: m.withField("data", F.transform(m["data"], parse_entry)))[0]
+    def parse_entries(message: Column) -> Column:
+        values = F.from_json(text, "data array<variant>", _STRICT_JSON)["data"]
+        return message.withField("data", F.zip_with(message["data"], values, parse_entry))
+
+    spelled = F.from_json(text, widen(ENVELOPE, struct(data=ArrayType(TEXT)), extra_fields), _STRICT_JSON)
+    return F.transform(F.array(spelled), parse_entries)[0]
 
 
 def trade_message() -> Column:

@@ -131,6 +131,7 @@ def _merge_counts(table: Table, start: int, merges: Sequence[Commit]) -> dict[in
         seen = seen.union(keys_at(table.snapshot(start).lookup(seen), start))
     counts = (
         seen.withColumn("debut", F.min("version").over(Window.partitionBy(*keys)))
+        .where(F.col("version") > start)
         .groupBy("version")
         .agg(*named(inserted="count_if(version = debut)", updated="count_if(version > debut)"))
     )
