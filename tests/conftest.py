@@ -18,6 +18,9 @@ def spark() -> Iterator[SparkSession]:
         session_builder("tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        # Tiny inputs never pay back the optimizing compiler or large memory pages.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .getOrCreate()

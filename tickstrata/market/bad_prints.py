@@ -1,11 +1,14 @@
 """Finding far-off prices, and averaging without them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.functions.naming import named
 from tickstrata.functions.time import HOUR, floor_time, utc_date
 from tickstrata.market.prints import placed, priced
+from tickstrata.operators.keyed import join_on
 from tickstrata.operators.quantiles import discrete_percentiles
 from tickstrata.sources.scratch import materialize, materialize_measured
 
@@ -45,15 +48,15 @@ def clipped_vwap(trades: DataFrame, deviations: float = 3, max_passes: int = 10)
         low="min(price)",
         high="max(price)",
     )
-    bands = levels.groupBy(*_DAY_KEYS).agg(*start)
-    settled = None
+    bands, passes = materialize(levels.groupBy(*_DAY_KEYS).agg(*start)), []
     while True:
         judged, unsettled = materialize_measured(_judge(levels, bands, deviations, max_passes), F.count_if("clips"))
-        done = judged.where("NOT clips")
-        settled = done if settled is None else settled.union(done)
+        passes.append(judged)
         if not unsettled:
-            return settled.select(*_DAY_KEYS, "trade_count", "kept_count", "rounds", "raw_vwap", "clipped_vwap")
+            break
         bands = judged.where("clips").withColumn("rounds", F.expr("rounds + 1"))
+    settled = reduce(DataFrame.union, passes).where("NOT clips")
+    return settled.select(*_DAY_KEYS, "trade_count", "kept_count", "rounds", "raw_vwap", "clipped_vwap")
 
 
 def _judge(levels: DataFrame, bands: DataFrame, deviations: float, max_passes: int) -> DataFrame:
@@ -66,14 +69,11 @@ def _judge(levels: DataFrame, bands: DataFrame, deviations: float, max_passes: i
         shift="sum(n * (price - centre)) / sum(n)",
         squares="sum(n * pow(price - centre, 2))",
     )
-    deviation = F.expr("sqrt(greatest(try_divide(squares - kept_count * shift * shift, kept_count - 1), 0))")
-    narrowed = named(low="greatest(lowest, centre + shift - reach)", high="least(highest, centre + shift + reach)")
-    return (
-        levels.join(bands, _DAY_KEYS)
-        .where("price BETWEEN low AND high")
-        .groupBy(*_DAY_KEYS, "trade_count", "raw_vwap", "centre", "rounds")
-        .agg(*moments)
-        .withColumn("reach", deviations * deviation)
-        .select("*", *narrowed)
-        .selectExpr("*", f"rounds < {max_passes} AND lowest < highest AND (low > lowest OR high < highest) AS clips")
+    verdict = named(
+        variance="greatest(try_divide(squares - kept_count * shift * shift, kept_count - 1), 0)",
+        low=f"greatest(lowest, centre + shift - {deviations} * sqrt(variance))",
+        high=f"least(highest, centre + shift + {deviations} * sqrt(variance))",
+        clips=f"rounds < {max_passes} AND lowest < highest AND (low > lowest OR high < highest)",
     )
+    kept = join_on(levels, bands, _DAY_KEYS).where("price BETWEEN low AND high")
+    return kept.groupBy(*_DAY_KEYS, "trade_count", "raw_vwap", "centre", "rounds").agg(*moments).select("*", *verdict)

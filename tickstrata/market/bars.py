@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tickstrata.functions.naming import named
 from tickstrata.functions.time import DAY, HOUR, MINUTE, micros, period_number, utc_date
-from tickstrata.market.prints import CLOSE, OPEN, per_period, placed, priced
+from tickstrata.market.prints import CLOSE, OPEN, TRADE_ORDER, per_period, placed, priced
+from tickstrata.operators.ordered import Total, with_totals
 from tickstrata.operators.smoothing import with_ema
 
 _BAR_OF_TRADES = {
@@ -64,6 +65,21 @@ def gap_filled_bars(trades: DataFrame, length: timedelta = 15 * MINUTE) -> DataF
     )
 
 
+def tick_bars(trades: DataFrame, size: int = 50) -> DataFrame:
+    """Bars of ``size`` trades each, counted anew for every symbol and day. A day's last bar may be shorter.
+
+    Unlike bars of equal time, these sample a busy market often and a quiet one seldom.
+    """
+    used = priced(trades).select("symbol", utc_date("event_ts").alias("day"), "event_ts", "trade_id", "price", "qty")
+    numbered = with_totals(used, ["symbol", "day"], TRADE_ORDER, {"number": Total(F.sum, F.lit(1))})
+    bar = _BAR_OF_TRADES | {"open": "min_by(price, number)", "close": "max_by(price, number)"}
+    return (
+        numbered.groupBy("symbol", "day", F.ceil(F.col("number") / size).alias("bar_number"))
+        .agg(*named(first_ts="min(event_ts)", last_ts="max(event_ts)", **bar))
+        .selectExpr("* EXCEPT (notional)", "notional / total_qty AS vwap")
+    )
+
+
 def minute_ema(trades: DataFrame, spans: Sequence[int] = (12, 26)) -> DataFrame:
     """Exponential moving averages of minute closes over a symbol's whole history. Empty minutes don't decay them."""
     closes = per_period(priced(trades), "minute", MINUTE, close=CLOSE)

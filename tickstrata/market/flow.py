@@ -28,6 +28,25 @@ def hourly_order_flow(trades: DataFrame) -> DataFrame:
     return hours.select("symbol", "hour", "buy_qty", "sell_qty", *shares)
 
 
+def taker_orders(trades: DataFrame) -> DataFrame:
+    """The incoming orders behind the trades, and what each paid for its size.
+
+    The fills of one order share symbol, instant and side. ``slippage_bps`` is how much worse the order's average
+    price was than its first fill.
+    """
+    fills = named(
+        first_trade_id="min(trade_id)",
+        fill_count="count(*)",
+        total_qty="sum(qty)",
+        first_price="min_by(price, trade_id)",
+        vwap="sum(price * qty) / sum(qty)",
+    )
+    # The difference of two close prices has only a few true digits, and the rest would vary from run to run.
+    slippage = F.round(F.expr("10000 * if(side = 'buy', vwap - first_price, first_price - vwap) / first_price"), 6)
+    orders = priced(trades).where(HAS_SIDE).groupBy("symbol", "event_ts", "side").agg(*fills)
+    return orders.withColumn("slippage_bps", slippage)
+
+
 def price_impact(trades: DataFrame, min_points: int = 10, max_move_bps: float = 100) -> DataFrame:
     """Per symbol, the least-squares line of a minute's price move in basis points on its excess of buys.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstrata.functions.naming import named
-from tickstrata.functions.time import HOUR
+from tickstrata.functions.time import HOUR, utc_date
 from tickstrata.market.prints import CLOSE, per_period, priced
 from tickstrata.operators.components import connected_components
 from tickstrata.operators.correlation import correlation_matrix
@@ -73,6 +73,24 @@ def conversion_rates(trades: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return assets.join(reduce(DataFrame.union, rings), "asset", "left")
 
 
+def converted_daily_volume(trades: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Each subscribed symbol's traded value per day in the main quote asset, and its share of that day's market.
+
+    Notionals in different quote assets cannot be added or ranked. Both figures are null where no chain of
+    traded symbols leads to the main asset.
+    """
+    rates = conversion_rates(trades, subscriptions).selectExpr("asset AS quote_asset", "rate")
+    days = priced(trades).groupBy(utc_date("event_ts").alias("day"), "symbol")
+    market = F.sum("converted_volume").over(Window.partitionBy("day"))
+    return (
+        days.agg(*named(notional_volume="sum(price * qty)"))
+        .join(subscriptions, "symbol")
+        .join(rates, "quote_asset")
+        .selectExpr("day", "symbol", "quote_asset", "notional_volume", "notional_volume * rate AS converted_volume")
+        .withColumn("market_share", F.try_divide("converted_volume", market))
+    )
+
+
 def _conversion_links(trades: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Two rows per traded subscription: the ``worth`` of each of its assets in the other, its ``neighbour``."""
     totals = named(trades="count(*)", price="sum(price * qty) / sum(qty)")

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join in which null matches null. The keys appear once."""
+    """An inner, left, semi or anti join in which null matches null. The keys appear once.
+
+    Such a join never inherits the partitioning of an aggregate below it, which would keep adaptive execution
+    from splitting a hot key of the left side.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [F.equal_null(key, other) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

@@ -59,10 +59,9 @@ class Slices:
         slice_rows = max(fair_share, MIN_SLICE_ROWS, size // MAX_SLICES)
         if size <= slice_rows * SLICES_PER_PARTITION:
             return []
-        one_in = max(slice_rows // SAMPLES_PER_SLICE, 1)
-        sample = self._placed.where(F.xxhash64("_position") % one_in == 0).select("_position.*").distinct().collect()
+        sample = self._placed.sample(SAMPLES_PER_SLICE / slice_rows, seed=0).select("_position.*").collect()
         cuts = []
-        for _, group in groupby(sorted(sample), key=lambda position: position["_group"]):
+        for _, group in groupby(sorted(set(sample)), key=lambda position: position["_group"]):
             positions = list(group)
             if len(positions) > SAMPLES_PER_SLICE * SLICES_PER_PARTITION:
                 cuts += positions[SAMPLES_PER_SLICE - 1 : -1 : SAMPLES_PER_SLICE]

@@ -39,6 +39,20 @@ SELECT grid.symbol, to_timestamp(slot * 900) AS bar_start, if(slot = bar, n, 0)
 FROM grid ASOF JOIN traded ON grid.symbol = traded.symbol AND slot >= bar"""
 
 
+def tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars of fifty trades each per symbol and day, for models that want even activity rather than even time."""
+    return bars.tick_bars(_trades(spark, data_dir))
+
+
+TICK_BARS_SQL = f"""
+SELECT symbol, event_ts::DATE AS day, (number + 49) // 50 AS bar_number, min(event_ts) AS first_ts,
+       max(event_ts) AS last_ts, arg_min(price, number) AS open, max(price) AS high, min(price) AS low,
+       {CLOSE} AS close, count(*) AS trade_count, sum(qty) AS total_qty, sum(price * qty) / sum(qty) AS vwap
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol, event_ts::DATE ORDER BY event_ts, trade_id) AS number
+      FROM {PRICED})
+GROUP BY ALL"""
+
+
 def minute_ema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fast and slow exponential moving averages of each symbol's minute closes."""
     return bars.minute_ema(_trades(spark, data_dir))
@@ -137,6 +151,19 @@ FROM (SELECT symbol, date_trunc('hour', event_ts) AS hour, sum(qty) AS total,
 WINDOW so_far AS (PARTITION BY symbol ORDER BY hour)"""
 
 
+def taker_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each incoming order together from its fills, and measure its slippage."""
+    return flow.taker_orders(_trades(spark, data_dir))
+
+
+TAKER_ORDERS_SQL = f"""
+SELECT symbol, event_ts, side, min(trade_id) AS first_trade_id, count(*) AS fill_count, sum(qty) AS total_qty,
+       first_price, sum(price * qty) / sum(qty) AS vwap,
+       round(if(side = 'buy', 1e4, -1e4) * sum((price - first_price) * qty) / sum(qty) / first_price, 6) AS slippage_bps
+FROM (SELECT *, first(price) OVER (PARTITION BY symbol, event_ts, side ORDER BY trade_id) AS first_price FROM {PRICED})
+WHERE side IN ('buy', 'sell') GROUP BY symbol, event_ts, side, first_price"""
+
+
 def price_impact_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, how strongly an excess of buys over sells moves its price within a minute."""
     return flow.price_impact(_trades(spark, data_dir))
@@ -274,3 +301,16 @@ reached(asset, hops, via_symbol, rate) USING KEY (asset) AS (
     WHERE links.asset NOT IN (SELECT asset FROM recurring.reached) GROUP BY links.asset)
 SELECT * FROM (SELECT base_asset AS asset FROM subscriptions UNION SELECT quote_asset FROM subscriptions)
 LEFT JOIN reached USING (asset)"""
+
+
+def converted_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traded value per day and symbol in the main quote currency, with each symbol's share of the market."""
+    return relations.converted_daily_volume(_trades(spark, data_dir), read_table(spark, data_dir, "subscriptions"))
+
+
+CONVERTED_DAILY_VOLUME_SQL = f"""
+SELECT *, converted_volume / sum(converted_volume) OVER (PARTITION BY day) AS market_share
+FROM (SELECT event_ts::DATE AS day, symbol, quote_asset, sum(price * qty) AS notional_volume,
+             sum(price * qty * rate) AS converted_volume
+      FROM {PRICED} JOIN subscriptions USING (symbol) JOIN ({ASSET_CONVERSION_RATES_SQL}) ON asset = quote_asset
+      GROUP BY ALL)"""

@@ -1,4 +1,4 @@
-"""How long trades take to pass through the pipeline, and what a watermark would cost."""
+"""How long trades take to pass through the pipeline, which symbols have gone quiet, and what a watermark would cost."""
 
 from collections.abc import Sequence
 
@@ -32,6 +32,36 @@ def hourly_latency(silver: DataFrame) -> DataFrame:
     return percentiles.withColumnRenamed("value_count", "trade_count").join(tails, keys)
 
 
+def symbol_freshness(silver: DataFrame, subscriptions: DataFrame, patience: float = 20) -> DataFrame:
+    """How long each subscribed symbol has been silent, to catch subscriptions that a reconnect dropped.
+
+    Silence runs up to the newest log time of any trade. Symbols differ in pace by orders of magnitude, so one
+    is ``stale`` once its silence exceeds ``patience`` times the mean gap between the minutes in which it trades.
+    """
+    minutes = silver.groupBy("symbol", floor_time("kafka_ts", MINUTE).alias("minute"))
+    minutes = minutes.agg(*named(trade_count="count(*)", last_logged="max(kafka_ts)"))
+    pace = named(
+        trade_count="sum(trade_count)",
+        last_logged="max(last_logged)",
+        usual_gap_seconds="try_divide(unix_seconds(max(minute)) - unix_seconds(min(minute)), count(*) - 1)",
+    )
+    symbols = materialize(minutes.groupBy("symbol").agg(*pace))
+    now = symbols.select(F.max("last_logged")).scalar()
+    status = f"""CASE
+        WHEN last_logged IS NULL THEN 'never_traded'
+        WHEN usual_gap_seconds IS NULL THEN 'unknown'
+        WHEN silent_seconds > {patience} * usual_gap_seconds THEN 'stale'
+        ELSE 'fresh'
+    END AS status"""
+    return (
+        subscriptions.select("symbol")
+        .join(symbols, "symbol", "left")
+        .fillna({"trade_count": 0})
+        .withColumn("silent_seconds", (F.unix_micros(now) - F.unix_micros("last_logged")) / micros(SECOND))
+        .selectExpr("*", status)
+    )
+
+
 def watermark_losses(bronze: DataFrame, delays: Sequence[int] = (10, 30, 120, 600, 3600)) -> DataFrame:
     """For each watermark delay in seconds, the deliveries that would be late and the trades lost entirely.
 

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstrata.functions.naming import named
 from tickstrata.functions.time import DAY, HOUR, floor_time
 from tickstrata.layers.silver import TRADE_VALUES, flatten, winners
 from tickstrata.operators.gaps import missing_ranges
+from tickstrata.operators.keyed import join_on
 
 # 2**14 registers give a standard error under 1 percent in at most 16 KB per sketch.
 _SKETCH_BITS = 14
@@ -19,7 +20,7 @@ def repeated_ids(batches: DataFrame) -> DataFrame:
 
     Distinct counts expand every row, so they are taken only over the ids that a plain count shows to repeat.
     """
-    repeated = batches.groupBy("trade_id").count().where("count > 1")
+    repeated = batches.groupBy("trade_id").count().where("trade_id IS NOT NULL AND count > 1")
     counts = named(
         row_count="count(*)",
         batch_count="count(DISTINCT batch_id)",
@@ -31,7 +32,26 @@ def repeated_ids(batches: DataFrame) -> DataFrame:
         WHEN variant_count > 1 THEN 'correction'
         ELSE 'repeat'
     END AS kind"""
-    return batches.join(repeated, "trade_id", "semi").groupBy("trade_id").agg(*counts).selectExpr("*", kind)
+    return join_on(batches, repeated, ["trade_id"], "semi").groupBy("trade_id").agg(*counts).selectExpr("*", kind)
+
+
+def revisions(batches: DataFrame) -> DataFrame:
+    """The audit trail of corrected trades: each set of values that merging gave a trade, and the batches it held for.
+
+    A batch that merely repeats a trade makes no revision. ``until_batch`` is the batch that replaced the values,
+    or null. Each batch is reduced to its winners first, so a trade has at most one row per batch in the windows.
+    """
+    history, values = Window.partitionBy("trade_id").orderBy("batch_id"), F.struct(*TRADE_VALUES)
+    validity = named(
+        revision=F.row_number().over(history), from_batch="batch_id", until_batch=F.lead("batch_id").over(history)
+    )
+    return (
+        winners(batches, ["trade_id", "batch_id"])
+        .withColumn("is_repeat", values.eqNullSafe(F.lag(values).over(history)))
+        .where("NOT is_repeat")
+        .select("trade_id", *validity, *TRADE_VALUES)
+        .where("revision > 1 OR until_batch IS NOT NULL")
+    )
 
 
 def column_profile(batches: DataFrame, columns: Sequence[str] = ("trade_id", *TRADE_VALUES)) -> DataFrame:

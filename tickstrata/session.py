@@ -23,6 +23,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM never compiles a longer method, and a filter on many key ranges would make one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A pipeline repeats a few hundred query stages in every cycle. Keep their code, and share it among streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -10,7 +10,7 @@ from tickstrata.functions.naming import named
 from tickstrata.functions.time import micros
 from tickstrata.schemas import DOUBLE, INSTANT, LONG, TEXT, struct
 from tickstrata.streaming.ingest import WATERMARK_DELAY
-from tickstrata.streaming.runner import MERGE_INTERVAL, start
+from tickstrata.streaming.runner import MERGE_INTERVAL, small_state, start
 
 CLOSED_MINUTES = struct(symbol=TEXT, minute=INSTANT, notional_volume=DOUBLE, trade_count=LONG, total_qty=DOUBLE)
 
@@ -35,4 +35,6 @@ def start_closed_minutes(
         .withColumn("minute", F.col("window.start"))
         .select(*CLOSED_MINUTES.names)
     )
-    return start(minutes.writeStream.outputMode("append").format("parquet").option("path", path), checkpoint, interval)
+    writer = minutes.writeStream.outputMode("append").format("parquet").option("path", path)
+    with small_state(trades.sparkSession):
+        return start(writer, checkpoint, interval)

@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tickstrata.functions.naming import named
 from tickstrata.functions.time import MINUTE, floor_time, micros, parse_instant, tick_range, utc_date
 from tickstrata.functions.wire import IS_TRADE_EVENT, with_message
+from tickstrata.operators.keyed import join_on
 from tickstrata.operators.ordered import Total, with_range_totals
 from tickstrata.schemas import INSTANT, LONG, struct
 from tickstrata.sources.commits import Layout
 from tickstrata.sources.table import Table
-from tickstrata.streaming.runner import MERGE_INTERVAL, start_batches
+from tickstrata.streaming.runner import MERGE_INTERVAL, small_state, start_batches
 
 _QUALITY_COUNTS = {
     "message_count": "count_if(nvl(position, 0) = 0)",
@@ -53,7 +54,8 @@ def start_quality_monitor(
     def store(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed, batch_id=batch_id)
 
-    return start_batches(quality_per_minute(bronze, subscriptions), store, [table], checkpoint, interval)
+    with small_state(bronze.sparkSession):
+        return start_batches(quality_per_minute(bronze, subscriptions), store, [table], checkpoint, interval)
 
 
 def _sightings(frames: DataFrame, records: DataFrame) -> DataFrame:
@@ -99,9 +101,12 @@ def start_delivery_audit(
             return
         fresh, time = seen.merged_rows([commit]), F.unix_micros("seen_at")
         first, last = tick_range(fresh, "seen_at")
-        nearby = seen.snapshot(commit.version).since(first - 2 * reach).where(time <= last + 2 * reach)
+        related = fresh
+        if previous.version >= 0:
+            nearby = seen.snapshot(commit.version).since(first - 2 * reach).where(time <= last + 2 * reach)
+            related = join_on(nearby, fresh.select("trade_id").distinct(), ["trade_id"], "semi")
         audited = with_range_totals(
-            nearby.join(fresh.select("trade_id").distinct(), "trade_id", "semi") if commit.version else fresh,
+            related,
             ["trade_id"],
             "seen_at",
             "number",

@@ -4,11 +4,12 @@ Every job takes an ``interval``: a trigger interval such as ``"20 seconds"`` to
 work off what is available and then end.
 """
 
-from collections.abc import Callable, Sequence
-from contextlib import suppress
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickstrata.sources.commits import ConcurrentWriteError, size_of
@@ -34,6 +35,22 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> St
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Give streams that start in this block one state store per four cores.
+
+    By default a stream has a store per shuffle partition, and each writes files in every micro-batch. That is
+    wasted on totals that are already aggregated before the shuffle.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), math.ceil(spark.sparkContext.defaultParallelism / 4)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], Any],
