@@ -20,6 +20,7 @@ _SCHEMAS = recorded.SCHEMAS | {"evolved_trades": _EVOLVED}
 _SUBSCRIBED = ["AAA/USD", "BBB/USD", "CCC/BBB", "CCC/DDD", "EEE/FFF", "IDLE/USD"]
 _SYMBOLS = [*_SUBSCRIBED[:-1], "aaa/usd", " AAA/USD", "", 'Q"Q/USD', "É/USD", "É/USD", "\U0001f600/USD", None]
 _HOT_SECOND, _HOT_ID = DAY_SECONDS - 30, 7
+_ODD_TIMES = [None, "soon", "2031-02-30T00:00:00Z", "2031-02-04T02:00:00+02:00"]
 _JUNK = ["", "pong", "[1, 2]", "17", "null", "{}", '{"channel": "heartbeat"}', '{"channel": "trade"} and more']
 
 
@@ -49,8 +50,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "evolved_trades": [_delivery(random) | {"fee": random.choice([0.5, 0.25, None])} for _ in range(150)],
         "bronze_events": [_bronze_row(random, moment) for moment in moments] * 2,
         "feed_frames": [
-            {"frame_id": number, "connection_id": random.choice([1, 1, 2, number]), "received_at": at(t), "payload": text}
-            for number, (t, text) in enumerate(zip(moments, texts, strict=True))
+            {"frame_id": n, "connection_id": random.choice([1, 1, 2, n]), "received_at": at(moment), "payload": text}
+            for n, (moment, text) in enumerate(zip(moments, texts, strict=True))
         ],
         "topic_records": [
             {
@@ -77,7 +78,7 @@ def _values(random: Random) -> dict:
     """Prices and quantities are binary fractions, so their sums are exact and often end in half a cent."""
     return {
         "symbol": random.choice(_SYMBOLS),
-        "price": random.choices([100 + random.randrange(-40, 40) / 8, 0.0, -5.0, 4096.0], [60, 1, 1, 1])[0],
+        "price": random.choices([100 + random.randrange(-40, 40) / 8, 0.0, -0.0, -5.0, 4096.0], [60, 1, 1, 1, 1])[0],
         "qty": random.choices([random.randrange(1, 20) / 4, 0.0, -1.0, None], [30, 1, 1, 2])[0],
         "ord_type": random.choice(["limit", "market", "Market", None]),
         "side": random.choice(["buy", "buy", "sell", "sell", "BUY", "", None]),
@@ -89,7 +90,11 @@ def _trade(random: Random, trade_id: int | None) -> dict:
     if random.random() < 1 / 3:
         moment, values = _HOT_SECOND, values | {"symbol": "AAA/USD"}
     logged = moment + random.choice([0, 0.25, 120, 121, -3, 7200])
-    arrivals = {"kafka_ts": at(logged), "ingested_at": at(logged // 10 * 10 + 10), "silver_processed_at": at(logged + 20)}
+    arrivals = {
+        "kafka_ts": at(logged),
+        "ingested_at": at(logged // 10 * 10 + 10),
+        "silver_processed_at": at(logged + 20),
+    }
     row = trade(trade_id, moment if random.random() < 0.95 else None, **values, **arrivals)
     return row if random.random() < 0.95 else row | {"event_date": None}
 
@@ -104,7 +109,7 @@ def _delivery(random: Random) -> dict:
 
 
 def _entries(random: Random, moment: float, faults: list[dict]) -> list[dict | None]:
-    times = [{}] * 6 + [{"timestamp": text} for text in (None, "soon", "2031-02-30T00:00:00Z", "2031-02-04T02:00:00+02:00")]
+    times = [{}] * 6 + [{"timestamp": text} for text in _ODD_TIMES]
     return [
         entry(_delivered_id(random), moment - random.choice([0, 10, 30, 600]), **_values(random))
         | random.choice(times)

@@ -52,13 +52,20 @@ def test_a_full_run_is_repeatable_and_tells_its_scheduler_of_bad_data(site):
     site.send(message(entry(2, 300, price=50.0), entry(3, symbol="ZZZ/USD")))
     assert site.run("run", site.frames, site.subscriptions) == 1
     assert site.stored("mart_symbol_summary", "symbol", "total_revenue") == [("AAA/USD", 60.0), ("ZZZ/USD", 10.0)]
+    assert (False, "accepted_values", 1) in site.stored("marts/test_results", "passed", "test", "failures")
 
 
 def test_jobs_run_one_by_one_and_reports_show_their_work(site, capsys):
     site.ingest()
     site.send(message(entry(2, 300, price=77.0)))
     site.ingest()
-    jobs = [("gold",), ("gold", "--incremental"), ("marts", site.subscriptions), ("quarantine", site.frames), ("compact",)]
+    jobs = [
+        ("gold",),
+        ("gold", "--incremental"),
+        ("marts", site.subscriptions),
+        ("quarantine", site.frames),
+        ("compact",),
+    ]
     assert [site.run(*arguments) for arguments in jobs] == [0] * len(jobs)
 
     reports = {

@@ -47,7 +47,8 @@ def test_iso_timestamps_are_utc_unless_they_carry_an_offset(spark):
 
 
 def test_anything_else_is_no_timestamp(spark):
-    texts = [None, "", "pending", "now", "2031", "12:30:00", "1927843200", "2031-02-30T00:00:00Z", "2031-02-03T25:00:00Z"]
+    texts = [None, "", "pending", "now", "2031", "12:30:00", "1927843200"]
+    texts += ["2031-02-30T00:00:00Z", "2031-02-03T25:00:00Z"]
     assert evaluate(spark, texts, "string", time.parse_instant("value")) == [None] * len(texts)
 
 

@@ -38,8 +38,8 @@ def random_walk(symbol: str, turbulent_minutes: range = range(0), scale: float =
         force = 6 if minute in turbulent_minutes else 1
         for second in range(random.randint(3, 6)):
             price *= math.exp(random.gauss(0, 1e-4 * force))
-            values = {"price": price, "qty": force * random.uniform(1, 2) / scale, "side": random.choice(["buy", "sell"])}
-            trades.append(trade(len(trades), 60 * minute + second, symbol=symbol, **values))
+            qty, side = force * random.uniform(1, 2) / scale, random.choice(["buy", "sell"])
+            trades.append(trade(len(trades), 60 * minute + second, symbol=symbol, price=price, qty=qty, side=side))
     return trades
 
 
@@ -57,6 +57,12 @@ def test_the_forecast_beats_the_previous_hour_and_never_looks_ahead(recorded, la
     assert until_noon(forecast.forecast_last_day(morning)) == until_noon(forecasts)
 
 
+def test_the_forecast_also_beats_the_previous_hour_when_the_feed_stops_early(recorded, last_midnight):
+    cut_short = recorded.where(F.col("event_ts") < last_midnight + DAY / 24)
+    errors = forecast.forecast_errors(forecast.forecast_last_day(cut_short)).first()
+    assert errors.model_error < errors.baseline_error
+
+
 @pytest.mark.parametrize("first_trade", [-1, -3601, -7201])
 def test_a_forecast_from_hardly_any_history_is_still_a_count(spark, first_trade):
     forecasts = forecast.forecast_last_day(silver_frame(spark, [trade(1, first_trade), trade(2, 7200)]))
@@ -115,7 +121,8 @@ def test_planted_faults_are_flagged_with_their_cause_and_little_else(spark):
     trades = random_walk("AAA/USD") + random_walk("BBB/USD", scale=1e-5)
     trades += [row for _, rows in planted.values() for row in rows]
 
-    flagged = tuples(anomalies.score_minutes(silver_frame(spark, trades)).where("is_anomalous"), "minute", "main_signal")
+    scored = anomalies.score_minutes(silver_frame(spark, trades))
+    flagged = tuples(scored.where("is_anomalous"), "minute", "main_signal")
     assert {(at(60 * minute), cause) for minute, (cause, _) in planted.items()} <= set(flagged)
     assert len(flagged) <= len(planted) + 2
 

@@ -64,7 +64,8 @@ def test_clipping_equals_a_plain_loop_and_stops_after_ten_passes(spark):
         return len(prices), passes, statistics.mean(prices)
 
     trades = [trade(0, symbol=symbol, price=price) for symbol, prices in days.items() for price in prices]
-    found = tuples(bad_prints.clipped_vwap(silver_frame(spark, trades)), "symbol", "kept_count", "rounds", "clipped_vwap")
+    result = bad_prints.clipped_vwap(silver_frame(spark, trades))
+    found = tuples(result, "symbol", "kept_count", "rounds", "clipped_vwap")
     assert clipped(days["endless"])[1] == 10
     assert_same_rows(found, [(symbol, *clipped(prices)) for symbol, prices in days.items()])
 
@@ -83,7 +84,8 @@ def test_symbols_that_move_together_only_through_a_third_share_its_group(spark):
 
 
 def test_conversion_takes_the_shortest_way_and_then_the_most_traded(spark):
-    prices = {"A/USD": [2.0], "B/USD": [4.0], "IDLE/USD": [], "C/A": [3.0], "C/B": [1.0, 3.0], "C/D": [16.0], "X/Y": [1.0]}
+    prices = {"A/USD": [2.0], "B/USD": [4.0], "C/A": [3.0], "C/B": [1.0, 3.0], "C/D": [16.0]}
+    prices |= {"IDLE/USD": [], "X/Y": [1.0]}
     trades = [trade(0, symbol=symbol, price=price) for symbol, quotes in prices.items() for price in quotes]
     pairs = [dict(zip(schemas.SUBSCRIPTION.names, (symbol, *symbol.split("/")), strict=True)) for symbol in prices]
 

@@ -53,7 +53,7 @@ def test_views_can_be_queried_by_name(spark, lake_of):
 
 
 def test_each_kind_of_data_test_counts_its_own_failures(spark):
-    values = small_frame(spark, [(value,) for value in ("a", "a", "a", "A", "A", "", None, None, None, None)], "v string")
+    values = small_frame(spark, [("a",)] * 3 + [("A",)] * 2 + [("",)] + [(None,)] * 4, "v string")
     declared = [ColumnTests("model", "v", ("unique", "not_null", "accepted_values"), ("a", "A"))]
 
     results = tuples(run_tests({"model": values}, declared), "test", "failures", "passed")

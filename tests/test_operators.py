@@ -27,7 +27,8 @@ def test_null_keys_match_each_other_but_not_empty_text(spark):
 
 
 def test_the_greatest_row_wins_whole_and_nulls_are_lowest(spark):
-    rows = small_frame(spark, [(1, None, 9), (1, 2, None), (1, 1, 5), (None, 1, 1), (None, 1, 2)], "k int, a int, b int")
+    values = [(1, None, 9), (1, 2, None), (1, 1, 5), (None, 1, 1), (None, 1, 2)]
+    rows = small_frame(spark, values, "k int, a int, b int")
     assert_same_rows(tuples(greatest_per_key(rows, ["k"], ["a", "b"])), [(1, 2, None), (None, 1, 2)])
 
 
@@ -68,7 +69,9 @@ def test_moving_averages_follow_the_recurrence_across_blocks(spark):
     def averages(key: str, span: int) -> list[float]:
         return list(accumulate(values[key], lambda average, value: average + 2 / (span + 1) * (value - average)))
 
-    expected = [(key, *row) for key in times for row in zip(times[key], averages(key, 3), averages(key, 26), strict=True)]
+    expected = [
+        (key, *row) for key in times for row in zip(times[key], averages(key, 3), averages(key, 26), strict=True)
+    ]
     series = small_frame(spark, rows, "key string, time long, value double")
     found = with_ema(series, "key", "time", "value", F.expr("time div 360"), {"fast": 3, "slow": 26})
     assert_same_rows(tuples(found, "key", "time", "fast", "slow"), expected)

@@ -23,7 +23,8 @@ def load(spark):
 
 
 def bronze_frame(spark, *lists, ingested: int = 9):
-    return frame(spark, [{"kafka_ts": at(5), "ingested_at": at(ingested), "data": data} for data in lists], schemas.BRONZE)
+    rows = [{"kafka_ts": at(5), "ingested_at": at(ingested), "data": data} for data in lists]
+    return frame(spark, rows, schemas.BRONZE)
 
 
 def test_every_entry_is_either_flattened_or_rejected(spark):

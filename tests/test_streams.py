@@ -155,7 +155,8 @@ def test_totals_refuse_a_stream_that_lost_its_progress(spark, tmp_path):
 
 
 def test_late_trades_are_dropped_by_a_watermark_that_survives_restarts(spark, lake):
-    on_the_mark, just_after, correction, timeless = trade(3, 70), trade(4, 70.000001), trade(1, 0, qty=5.0), trade(5, None)
+    on_the_mark, just_after = trade(3, 70), trade(4, 70.000001)
+    correction, timeless = trade(1, 0, qty=5.0), trade(5, None)
     trades = replay_of(
         spark,
         [trade(1, 0), trade(2, 100.0009), trade(9, 999, price=None)],

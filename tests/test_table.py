@@ -156,7 +156,8 @@ def test_compaction_rewrites_only_the_dates_that_changed(table, rows):
 
 
 def test_compaction_splits_one_large_date_into_files_of_the_target_size(spark, table):
-    big = spark.range(0, 40_000, 1, 40).selectExpr("id", "md5(string(id)) AS value", "date'2031-02-03' AS day", "id clock")
+    columns = ["id", "md5(string(id)) AS value", "date'2031-02-03' AS day", "id AS clock"]
+    big = spark.range(40_000, numPartitions=40).selectExpr(*columns)
     before = table.replace(big)
     after = table.compact(target_file_bytes=before.size // 4)
 

@@ -27,7 +27,7 @@ def parsed_in_python(text: str) -> dict | None:
         return type(value) in _PYTHON_TYPES[field.dataType.typeName()] and not is_too_long
 
     def typed(item: dict) -> dict:
-        return {field.name: item[field.name] if fits(field, item.get(field.name)) else None for field in schemas.WIRE_TRADE}
+        return {f.name: item[f.name] if fits(f, item.get(f.name)) else None for f in schemas.WIRE_TRADE}
 
     try:
         document = json.loads(text)
@@ -79,7 +79,7 @@ def test_a_mistyped_extra_field_leaves_the_rest_intact(spark):
 
 
 def test_every_frame_is_either_published_whole_or_rejected_with_a_reason(spark):
-    published = [message(entry(1, fee="x")), message(entry(2), type="snapshot"), message(data=None), message(), message()]
+    published = [message(entry(1, fee="x")), message(type="snapshot"), message(data=None), message(), message()]
     rejected = {
         message(entry(1))[:-1]: "not_json_object",
         "[]": "not_json_object",
@@ -119,7 +119,8 @@ def test_a_drifted_trade_schema_is_refused():
 
 def test_kafka_rows_become_topic_records_and_are_sent_without_a_key(spark):
     columns = "key binary, value binary, partition int, offset long, timestamp timestamp"
-    consumed = topic.from_kafka(frame(spark, [{"value": b"{}", "partition": 2, "offset": 9, "timestamp": at(1)}], columns))
+    row = {"value": b"{}", "partition": 2, "offset": 9, "timestamp": at(1)}
+    consumed = topic.from_kafka(frame(spark, [row], columns))
 
     assert consumed.schema.simpleString() == schemas.TOPIC_RECORD.simpleString()
     assert tuples(consumed) == [(9, 2, at(1), b"{}")]

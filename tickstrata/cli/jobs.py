@@ -65,7 +65,7 @@ def declare(add_command: AddCommand) -> None:
 
     command = add("compact", compact)
     command.add_argument("tables", nargs="*", default=["silver", REVENUE, METRICS], help="default: %(default)s")
-    command.add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="file size (default: %(default)s)")
+    command.add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="default: %(default)s")
 
     add("quarantine", quarantine, "frames")
     add("live", run_live, interval=MERGE_INTERVAL).add_argument("job", choices=_LIVE_JOBS)

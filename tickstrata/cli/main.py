@@ -57,7 +57,7 @@ def _lakehouse_options() -> ArgumentParser:
     add("kafka-servers", "use these brokers instead of a topic folder", metavar="HOSTS")
     add("kafka-topic", "the topic on those brokers (default: %(default)s)", "trades", metavar="NAME")
     add("key", "what identifies a trade (default: %(default)s)", "trade_id", choices=_KEYS)
-    add("precedence", "which delivery of a trade is the latest (default: %(default)s)", "log_time", choices=_PRECEDENCES)
+    add("precedence", "what makes a delivery the latest (default: %(default)s)", "log_time", choices=_PRECEDENCES)
     return parser
 
 

@@ -38,6 +38,7 @@ def declare(add_command: AddCommand) -> None:
     command = add_command("expired", expired)
     command.add_argument("table")
     command.add_argument("--keep", type=int, required=True, metavar="N", help="versions that must stay readable")
+    command.add_argument("--since", type=int, default=0, metavar="VERSION", help="skip the versions before this one")
 
     add("sql", sql).add_argument("statement")
 
@@ -93,7 +94,7 @@ def diff(lake: Lakehouse, options: Namespace) -> None:
 
 def expired(lake: Lakehouse, options: Namespace) -> None:
     """List the folders that only a table's old versions use. Nothing is deleted."""
-    for folder in lake.table(options.table).expired_folders(options.keep):
+    for folder in lake.table(options.table).expired_folders(options.keep, options.since):
         print(folder)
 
 

@@ -13,7 +13,9 @@ from tickstrata.layers.gold import Gold
 from tickstrata.layers.marts import Marts
 from tickstrata.layers.tape import Tape
 from tickstrata.quality import gate
+from tickstrata.quality.data_tests import TEST_RESULTS
 from tickstrata.schemas import SILVER
+from tickstrata.session import small_frame
 from tickstrata.sources.scratch import scratch_folder
 from tickstrata.sources.table import Table
 from tickstrata.sources.topic import FolderTopic, Topic
@@ -111,8 +113,15 @@ class Lakehouse:
     ) -> StreamingQuery:
         """Upsert Bronze into Silver, and if asked update Gold and the tape after every micro-batch."""
         trades = silver.flatten(self.bronze.read_stream(batch_limit))
-        followers = {"gold": self.gold if with_gold else None, "tape": self.tape if with_tape else None}
-        return ingest.start_silver(trades, self.silver, self.checkpoint("silver"), interval, self.precedence, **followers)
+        return ingest.start_silver(
+            trades,
+            self.silver,
+            self.checkpoint("silver"),
+            interval,
+            self.precedence,
+            gold=self.gold if with_gold else None,
+            tape=self.tape if with_tape else None,
+        )
 
     def start_silver_dropping_late(
         self, delay: timedelta, interval: str | None = MERGE_INTERVAL, batch_limit: int | None = None
@@ -122,8 +131,10 @@ class Lakehouse:
         return ingest.start_silver_dropping_late(trades, self.silver, self.checkpoint("silver"), interval, delay)
 
     def refresh_marts(self, subscriptions: DataFrame, alert: gate.Alert = gate.log_alert) -> gate.GateReport:
-        """Build the marts from stored Gold and test them."""
-        return gate.refresh_marts(self.trades(), subscriptions, self.gold, self.marts, alert)
+        """Build the marts from stored Gold and test them. The outcome is stored as ``marts/test_results``."""
+        report = gate.refresh_marts(self.trades(), subscriptions, self.gold, self.marts, alert)
+        self.table("marts/test_results").replace(small_frame(self.spark, report.tests, TEST_RESULTS).coalesce(1))
+        return report
 
     def run_once(self, frames: DataFrame, subscriptions: DataFrame) -> gate.GateReport:
         """Carry whatever is new in a stream of feed frames through every layer, up to the tested marts."""

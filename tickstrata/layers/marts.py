@@ -25,7 +25,11 @@ def _total_cents() -> Column:
 def symbol_summary(metrics_view: DataFrame, revenue_view: DataFrame) -> DataFrame:
     """Each symbol's metrics, revenue, and first and last traded minute. The null symbol matches no revenue."""
     revenue = revenue_view.groupBy("symbol").agg(
-        *named(total_revenue=_total_cents() / 100, first_minute="min(revenue_minute)", last_minute="max(revenue_minute)")
+        *named(
+            total_revenue=_total_cents() / 100,
+            first_minute="min(revenue_minute)",
+            last_minute="max(revenue_minute)",
+        )
     )
     return metrics_view.join(revenue, "symbol", "left").select(
         "symbol",

@@ -24,19 +24,19 @@ def forecast_last_day(trades: DataFrame) -> DataFrame:
     """Train on all days but the last, and forecast each hour of the last for every symbol seen before it.
 
     One ridge regression serves all symbols. It predicts the change of the log count from the previous hour,
-    given how that hour compares with the symbol's recent past and with the same time a day earlier, and how
-    busy the whole market was. Every feature looks backwards only.
+    given how that hour compares with the symbol's recent past and with the same time a day earlier. Every
+    feature looks backwards only.
     """
     counts = placed(trades).groupBy("symbol", period_number("event_ts", HOUR).alias("number")).count()
     counts, newest = materialize_measured(counts, F.expr("nvl(max(number), 0)"))
     test_start = newest - newest % 24
     is_training = F.col("number") < test_start
-    hours, examples = materialize_measured(_with_lookbacks(_hour_grid(counts, test_start)), F.count_if(is_training))
-    # Rounded, like the weights, so that the order of additions cannot show in a prediction.
-    market = hours.groupBy("number").agg(*named(market="round(avg(previous - history), 6)"))
-    hours = hours.join(materialize(market), "number")
+    label = F.when(is_training, F.col("label"))
+    hours = _with_lookbacks(_hour_grid(counts, test_start))
+    hours, can_learn = materialize_measured(hours, F.min(label) < F.max(label))
+    hours = _scaled_to_market(hours)
 
-    change = _fit(hours.where(is_training)) if examples else F.lit(0.0)
+    change = _fit(hours.where(is_training)) if can_learn else F.lit(0.0)
     return hours.where(~is_training).select(
         "symbol",
         F.timestamp_micros(F.col("number") * micros(HOUR)).alias("hour"),
@@ -66,14 +66,26 @@ def _with_lookbacks(grid: DataFrame) -> DataFrame:
         previous=F.lag("level").over(in_order),
         **{name: F.coalesce(mean, means["history"]) for name, mean in means.items()},
     )
-    return grid.select("*", *features).where("previous IS NOT NULL")
+    return grid.select("*", *features).where("previous IS NOT NULL").withColumn("label", F.expr("level - previous"))
+
+
+def _scaled_to_market(hours: DataFrame) -> DataFrame:
+    """Scale each lookback by how busy the whole market was in the previous hour against that stretch.
+
+    A symbol's past thus counts for more in a rush, and for nothing once the feed has gone silent.
+    """
+    # Rounded, like the weights, so that the order of additions cannot show in a prediction.
+    paces = {f"{name}_pace": f"round(try_divide(sum(previous), sum({name})), 6)" for name in _LOOKBACKS}
+    market = materialize(hours.groupBy("number").agg(*named(**paces)))
+    scaled = {name: F.expr(f"nvl({name} * {name}_pace, previous)") for name in _LOOKBACKS}
+    return hours.join(market, "number").withColumns(scaled)
 
 
 def _fit(training: DataFrame) -> Column:
     """The fitted change of the log count."""
-    features = [*(F.expr(f"{name} - previous") for name in _LOOKBACKS), F.col("market")]
-    examples = training.select(feature_vector(features), F.expr("level - previous").alias("label"))
-    model = LinearRegression(regParam=0.001, solver="normal").fit(examples)
+    features = [F.expr(f"{name} - previous") for name in _LOOKBACKS]
+    ridge = LinearRegression(regParam=0.001, fitIntercept=False, standardization=False, solver="normal")
+    model = ridge.fit(training.select(feature_vector(features), "label"))
     return linear_score(features, model.coefficients.toArray(), model.intercept)
 
 

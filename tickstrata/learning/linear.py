@@ -19,7 +19,3 @@ def linear_score(features: Sequence[Column], weights: Iterable[float], intercept
     """The weighted sum. Unlike a model's ``transform`` it builds no vector per row and calls no UDF."""
     terms = (round(float(weight), _DIGITS) * feature for weight, feature in zip(weights, features, strict=True))
     return sum(terms, F.lit(round(float(intercept), _DIGITS)))
-
-
-def probability(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))

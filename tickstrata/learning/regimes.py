@@ -1,97 +1,82 @@
 """Learn calm and turbulent market states, and label each symbol's minutes with them."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstrata.functions.naming import named
-from tickstrata.functions.time import MINUTE, period_number
-from tickstrata.learning.linear import linear_score, probability
+from tickstrata.functions.time import MINUTE, period_number, utc_date
+from tickstrata.learning import markov
 from tickstrata.market.prints import CLOSE, clamp, per_period, priced
 from tickstrata.sources.scratch import materialize
 
-_MEASURES = ("volatility", "volume")
+# Features are clamped so that bad prints cannot claim a state for themselves.
+_MAX_RETURN = 8
+_MAX_LOG_VOLUME = 3
 
-# Levels are log ratios to the symbol's norm. Clamping them keeps one bad print from making a regime, and
-# limits the histogram that the model is fitted on to (2 * _LIMIT * _BINS_PER_UNIT + 1)**2 cells.
-_LIMIT = 2.5
-_BINS_PER_UNIT = 20
-_EM_STEPS = 100
-# The weight of the belief that neither state is rare, as a share of the data.
-_BALANCE = 0.1
-_SURELY_CALM = -30.0
+# Two lasting states that differ only in the size of their returns. What volume says about them is learned.
+_FIRST_GUESS = markov.MarkovModel(
+    shares=np.array([0.7, 0.3]),
+    transitions=np.array([[0.97, 0.03], [0.07, 0.93]]),
+    means=np.zeros((2, 2)),
+    variances=np.array([[1.5, 2.0], [8.0, 2.0]]),
+)
 
 
-def market_levels(trades: DataFrame, reach: int = 7) -> DataFrame:
-    """Each traded minute's volatility and volume against its symbol's norm, smoothed over its neighbours.
+def relative_minutes(trades: DataFrame) -> DataFrame:
+    """Each traded minute's return and log volume against its symbol's median, so that all symbols compare.
 
-    A return is scaled by the root of the time it spans, so that thinly traded symbols compare with busy ones.
+    A return is first scaled by the root of the time it spans, since thinly traded symbols skip minutes.
     """
     in_order, number = Window.partitionBy("symbol").orderBy("minute"), period_number("minute", MINUTE)
-    changes = named(
-        log_return=F.ln(F.col("close") / F.lag("close").over(in_order)), elapsed=number - F.lag(number).over(in_order)
-    )
+    log_return = F.ln(F.col("close") / F.lag("close").over(in_order))
     minutes = materialize(
         per_period(priced(trades), "minute", MINUTE, close=CLOSE, trade_count="count(*)", total_qty="sum(qty)")
-        .select("*", *changes)
-        .select("*", *named(volatility="abs(log_return) / sqrt(elapsed)", volume="total_qty / elapsed"))
+        .withColumns({"log_return": log_return, "elapsed": number - F.lag(number).over(in_order)})
+        .selectExpr("* EXCEPT (elapsed)", "log_return / sqrt(elapsed) AS move")
     )
-    norms = [F.expr(f"percentile_approx(nullif({name}, 0), 0.5) AS usual_{name}") for name in _MEASURES]
-
-    def level(name: str) -> Column:
-        against_norm = clamp(F.ln(F.col(name) / F.col(f"usual_{name}")), _LIMIT)
-        own = F.when(F.col(name) == 0, -_LIMIT).otherwise(against_norm)
-        return F.zeroifnull(F.avg(own).over(in_order.rowsBetween(-reach, reach))).alias(f"{name}_level")
-
-    shown = ("symbol", "minute", "close", "log_return", "trade_count", "total_qty")
-    return minutes.join(minutes.groupBy("symbol").agg(*norms), "symbol").select(*shown, *map(level, _MEASURES))
+    norms = minutes.groupBy("symbol").agg(
+        F.percentile_approx(F.nullifzero(F.abs("move")), 0.5).alias("usual_move"),
+        F.percentile_approx("total_qty", 0.5).alias("usual_qty"),
+    )
+    relative = named(
+        relative_return=clamp(F.expr("move / nvl(usual_move, 1)"), _MAX_RETURN),
+        relative_log_volume=clamp(F.expr("ln(total_qty / usual_qty)"), _MAX_LOG_VOLUME),
+    )
+    return minutes.join(norms, "symbol").select(*minutes.columns, *relative).drop("move")
 
 
-def label_regimes(trades: DataFrame, reach: int = 7) -> DataFrame:
+def label_regimes(trades: DataFrame) -> DataFrame:
     """Label every traded minute ``calm`` or ``turbulent``, with the probability of the latter.
 
-    The states are the two components of a Gaussian mixture over ``market_levels``, shared by all symbols.
-    Labels look ``reach`` traded minutes both ways, so they describe history and are no trading signal.
+    The states are those of one hidden Markov model over ``relative_minutes``, shared by all symbols. Each day of
+    a symbol is a sequence of at most 1,440 minutes. Labels draw on the whole day, so they describe history and
+    are no trading signal.
     """
-    levels = materialize(market_levels(trades, reach))
-    features = [F.col(f"{name}_level") for name in _MEASURES]
-    cells = levels.groupBy(*(F.rint(feature * _BINS_PER_UNIT) / _BINS_PER_UNIT for feature in features)).count()
-    histogram = np.array(sorted(cells.collect()), dtype=float).reshape(-1, 3)
-    slopes, bias = _fit_mixture(histogram[:, :2], histogram[:, 2])
-    scored = levels.withColumn("turbulent_probability", probability(linear_score(features, slopes, bias)))
-    return scored.selectExpr("*", "if(turbulent_probability > 0.5, 'turbulent', 'calm') AS regime")
-
-
-def _fit_mixture(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
-    """Expectation maximization on the histogram. Returns the log odds of turbulence as two slopes and a bias.
-
-    The components share their covariance, so the odds are linear and a very quiet minute can never pass as
-    turbulent for lying in a wider component's tail.
-    """
-    if len(np.unique(cells[:, 0])) < 2:
-        return np.zeros(2), _SURELY_CALM
-    shares = counts / counts.sum()
-    turbulent = (cells[:, 0] > shares @ cells[:, 0]).astype(float)
-    for _ in range(_EM_STEPS):
-        members = shares * np.stack([1 - turbulent, turbulent]) + 1e-15
-        means = members @ cells / members.sum(axis=1, keepdims=True)
-        offsets = cells - means[:, None]
-        covariance = np.einsum("kn,kni,knj->ij", members, offsets, offsets) + np.eye(2) / _BINS_PER_UNIT**2
-        slopes = np.linalg.solve(covariance, means[1] - means[0])
-        calm_weight, turbulent_weight = members.sum(axis=1) + _BALANCE
-        bias = np.log(turbulent_weight / calm_weight) - slopes @ means.mean(axis=0)
-        turbulent = (1 + np.tanh((cells @ slopes + bias) / 2)) / 2
-    is_more_volatile = means[1, 0] >= means[0, 0]
-    return (slopes, bias) if is_more_volatile else (-slopes, -bias)
+    minutes = relative_minutes(trades)
+    steps = F.sort_array(F.collect_list(F.struct(*minutes.drop("symbol").columns)))
+    days = materialize(
+        minutes.groupBy("symbol", utc_date("minute").alias("day"))
+        .agg(steps.alias("steps"))
+        .withColumn("features", F.expr("transform(steps, s -> array(s.relative_return, s.relative_log_volume))"))
+    )
+    model = markov.fit(days.select("features"), _FIRST_GUESS)
+    turbulent = 1 if model.variances[1, 0] >= model.variances[0, 0] else 0
+    return (
+        days.withColumn("turbulent_probability", markov.state_probabilities(F.col("features"), model, turbulent))
+        .select("symbol", F.inline(F.arrays_zip("steps", "turbulent_probability")))
+        .select("symbol", "steps.*", "turbulent_probability")
+        .withColumn("regime", F.expr("if(turbulent_probability > 0.5, 'turbulent', 'calm')"))
+    )
 
 
 def regime_summary(labelled: DataFrame) -> DataFrame:
-    """What each state looks like: its minutes, and their typical volatility and trading."""
+    """What each state looks like: its minutes, and their volatility and trading against the symbols' norms."""
     return labelled.groupBy("regime").agg(
         *named(
             minutes="count(*)",
-            relative_volatility="exp(avg(volatility_level))",
-            relative_volume="exp(avg(volume_level))",
+            relative_volatility="avg(abs(relative_return))",
+            relative_volume="exp(avg(relative_log_volume))",
             trades_per_minute="avg(trade_count)",
         )
     )

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.functions.time import DAY, period_number
-from tickstrata.learning.linear import feature_vector, linear_score, probability
+from tickstrata.learning.linear import feature_vector, linear_score
 from tickstrata.market.prints import HAS_SIDE, TRADE_ORDER, priced
 from tickstrata.operators.ordered import with_neighbours
 from tickstrata.sources.scratch import materialize_measured
@@ -29,9 +29,10 @@ def classify_sides(trades: DataFrame) -> DataFrame:
     is_training = (F.col("day") < last_day) & F.isnotnull("label")
     patterns = moves.where(is_training).groupBy("label", *_BEFORE, *_AFTER).count()
     patterns, examples = materialize_measured(patterns, F.count("*"))
+    log_odds = _fit(patterns) if examples else F.lit(0.0)
     return (
         moves.where(~is_training)
-        .withColumn("buy_probability", probability(_fit(patterns) if examples else F.lit(0.0)))
+        .withColumn("buy_probability", 1 / (1 + F.exp(-log_odds)))
         .selectExpr(
             "trade_id",
             "label",

@@ -32,7 +32,8 @@ def daily_running_vwap(trades: DataFrame) -> DataFrame:
     """The symbol's quantity and volume-weighted average price from the start of the day up to each trade."""
     used = priced(trades).select(*_SHOWN, "qty", utc_date("event_ts").alias("day"))
     running = named(trade_number="trades", running_qty="volume", running_vwap="notional / volume")
-    return with_totals(used, ["symbol", "day"], TRADE_ORDER, _volume_sums()).select("trade_id", "symbol", "day", *running)
+    summed = with_totals(used, ["symbol", "day"], TRADE_ORDER, _volume_sums())
+    return summed.select("trade_id", "symbol", "day", *running)
 
 
 def markouts(trades: DataFrame, horizon: timedelta = MINUTE) -> DataFrame:

@@ -13,7 +13,7 @@ SERIES_PER_BAND = 128
 
 _RESULT = pa.schema({"a": pa.string(), "b": pa.string(), "shared": pa.int64(), "correlation": pa.float64()})
 
-# This is the library's only Python that runs in tasks. Shipped with them, it needs no install on executors.
+# Tasks get this module's code with them, so executors need no install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 

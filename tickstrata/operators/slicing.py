@@ -48,8 +48,7 @@ class Slices:
     @property
     def in_hot_group(self) -> Column:
         """Whether a row's group is one of those that are cut."""
-        hot = json.dumps(sorted({cut["_group"] for cut in self.cuts}))
-        return F.array_contains(F.from_json(F.lit(hot), "array<long>"), self._group)
+        return self._group.isin(sorted({cut["_group"] for cut in self.cuts}))
 
     def _draw_cuts(self) -> list[Row]:
         """The positions of the rows that end a slice, in ascending order."""

@@ -58,7 +58,8 @@ def minute_ema(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.minute_ema(_trades(spark, data_dir))
 
 
-_MINUTE_CLOSES = f"(SELECT symbol, date_trunc('minute', event_ts) AS minute, {CLOSE} AS close FROM {PRICED} GROUP BY ALL)"
+_MINUTE_CLOSES = f"""(
+    SELECT symbol, date_trunc('minute', event_ts) AS minute, {CLOSE} AS close FROM {PRICED} GROUP BY ALL)"""
 
 MINUTE_EMA_SQL = f"""
 WITH RECURSIVE numbered AS MATERIALIZED (

@@ -174,7 +174,7 @@ UNION ALL SELECT run, 'notify_failure', if(offending > 0 OR symbols = 0, 'succes
 
 
 def feed_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every layer, from raw feed frames to the symbol mart. The result of each data test is logged."""
+    """Run every layer, from raw feed frames to the symbol mart. The data tests are logged and stored beside it."""
     lake = Lakehouse.in_scratch(spark)
     lake.run_once(stream_table(spark, data_dir, "feed_frames"), read_table(spark, data_dir, "subscriptions")).log()
     return lake.marts.tables[SUMMARY].read().drop("buy_sell_ratio", _STAMP)

@@ -90,14 +90,15 @@ def silver_crash_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         silver.merge_newest(lake.silver, batch, lake.precedence, batch_id)
         raise PlannedCrash
 
+    saved, fresh = lake.checkpoint("silver"), lake.checkpoint("silver_from_scratch")
     batches.release(1)
     try:
-        start_batches(batches.stream, merge_and_crash, [lake.silver], lake.checkpoint("silver"), ONCE).awaitTermination()
+        start_batches(batches.stream, merge_and_crash, [lake.silver], saved, ONCE).awaitTermination()
     except StreamingQueryException as error:
         if PlannedCrash.__name__ not in str(error):
             raise
     batches.release(2)
-    for progress in (lake.checkpoint("silver"), lake.checkpoint("silver_from_scratch")):
+    for progress in (saved, fresh):
         start_silver(batches.stream, lake.silver, progress, ONCE, lake.precedence).awaitTermination()
     return lake.trades().drop(_STAMP)
 

@@ -13,6 +13,7 @@ from tickstrata.layers.staging import METRICS_VIEW, TRADES_VIEW
 
 SIDES = ("buy", "sell")
 SUBSCRIPTIONS = "subscriptions"
+TEST_RESULTS = "model string, column_name string, test string, failures long, passed boolean"
 
 # Each test's number of failures, as an aggregate over a column's distinct values.
 _FAILURES = {
@@ -71,7 +72,8 @@ def _judged(values: DataFrame, accepted: DataFrame | Sequence[str]) -> DataFrame
     if not isinstance(accepted, DataFrame):
         return values.withColumn("is_unaccepted", _is_outside("value", accepted))
     listed = accepted.toDF("value").distinct().selectExpr("value", "true AS is_listed")
-    return values.join(listed, "value", "left").selectExpr("*", "value IS NOT NULL AND is_listed IS NULL AS is_unaccepted")
+    is_unaccepted = F.isnotnull("value") & F.isnull("is_listed")
+    return values.join(listed, "value", "left").withColumn("is_unaccepted", is_unaccepted)
 
 
 def unaccepted_values(trades: DataFrame, subscriptions: DataFrame) -> DataFrame:

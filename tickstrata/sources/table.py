@@ -132,14 +132,17 @@ class Table:
 
         return self._log.append(head, fold, tolerated=(MERGE,))
 
-    def expired_folders(self, keep_versions: int) -> list[str]:
-        """Folders that only versions before the newest ``keep_versions`` use, for a retention job to remove."""
+    def expired_folders(self, keep_versions: int, since: int = 0) -> list[str]:
+        """Folders that only versions before the newest ``keep_versions`` use, for a retention job to remove.
+
+        Such a job can pass the oldest version that it kept last time as ``since``, and skip the log before it.
+        """
 
         def folders(commits: Sequence[Commit]) -> set[str]:
             parts = {part for commit in commits for part in commit.base + commit.changes}
             return {name for part in parts for name in (part.folder, part.index) if name}
 
-        commits = self.commits()
+        commits = self.commits(after=since - 1)
         return sorted(self._folder / name for name in folders(commits) - folders(commits[-max(keep_versions, 1) :]))
 
     def _commit_merge(

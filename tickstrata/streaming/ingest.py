@@ -23,7 +23,9 @@ WATERMARK_DELAY = 2 * MINUTE
 _FRONT = "event_time_front"
 
 
-def start_publisher(frames: DataFrame, topic: Topic, checkpoint: str, interval: str | None = NO_PAUSE) -> StreamingQuery:
+def start_publisher(
+    frames: DataFrame, topic: Topic, checkpoint: str, interval: str | None = NO_PAUSE
+) -> StreamingQuery:
     """Publish the trade events of a stream of feed frames, and skip all other frames."""
     return runner.start(topic.stream_writer(feed.trade_event_records(frames)), checkpoint, interval)
 

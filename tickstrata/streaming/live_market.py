@@ -122,7 +122,9 @@ def _with_burst_start(pieces: DataFrame, gap: timedelta) -> DataFrame:
     return opened.withColumn("burst_start", F.max("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
 
 
-def start_ticker(trades: DataFrame, path: str, checkpoint: str, interval: str | None = MERGE_INTERVAL) -> StreamingQuery:
+def start_ticker(
+    trades: DataFrame, path: str, checkpoint: str, interval: str | None = MERGE_INTERVAL
+) -> StreamingQuery:
     """Keep each symbol's last and previous price by trade time, with its high, low and number of trades."""
     table = Table(trades.sparkSession, path)
 
