@@ -9,7 +9,7 @@ from tickstrata.lakehouse import Lakehouse
 from tickstrata.layers import gold, gold_updates, silver
 from tickstrata.layers.gold import METRICS, REVENUE, TOP
 
-FULL_RECOMPUTE = {REVENUE: gold.revenue_per_minute, METRICS: gold.symbol_metrics, TOP: gold.top_trades}
+FULL_RECOMPUTE = {REVENUE: gold.minute_totals, METRICS: gold.symbol_metrics, TOP: gold.top_trades}
 
 
 @pytest.fixture
@@ -39,7 +39,7 @@ def test_metrics_weigh_prices_by_quantity_and_never_divide_by_zero(spark):
 
 def test_a_minute_holds_its_start_but_not_its_end(spark):
     trades = silver_frame(spark, [trade(1, 0), trade(2, 59.999999), trade(3, 60), trade(4, None)])
-    minutes = tuples(gold.revenue_per_minute(trades), "minute", "trade_count")
+    minutes = tuples(gold.minute_totals(trades), "minute", "trade_count")
     assert_same_rows(minutes, [(at(0), 2), (at(60), 1), (None, 1)])
 
 
@@ -68,7 +68,7 @@ def test_updates_always_equal_a_full_recompute(spark, lake):
         step()
         gold_updates.update(lake.silver, lake.gold)
         for name, recompute in FULL_RECOMPUTE.items():
-            assert_same_frames(lake.gold.read(name).drop("gold_processed_at"), recompute(lake.trades()))
+            assert_same_frames(lake.table(name).read().drop("gold_processed_at"), recompute(lake.trades()))
 
 
 def test_an_update_writes_only_the_groups_that_changed_and_a_second_nothing(lake):

@@ -43,10 +43,10 @@ def test_repeats_are_dropped_before_the_shuffle(table, explain):
 
 
 def test_gold_reads_only_its_columns_and_never_sorts_silver(table, explain):
-    revenue = explain(gold.revenue_per_minute(table("silver_trades")))
+    revenue = explain(gold.minute_totals(table("silver_trades")))
     top = explain(gold.top_trades(table("silver_trades")))
 
-    assert "ReadSchema: struct<symbol:string,price:double,qty:double,event_ts:timestamp>" in revenue
+    assert "ReadSchema: struct<symbol:string,price:double,qty:double,side:string,event_ts:timestamp>" in revenue
     assert shuffles(revenue) == 1 and "partial_sum" in revenue
     assert shuffles(top) == 0 and "TakeOrderedAndProject" in top
 

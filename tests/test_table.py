@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_frames, assert_same_rows, tuples
 from tickstrata.session import small_frame
 from tickstrata.sources import table as table_module
 from tickstrata.sources.commits import CommitLog, ConcurrentWriteError, Layout
@@ -155,14 +155,17 @@ def test_compaction_rewrites_only_the_dates_that_changed(table, rows):
     assert table.expired_folders(2) == []
 
 
-def test_compaction_splits_one_large_date_into_files_of_the_target_size(spark, table):
-    columns = ["id", "md5(string(id)) AS value", "date'2031-02-03' AS day", "id AS clock"]
-    big = spark.range(40_000, numPartitions=40).selectExpr(*columns)
-    before = table.replace(big)
-    after = table.compact(target_file_bytes=before.size // 4)
+@pytest.mark.parametrize("layout", [LAYOUT, Layout(("id",)), Layout()])
+def test_compaction_fills_files_to_the_target_size_and_then_has_nothing_to_do(spark, tmp_path, layout):
+    day = "if(id % 10 < 8, NULL, date_add(date'2031-02-03', int(id % 10))) AS day"
+    mostly_undated = spark.range(40_000, numPartitions=20).selectExpr("id", "md5(string(id)) AS value", day, "id clock")
+    table = Table(spark, str(tmp_path), layout)
+    table.replace(mostly_undated)
+    after = table.compact(target_file_bytes=400_000)
 
-    assert (before.files, after.files) == (40, 5)
-    assert table.read().exceptAll(big).isEmpty() and table.read().count() == 40_000
+    assert sorted(part.files for part in after.base) == ([1, 1, 4] if layout.date_column else [5])
+    assert table.compact(target_file_bytes=400_000) == after
+    assert_same_frames(table.read(), mostly_undated)
 
 
 def test_an_upsert_during_compaction_is_kept(spark, table, rows, monkeypatch):

@@ -1,6 +1,5 @@
 """Gold: traded value per minute, metrics per symbol, and the largest trades."""
 
-from collections.abc import Collection
 from datetime import UTC, datetime
 from functools import partial
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from tickstrata import schemas
 from tickstrata.functions.naming import named
 from tickstrata.functions.time import MINUTE, floor_time
-from tickstrata.session import cached, concurrently
+from tickstrata.session import concurrently
 from tickstrata.sources.commits import Layout
 from tickstrata.sources.table import Table
 
@@ -35,11 +34,6 @@ def minute_totals(trades: DataFrame) -> DataFrame:
     return trades.groupBy("symbol", floor_time("event_ts", MINUTE).alias("minute")).agg(*named(**_TOTALS))
 
 
-def revenue_per_minute(trades: DataFrame) -> DataFrame:
-    """Traded value, trades and quantity per symbol and UTC minute."""
-    return minute_totals(trades).drop("buy_count", "sell_count")
-
-
 def symbol_metrics(trades: DataFrame) -> DataFrame:
     """Totals, volume-weighted average price and buy/sell ratio per symbol. A zero divisor gives null."""
     return _with_ratios(trades.groupBy("symbol").agg(*named(**_TOTALS)))
@@ -84,34 +78,35 @@ def stamped(rows: DataFrame, at: datetime | None = None) -> DataFrame:
 
 
 class Gold:
-    """The three stored Gold tables under one folder, and a working table that only incremental updates use."""
+    """The three stored Gold tables under one folder.
+
+    The per-minute table also stores each minute's buys and sells. The metrics per symbol are rolled up from it,
+    which spares a scan of Silver.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.tables = {name: Table(spark, f"{path}/{name}", Layout(keys)) for name, keys in _KEYS.items()}
-        self.minute_totals = Table(spark, f"{path}/minute_totals", Layout(MINUTE_KEY))
 
     def read(self, name: str) -> DataFrame:
         """A table's rows. There are none until Silver has had trades."""
         return self.tables[name].read_or_empty(_SCHEMAS[name])
 
-    def rebuild(self, name: str, silver: DataFrame) -> DataFrame:
-        """Replace one table from all of Silver and return what it then holds."""
-        compute = {REVENUE: revenue_per_minute, METRICS: symbol_metrics, TOP: top_trades}[name]
-        self.tables[name].replace(stamped(compute(silver)))
-        return self.tables[name].read()
+    def rebuild(self, name: str, silver: DataFrame, at: datetime | None = None) -> None:
+        """Replace one table from all of Silver."""
+        compute = {REVENUE: minute_totals, METRICS: symbol_metrics, TOP: top_trades}[name]
+        self.tables[name].replace(stamped(compute(silver), at))
 
-    def refresh(self, silver: DataFrame, names: Collection[str] = GOLD_TABLES) -> bool:
+    def refresh(self, silver: DataFrame, with_top: bool = True) -> bool:
         """Replace the tables from all of Silver, in two scans of it. If it is empty, write nothing and say so."""
         if silver.isEmpty():
             return False
         now = datetime.now(UTC)
-        with cached(minute_totals(silver)) as minutes:
-            contents = {
-                REVENUE: minutes.drop("buy_count", "sell_count").sortWithinPartitions(*MINUTE_KEY),
-                METRICS: symbol_metrics_from_minutes(minutes),
-                TOP: top_trades(silver),
-            }
-            writes = [partial(self.tables[name].replace, stamped(contents[name], now)) for name in names]
-            concurrently(self.spark, *writes)
+
+        def write_totals() -> None:
+            self.rebuild(REVENUE, silver, now)
+            self.tables[METRICS].replace(stamped(symbol_metrics_from_minutes(self.tables[REVENUE].read()), now))
+
+        writes = [write_totals, partial(self.rebuild, TOP, silver, now)] if with_top else [write_totals]
+        concurrently(self.spark, *writes)
         return True

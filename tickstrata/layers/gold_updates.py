@@ -4,8 +4,7 @@ A Gold table notes the Silver version it reflects in the same commit as its rows
 repeated, or skipped by a crash and caught up later, and always ends equal to a full recompute.
 """
 
-from collections.abc import Callable, Collection
-from functools import partial
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +22,19 @@ SOURCE_VERSION = "source_version"
 
 
 def update(silver: Table, target: Gold, names: Collection[str] = GOLD_TABLES) -> None:
-    """Update the named Gold tables side by side."""
-    updates = {
-        REVENUE: partial(update_minutes, silver, target.tables[REVENUE]),
-        METRICS: partial(update_symbol_metrics, silver, target.minute_totals, target.tables[METRICS]),
-        TOP: partial(update_top_trades, silver, target.tables[TOP]),
-    }
-    concurrently(silver.spark, *(updates[name] for name in names))
+    """Update the named Gold tables. The metrics are rolled up from the minutes, so they bring those along."""
+
+    def update_totals() -> None:
+        if REVENUE in names or METRICS in names:
+            update_minutes(silver, target.tables[REVENUE])
+        if METRICS in names:
+            update_symbol_metrics(target.tables[REVENUE], target.tables[METRICS])
+
+    def update_top() -> None:
+        if TOP in names:
+            update_top_trades(silver, target.tables[TOP])
+
+    concurrently(silver.spark, update_totals, update_top)
 
 
 def _pending(source: Table, target: Table) -> tuple[list[Commit], bool]:
@@ -41,10 +46,8 @@ def _pending(source: Table, target: Table) -> tuple[list[Commit], bool]:
     return commits, any(commit.operation == WRITE for commit in commits)
 
 
-def update_minutes(
-    silver: Table, target: Table, aggregate: Callable[[DataFrame], DataFrame] = gold.revenue_per_minute
-) -> None:
-    """Update a table of totals per symbol and minute.
+def update_minutes(silver: Table, target: Table) -> None:
+    """Update the totals per symbol and minute.
 
     The groups that merged trades entered or left are summed again from their trades, and those left empty are
     deleted. Subtracting old values instead would let rounding errors pile up. Only the dates of those groups
@@ -55,13 +58,13 @@ def update_minutes(
         return
     current, progress = silver.snapshot(commits[-1].version), {SOURCE_VERSION: commits[-1].version}
     if rebuild:
-        target.replace(gold.stamped(aggregate(current.rows())), progress)
+        target.replace(gold.stamped(gold.minute_totals(current.rows())), progress)
         return
     entered = silver.merged_rows(commits)
     left = silver.snapshot(commits[0].version - 1).lookup(entered)
     moved = entered.select("symbol", "event_ts").union(left.select("symbol", "event_ts"))
     with cached(_with_minute(moved).drop("event_ts").distinct()) as groups:
-        totals = join_on(groups, aggregate(_trades_in(current, groups)), MINUTE_KEY, "left")
+        totals = join_on(groups, gold.minute_totals(_trades_in(current, groups)), MINUTE_KEY, "left")
         target.upsert(gold.stamped(totals).withColumn(DELETED, F.isnull("trade_count")), progress)
 
 
@@ -77,12 +80,11 @@ def _trades_in(silver: Snapshot, groups: DataFrame) -> DataFrame:
     return join_on(_with_minute(trades), groups, MINUTE_KEY, "semi").drop("minute")
 
 
-def update_symbol_metrics(silver: Table, minutes: Table, target: Table) -> None:
-    """Update the metrics per symbol by way of ``minutes``, a table of ``minute_totals``.
+def update_symbol_metrics(minutes: Table, target: Table) -> None:
+    """Roll the metrics per symbol up from the table of minutes, if that has changed.
 
     A correction thus costs a new sum over one minute's trades, not over all trades of its symbol.
     """
-    update_minutes(silver, minutes, gold.minute_totals)
     commits, _ = _pending(minutes, target)
     if commits:
         metrics = gold.symbol_metrics_from_minutes(minutes.read(commits[-1].version))

@@ -10,10 +10,12 @@ from tickstrata.layers import gold, gold_reports, gold_updates, maintenance, sil
 from tickstrata.layers.gold import METRICS, REVENUE, TOP, Gold
 from tickstrata.plans import common_sql as sql
 from tickstrata.session import concurrently
-from tickstrata.sources.recorded import read_table, spread
+from tickstrata.sources.files import Folder
+from tickstrata.sources.recorded import read_table, spread, table_path
 from tickstrata.sources.scratch import scratch_folder
 
 _STAMP = "gold_processed_at"
+_SMALL_FILE_BYTES = 16 << 20
 
 
 def _refreshed(spark: SparkSession, data_dir: str) -> Gold:
@@ -23,7 +25,9 @@ def _refreshed(spark: SparkSession, data_dir: str) -> Gold:
 
 
 def _rebuilt(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return Gold(spark, scratch_folder(spark)).rebuild(name, read_table(spark, data_dir, "silver_trades")).drop(_STAMP)
+    tables = Gold(spark, scratch_folder(spark))
+    tables.rebuild(name, read_table(spark, data_dir, "silver_trades"))
+    return tables.read(name).drop(_STAMP)
 
 
 def gold_revenue_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,25 +95,26 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     gold_updates.update_minutes(lake.silver, revenue)
     silver.merge_batches(lake.silver, read_table(spark, data_dir, "trade_batches"))
     gold_updates.update_minutes(lake.silver, revenue)
-    return revenue.read().drop(_STAMP)
+    return lake.gold.read(REVENUE).drop(_STAMP)
 
 
 GOLD_INCREMENTAL_REFRESH_SQL = sql.revenue_per_minute(sql.upserted("trade_batches"))
 
 
 def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compaction drill: load Silver day by day and two Gold tables, with a file from every core; compact all three.
+    """Compaction drill: store Silver, day by day, and two Gold tables in small files; then compact all three.
 
     Returns what each table holds afterwards, beside the number of its files before and after.
     """
     lake, trades = Lakehouse.in_scratch(spark), read_table(spark, data_dir, "silver_trades")
     tables = {name: lake.table(name) for name in ("silver", REVENUE, METRICS)}
-    writers = max(spark.sparkContext.defaultParallelism, 2)
+    size = Folder(spark, table_path(data_dir, "silver_trades")).size()
+    writers = max(spark.sparkContext.defaultParallelism, size // _SMALL_FILE_BYTES, 2)
     days = trades.repartition(writers, "trade_id").selectExpr("*", "nvl(unix_date(event_date), 0) AS day")
     concurrently(
         spark,
         partial(lake.silver.upsert_batches, days, "day"),
-        partial(tables[REVENUE].replace, gold.stamped(gold.revenue_per_minute(trades)).repartition(writers)),
+        partial(tables[REVENUE].replace, gold.stamped(gold.minute_totals(trades)).repartition(writers)),
         partial(tables[METRICS].replace, gold.stamped(gold.symbol_metrics(trades)).repartition(writers)),
     )
     if not lake.silver.exists():

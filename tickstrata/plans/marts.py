@@ -18,13 +18,15 @@ _STAMP = "gold_processed_at"
 
 
 def _gold_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return Gold(spark, scratch_folder(spark)).rebuild(name, read_table(spark, data_dir, "silver_trades"))
+    tables = Gold(spark, scratch_folder(spark))
+    tables.rebuild(name, read_table(spark, data_dir, "silver_trades"))
+    return tables.read(name)
 
 
 def _ready_for_marts(trades: DataFrame) -> Lakehouse:
     """A new lakehouse with the two Gold tables that the marts are built on."""
     lake = Lakehouse.in_scratch(trades.sparkSession)
-    lake.gold.refresh(trades, (REVENUE, METRICS))
+    lake.gold.refresh(trades, with_top=False)
     return lake
 
 

@@ -21,8 +21,8 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default INT96, this encoding has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The JVM never compiles a longer method, and a filter on many key ranges would make one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A task usually writes one or two dates, which needs no sort if it may keep a few files open.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A pipeline repeats a few hundred query stages in every cycle. Keep their code, and share it among streams.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -1,0 +1,46 @@
+"""What a compaction rewrites, and how it arranges those rows into files."""
+
+import math
+from collections import Counter
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from tickstrata.sources.commits import Layout, Part
+from tickstrata.sources.snapshot import Day, Snapshot, is_on_dates
+
+
+def plan_compaction(snapshot: Snapshot, target_file_bytes: int) -> tuple[list[Part], DataFrame] | None:
+    """The base parts to retire and the rows to write for them and the changes, or None if all is in shape.
+
+    Only the dates that changed or have small files are rewritten.
+    """
+    commit, sizes = snapshot.commit, Counter(snapshot.change_bytes_by_date())
+    stale = [p for p in commit.base if snapshot.date_of(p) in sizes or _is_fragmented(p, target_file_bytes)]
+    if not stale and not commit.changes:
+        return None
+    for part in stale:
+        sizes[snapshot.date_of(part)] += part.size
+    return stale, _arranged(snapshot.overlay(stale, commit.changes), commit.layout, sizes, target_file_bytes)
+
+
+def _is_fragmented(part: Part, target_file_bytes: int) -> bool:
+    """Whether the part's files, but for one, hold less than half the target size on average."""
+    return 2 * part.size < (part.files - 1) * target_file_bytes
+
+
+def _arranged(rows: DataFrame, layout: Layout, sizes: Mapping[Day, int], target_file_bytes: int) -> DataFrame:
+    """Rows sorted by key: a small date in one file, and a large one in as many key ranges as it can fill."""
+    large = [day for day, size in sizes.items() if size > target_file_bytes]
+    files = math.ceil(sum(sizes[day] for day in large) / target_file_bytes)
+    date, keys = layout.date_column, layout.keys
+    if date is None:
+        if not keys:
+            return rows.repartition(max(files, 1))
+        return (rows.repartitionByRange(files, *keys) if large else rows.repartition(1)).sortWithinPartitions(*keys)
+
+    is_large = is_on_dates(date, large)
+    arranged = rows.where(~is_large).repartition(date)
+    if large:
+        arranged = arranged.union(rows.where(is_large).repartitionByRange(files, date, *keys))
+    return arranged.sortWithinPartitions(date, *keys)

@@ -35,7 +35,7 @@ class Folder:
     def count(self, pattern: str) -> int:
         return len(self._system.globStatus(self._at(pattern)) or [])
 
-    def size(self, name: str) -> int:
+    def size(self, name: str = "") -> int:
         """Bytes stored at or below a name."""
         return self._system.getContentSummary(self._at(name)).getLength()
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, StructType, TimestampType
 from tickstrata.operators.keyed import greatest_per_key, join_on
 from tickstrata.schemas import LONG, TEXT, struct, widen
 from tickstrata.session import small_frame
-from tickstrata.sources.commits import Commit, Part
+from tickstrata.sources.commits import Commit, Part, size_of
 from tickstrata.sources.files import Folder
 from tickstrata.sources.key_index import files_holding
 
@@ -22,6 +22,14 @@ BASE, CHANGES = "base", "changes"
 DELETED, WRITE_NAME, BATCH = "_deleted", "_write", "_batch"
 _CHANGE_COLUMNS = struct(**{DELETED: BooleanType(), WRITE_NAME: TEXT, BATCH: LONG})
 
+# The date of a folder. None stands for rows without one, and for all rows of a table that isn't divided.
+Day = date | None
+
+
+def is_on_dates(column: str, dates: Collection[Day]) -> Column:
+    """Whether a column holds one of the dates. The answer is never null."""
+    return F.when(F.isnull(column), None in dates).otherwise(F.col(column).isin([day for day in dates if day]))
+
 
 class Snapshot:
     """The rows of a table as one commit left them."""
@@ -36,15 +44,14 @@ class Snapshot:
         base, changes = self.commit.base, self.commit.changes
         if not changes or not any(part.index for part in base):
             return self.overlay(base, changes)
-        joined = self._parts_holding(self._scan_changes(changes))
-        untouched = [part for part in base if part not in joined]
+        holding = self._paths_holding(self._scan_changes(changes), base)
+        joined, untouched = [part for part in base if holding[part]], [part for part in base if not holding[part]]
         return self.overlay(joined, changes).union(self.overlay(untouched, ()))
 
-    def on_dates(self, dates: Collection[date | None]) -> DataFrame:
+    def on_dates(self, dates: Collection[Day]) -> DataFrame:
         """The rows of some dates, without listing the folders of any other."""
-        column = F.col(self.commit.layout.date_column)
-        wanted = column.isin([day for day in dates if day is not None]) | (column.isNull() & F.lit(None in dates))
-        return self.overlay(self._parts_on(dates), self.commit.changes).where(wanted)
+        base = [part for part in self.commit.base if self.date_of(part) in dates]
+        return self.overlay(base, self.commit.changes).where(is_on_dates(self.commit.layout.date_column, dates))
 
     def since(self, oldest: int) -> DataFrame | None:
         """The rows whose clock is at least ``oldest`` ticks, or None if no folder can hold any."""
@@ -70,16 +77,20 @@ class Snapshot:
             return live
         return join_on(self._scan_base(base), written.select(*self._keys), self._keys, "anti").union(live)
 
-    def changed_base(self) -> list[Part]:
-        """The base folders that the changes add rows to or replace rows in."""
-        base, changes, date_column = self.commit.base, self.commit.changes, self.commit.layout.date_column
-        if not base or not changes:
-            return []
-        if date_column is None:
-            return list(base)
+    def date_of(self, part: Part) -> Day:
+        """The date that a base part holds."""
+        return date.fromisoformat(part.partition) if self.commit.layout.date_column and part.partition else None
+
+    def change_bytes_by_date(self) -> dict[Day, int]:
+        """About how many bytes the changes add to each date that they add rows to or replace rows in."""
+        base, changes, column = self.commit.base, self.commit.changes, self.commit.layout.date_column
+        if not changes or column is None:
+            return {None: size_of(changes)} if changes else {}
         written = self._scan_changes(changes)
-        dates = self._lookup(written, base, ()).select(date_column).union(written.select(date_column))
-        return self._parts_on([row[0] for row in dates.distinct().collect()])
+        touched = written.select(column, F.lit(1)).union(self._lookup(written, base, ()).select(column, F.lit(0)))
+        added = dict(touched.groupBy(column).sum().collect())
+        bytes_per_row = size_of(changes) / sum(added.values())
+        return {day: round(rows * bytes_per_row) for day, rows in added.items()}
 
     def _lookup(self, wanted: DataFrame, base: Sequence[Part], changes: Sequence[Part]) -> DataFrame:
         keys = wanted.select(*self._keys).distinct()
@@ -101,13 +112,6 @@ class Snapshot:
             hits[file[file.rindex(f"{BASE}/{WRITE_NAME}=") : file.rindex("/")]].append(file)
         return {part: hits[part.folder] if part.index else [self._folder / part.folder] for part in base}
 
-    def _parts_holding(self, wanted: DataFrame) -> list[Part]:
-        return [part for part, paths in self._paths_holding(wanted, self.commit.base).items() if paths]
-
-    def _parts_on(self, dates: Collection[date | None]) -> list[Part]:
-        names = {day and day.isoformat() for day in dates}
-        return [part for part in self.commit.base if part.partition in names]
-
     def _recent_parts(self, oldest: int) -> tuple[Sequence[Part], Sequence[Part]]:
         def is_old(part: Part) -> bool:
             return part.newest is None or part.newest < oldest

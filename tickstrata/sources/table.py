@@ -20,6 +20,7 @@ from tickstrata.operators.keyed import join_on
 from tickstrata.schemas import widen
 from tickstrata.session import small_frame
 from tickstrata.sources.commits import COMPACT, MERGE, WRITE, Commit, CommitLog, Layout, Part, size_of
+from tickstrata.sources.compaction import plan_compaction
 from tickstrata.sources.files import Folder
 from tickstrata.sources.key_index import indexed_key, write_index
 from tickstrata.sources.snapshot import BASE, BATCH, CHANGES, DELETED, WRITE_NAME, Snapshot
@@ -113,17 +114,12 @@ class Table:
         return head
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> Commit:
-        """Fold the changes into the base and combine small files. The rows stay the same.
-
-        Only the dates that changed or have small files are rewritten, sorted by key.
-        """
+        """Fold the changes into the base and combine small files. The rows stay the same."""
         snapshot = self.snapshot()
-        head, changed = snapshot.commit, snapshot.changed_base()
-        stale = [part for part in head.base if part in changed or _is_fragmented(part, target_file_bytes)]
-        if not stale and not head.changes:
+        head, plan = snapshot.commit, plan_compaction(snapshot, target_file_bytes)
+        if plan is None:
             return head
-        files = size_of([*stale, *head.changes]) // target_file_bytes + 1
-        rows = _clustered(snapshot.overlay(stale, head.changes), head.layout, files)
+        stale, rows = plan
         base = tuple(part for part in head.base if part not in stale) + self._write_base(rows, head, head.layout)
 
         def fold(parent: Commit) -> Commit:
@@ -197,19 +193,3 @@ class Table:
 def _new_write(head: Commit) -> str:
     """A folder name that no other write has and that sorts after those of earlier versions."""
     return f"{WRITE_NAME}=v{head.version + 1:012d}-{uuid.uuid4().hex}"
-
-
-def _is_fragmented(part: Part, target_file_bytes: int) -> bool:
-    """Whether the part's files, but for one, hold less than half the target size on average."""
-    return 2 * part.size < (part.files - 1) * target_file_bytes
-
-
-def _clustered(rows: DataFrame, layout: Layout, files: int) -> DataFrame:
-    """Rows arranged for about that many files of equal size, each a sorted stretch of one date's keys."""
-    dates = [layout.date_column] if layout.date_column else []
-    order = [*dates, *layout.keys]
-    if not order:
-        return rows.repartition(files)
-    if files > 1:
-        return rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
-    return (rows.repartition(*dates) if dates else rows.repartition(1)).sortWithinPartitions(*order)

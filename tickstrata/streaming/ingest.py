@@ -74,7 +74,7 @@ def start_silver(
         if tape is not None:
             tape.extend(table)
 
-    upserted = [table] if gold is None else [table, gold.tables[REVENUE], gold.minute_totals]
+    upserted = [table] if gold is None else [table, gold.tables[REVENUE]]
     return runner.start_batches(trades, merge, upserted, checkpoint, interval)
 
 
