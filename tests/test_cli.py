@@ -115,6 +115,12 @@ def test_gold_without_silver_succeeds_and_writes_nothing(site):
     assert not (site.root / "gold").exists()
 
 
+@pytest.mark.parametrize("arguments", [("silver", "--once"), ("read", "silver"), ("compact", "platinum")])
+def test_a_missing_table_is_reported_without_a_traceback(site, caplog, arguments):
+    assert site.run(*arguments) == 2
+    assert "there is no" in caplog.text
+
+
 def test_paths_can_come_from_the_environment(site, monkeypatch):
     monkeypatch.setenv("TICKSTRATA_SILVER_PATH", f"{site.root}/elsewhere")
     site.ingest()

@@ -8,9 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_frames, assert_same_rows, tuples
+from tickstrata.errors import ConcurrentWriteError, MissingTableError
 from tickstrata.session import small_frame
 from tickstrata.sources import table as table_module
-from tickstrata.sources.commits import CommitLog, ConcurrentWriteError, Layout
+from tickstrata.sources.commits import CommitLog, Layout
 from tickstrata.sources.table import Table
 
 COLUMNS = "id long, value string, day date, clock long"
@@ -86,7 +87,7 @@ def test_an_upsert_neither_reads_nor_rewrites_the_base(table, rows, tmp_path):
 
 def test_no_rows_make_no_commit(table, rows):
     assert table.upsert(rows()).version == -1
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(MissingTableError):
         table.read()
 
 
@@ -96,7 +97,7 @@ def test_batches_are_committed_in_numeric_order(table, rows):
 
     assert tuples(table.history(), "version", "batch_id") == [(2, 10), (1, 9), (0, -1)]
     assert [tuples(table.read(version), "value") for version in (1, 2)] == [[("batch 9",)], [("batch 10",)]]
-    with pytest.raises(LookupError):
+    with pytest.raises(MissingTableError):
         table.read(3)
 
 

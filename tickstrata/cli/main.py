@@ -11,22 +11,29 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tickstrata.cli import jobs, reports
+from tickstrata.errors import MissingTableError
 from tickstrata.lakehouse import AREAS, Lakehouse
 from tickstrata.layers import silver
 from tickstrata.session import session_builder
 from tickstrata.sources.topic import KafkaTopic
 
+log = logging.getLogger("tickstrata")
+
 _KEYS = {"trade_id": silver.TRADE_KEY, "symbol_and_trade_id": silver.SYMBOL_KEY}
 _PRECEDENCES = {"log_time": silver.BY_LOG_TIME, "ingestion": silver.BY_INGESTION}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return the exit status, which is 1 if a mart run failed its checks."""
+    """Run one command and return the exit status: 1 if a mart run failed its checks, 2 if a table is missing."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tickstrata").setLevel(logging.INFO)
+    log.setLevel(logging.INFO)
     spark = spark or session_builder(f"tickstrata {options.command}").getOrCreate()
-    return options.run(_lakehouse(spark, options), options) or 0
+    try:
+        return options.run(_lakehouse(spark, options), options) or 0
+    except MissingTableError as error:
+        log.error(error)
+        return 2
 
 
 def build_parser() -> ArgumentParser:

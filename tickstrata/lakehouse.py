@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tickstrata.errors import MissingTableError
 from tickstrata.layers import silver, staging
 from tickstrata.layers.bronze import Bronze
 from tickstrata.layers.gold import Gold
@@ -67,7 +68,7 @@ class Lakehouse:
         if folder and area in self.paths:
             return Table(self.spark, f"{self.paths[area]}/{folder}")
         if name not in self.tables:
-            raise LookupError(f"there is no table {name}; choose from {', '.join(self.tables)}")
+            raise MissingTableError(f"there is no table {name}; choose from {', '.join(self.tables)}")
         return self.tables[name]
 
     def checkpoint(self, job: str) -> str:

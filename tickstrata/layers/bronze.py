@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickstrata.errors import MissingTableError
 from tickstrata.functions.naming import named
 from tickstrata.functions.time import utc_date
 from tickstrata.functions.wire import with_message
@@ -56,7 +57,7 @@ class Bronze:
         """All columns that any job has written, with the partition column last, where Spark reads it."""
         schemas = self._schemas()
         if not schemas:
-            raise FileNotFoundError(f"there is no Bronze table at {self.path}")
+            raise MissingTableError(f"there is no Bronze table at {self.path}")
         return StructType(sorted(widen(*schemas), key=lambda field: field.name == "ingest_date"))
 
     def read(self) -> DataFrame:

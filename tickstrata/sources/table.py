@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickstrata.errors import MissingTableError
 from tickstrata.functions.naming import named
 from tickstrata.functions.time import ticks
 from tickstrata.operators.keyed import join_on
@@ -71,7 +72,7 @@ class Table:
         """A version to read from, by default the newest."""
         commit = self.head() if version is None else self._log.at(version)
         if commit.version < 0:
-            raise FileNotFoundError(f"there is no table at {self.path}")
+            raise MissingTableError(f"there is no table at {self.path}")
         return Snapshot(self._folder, commit)
 
     def read(self, version: int | None = None) -> DataFrame:

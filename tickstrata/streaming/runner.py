@@ -12,7 +12,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickstrata.sources.commits import ConcurrentWriteError, size_of
+from tickstrata.errors import ConcurrentWriteError
+from tickstrata.sources.commits import size_of
 from tickstrata.sources.table import Table
 
 ONCE = None
