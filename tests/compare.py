@@ -40,11 +40,11 @@ def _same(actual, expected) -> bool:
     return actual == expected
 
 
-def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
+def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], what: str = "rows") -> None:
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
+    assert len(actual) == len(expected), f"{len(actual)} {what}, expected {len(expected)}"
     different = [(a, e) for a, e in zip(actual, expected, strict=True) if len(a) != len(e) or not all(map(_same, a, e))]
-    assert not different, f"{len(different)} rows differ, first: {different[0]}"
+    assert not different, f"{len(different)} {what} differ, first: {different[0]}"
 
 
 def _plain_rows(table: pa.Table) -> list[tuple]:
@@ -60,4 +60,4 @@ def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
 def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
     expected = duck(data_dir).sql(statement).to_arrow_table()
     assert actual.columns == expected.column_names
-    assert_same_rows(_plain_rows(actual.toArrow()), _plain_rows(expected))
+    assert_same_rows(_plain_rows(actual.toArrow()), _plain_rows(expected), f"rows from {data_dir}")

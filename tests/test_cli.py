@@ -81,6 +81,7 @@ def test_jobs_run_one_by_one_and_reports_show_their_work(site, capsys):
         ("expired", "silver", "--keep=1"): "/changes/",
         ("sql", "SELECT sum(hourly_notional_volume) FROM mart_hourly_volume"): "87.0",
         ("backfill",): "kept",
+        ("plans",): "a sign of automated orders",
     }
     for arguments, expected in reports.items():
         capsys.readouterr()

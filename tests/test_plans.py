@@ -2,11 +2,13 @@
 
 import json
 import sys
+from functools import partial
 
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, duck, records, tuples
 from tickstrata.plans import catalog, common_sql, gold, ingest
+from tickstrata.session import concurrently
 
 PLANS = catalog()
 SQL = {name: getattr(sys.modules[plan.__module__], f"{name.upper()}_SQL", None) for name, plan in PLANS.items()}
@@ -14,14 +16,15 @@ SQL = {name: getattr(sys.modules[plan.__module__], f"{name.upper()}_SQL", None)
 
 @pytest.fixture(params=["recorded", "awkward", "empty"])
 def data_dir(request) -> str:
-    if request.param == "awkward":
-        request.getfixturevalue("small_slices")
     return request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.mark.parametrize("name", [name for name in PLANS if SQL[name]])
-def test_plan_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(PLANS[name](spark, data_dir), SQL[name], data_dir)
+def test_plan_matches_its_sql(spark, recorded_dir, awkward_dir, empty_dir, small_slices, name):
+    def compare(folder: str) -> None:
+        assert_matches_sql(PLANS[name](spark, folder), SQL[name], folder)
+
+    concurrently(spark, *(partial(compare, folder) for folder in (recorded_dir, awkward_dir, empty_dir)))
 
 
 @pytest.mark.parametrize("name", [name for name in PLANS if not SQL[name] and name != "compact_tables"])

@@ -42,8 +42,9 @@ def declare(add_command: AddCommand) -> None:
 
     add("sql", sql).add_argument("statement")
 
+    add_command("plans", list_plans)
     command = add("plan", plan)
-    command.add_argument("name", choices=catalog(), metavar="NAME", help="one of: %(choices)s")
+    command.add_argument("name", choices=catalog(), metavar="NAME", help="see the command 'plans'")
     command.add_argument("data_dir", help="the folder of recorded tables")
 
 
@@ -104,6 +105,12 @@ def sql(lake: Lakehouse, options: Namespace) -> None:
     _present(lake.spark.sql(options.statement), options)
 
 
+def list_plans(lake: Lakehouse, options: Namespace) -> None:
+    """List the audits, analyses and drills that the command 'plan' can run."""
+    for name, function in catalog().items():
+        print(f"{name:<28} {function.__doc__.splitlines()[0]}")
+
+
 def plan(lake: Lakehouse, options: Namespace) -> None:
     """Run an audit, analysis or drill over a folder of recorded tables."""
     _present(catalog()[options.name](lake.spark, options.data_dir), options)

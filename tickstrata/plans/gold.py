@@ -55,7 +55,10 @@ GOLD_TOP_TRADES_SQL = sql.top_trades("silver_trades")
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the three Gold tables from all of Silver, and sum up what each then holds."""
+    """Gold job: replace the three Gold tables from all of Silver, and sum up what each then holds.
+
+    The two tables of totals each cover every trade once, so their trade counts and values must agree.
+    """
     return gold_reports.table_summary(_refreshed(spark, data_dir))
 
 

@@ -22,7 +22,11 @@ log = logging.getLogger(__name__)
 
 
 def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed's trade events into a topic, and list the messages that it then holds."""
+    """Publisher job: stream the feed's trade events into a topic, and list the messages that it then holds.
+
+    Heartbeats, book updates and junk are skipped. Messages keep their text, so fields that nothing reads yet still
+    reach Bronze.
+    """
     lake = Lakehouse.in_scratch(spark)
     lake.start_publisher(stream_table(spark, data_dir, "feed_frames"), ONCE).awaitTermination()
     return with_message(lake.topic.read(spark), "payload", ANY_ENTRY).selectExpr(
@@ -39,7 +43,7 @@ FROM {sql.FRAMES} WHERE {sql.IS_TRADE_EVENT}"""
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the frames that the publisher skips, each with its reason."""
+    """Quarantine the frames that the publisher skips, each with its reason, so that a changed feed gets noticed."""
     rejects = feed.rejected_frames(read_table(spark, data_dir, "feed_frames"))
     return Lakehouse.in_scratch(spark).quarantine("feed", rejects)
 
@@ -53,7 +57,7 @@ FROM {sql.FRAMES} WHERE ({sql.IS_TRADE_EVENT}) IS NOT TRUE"""
 
 
 def topic_peek(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List symbol, price and quantity of every trade in the topic, and log how many there are."""
+    """Verify what was published: list symbol, price and quantity of every trade in the topic, and log the count."""
     records = read_table(spark, data_dir, "topic_records")
     trades, seen = materialize_measured(feed.peek_trades(records), F.count("*"))
     log.info("the topic holds %d trades", seen)
@@ -72,7 +76,10 @@ def silver_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into Bronze, which keeps each raw message beside its parsed envelope."""
+    """Bronze job: stream the topic into an append-only table of raw messages beside their parsed envelopes.
+
+    Junk and repeats are kept, so every later layer can be rebuilt after the topic has expired.
+    """
     lake = Lakehouse.in_scratch(spark, topic=FolderTopic(table_path(data_dir, "topic_records")))
     lake.start_bronze(ONCE).awaitTermination()
     return lake.bronze.read().selectExpr("json_str", "kafka_ts", "channel", "type", "data")
@@ -144,7 +151,7 @@ def bronze_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last ten versions of Bronze, with its row count as of each."""
+    """The last ten appends to Bronze with its row count after each, to see whether ingestion is keeping up."""
     return bronze.append_history(read_table(spark, data_dir, "bronze_events"))
 
 

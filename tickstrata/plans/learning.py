@@ -25,12 +25,12 @@ def side_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def symbol_activity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster symbols by the hours of the day in which they trade."""
+    """Cluster symbols by the hours of the day in which they trade, to know when each is expected to be quiet."""
     return activity.activity_clusters(read_table(spark, data_dir, "silver_trades"))
 
 
 def anomalous_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every symbol's minutes against its normal volume, price range and buy/sell balance."""
+    """Score minutes against their symbol's normal volume, range and buy/sell balance, to spot faults or abuse."""
     return anomalies.score_minutes(read_table(spark, data_dir, "silver_trades"))
 
 

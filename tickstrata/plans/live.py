@@ -61,7 +61,10 @@ STREAM_TOP_TRADES_SQL = sql.top_trades(sql.BATCH_WINNERS)
 
 
 def stream_closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream Silver one ingestion day at a time, appending each minute once the two-minute watermark closes it."""
+    """Stream Silver one ingestion day at a time, appending each minute once the two-minute watermark closes it.
+
+    A written minute never changes, which suits consumers that cannot take corrections.
+    """
     trades = read_table(spark, data_dir, "silver_trades").select("symbol", "event_ts", "price", "qty", "ingested_at")
     days, folder = Replay(trades, period_number("ingested_at", DAY)), scratch_folder(spark)
     days.play(start_closed_minutes(days.stream, f"{folder}/minutes", f"{folder}/checkpoint", NO_PAUSE))

@@ -12,7 +12,7 @@ def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open, high, low, close and volume bars per symbol at minute, hour and day resolution."""
+    """Open, high, low, close and volume bars per symbol at minute, hour and day resolution, for charts."""
     return bars.candles(_trades(spark, data_dir))
 
 
@@ -54,7 +54,7 @@ GROUP BY ALL"""
 
 
 def minute_ema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fast and slow exponential moving averages of each symbol's minute closes."""
+    """Fast and slow exponential moving averages of each symbol's minute closes, whose gap shows its trend."""
     return bars.minute_ema(_trades(spark, data_dir))
 
 
@@ -73,7 +73,7 @@ SELECT * EXCLUDE i FROM smoothed"""
 
 
 def daily_risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Realized volatility and maximum drawdown per symbol and day."""
+    """Realized volatility and maximum drawdown per symbol and day, to compare how risky symbols were to hold."""
     return bars.daily_risk(_trades(spark, data_dir))
 
 
@@ -100,7 +100,10 @@ GROUP BY symbol, minute QUALIFY trade_count >= 10 AND 12 * trade_count > prior_c
 
 
 def rolling_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trade with its symbol's volume-weighted average price over the preceding five minutes."""
+    """Every trade beside its symbol's volume-weighted average price over the preceding five minutes.
+
+    That is the usual yardstick for whether a trade got a fair price.
+    """
     return benchmarks.rolling_vwap(_trades(spark, data_dir))
 
 
@@ -197,7 +200,7 @@ FROM ranked r LEFT JOIN ranked p ON p.symbol = r.symbol AND p.day = r.day - 1"""
 
 
 def top_trades_per_symbol_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest trades of each symbol on each day."""
+    """The ten largest trades of each symbol on each day, with how much of the day's value each one was."""
     return rankings.daily_top_trades(_trades(spark, data_dir))
 
 
@@ -213,12 +216,12 @@ def approx_notional_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_lots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quantities that each symbol trades unusually often."""
+    """The quantities that each symbol trades unusually often, a sign of automated orders."""
     return rankings.frequent_lots(_trades(spark, data_dir))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades priced more than a tenth away from their symbol's hourly median."""
+    """The trades priced over a tenth away from their symbol's hourly median, which distort averages and top lists."""
     return bad_prints.price_outliers(_trades(spark, data_dir))
 
 
@@ -250,7 +253,7 @@ FROM steps GROUP BY symbol, day"""
 
 
 def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation matrix of the symbols' hourly returns."""
+    """The correlation matrix of the symbols' hourly returns, to see which hedge or merely repeat each other."""
     return relations.return_correlations(_trades(spark, data_dir))
 
 
@@ -281,7 +284,7 @@ FROM reached GROUP BY symbol"""
 
 
 def asset_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every asset's worth in the main quote currency, through chains of traded symbols."""
+    """Every asset's worth in the main quote currency, through chains of traded symbols, so that notionals compare."""
     return relations.conversion_rates(_trades(spark, data_dir), read_table(spark, data_dir, "subscriptions"))
 
 

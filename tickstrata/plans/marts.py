@@ -114,7 +114,7 @@ GROUP BY ALL"""
 
 
 def model_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the tested models and run the nine declared tests on their rows."""
+    """Build the tested models and run the nine declared tests, so that bad rows are known before analysts ask."""
     subscriptions = {data_tests.SUBSCRIPTIONS: read_table(spark, data_dir, "subscriptions")}
     return data_tests.run_tests(_summary_models(spark, data_dir) | subscriptions)
 
@@ -148,7 +148,10 @@ SELECT *, failures = 0 AS passed FROM (VALUES
 
 
 def mart_refresh_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The steps of the scheduled mart run, once over all trades and once without those that offend a test."""
+    """The steps of the scheduled mart run, once over all trades and once without those that offend a test.
+
+    The second run tells whether setting the offenders aside would be enough to get the marts through.
+    """
     trades, subscriptions = read_table(spark, data_dir, "silver_trades"), read_table(spark, data_dir, "subscriptions")
     clean = data_tests.with_offence(trades, subscriptions).where("NOT offends").drop("offends")
     steps = []

@@ -39,7 +39,10 @@ def _merged_silver(spark: SparkSession, data_dir: str) -> Table:
 
 
 def silver_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream Bronze into an empty Silver table: typed, with the latest delivery of each trade."""
+    """Silver job: stream Bronze into a typed table that holds the latest delivery of each trade.
+
+    The feed repeats and corrects trades, so only this table can be summed without counting any twice.
+    """
     lake = Lakehouse.in_scratch(spark, precedence=silver.BY_INGESTION)
     trades = silver.flatten(stream_table(spark, data_dir, "bronze_events"))
     start_silver(trades, lake.silver, lake.checkpoint("silver"), ONCE, lake.precedence).awaitTermination()
@@ -186,7 +189,10 @@ FROM judged GROUP BY version, batch_id ORDER BY version DESC LIMIT 5"""
 
 
 def silver_as_of(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
-    """Merge the batches, then read Silver as of a version: by default, three before the newest."""
+    """Time travel: merge the batches, then read Silver as of a version, by default three before the newest.
+
+    That reproduces an earlier report, or shows the table as it was before a bad merge.
+    """
     table = _merged_silver(spark, data_dir)
     return table.read(max(table.head().version - 3, 0) if version is None else version).drop(_STAMP)
 
@@ -216,7 +222,7 @@ WHERE changed_columns IS DISTINCT FROM ''"""
 
 
 def silver_layout_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store Silver in a folder per event date, and sum up each date as read back from there."""
+    """Store Silver in a folder per event date, so that a day is read alone, and sum up each date from there."""
     return silver_reports.date_report(_stored_silver(spark, data_dir).read())
 
 
@@ -265,7 +271,7 @@ FROM silver_trades GROUP BY symbol"""
 
 
 def silver_latest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most recent trades in Silver."""
+    """The five most recent trades in Silver, as a quick sign of life."""
     return silver_reports.latest_trades(read_table(spark, data_dir, "silver_trades"))
 
 

@@ -5,6 +5,7 @@ work off what is available and then end.
 """
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from typing import Any
@@ -29,6 +30,8 @@ STREAM_ID, STREAM_BATCH = "stream_id", "stream_batch"
 
 Progress = dict[str, Any]
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start a writer that saves its progress in ``checkpoint`` and resumes from there."""
@@ -44,12 +47,13 @@ def small_state(spark: SparkSession) -> Iterator[None]:
     wasted on totals that are already aggregated before the shuffle.
     """
     setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(usual), math.ceil(spark.sparkContext.defaultParallelism / 4)))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+    with _SETTINGS_LOCK:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, min(int(usual), math.ceil(spark.sparkContext.defaultParallelism / 4)))
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)
 
 
 def start_batches(
