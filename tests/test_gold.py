@@ -8,6 +8,7 @@ from tickstrata import schemas
 from tickstrata.lakehouse import Lakehouse
 from tickstrata.layers import gold, gold_updates, silver
 from tickstrata.layers.gold import METRICS, REVENUE, TOP
+from tickstrata.sources import table
 
 FULL_RECOMPUTE = {REVENUE: gold.minute_totals, METRICS: gold.symbol_metrics, TOP: gold.top_trades}
 
@@ -84,6 +85,18 @@ def test_an_update_writes_only_the_groups_that_changed_and_a_second_nothing(lake
     assert revenue.read().count() == 9
 
 
+def test_late_and_repeated_trades_need_no_other_trades_of_their_minute(lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(table, "INDEX_MIN_BYTES", 0)
+    revenue, far_off_id = lake.gold.tables[REVENUE], 1 << 40
+    lake.silver.replace(silver_frame(lake.spark, [trade(1, 0), trade(far_off_id, DAY_SECONDS)]))
+    gold_updates.update_minutes(lake.silver, revenue)
+    next(tmp_path.glob(f"silver/base/*/event_date={at(0).date()}")).rename(tmp_path / "out of reach")
+
+    merge(lake, trade(2 * far_off_id, 30), trade(far_off_id, DAY_SECONDS))
+    gold_updates.update_minutes(lake.silver, revenue)
+    assert tuples(revenue.merged_rows([revenue.head()]), "minute", "trade_count") == [(at(0), 2)]
+
+
 @pytest.mark.parametrize("corrected_qty", [0.5, None])
 def test_a_trade_corrected_downwards_gives_its_place_to_an_unlisted_one(lake, corrected_qty):
     top = lake.gold.tables[TOP]

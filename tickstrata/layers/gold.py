@@ -29,9 +29,14 @@ _TOTALS = {
 }
 
 
-def minute_totals(trades: DataFrame) -> DataFrame:
+def minute_totals(trades: DataFrame, **further: str) -> DataFrame:
     """Sums and counts per symbol and UTC minute. Null symbols and null minutes are groups like any other."""
-    return trades.groupBy("symbol", floor_time("event_ts", MINUTE).alias("minute")).agg(*named(**_TOTALS))
+    return trades.groupBy("symbol", floor_time("event_ts", MINUTE).alias("minute")).agg(*named(**_TOTALS, **further))
+
+
+def added_up(totals: DataFrame, *keys: str) -> DataFrame:
+    """Rows of ``minute_totals`` summed per key."""
+    return totals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _TOTALS))
 
 
 def symbol_metrics(trades: DataFrame) -> DataFrame:
@@ -41,7 +46,7 @@ def symbol_metrics(trades: DataFrame) -> DataFrame:
 
 def symbol_metrics_from_minutes(minutes: DataFrame) -> DataFrame:
     """The same as ``symbol_metrics``, rolled up from ``minute_totals``."""
-    return _with_ratios(minutes.groupBy("symbol").agg(*(F.sum(name).alias(name) for name in _TOTALS)))
+    return _with_ratios(added_up(minutes, "symbol"))
 
 
 def _with_ratios(totals: DataFrame) -> DataFrame:

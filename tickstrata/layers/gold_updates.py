@@ -4,7 +4,7 @@ A Gold table notes the Silver version it reflects in the same commit as its rows
 repeated, or skipped by a crash and caught up later, and always ends equal to a full recompute.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickstrata.functions.time import MINUTE, floor_time, utc_date
 from tickstrata.layers import gold
 from tickstrata.layers.gold import GOLD_TABLES, METRICS, MINUTE_KEY, REVENUE, TOP, Gold
+from tickstrata.layers.silver import TRADE_VALUES
 from tickstrata.operators.keyed import join_on
 from tickstrata.session import cached, concurrently
 from tickstrata.sources.commits import WRITE, Commit
@@ -37,9 +38,9 @@ def update(silver: Table, target: Gold, names: Collection[str] = GOLD_TABLES) ->
     concurrently(silver.spark, update_totals, update_top)
 
 
-def _pending(source: Table, target: Table) -> tuple[list[Commit], bool]:
+def _pending(source: Table, target: Commit) -> tuple[list[Commit], bool]:
     """The source's commits that the target doesn't reflect yet, and whether it must be rebuilt from scratch."""
-    reflected = target.head().properties.get(SOURCE_VERSION)
+    reflected = target.properties.get(SOURCE_VERSION)
     if reflected is None:
         return source.last_commits(1), True
     commits = source.commits(after=reflected)
@@ -49,35 +50,46 @@ def _pending(source: Table, target: Table) -> tuple[list[Commit], bool]:
 def update_minutes(silver: Table, target: Table) -> None:
     """Update the totals per symbol and minute.
 
-    The groups that merged trades entered or left are summed again from their trades, and those left empty are
-    deleted. Subtracting old values instead would let rounding errors pile up. Only the dates of those groups
-    are read, so Silver's ``event_date`` must be that of ``event_ts``, as every merge sets it.
+    New trades, however late, are added to the stored totals, and plain repeats change nothing. Only a group that
+    a correction took a trade from is summed again from Silver, since subtracting a far-off value would leave
+    its rounding error behind.
     """
-    commits, rebuild = _pending(silver, target)
+    head = target.head()
+    commits, rebuild = _pending(silver, head)
     if not commits:
         return
     current, progress = silver.snapshot(commits[-1].version), {SOURCE_VERSION: commits[-1].version}
     if rebuild:
         target.replace(gold.stamped(gold.minute_totals(current.rows())), progress)
         return
-    entered = silver.merged_rows(commits)
-    left = silver.snapshot(commits[0].version - 1).lookup(entered)
-    moved = entered.select("symbol", "event_ts").union(left.select("symbol", "event_ts"))
-    with cached(_with_minute(moved).drop("event_ts").distinct()) as groups:
-        totals = join_on(groups, gold.minute_totals(_trades_in(current, groups)), MINUTE_KEY, "left")
+    with cached(gold.minute_totals(_moves(silver, commits), has_lost="bool_or(direction < 0)")) as touched:
+        gains = touched.where("NOT has_lost").drop("has_lost")
+        stored = target.snapshot(head.version).lookup(gains).select(*gains.columns)
+        grown = gold.added_up(gains.union(stored), *MINUTE_KEY)
+        totals = grown.unionByName(_summed_again(current, touched.where("has_lost").select(*MINUTE_KEY)))
         target.upsert(gold.stamped(totals).withColumn(DELETED, F.isnull("trade_count")), progress)
 
 
-def _with_minute(trades: DataFrame) -> DataFrame:
-    return trades.withColumn("minute", floor_time("event_ts", MINUTE))
+def _moves(silver: Table, commits: Sequence[Commit]) -> DataFrame:
+    """The trade values that the commits added, with ``direction`` 1, and those that they replaced, with -1."""
+    columns = list(dict.fromkeys([*commits[-1].layout.keys, *TRADE_VALUES]))
+    entered = silver.merged_rows(commits)
+    left = silver.snapshot(commits[0].version - 1).lookup(entered)
+    moves = entered.selectExpr(*columns, "1 AS direction").union(left.selectExpr(*columns, "-1"))
+    return moves.groupBy(*columns).agg(F.sum("direction").alias("direction")).where("direction != 0")
+
 
+def _summed_again(silver: Snapshot, groups: DataFrame) -> DataFrame:
+    """The totals of some groups from their trades, null for a group that has none left.
 
-def _trades_in(silver: Snapshot, groups: DataFrame) -> DataFrame:
-    """The trades of cached groups. Listing their dates fills the cache, so Spark plans the join by its real size."""
+    Only the groups' dates are read, so Silver's ``event_date`` must be that of ``event_ts``, as every merge sets it.
+    """
+    # Inside a struct, the null date is collected too.
     dates, earliest = groups.select(F.collect_set(F.struct(utc_date("minute"))), F.min(F.unix_micros("minute"))).first()
     is_recent = F.isnull("event_ts") | (F.col("event_ts") >= F.timestamp_micros(F.lit(earliest or 0)))
     trades = silver.on_dates([day for (day,) in dates]).where(is_recent)
-    return join_on(_with_minute(trades), groups, MINUTE_KEY, "semi").drop("minute")
+    members = join_on(trades.withColumn("minute", floor_time("event_ts", MINUTE)), groups, MINUTE_KEY, "semi")
+    return join_on(groups, gold.minute_totals(members), MINUTE_KEY, "left")
 
 
 def update_symbol_metrics(minutes: Table, target: Table) -> None:
@@ -85,7 +97,7 @@ def update_symbol_metrics(minutes: Table, target: Table) -> None:
 
     A correction thus costs a new sum over one minute's trades, not over all trades of its symbol.
     """
-    commits, _ = _pending(minutes, target)
+    commits, _ = _pending(minutes, target.head())
     if commits:
         metrics = gold.symbol_metrics_from_minutes(minutes.read(commits[-1].version))
         target.replace(gold.stamped(metrics), {SOURCE_VERSION: commits[-1].version})
@@ -97,7 +109,7 @@ def update_top_trades(silver: Table, target: Table, n: int = gold.TOP_COUNT) ->
     The old list and the merged trades normally decide the new list. All of Silver is read only when a listed
     trade was corrected downwards, because any unlisted trade may then take its place.
     """
-    commits, rebuild = _pending(silver, target)
+    commits, rebuild = _pending(silver, target.head())
     if not commits:
         return
     version, keys = commits[-1].version, commits[-1].layout.keys
