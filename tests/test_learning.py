@@ -63,6 +63,15 @@ def test_the_forecast_also_beats_the_previous_hour_when_the_feed_stops_early(rec
     assert errors.model_error < errors.baseline_error
 
 
+def test_a_model_that_the_last_day_proves_wrong_is_not_used(spark):
+    def busy_symbol(hour: int) -> str:
+        return "AB"[hour % 2] if hour < 48 else "B"
+
+    trades = [trade(0, 3600 * hour, symbol=busy_symbol(hour)) for hour in range(72) for _ in range(9)]
+    forecasts = tuples(forecast.forecast_last_day(silver_frame(spark, trades)), "predicted_count", "actual_count")
+    assert len(forecasts) == 48 and all(predicted == actual for predicted, actual in forecasts)
+
+
 @pytest.mark.parametrize("first_trade", [-1, -3601, -7201])
 def test_a_forecast_from_hardly_any_history_is_still_a_count(spark, first_trade):
     forecasts = forecast.forecast_last_day(silver_frame(spark, [trade(1, first_trade), trade(2, 7200)]))

@@ -1,5 +1,7 @@
 """Forecast each symbol's number of trades one hour ahead."""
 
+import math
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,13 +39,10 @@ def forecast_last_day(trades: DataFrame) -> DataFrame:
     hours = _scaled_to_market(hours)
 
     change = _fit(hours.where(is_training)) if can_learn else F.lit(0.0)
-    return hours.where(~is_training).select(
-        "symbol",
-        F.timestamp_micros(F.col("number") * micros(HOUR)).alias("hour"),
-        "actual_count",
-        "previous_count",
-        F.greatest((1 + F.col("previous_count")) * F.exp(change) - 1, F.lit(0.0)).alias("predicted_count"),
-    )
+    predicted = F.greatest((1 + F.col("previous_count")) * F.exp(change) - 1, F.lit(0.0))
+    forecasts = _with_fallback(hours.where(~is_training).withColumn("predicted_count", predicted))
+    hour = F.timestamp_micros(F.col("number") * micros(HOUR)).alias("hour")
+    return forecasts.select("symbol", hour, "actual_count", "previous_count", "predicted_count")
 
 
 def _hour_grid(counts: DataFrame, test_start: int) -> DataFrame:
@@ -89,9 +88,23 @@ def _fit(training: DataFrame) -> Column:
     return linear_score(features, model.coefficients.toArray(), model.intercept)
 
 
+def _with_fallback(day: DataFrame) -> DataFrame:
+    """Repeat the previous hour's count unless the model has done better than that over the day's earlier hours.
+
+    That limits the harm on a day unlike any that the model was trained on.
+    """
+    gain = F.round(F.sum(_squared_error("previous_count") - _squared_error("predicted_count")), 6)
+    gains = dict(day.groupBy("number").agg(gain).collect())
+    trusted = [hour for hour in gains if math.fsum(gains[earlier] for earlier in gains if earlier < hour) > 0]
+    chosen = F.when(F.col("number").isin(trusted), F.col("predicted_count")).otherwise(F.col("previous_count"))
+    return day.withColumn("predicted_count", chosen)
+
+
+def _squared_error(forecast: str) -> Column:
+    return F.pow(F.log1p(forecast) - F.log1p("actual_count"), 2)
+
+
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """The mean squared error of log counts, for the model and for repeating the previous hour."""
-    return forecasts.selectExpr(
-        "avg(pow(log1p(predicted_count) - log1p(actual_count), 2)) AS model_error",
-        "avg(pow(log1p(previous_count) - log1p(actual_count), 2)) AS baseline_error",
-    )
+    model, baseline = _squared_error("predicted_count"), _squared_error("previous_count")
+    return forecasts.select(named(model_error=F.avg(model), baseline_error=F.avg(baseline)))
