@@ -12,10 +12,10 @@ from pyspark.sql.types import StructType
 
 from tests.rows import DAY_SECONDS, at, entry, message, trade
 from tickstrata import schemas
-from tickstrata.sources import recorded
+from tickstrata.plans import inputs
 
 _EVOLVED = StructType([field for field in schemas.TRADE if field.name != "ord_type"]).add("fee", schemas.DOUBLE)
-_SCHEMAS = recorded.SCHEMAS | {"evolved_trades": _EVOLVED}
+_SCHEMAS = inputs.SCHEMAS | {"evolved_trades": _EVOLVED}
 
 _SUBSCRIBED = ["AAA/USD", "BBB/USD", "CCC/BBB", "CCC/DDD", "EEE/FFF", "IDLE/USD"]
 _SYMBOLS = [*_SUBSCRIBED[:-1], "aaa/usd", " AAA/USD", "", 'Q"Q/USD', "É/USD", "É/USD", "\U0001f600/USD", None]

@@ -10,7 +10,7 @@ from tests.rows import entry, feed_frames, message
 from tickstrata import schemas
 from tickstrata.cli.main import build_parser, main
 from tickstrata.lakehouse import Lakehouse
-from tickstrata.sources.table import Table
+from tickstrata.tables.table import Table
 
 
 class Deployment:
@@ -81,6 +81,10 @@ def test_jobs_run_one_by_one_and_reports_show_their_work(site, capsys):
         ("expired", "silver", "--keep=1"): "/changes/",
         ("sql", "SELECT sum(hourly_notional_volume) FROM mart_hourly_volume"): "87.0",
         ("backfill",): "kept",
+        ("plan", "candles"): "77.0",
+        ("plan", "symbol_freshness"): "AAA/USD",
+        ("plan", "topic_to_silver_stream"): "77.0",
+        ("plan", "stream_symbol_metrics"): "87.0",
         ("plans",): "a sign of automated orders",
     }
     for arguments, expected in reports.items():
@@ -111,6 +115,12 @@ def test_late_trades_can_be_dropped(site):
     assert site.stored("silver", "trade_id") == [(1,), (2,), (4,)]
 
 
+def test_silver_can_be_limited_to_subscribed_symbols(site):
+    site.send(message(entry(3, symbol="aaa/usd")))
+    site.ingest(site.subscriptions)
+    assert site.stored("silver", "trade_id") == [(1,), (2,)]
+
+
 def test_gold_without_silver_succeeds_and_writes_nothing(site):
     assert site.run("gold") == 0
     assert not (site.root / "gold").exists()

@@ -8,7 +8,7 @@ from tickstrata import schemas
 from tickstrata.lakehouse import Lakehouse
 from tickstrata.layers import gold, gold_updates, silver
 from tickstrata.layers.gold import METRICS, REVENUE, TOP
-from tickstrata.sources import table
+from tickstrata.tables import table
 
 FULL_RECOMPUTE = {REVENUE: gold.minute_totals, METRICS: gold.symbol_metrics, TOP: gold.top_trades}
 

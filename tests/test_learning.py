@@ -13,7 +13,7 @@ from tests.rows import DAY_SECONDS, at, silver_frame, trade
 from tickstrata.functions.time import DAY, floor_time
 from tickstrata.learning import activity, anomalies, forecast, regimes, sides
 from tickstrata.market.prints import placed, priced
-from tickstrata.sources.recorded import read_table
+from tickstrata.plans.inputs import read_table
 
 
 @pytest.fixture(scope="module")

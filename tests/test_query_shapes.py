@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tickstrata.layers import bronze, feed, gold, silver
 from tickstrata.market import bars, benchmarks
-from tickstrata.sources.recorded import read_table
+from tickstrata.plans.inputs import read_table
 
 
 @pytest.fixture

@@ -9,7 +9,7 @@ from tests.rows import DAY_SECONDS, at, entry, frame, silver_frame, trade
 from tickstrata import schemas
 from tickstrata.layers import silver, silver_reports
 from tickstrata.layers.tape import Tape
-from tickstrata.sources.table import Table
+from tickstrata.tables.table import Table
 
 
 @pytest.fixture

@@ -18,13 +18,13 @@ from tickstrata.lakehouse import Lakehouse
 from tickstrata.layers import silver
 from tickstrata.layers.gold import METRICS, REVENUE, TOP
 from tickstrata.plans import common_sql, live
+from tickstrata.plans.inputs import read_table
 from tickstrata.plans.silver import SILVER_UPSERT_STREAM_SQL
-from tickstrata.sources.recorded import read_table
 from tickstrata.sources.replay import Replay
-from tickstrata.sources.table import Table
 from tickstrata.streaming import ingest, live_market, monitors, runner
 from tickstrata.streaming.closed_minutes import start_closed_minutes
 from tickstrata.streaming.runner import ONCE
+from tickstrata.tables.table import Table
 
 DELIVERIES = range(3)
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_frames, assert_same_rows, tuples
 from tickstrata.errors import ConcurrentWriteError, MissingTableError
 from tickstrata.session import small_frame
-from tickstrata.sources import table as table_module
-from tickstrata.sources.commits import CommitLog, Layout
-from tickstrata.sources.table import Table
+from tickstrata.tables import table as table_module
+from tickstrata.tables.commits import CommitLog, Layout
+from tickstrata.tables.table import Table
 
 COLUMNS = "id long, value string, day date, clock long"
 LAYOUT = Layout(("id",), "day", "clock")
@@ -113,6 +113,12 @@ def test_columns_can_be_added_or_left_out_but_not_retyped(table, rows):
     assert "fee" not in table.read(0).columns
 
 
+def test_an_upsert_by_other_keys_than_the_tables_is_refused(spark, table, rows):
+    table.replace(rows((1, "a", MONDAY, 1)))
+    with pytest.raises(ValueError, match="keyed by"):
+        Table(spark, table.path, Layout(("id", "value"))).upsert(rows((1, "b", MONDAY, 2)))
+
+
 def test_replace_also_replaces_the_schema(spark, tmp_path, rows):
     plain = Table(spark, str(tmp_path))
     plain.replace(rows((1, "a", MONDAY, 1)))

@@ -45,6 +45,7 @@ def test_odd_messages_parse_as_in_python(spark):
     texts = [
         *("", " ", "pong", "17", "null", '"text"', "[]", "{}", "{'channel': 'trade'}"),
         *(f"[{whole}]", f"{whole} x", f"{whole}{whole}", f"{whole},{whole}", f"{whole},", f" \n{whole}\t"),
+        whole + '], "end": true}',
         message(),
         message(data=None),
         message(data="[]"),
@@ -53,7 +54,7 @@ def test_odd_messages_parse_as_in_python(spark):
         message(entry(1), 5, "{}", [entry(2)], entry(3, price="x")),
         message(entry(4.5), entry("2"), entry(2**63), entry(3, price="1.5", qty=[1]), entry(4, price=7, qty=True)),
         message(entry(1, price="NaN", qty=""), entry(2, price={"value": 1})),
-        message(entry(1, symbol=' "É" \n', fee=2), seq_no=3, _fault="x", closed=False),
+        message(entry(1, symbol=' "É" \n', fee=2), seq_no=3, _fault="x"),
         json.dumps({"data": [entry(1)], "Channel": "trade", "type": "update"}, indent=2),
     ]
     assert parsed(spark, texts) == [parsed_in_python(text) for text in texts]

@@ -10,13 +10,13 @@ from pyspark.sql.types import StructType
 from tickstrata.functions.time import SECOND
 from tickstrata.lakehouse import Lakehouse
 from tickstrata.layers import feed, gold_updates, maintenance, silver
-from tickstrata.layers.gold import METRICS, REVENUE
+from tickstrata.layers.gold import GOLD_TABLES, METRICS, REVENUE
 from tickstrata.quality.gate import GateReport
 from tickstrata.schemas import FEED_FRAME, SUBSCRIPTION
-from tickstrata.sources.recorded import stream_parquet
-from tickstrata.sources.table import TARGET_FILE_BYTES
+from tickstrata.sources.parquet import stream_parquet
 from tickstrata.streaming import closed_minutes, live_market, monitors
 from tickstrata.streaming.runner import INGEST_INTERVAL, MERGE_INTERVAL, NO_PAUSE, ONCE
+from tickstrata.tables.table import TARGET_FILE_BYTES
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +54,7 @@ def declare(add_command: AddCommand) -> None:
 
     command = add("silver", run_silver, interval=MERGE_INTERVAL)
     command.add_argument("--batch-limit", type=int, metavar="N", help="most Bronze files per micro-batch")
+    command.add_argument("--subscriptions", metavar="PATH", help="keep only the symbols in this Parquet table")
     command.add_argument("--with-gold", action="store_true", help="update Gold after every micro-batch")
     command.add_argument("--with-tape", action="store_true", help="append new trades to the tape, for the live jobs")
     command.add_argument("--drop-late", type=float, metavar="SECONDS", help="drop trades behind a watermark")
@@ -86,12 +87,13 @@ def run_bronze(lake: Lakehouse, options: Namespace) -> None:
 
 def run_silver(lake: Lakehouse, options: Namespace) -> None:
     """Upsert Bronze's trades into Silver."""
+    trades = lake.bronze_trades(options.batch_limit, _subscriptions(lake, options) if options.subscriptions else None)
     if options.drop_late is None:
-        query = lake.start_silver(options.interval, options.batch_limit, options.with_gold, options.with_tape)
+        query = lake.start_silver(options.interval, trades, GOLD_TABLES if options.with_gold else (), options.with_tape)
     elif options.with_gold or options.with_tape:
         raise SystemExit("--drop-late cannot be combined with --with-gold or --with-tape")
     else:
-        query = lake.start_silver_dropping_late(options.drop_late * SECOND, options.interval, options.batch_limit)
+        query = lake.start_silver_dropping_late(trades, options.drop_late * SECOND, options.interval)
     query.awaitTermination()
 
 

@@ -45,7 +45,7 @@ def declare(add_command: AddCommand) -> None:
     add_command("plans", list_plans)
     command = add("plan", plan)
     command.add_argument("name", choices=catalog(), metavar="NAME", help="see the command 'plans'")
-    command.add_argument("data_dir", help="the folder of recorded tables")
+    command.add_argument("data_dir", nargs="?", help="a folder of recorded tables (default: the lakehouse)")
 
 
 def peek(lake: Lakehouse, options: Namespace) -> None:
@@ -112,8 +112,8 @@ def list_plans(lake: Lakehouse, options: Namespace) -> None:
 
 
 def plan(lake: Lakehouse, options: Namespace) -> None:
-    """Run an audit, analysis or drill over a folder of recorded tables."""
-    _present(catalog()[options.name](lake.spark, options.data_dir), options)
+    """Run an audit, analysis or drill over the lakehouse's root or a folder of recorded tables."""
+    _present(catalog()[options.name](lake.spark, options.data_dir or options.root), options)
 
 
 def _present(rows: DataFrame, options: Namespace) -> None:

@@ -1,5 +1,7 @@
 """The wire format: ``{"channel": ..., "type": ..., "data": [trade, ...]}`` as JSON text."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
@@ -14,6 +16,8 @@ ANY_ENTRY = struct(side=TEXT)
 IS_TRADE_EVENT = "message.channel = 'trade' AND message.type IN ('update', 'snapshot')"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_fault"}
+# The last field of the wrapper around a message. Its name is random, so no message can end the wrapper early.
+_END = f"end_{secrets.token_hex(4)}"
 
 
 def with_message(
@@ -32,7 +36,7 @@ def with_message(
     is_clean = _is_one_object("_typed")
     parsed = mended = F.expr("get(_typed.items, 0)")
     if entry is not None:
-        has_list = F.expr("_typed.closed AND get(_typed.items, 0).data IS NOT NULL")
+        has_list = F.expr(f"_typed.{_END} AND get(_typed.items, 0).data IS NOT NULL")
         mended = F.when(has_list, parsed).otherwise(_parse_entry_by_entry(text, entry, extra_fields))
     message = F.when(is_clean, parsed).when(_is_one_object("_untyped"), mended)
     return (
@@ -46,12 +50,12 @@ def with_message(
 
 def _parse_enclosed(text: Column, schema: StructType) -> Column:
     """Parse text inside a wrapper, because ``from_json`` alone ignores whatever follows the first value."""
-    wrapper = struct(items=ArrayType(schema), closed=BooleanType(), _fault=TEXT)
-    return F.from_json(F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')), wrapper, _STRICT_JSON)
+    wrapper = struct(items=ArrayType(schema), _fault=TEXT).add(_END, BooleanType())
+    return F.from_json(F.concat(F.lit('{"items":['), text, F.lit(f'],"{_END}":true}}')), wrapper, _STRICT_JSON)
 
 
 def _is_one_object(enclosed: str) -> Column:
-    is_whole = f"{enclosed}._fault IS NULL AND {enclosed}.closed"
+    is_whole = f"{enclosed}._fault IS NULL AND {enclosed}.{_END}"
     return F.expr(f"{is_whole} AND size({enclosed}.items) = 1 AND get({enclosed}.items, 0) IS NOT NULL")
 
 

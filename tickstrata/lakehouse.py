@@ -1,6 +1,6 @@
 """One deployment: where its tables lie, and its jobs wired to them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +18,10 @@ from tickstrata.quality.data_tests import TEST_RESULTS
 from tickstrata.schemas import SILVER
 from tickstrata.session import small_frame
 from tickstrata.sources.scratch import scratch_folder
-from tickstrata.sources.table import Table
 from tickstrata.sources.topic import FolderTopic, Topic
 from tickstrata.streaming import ingest
 from tickstrata.streaming.runner import INGEST_INTERVAL, MERGE_INTERVAL, NO_PAUSE, ONCE
+from tickstrata.tables.table import Table
 
 AREAS = ("topic", "bronze", "silver", "tape", "gold", "marts", "quarantine", "live", "checkpoints")
 
@@ -105,30 +105,34 @@ class Lakehouse:
         records = self.topic.read_stream(self.spark, batch_limit)
         return ingest.start_bronze(records, self.bronze, self.checkpoint("bronze"), interval, extra_fields)
 
+    def bronze_trades(self, batch_limit: int | None = None, subscriptions: DataFrame | None = None) -> DataFrame:
+        """The stream of trades that Silver takes from Bronze: all, or those of the subscribed symbols."""
+        trades = silver.flatten(self.bronze.read_stream(batch_limit))
+        return trades if subscriptions is None else silver.subscribed(trades, subscriptions).select(*trades.columns)
+
     def start_silver(
         self,
         interval: str | None = MERGE_INTERVAL,
-        batch_limit: int | None = None,
-        with_gold: bool = False,
+        trades: DataFrame | None = None,
+        gold_tables: Collection[str] = (),
         with_tape: bool = False,
     ) -> StreamingQuery:
-        """Upsert Bronze into Silver, and if asked update Gold and the tape after every micro-batch."""
-        trades = silver.flatten(self.bronze.read_stream(batch_limit))
+        """Upsert ``bronze_trades``, or another stream, and after every micro-batch update what is asked for."""
         return ingest.start_silver(
-            trades,
+            self.bronze_trades() if trades is None else trades,
             self.silver,
             self.checkpoint("silver"),
             interval,
             self.precedence,
-            gold=self.gold if with_gold else None,
+            gold=self.gold if gold_tables else None,
+            gold_tables=gold_tables,
             tape=self.tape if with_tape else None,
         )
 
     def start_silver_dropping_late(
-        self, delay: timedelta, interval: str | None = MERGE_INTERVAL, batch_limit: int | None = None
+        self, trades: DataFrame, delay: timedelta, interval: str | None = MERGE_INTERVAL
     ) -> StreamingQuery:
-        """Upsert Bronze into Silver under a watermark, in place of ``start_silver``."""
-        trades = silver.flatten(self.bronze.read_stream(batch_limit))
+        """Upsert a stream of trades under a watermark, in place of ``start_silver``."""
         return ingest.start_silver_dropping_late(trades, self.silver, self.checkpoint("silver"), interval, delay)
 
     def refresh_marts(self, subscriptions: DataFrame, alert: gate.Alert = gate.log_alert) -> gate.GateReport:

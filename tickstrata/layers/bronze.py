@@ -20,7 +20,7 @@ from tickstrata.functions.wire import with_message
 from tickstrata.operators.keyed import numbered_top
 from tickstrata.schemas import widen
 from tickstrata.sources.files import Folder
-from tickstrata.sources.recorded import stream_parquet
+from tickstrata.sources.parquet import stream_parquet
 
 
 def bronze_rows(records: DataFrame, extra_fields: StructType | None = None) -> DataFrame:

@@ -10,8 +10,8 @@ from tickstrata import schemas
 from tickstrata.functions.naming import named
 from tickstrata.functions.time import MINUTE, floor_time
 from tickstrata.session import concurrently
-from tickstrata.sources.commits import Layout
-from tickstrata.sources.table import Table
+from tickstrata.tables.commits import Layout
+from tickstrata.tables.table import Table
 
 TOP_COUNT = 100
 

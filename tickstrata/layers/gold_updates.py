@@ -15,9 +15,9 @@ from tickstrata.layers.gold import GOLD_TABLES, METRICS, MINUTE_KEY, REVENUE, TO
 from tickstrata.layers.silver import TRADE_VALUES
 from tickstrata.operators.keyed import join_on
 from tickstrata.session import cached, concurrently
-from tickstrata.sources.commits import WRITE, Commit
-from tickstrata.sources.snapshot import DELETED, Snapshot
-from tickstrata.sources.table import Table
+from tickstrata.tables.commits import WRITE, Commit
+from tickstrata.tables.snapshot import DELETED, Snapshot
+from tickstrata.tables.table import Table
 
 SOURCE_VERSION = "source_version"
 

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstrata.session import concurrently, small_frame
-from tickstrata.sources.table import TARGET_FILE_BYTES, Table
+from tickstrata.tables.table import TARGET_FILE_BYTES, Table
 
 
 def compact_tables(

@@ -12,7 +12,7 @@ from tickstrata.functions.time import HOUR, floor_time
 from tickstrata.layers.gold import Gold
 from tickstrata.layers.staging import METRICS_VIEW, REVENUE_VIEW, register_views
 from tickstrata.session import concurrently
-from tickstrata.sources.table import Table
+from tickstrata.tables.table import Table
 
 SUMMARY, HOURLY = "mart_symbol_summary", "mart_hourly_volume"
 

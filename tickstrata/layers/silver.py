@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tickstrata.functions.time import parse_instant, tick_range, utc_date
 from tickstrata.operators.keyed import greatest_per_key, join_on
 from tickstrata.schemas import TRADE
-from tickstrata.sources.commits import Commit, Layout
 from tickstrata.sources.scratch import materialize
-from tickstrata.sources.table import Properties, Table
+from tickstrata.tables.commits import Commit, Layout
+from tickstrata.tables.table import Properties, Table
 
 TRADE_KEY = ("trade_id",)
 SYMBOL_KEY = ("trade_id", "symbol")

@@ -10,8 +10,8 @@ from tickstrata.functions.naming import named
 from tickstrata.layers.silver import TRADE_KEY, TRADE_VALUES
 from tickstrata.operators.keyed import join_on, numbered_top
 from tickstrata.session import concurrently, small_frame
-from tickstrata.sources.commits import MERGE, WRITE, Commit
-from tickstrata.sources.table import Table
+from tickstrata.tables.commits import MERGE, WRITE, Commit
+from tickstrata.tables.table import Table
 
 _HISTORY = """version long, committed_at timestamp, operation string, batch_id long,
     inserted_rows long, updated_rows long, total_rows long"""

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickstrata.operators.keyed import join_on
 from tickstrata.schemas import SILVER
-from tickstrata.sources.commits import WRITE
 from tickstrata.sources.files import Folder
-from tickstrata.sources.recorded import stream_parquet
-from tickstrata.sources.table import Table
+from tickstrata.sources.parquet import stream_parquet
+from tickstrata.tables.commits import WRITE
+from tickstrata.tables.table import Table
 
 
 class Tape:

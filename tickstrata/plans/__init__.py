@@ -1,4 +1,4 @@
-"""Every job and report as one function of ``(spark, data_dir)`` over a folder of recorded tables.
+"""Every job and report as one function of ``(spark, data_dir)`` over the tables in a folder (see ``inputs``).
 
 A plan that stores tables or runs a stream does so in a new scratch lakehouse and returns what was stored.
 Beside a plan stands, where SQL can state it, a ``*_SQL`` constant with the same result in DuckDB's dialect.

@@ -9,13 +9,13 @@ from tickstrata.lakehouse import Lakehouse
 from tickstrata.layers import gold, gold_reports, gold_updates, maintenance, silver
 from tickstrata.layers.gold import METRICS, REVENUE, TOP, Gold
 from tickstrata.plans import common_sql as sql
+from tickstrata.plans.inputs import read_table
 from tickstrata.session import concurrently
-from tickstrata.sources.files import Folder
-from tickstrata.sources.recorded import read_table, spread, table_path
+from tickstrata.sources.parquet import spread
 from tickstrata.sources.scratch import scratch_folder
 
 _STAMP = "gold_processed_at"
-_SMALL_FILE_BYTES = 16 << 20
+_SMALL_FILE_ROWS = 500_000
 
 
 def _refreshed(spark: SparkSession, data_dir: str) -> Gold:
@@ -111,8 +111,7 @@ def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake, trades = Lakehouse.in_scratch(spark), read_table(spark, data_dir, "silver_trades")
     tables = {name: lake.table(name) for name in ("silver", REVENUE, METRICS)}
-    size = Folder(spark, table_path(data_dir, "silver_trades")).size()
-    writers = max(spark.sparkContext.defaultParallelism, size // _SMALL_FILE_BYTES, 2)
+    writers = max(spark.sparkContext.defaultParallelism, trades.count() // _SMALL_FILE_ROWS, 2)
     days = trades.repartition(writers, "trade_id").selectExpr("*", "nvl(unix_date(event_date), 0) AS day")
     concurrently(
         spark,

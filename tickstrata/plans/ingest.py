@@ -9,9 +9,10 @@ from tickstrata.functions.wire import ANY_ENTRY, with_message
 from tickstrata.lakehouse import Lakehouse
 from tickstrata.layers import bronze, feed
 from tickstrata.plans import common_sql as sql
+from tickstrata.plans.inputs import open_topic, read_as_stored, read_table, stream_table
 from tickstrata.schemas import LONG, struct
 from tickstrata.session import small_frame
-from tickstrata.sources.recorded import read_as_stored, read_table, spread, stream_table, table_path
+from tickstrata.sources.parquet import spread
 from tickstrata.sources.replay import Replay
 from tickstrata.sources.scratch import materialize_measured, scratch_folder
 from tickstrata.sources.topic import FolderTopic
@@ -80,7 +81,7 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Junk and repeats are kept, so every later layer can be rebuilt after the topic has expired.
     """
-    lake = Lakehouse.in_scratch(spark, topic=FolderTopic(table_path(data_dir, "topic_records")))
+    lake = Lakehouse.in_scratch(spark, topic=open_topic(spark, data_dir))
     lake.start_bronze(ONCE).awaitTermination()
     return lake.bronze.read().selectExpr("json_str", "kafka_ts", "channel", "type", "data")
 

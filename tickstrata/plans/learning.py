@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstrata.learning import activity, anomalies, forecast, regimes, sides
-from tickstrata.sources.recorded import read_table
+from tickstrata.plans.inputs import read_table
 
 log = logging.getLogger(__name__)
 

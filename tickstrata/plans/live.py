@@ -12,14 +12,13 @@ from tickstrata.lakehouse import Lakehouse
 from tickstrata.layers import silver
 from tickstrata.layers.gold import METRICS, REVENUE, TOP
 from tickstrata.plans import common_sql as sql
-from tickstrata.sources.recorded import read_table, stream_table
+from tickstrata.plans.inputs import read_table, stream_table
 from tickstrata.sources.replay import Replay
 from tickstrata.sources.scratch import scratch_folder
-from tickstrata.sources.table import Table
 from tickstrata.streaming import live_market, monitors
 from tickstrata.streaming.closed_minutes import CLOSED_MINUTES, start_closed_minutes
-from tickstrata.streaming.ingest import start_silver
 from tickstrata.streaming.runner import NO_PAUSE, ONCE
+from tickstrata.tables.table import Table
 
 
 def _run_to_end(spark: SparkSession, start: Callable[..., StreamingQuery], schema: StructType) -> DataFrame:
@@ -30,8 +29,7 @@ def _run_to_end(spark: SparkSession, start: Callable[..., StreamingQuery], schem
 
 def _live_gold_table(trades: DataFrame, precedence: Sequence[str], name: str) -> DataFrame:
     lake = Lakehouse.in_scratch(trades.sparkSession, precedence=precedence)
-    progress = lake.checkpoint("silver")
-    start_silver(trades, lake.silver, progress, ONCE, precedence, gold=lake.gold, gold_tables=[name]).awaitTermination()
+    lake.start_silver(ONCE, trades, gold_tables=[name]).awaitTermination()
     return lake.gold.read(name).drop("gold_processed_at")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickstrata.market import bad_prints, bars, benchmarks, flow, rankings, relations
 from tickstrata.plans.common_sql import CLOSE, PLACED, PRICED
-from tickstrata.sources.recorded import read_table
+from tickstrata.plans.inputs import read_table
 
 
 def _trades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from tickstrata.layers import marts, staging
 from tickstrata.layers.gold import METRICS, REVENUE, Gold
 from tickstrata.layers.marts import HOURLY, SUMMARY, Marts
 from tickstrata.plans import common_sql as sql
+from tickstrata.plans.inputs import read_table, stream_table
 from tickstrata.quality import data_tests
 from tickstrata.quality.gate import refresh_marts
 from tickstrata.session import small_frame
-from tickstrata.sources.recorded import read_table, stream_table
 from tickstrata.sources.scratch import scratch_folder
 
 _STAMP = "gold_processed_at"

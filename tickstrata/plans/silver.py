@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from tickstrata.lakehouse import Lakehouse
 from tickstrata.layers import silver, silver_reports
 from tickstrata.plans import common_sql as sql
+from tickstrata.plans.inputs import open_topic, read_as_stored, read_table, stream_table
 from tickstrata.schemas import BATCHED_TRADE, SILVER, TRADE, widen
-from tickstrata.sources.recorded import read_as_stored, read_table, spread, stream_table, table_path
+from tickstrata.sources.parquet import spread
 from tickstrata.sources.replay import Replay
 from tickstrata.sources.scratch import materialize, scratch_folder
-from tickstrata.sources.table import Table
-from tickstrata.sources.topic import FolderTopic
-from tickstrata.streaming.ingest import WATERMARK_DELAY, start_silver, start_silver_dropping_late
+from tickstrata.streaming.ingest import WATERMARK_DELAY, start_silver
 from tickstrata.streaming.runner import NO_PAUSE, ONCE, start_batches
+from tickstrata.tables.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,7 @@ def silver_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lakehouse.in_scratch(spark, precedence=silver.BY_INGESTION)
     trades = silver.flatten(stream_table(spark, data_dir, "bronze_events"))
-    start_silver(trades, lake.silver, lake.checkpoint("silver"), ONCE, lake.precedence).awaitTermination()
+    lake.start_silver(ONCE, trades).awaitTermination()
     return lake.trades().drop(_STAMP)
 
 
@@ -54,7 +54,7 @@ SILVER_UPSERT_STREAM_SQL = f"SELECT *, event_ts::DATE AS event_date FROM {sql.BR
 
 def topic_to_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the Bronze and Silver streams as a chain, from raw topic bytes to one row per trade."""
-    lake = Lakehouse.in_scratch(spark, topic=FolderTopic(table_path(data_dir, "topic_records")))
+    lake = Lakehouse.in_scratch(spark, topic=open_topic(spark, data_dir))
     lake.start_bronze(ONCE).awaitTermination()
     lake.start_silver(ONCE).awaitTermination()
     return lake.trades().drop("ingested_at", _STAMP)
@@ -113,7 +113,7 @@ def stream_late_drop(spark: SparkSession, data_dir: str, delay: timedelta = WATE
     """Stream the batches one by one into Silver under a watermark, dropping the trades that come too late."""
     lake = Lakehouse.in_scratch(spark)
     batches = Replay(read_table(spark, data_dir, "trade_batches"), F.col("batch_id"))
-    batches.play(start_silver_dropping_late(batches.stream, lake.silver, lake.checkpoint("silver"), NO_PAUSE, delay))
+    batches.play(lake.start_silver_dropping_late(batches.stream, delay, NO_PAUSE))
     return lake.silver.read_or_empty(widen(TRADE, BATCHED_TRADE))
 
 

@@ -1 +1 @@
-"""Where rows come from and go to: topics, recorded tables and versioned Parquet tables."""
+"""Where rows come from and go to: topics, Parquet streams, replays and scratch space."""

@@ -1,48 +1,13 @@
-"""Recorded tables: a folder that holds one Parquet file or folder per table, named ``<table>.parquet``."""
+"""Plain Parquet files as input."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickstrata import schemas
 from tickstrata.sources.files import Folder
 
-SCHEMAS = {
-    "feed_frames": schemas.FEED_FRAME,
-    "topic_records": schemas.TOPIC_RECORD,
-    "bronze_events": schemas.BRONZE,
-    "silver_trades": schemas.SILVER,
-    "trade_batches": schemas.BATCHED_TRADE,
-    "subscriptions": schemas.SUBSCRIPTION,
-}
-
 MAX_BATCH_BYTES = 1 << 40
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A recorded table under its declared schema, which spares a job to infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A recorded table with whatever columns its files have."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread(rows: DataFrame, column: str) -> DataFrame:
-    """A scan as it is, or shuffled by a column if it has so few splits that most cores would stand idle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, column) if 2 * rows.rdd.getNumPartitions() < cores else rows
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A recorded table as a stream under its declared schema."""
-    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
-
-
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """A growing Parquet folder, or a single file, as a stream.
 
@@ -55,3 +20,9 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, max_files
         path = f"{parent}{slash}{{{name}}}"
     limit = {"maxBytesPerTrigger": MAX_BATCH_BYTES} if max_files is None else {"maxFilesPerTrigger": max_files}
     return spark.readStream.schema(schema).options(**limit).parquet(path)
+
+
+def spread(rows: DataFrame, column: str) -> DataFrame:
+    """A scan as it is, or shuffled by a column if it has so few splits that most cores would stand idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, column) if 2 * rows.rdd.getNumPartitions() < cores else rows

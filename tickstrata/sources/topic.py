@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickstrata.schemas import TOPIC_RECORD
-from tickstrata.sources.recorded import stream_parquet
+from tickstrata.sources.parquet import stream_parquet
 
 
 @dataclass(frozen=True)

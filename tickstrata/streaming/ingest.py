@@ -13,10 +13,10 @@ from tickstrata.layers import feed, gold_updates, silver
 from tickstrata.layers.bronze import Bronze, bronze_rows
 from tickstrata.layers.gold import GOLD_TABLES, REVENUE, Gold
 from tickstrata.layers.tape import Tape
-from tickstrata.sources.table import Table
 from tickstrata.sources.topic import Topic
 from tickstrata.streaming import runner
 from tickstrata.streaming.runner import INGEST_INTERVAL, MERGE_INTERVAL, NO_PAUSE, STREAM_BATCH, Progress
+from tickstrata.tables.table import Table
 
 WATERMARK_DELAY = 2 * MINUTE
 

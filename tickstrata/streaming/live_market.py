@@ -16,10 +16,10 @@ from tickstrata.functions.time import MINUTE, micros, tick_range
 from tickstrata.market.prints import per_period, priced
 from tickstrata.operators.keyed import first_per_key
 from tickstrata.schemas import DOUBLE, INSTANT, LONG, TEXT, struct
-from tickstrata.sources.commits import Layout
-from tickstrata.sources.snapshot import DELETED
-from tickstrata.sources.table import Table
 from tickstrata.streaming.runner import MERGE_INTERVAL, Progress, start_exactly_once
+from tickstrata.tables.commits import Layout
+from tickstrata.tables.snapshot import DELETED
+from tickstrata.tables.table import Table
 
 SLIDING_VWAP = struct(
     symbol=TEXT, window_start=INSTANT, window_end=INSTANT, trade_count=LONG, total_qty=DOUBLE, vwap=DOUBLE

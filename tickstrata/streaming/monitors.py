@@ -12,9 +12,9 @@ from tickstrata.functions.wire import IS_TRADE_EVENT, with_message
 from tickstrata.operators.keyed import join_on
 from tickstrata.operators.ordered import Total, with_range_totals
 from tickstrata.schemas import INSTANT, LONG, struct
-from tickstrata.sources.commits import Layout
-from tickstrata.sources.table import Table
 from tickstrata.streaming.runner import MERGE_INTERVAL, small_state, start_batches
+from tickstrata.tables.commits import Layout
+from tickstrata.tables.table import Table
 
 _QUALITY_COUNTS = {
     "message_count": "count_if(nvl(position, 0) = 0)",

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickstrata.errors import ConcurrentWriteError
-from tickstrata.sources.commits import size_of
-from tickstrata.sources.table import Table
+from tickstrata.tables.commits import size_of
+from tickstrata.tables.table import Table
 
 ONCE = None
 NO_PAUSE = "0 seconds"

@@ -6,8 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tickstrata.sources.commits import Layout, Part
-from tickstrata.sources.snapshot import Day, Snapshot, is_on_dates
+from tickstrata.tables.commits import Layout, Part
+from tickstrata.tables.snapshot import Day, Snapshot, is_on_dates
 
 
 def plan_compaction(snapshot: Snapshot, target_file_bytes: int) -> tuple[list[Part], DataFrame] | None:

@@ -12,9 +12,9 @@ from pyspark.sql.types import BooleanType, StructType, TimestampType
 from tickstrata.operators.keyed import greatest_per_key, join_on
 from tickstrata.schemas import LONG, TEXT, struct, widen
 from tickstrata.session import small_frame
-from tickstrata.sources.commits import Commit, Part, size_of
 from tickstrata.sources.files import Folder
-from tickstrata.sources.key_index import files_holding
+from tickstrata.tables.commits import Commit, Part, size_of
+from tickstrata.tables.key_index import files_holding
 
 BASE, CHANGES = "base", "changes"
 

@@ -20,11 +20,11 @@ from tickstrata.functions.time import ticks
 from tickstrata.operators.keyed import join_on
 from tickstrata.schemas import widen
 from tickstrata.session import small_frame
-from tickstrata.sources.commits import COMPACT, MERGE, WRITE, Commit, CommitLog, Layout, Part, size_of
-from tickstrata.sources.compaction import plan_compaction
 from tickstrata.sources.files import Folder
-from tickstrata.sources.key_index import indexed_key, write_index
-from tickstrata.sources.snapshot import BASE, BATCH, CHANGES, DELETED, WRITE_NAME, Snapshot
+from tickstrata.tables.commits import COMPACT, MERGE, WRITE, Commit, CommitLog, Layout, Part, size_of
+from tickstrata.tables.compaction import plan_compaction
+from tickstrata.tables.key_index import indexed_key, write_index
+from tickstrata.tables.snapshot import BASE, BATCH, CHANGES, DELETED, WRITE_NAME, Snapshot
 
 TARGET_FILE_BYTES = 128 << 20
 # Below this size, scanning a table for a key is faster than asking an index.
@@ -161,6 +161,8 @@ class Table:
         keys = head.layout.keys
         if not keys:
             raise ValueError(f"{self.path} has no keys to upsert by")
+        if self._layout and set(self._layout.keys) != set(keys):
+            raise ValueError(f"{self.path} is keyed by {keys}, not by {self._layout.keys}")
         if lacking := [name for name in head.schema.names if name not in rows.columns]:
             stored = Snapshot(self._folder, head).lookup(rows)
             rows = join_on(rows, stored.select(*keys, *lacking), keys, "left")
