@@ -14,7 +14,8 @@ from tickstrata.layers import gold
 from tickstrata.layers.gold import GOLD_TABLES, METRICS, MINUTE_KEY, REVENUE, TOP, Gold
 from tickstrata.layers.silver import TRADE_VALUES
 from tickstrata.operators.keyed import join_on
-from tickstrata.session import cached, concurrently
+from tickstrata.session import concurrently
+from tickstrata.sources.scratch import materialize
 from tickstrata.tables.commits import WRITE, Commit
 from tickstrata.tables.snapshot import DELETED, Snapshot
 from tickstrata.tables.table import Table
@@ -62,12 +63,12 @@ def update_minutes(silver: Table, target: Table) -> None:
     if rebuild:
         target.replace(gold.stamped(gold.minute_totals(current.rows())), progress)
         return
-    with cached(gold.minute_totals(_moves(silver, commits), has_lost="bool_or(direction < 0)")) as touched:
-        gains = touched.where("NOT has_lost").drop("has_lost")
-        stored = target.snapshot(head.version).lookup(gains).select(*gains.columns)
-        grown = gold.added_up(gains.union(stored), *MINUTE_KEY)
-        totals = grown.unionByName(_summed_again(current, touched.where("has_lost").select(*MINUTE_KEY)))
-        target.upsert(gold.stamped(totals).withColumn(DELETED, F.isnull("trade_count")), progress)
+    touched = materialize(gold.minute_totals(_moves(silver, commits), has_lost="bool_or(direction < 0)"))
+    gains = touched.where("NOT has_lost").drop("has_lost")
+    stored = target.snapshot(head.version).lookup(gains).select(*gains.columns)
+    grown = gold.added_up(gains.union(stored), *MINUTE_KEY)
+    totals = grown.unionByName(_summed_again(current, touched.where("has_lost").select(*MINUTE_KEY)))
+    target.upsert(gold.stamped(totals).withColumn(DELETED, F.isnull("trade_count")), progress)
 
 
 def _moves(silver: Table, commits: Sequence[Commit]) -> DataFrame:

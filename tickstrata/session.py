@@ -17,8 +17,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even if that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Merge the small partitions of a cached aggregate, which would otherwise be written as a file each.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default INT96, this encoding has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task usually writes one or two dates, which needs no sort if it may keep a few files open.

@@ -1,7 +1,7 @@
 """Scratch tables on the cluster's shared storage.
 
-Results may still read from them after a job has returned, so they are left in place. Each application has a
-folder of its own, which a retention rule of the storage can expire.
+Results may still read from them after a job has returned, so they are left in place. No job needs
+them after a restart and no stream after its micro-batch, so a retention rule of the storage can expire them by age.
 """
 
 import tempfile
