@@ -21,6 +21,11 @@ class Folder:
     def _at(self, name: str):
         return self._path_class(self / name)
 
+    @property
+    def uri(self) -> str:
+        """The folder's absolute address with its scheme, for code that doesn't share Hadoop's defaults."""
+        return self._system.makeQualified(self._at("")).toUri().toString()
+
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._at(name))
 

@@ -1,15 +1,17 @@
 """Scratch tables on the cluster's shared storage.
 
-Results may still read from them after a job has returned, so they are left in place. No job needs
-them after a restart and no stream after its micro-batch, so a retention rule of the storage can expire them by age.
+Those of a ``Scratch`` are removed when its block ends. Those of ``materialize`` are left in place, since a result
+may still read from them. No job needs them after a restart, so a retention rule of the storage can expire them by age.
 """
 
 import tempfile
 import uuid
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tickstrata.sources.files import Folder
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path under ``spark.checkpoint.dir``. Only a local session may do without that setting."""
@@ -29,13 +31,41 @@ def materialize(rows: DataFrame) -> DataFrame:
     That cuts their lineage in a way that outlives any executor, and gives Spark their real size when it
     decides whether a later join may broadcast them.
     """
-    path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored_at(rows, scratch_folder(rows.sparkSession))
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """The materialized rows and the value of an aggregate over them, both from one pass."""
+    return _measured_at(rows, measure, scratch_folder(rows.sparkSession))
+
+
+class Scratch(Folder):
+    """A new folder for the intermediate tables of one ``with`` block, which removes it at its end."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, scratch_folder(spark))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._system.delete(self._at(""), True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for rows that nothing reads after the block."""
+        return _stored_at(rows, self / uuid.uuid4().hex)
+
+    def store_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """Like ``materialize_measured``, for rows that nothing reads after the block."""
+        return _measured_at(rows, measure, self / uuid.uuid4().hex)
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _measured_at(rows: DataFrame, measure: Column, path: str) -> tuple[DataFrame, Any]:
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    stored = _stored_at(rows.observe(observation, measure.alias("measure")), path)
     return stored, observation.get["measure"]
