@@ -86,17 +86,20 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     assert found == [sorted(chain), [1000, *spokes], cycle, [3000]]
 
 
-def test_correlations_across_tiles_use_only_shared_times(spark, monkeypatch):
+@pytest.mark.parametrize("times_per_block", [2, 100])
+def test_correlations_across_tiles_use_only_shared_times(spark, monkeypatch, times_per_block):
+    monkeypatch.setattr(correlation, "TIMES_PER_BLOCK", times_per_block)
     monkeypatch.setattr(correlation, "SERIES_PER_BAND", 4)
     random = Random(8)
     series = {f"s{n}": {t: random.gauss(1e4, 1) for t in random.sample(range(20), 14)} for n in range(12)}
     series |= {"constant": dict.fromkeys(range(20), 0.1), "": {0: 1.0, 1: 2.0}}
+    series["constant but once"] = dict.fromkeys(range(20), 0.1) | {7: 0.3}
 
     expected = []
     for a, b in combinations(sorted(series), 2):
         x, y = ([series[name][t] for t in sorted(series[a].keys() & series[b].keys())] for name in (a, b))
         if len(x) >= 10:
-            expected.append((a, b, len(x), None if "constant" in (a, b) else statistics.correlation(x, y)))
+            expected.append((a, b, len(x), None if 1 in (len(set(x)), len(set(y))) else statistics.correlation(x, y)))
     points = [(name, time, value) for name, values in series.items() for time, value in values.items()]
     found = correlation.correlation_matrix(small_frame(spark, points, "k string, t int, v double"), "k", "t", "v", 10)
     assert_same_rows(tuples(found), expected)

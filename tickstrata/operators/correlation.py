@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SERIES_PER_BAND = 128
+TIMES_PER_BLOCK = 4096
 
-_RESULT = pa.schema({"a": pa.string(), "b": pa.string(), "shared": pa.int64(), "correlation": pa.float64()})
+# Over the times that two series x and y share: their number and sums, and each one's value if it has only one.
+_SUMS = ("n", "x", "y", "xx", "yy", "xy")
+_LEVELS = ("level_x", "level_y")
 
 # Tasks get this module's code with them, so executors need no install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -22,53 +25,56 @@ def correlation_matrix(points: DataFrame, key: str, time: str, value: str, min_s
 
     Returns ``a < b``, ``shared`` and ``correlation``, which is null if either series is constant there.
 
-    Joining the points on their time would make a row per pair and time. Instead the series are hashed into
-    bands, and one task computes the tile of the matrix between two bands as dense arrays. A task holds about
-    2 * SERIES_PER_BAND series however many there are, and emits nothing but result rows. ``points`` is read twice.
+    Joining the points on their time would make a row per pair and time. Instead the series are hashed into bands
+    and the times into blocks. A task takes two bands over one block, however many series and times there are, and
+    gets the sums of all their pairs from matrix products. Spark adds those up. ``points`` is read three times.
     """
-    series = points.select(F.approx_count_distinct(key)).first()[0]
-    bands = max(math.ceil(series / SERIES_PER_BAND), 1)
-
-    def tile(corner: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        return _tile(rows, on_diagonal=corner[0] == corner[1], min_shared=max(min_shared, 1))
-
-    return (
-        points.select(key, time, value)
-        .toDF("name", "time", "value")
-        .withColumn("band", F.pmod(F.hash("name"), bands))
+    points = points.select(key, time, value).toDF("name", "time", "value")
+    series, times = points.select(F.approx_count_distinct("name"), F.approx_count_distinct("time")).first()
+    bands, blocks = max(math.ceil(series / SERIES_PER_BAND), 1), max(math.ceil(times / TIMES_PER_BLOCK), 1)
+    # Sums of products lose their digits unless the values lie around zero.
+    centres = points.groupBy("name").agg(F.percentile_approx("value", 0.5).alias("centre"))
+    sums = (
+        points.join(centres, "name")
+        .withColumns({"band": F.pmod(F.hash("name"), bands), "block": F.pmod(F.hash("time"), blocks)})
         .withColumn("other_band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
         .withColumns({"low": F.least("band", "other_band"), "high": F.greatest("band", "other_band")})
-        .groupBy("low", "high")
-        .applyInArrow(tile, "a string, b string, shared long, correlation double")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared", "correlation")
+        .groupBy("low", "high", "block")
+        .applyInArrow(_tile, f"a string, b string, {', '.join(f'{name} double' for name in _SUMS + _LEVELS)}")
     )
+    is_constant = " OR ".join(f"count({level}) = count(*) AND min({level}) = max({level})" for level in _LEVELS)
+    pairs = sums.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in _SUMS), F.expr(is_constant).alias("flat"))
+    pearson = "try_divide(n * xy - x * y, sqrt(greatest(n * xx - x * x, 0)) * sqrt(greatest(n * yy - y * y, 0)))"
+    correlation = f"if(flat, NULL, greatest(least(nvl({pearson}, 0), 1), -1)) AS correlation"
+    return pairs.where(F.col("n") >= min_shared).selectExpr("a", "b", "bigint(n) AS shared", correlation)
 
 
-def _tile(rows: pa.Table, on_diagonal: bool, min_shared: int) -> pa.Table:
-    """The correlations between the series of two bands, or on the diagonal among those of one."""
-    encoded = rows["name"].combine_chunks().dictionary_encode()
-    names, line = encoded.dictionary, encoded.indices.to_numpy()
+def _tile(corner: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    """The _SUMS and _LEVELS of each pair of series from two bands, or on the diagonal from one."""
+    names, line = np.unique(rows["name"].to_numpy(), return_inverse=True)
     times, column = np.unique(rows["time"].to_numpy(), return_inverse=True)
-    values, band = np.full((len(names), len(times)), np.nan), np.zeros(len(names), int)
-    values[line, column], band[line] = rows["value"].to_numpy(), rows["band"].to_numpy()
-    present = ~np.isnan(values)
-
-    found = []
-    for own in range(len(names)):
-        shared = (present & present[own]).sum(axis=1)
-        is_partner = (np.arange(len(names)) > own) & ((band != band[own]) | on_diagonal) & (shared >= min_shared)
-        partners = np.flatnonzero(is_partner)
-        correlations = pa.array(_pearson(values[own], values[partners]), from_pandas=True)
-        columns = [names.take(np.full(len(partners), own)), names.take(partners), shared[partners], correlations]
-        found.append(pa.table(columns, schema=_RESULT))
-    return pa.concat_tables(found)
-
-
-def _pearson(own: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """One series' correlation with each of the others where both have values. NaN if either is constant there."""
-    both = ~np.isnan(own) & ~np.isnan(others)
-    sides = np.stack([np.where(both, own, np.nan), np.where(both, others, np.nan)])
-    is_constant = (np.nanmin(sides, axis=2) == np.nanmax(sides, axis=2)).any(axis=0)
-    x, y = np.nan_to_num(sides - np.nanmean(sides, axis=2, keepdims=True))
-    spread = np.where(is_constant, np.nan, np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1))
-    return np.clip((x * y).sum(axis=1) / spread, -1, 1)
+    band = np.zeros(len(names), int)
+    band[line] = rows["band"].to_numpy()
+
+    def dense(values: np.ndarray | float) -> np.ndarray:
+        matrix = np.zeros((len(names), len(times)))
+        matrix[line, column] = values
+        return matrix
+
+    values = rows["value"].to_numpy()
+    present, centred = dense(1), dense(values - rows["centre"].to_numpy())
+    shared, totals, squares = present @ present.T, centred @ present.T, centred**2 @ present.T
+
+    # Small whole numbers add up exactly, so the ranks of a series' values show if it is constant where another is.
+    distinct, place = np.unique(np.column_stack([line, values]), axis=0, return_inverse=True)
+    lowest = np.searchsorted(distinct[:, 0], np.arange(len(names)))
+    ranks = dense(place.ravel() - lowest[line])
+    rank_totals = ranks @ present.T
+    levels = distinct[lowest[:, None] + (rank_totals // shared.clip(1)).astype(int), 1]
+    levels[shared * (ranks**2 @ present.T) != rank_totals**2] = np.nan
+
+    a, b = np.nonzero(np.triu(shared, 1) * ((band[:, None] != band) | (corner[0] == corner[1])))
+    sums = shared[a, b], totals[a, b], totals[b, a], squares[a, b], squares[b, a], (centred @ centred.T)[a, b]
+    pair = [pa.array(names[side], pa.string()) for side in (a, b)]
+    figures = [pa.array(figure, from_pandas=True) for figure in (*sums, levels[a, b], levels[b, a])]
+    return pa.table([*pair, *figures], names=["a", "b", *_SUMS, *_LEVELS])

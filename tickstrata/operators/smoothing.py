@@ -34,16 +34,18 @@ def with_ema(series: DataFrame, key: str, time: str, value: str, block: Column,
 
 
 def _carried(local: DataFrame, key: str, value: str, decays: Mapping[str, float]) -> DataFrame:
-    """The averages that each block starts from, by running the recurrence over the summaries of earlier blocks."""
-    blocks = local.groupBy(key, "_block").agg(
-        F.min_by(value, "_step").alias("opening"),
-        F.struct(F.max("_step").alias("steps"), *(F.max_by(name, "_step").alias(name) for name in decays)).alias("end"),
-    )
-    in_order = Window.partitionBy(key).orderBy("_block")
-    earlier = F.collect_list("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    blocks = blocks.withColumns({"start": F.first("opening").over(in_order), "earlier": earlier})
+    """The averages that each block starts from, by one run of the recurrence over the summaries of a key's blocks."""
+    ends = [F.max_by(name, "_step").alias(name) for name in decays]
+    summary = [F.min_by(value, "_step").alias("_first"), F.max("_step").alias("_steps"), *ends]
+    blocks = local.groupBy(key, "_block").agg(*summary)
+    in_order = F.sort_array(F.collect_list(F.struct("_block", "_first", "_steps", *decays)))
 
     def carried(name: str) -> Column:
-        return F.aggregate("earlier", "start", lambda ema, end: ema * F.pow(decays[name], end["steps"]) + end[name])
+        def carry(starts: Column, block: Column) -> Column:
+            return F.array_append(starts, F.element_at(starts, -1) * F.pow(decays[name], block["_steps"]) + block[name])
+
+        first = F.array(F.col("_blocks")[0]["_first"]).cast("array<double>")
+        return F.aggregate("_blocks", first, carry).alias(f"_carried_{name}")
 
-    return blocks.select(key, "_block", *(carried(name).alias(f"_carried_{name}") for name in decays))
+    starts = F.arrays_zip(F.col("_blocks._block"), *map(carried, decays))
+    return blocks.groupBy(key).agg(in_order.alias("_blocks")).select(key, F.inline(starts))
