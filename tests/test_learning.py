@@ -1,6 +1,7 @@
 """The models: accuracy on held-out days, and recovery of structure planted in made-up trades."""
 
 import math
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -63,11 +64,18 @@ def test_the_forecast_also_beats_the_previous_hour_when_the_feed_stops_early(rec
     assert errors.model_error < errors.baseline_error
 
 
-def test_a_model_that_the_last_day_proves_wrong_is_not_used(spark):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_the_forecast_beats_the_previous_hour_in_quiet_and_busy_markets(spark, recorded_dir, scale):
+    trades = read_table(spark, Path(recorded_dir).with_name(scale), "silver_trades")
+    errors = forecast.forecast_errors(forecast.forecast_last_day(trades)).first()
+    assert errors.model_error < errors.baseline_error
+
+
+def test_a_model_that_the_last_training_day_proves_wrong_is_not_used(spark):
     def busy_symbol(hour: int) -> str:
         return "AB"[hour % 2] if hour < 48 else "B"
 
-    trades = [trade(0, 3600 * hour, symbol=busy_symbol(hour)) for hour in range(72) for _ in range(9)]
+    trades = [trade(0, 3600 * hour, symbol=busy_symbol(hour)) for hour in range(96) for _ in range(9)]
     forecasts = tuples(forecast.forecast_last_day(silver_frame(spark, trades)), "predicted_count", "actual_count")
     assert len(forecasts) == 48 and all(predicted == actual for predicted, actual in forecasts)
 

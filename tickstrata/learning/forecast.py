@@ -1,7 +1,5 @@
 """Forecast each symbol's number of trades one hour ahead."""
 
-import math
-
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +25,7 @@ def forecast_last_day(trades: DataFrame) -> DataFrame:
 
     One ridge regression serves all symbols. It predicts the change of the log count from the previous hour,
     given how that hour compares with the symbol's recent past and with the same time a day earlier. Every
-    feature looks backwards only.
+    feature looks backwards only, and every weight is fixed before the last day begins.
     """
     counts = placed(trades).groupBy("symbol", period_number("event_ts", HOUR).alias("number")).count()
     counts, newest = materialize_measured(counts, F.expr("nvl(max(number), 0)"))
@@ -39,8 +37,9 @@ def forecast_last_day(trades: DataFrame) -> DataFrame:
     hours = _scaled_to_market(hours)
 
     change = _fit(hours.where(is_training)) if can_learn else F.lit(0.0)
+    change *= _trust(hours.where(F.col("number").between(test_start - 24, test_start - 1)), change)
     predicted = F.greatest((1 + F.col("previous_count")) * F.exp(change) - 1, F.lit(0.0))
-    forecasts = _with_fallback(hours.where(~is_training).withColumn("predicted_count", predicted))
+    forecasts = hours.where(~is_training).withColumn("predicted_count", predicted)
     hour = F.timestamp_micros(F.col("number") * micros(HOUR)).alias("hour")
     return forecasts.select("symbol", hour, "actual_count", "previous_count", "predicted_count")
 
@@ -88,16 +87,13 @@ def _fit(training: DataFrame) -> Column:
     return linear_score(features, model.coefficients.toArray(), model.intercept)
 
 
-def _with_fallback(day: DataFrame) -> DataFrame:
-    """Repeat the previous hour's count unless the model has done better than that over the day's earlier hours.
+def _trust(last_training_day: DataFrame, change: Column) -> float:
+    """The share of the fitted change, from 0 to 1, that would have served best on the latest day of the training.
 
-    That limits the harm on a day unlike any that the model was trained on.
+    It shrinks the forecast towards the previous hour's count if what the model learned has lately stopped holding.
     """
-    gain = F.round(F.sum(_squared_error("previous_count") - _squared_error("predicted_count")), 6)
-    gains = dict(day.groupBy("number").agg(gain).collect())
-    trusted = [hour for hour in gains if math.fsum(gains[earlier] for earlier in gains if earlier < hour) > 0]
-    chosen = F.when(F.col("number").isin(trusted), F.col("predicted_count")).otherwise(F.col("previous_count"))
-    return day.withColumn("predicted_count", chosen)
+    best = last_training_day.select(F.try_divide(F.sum(change * F.col("label")), F.sum(change * change))).first()[0]
+    return round(min(max(best or 0.0, 0.0), 1.0), 2)
 
 
 def _squared_error(forecast: str) -> Column:
