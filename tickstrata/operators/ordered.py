@@ -50,7 +50,7 @@ def with_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], tota
         {name: total.function(total.value).over(_window(groups, order, total.span)) for name, total in totals.items()}
     )
     if slices.cuts:
-        # At most two rows for each cut, and MAX_SLICES bounds the cuts.
+        # At most two rows for each cut, of which there are about SLICES_PER_PARTITION for each shuffle partition.
         carried = F.broadcast(_totals_of_other_slices(slices, keys, totals))
         result = join_on(result, carried, groups, "left")
         for name, total in totals.items():

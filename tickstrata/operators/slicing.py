@@ -19,8 +19,6 @@ SLICE = "_slice"
 # A group is hot if it would fill more than this many slices, which together make an average shuffle partition.
 SLICES_PER_PARTITION = 4
 MIN_SLICE_ROWS = 2_000
-MAX_SLICE_ROWS = 5_000_000
-MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 16
 
 
@@ -29,7 +27,8 @@ class Slices:
 
     Keys may be of any type and null. Order columns are numbers, timestamps or text, never null, and
     together they tell the rows of a group apart. The rows are counted and sampled once, so they should be
-    cheap to read again. The sample holds about SAMPLES_PER_SLICE * MAX_SLICES positions at most.
+    cheap to read again. Like that of Spark's own range partitioning, the sample grows with the number of shuffle
+    partitions and not with the rows.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -54,8 +53,7 @@ class Slices:
         """The positions of the rows that end a slice, in ascending order."""
         size = self._placed.count()
         partitions = int(self._placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        fair_share = min(size // (partitions * SLICES_PER_PARTITION), MAX_SLICE_ROWS)
-        slice_rows = max(fair_share, MIN_SLICE_ROWS, size // MAX_SLICES)
+        slice_rows = max(size // (partitions * SLICES_PER_PARTITION), MIN_SLICE_ROWS)
         if size <= slice_rows * SLICES_PER_PARTITION:
             return []
         sample = self._placed.sample(SAMPLES_PER_SLICE / slice_rows, seed=0).select("_position.*").collect()
