@@ -126,3 +126,12 @@ def test_kafka_rows_become_topic_records_and_are_sent_without_a_key(spark):
     assert consumed.schema.simpleString() == schemas.TOPIC_RECORD.simpleString()
     assert tuples(consumed) == [(9, 2, at(1), b"{}")]
     assert records(topic.to_kafka(consumed)) == [{"value": b"{}"}]
+
+
+def test_kafka_is_read_from_the_start_and_written_idempotently():
+    trades = topic.KafkaTopic("broker:9092", "trades")
+    reading = {"subscribe": "trades", "startingOffsets": "earliest", "failOnDataLoss": "false"}
+    writing = {"topic": "trades", "kafka.enable.idempotence": "true", "kafka.acks": "all", "kafka.linger.ms": "20"}
+
+    assert trades.read_options == {"kafka.bootstrap.servers": "broker:9092"} | reading
+    assert trades.write_options == {"kafka.bootstrap.servers": "broker:9092"} | writing

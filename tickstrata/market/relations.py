@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstrata.functions.naming import named
-from tickstrata.functions.time import HOUR, utc_date
+from tickstrata.functions.time import DAY, HOUR, period_number
 from tickstrata.market.prints import CLOSE, per_period, priced
 from tickstrata.operators.components import connected_components
 from tickstrata.operators.correlation import correlation_matrix
@@ -49,54 +49,62 @@ def comoving_groups(trades: DataFrame, min_correlation: float = 0.7, min_hours:
 def conversion_rates(trades: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Every subscribed asset's worth in the most common quote asset, along the shortest chain of traded symbols.
 
-    A breadth-first search from that asset. Among equally short ways the most traded symbol is taken.
+    Among equally short ways the most traded symbol is taken. A symbol's price is its mean over all history.
     """
-    links = materialize(_conversion_links(trades, subscriptions))
-    root = subscriptions.groupBy("quote_asset").count().orderBy(F.desc("count"), "quote_asset").limit(1)
-    rings = [materialize(root.select(named(asset="quote_asset", hops="0", via_symbol="string(NULL)", rate="1d")))]
-    while True:
-        # Links go both ways, so a neighbour of the outermost ring is either new or in one of the last two.
-        known = reduce(DataFrame.union, rings[-2:])
-        best_way = F.expr("min(struct(-trades, symbol, hops + 1 AS hops, worth * rate AS rate))")
-        ring = (
-            links.join(rings[-1].selectExpr("asset AS neighbour", "hops", "rate"), "neighbour")
-            .join(known, "asset", "anti")
-            .groupBy("asset")
-            .agg(best_way.alias("way"))
-            .selectExpr("asset", "way.hops", "way.symbol AS via_symbol", "way.rate")
-        )
-        ring, size = materialize_measured(ring, F.count("*"))
-        if not size:
-            break
-        rings.append(ring)
+    totals = named(period="0", trades="count(*)", price="sum(price * qty) / sum(qty)")
+    rates = _rates(trades.where("price > 0 AND qty > 0").groupBy("symbol").agg(*totals), subscriptions)
     assets = subscriptions.selectExpr("explode(array(base_asset, quote_asset)) AS asset").distinct()
-    return assets.join(reduce(DataFrame.union, rings), "asset", "left")
+    return assets.join(rates.drop("period"), "asset", "left")
 
 
 def converted_daily_volume(trades: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Each subscribed symbol's traded value per day in the main quote asset, and its share of that day's market.
 
-    Notionals in different quote assets cannot be added or ranked. Both figures are null where no chain of
-    traded symbols leads to the main asset.
+    Notionals in different quote assets cannot be added or ranked. A day is valued at its own mean prices, and where a
+    symbol didn't trade at its last earlier one, so later days never change it. Both figures are null where no chain
+    of such prices leads to the main asset.
     """
-    rates = conversion_rates(trades, subscriptions).selectExpr("asset AS quote_asset", "rate")
-    days = priced(trades).groupBy(utc_date("event_ts").alias("day"), "symbol")
+    totals = named(trades="count(*)", notional_volume="sum(price * qty)", price="sum(price * qty) / sum(qty)")
+    days = priced(trades).groupBy(period_number("event_ts", DAY).alias("period"), "symbol").agg(*totals)
+    days, last = materialize_measured(days, F.expr("nvl(max(period), 0)"))
+    next_traded = F.lead("period", default=last + 1).over(Window.partitionBy("symbol").orderBy("period"))
+    carried = days.withColumn("until", next_traded - 1).withColumn("valid_on", F.explode(F.sequence("period", "until")))
+    prices = carried.selectExpr("symbol", "if(valid_on = period, trades, 0) AS trades", "price", "valid_on AS period")
+    rates = _rates(prices, subscriptions).selectExpr("period", "asset AS quote_asset", "rate")
+    day, converted = named(day="date_from_unix_date(int(period))", converted_volume="notional_volume * rate")
     market = F.sum("converted_volume").over(Window.partitionBy("day"))
     return (
-        days.agg(*named(notional_volume="sum(price * qty)"))
-        .join(subscriptions, "symbol")
-        .join(rates, "quote_asset")
-        .selectExpr("day", "symbol", "quote_asset", "notional_volume", "notional_volume * rate AS converted_volume")
+        days.join(subscriptions, "symbol")
+        .join(rates, ["period", "quote_asset"], "left")
+        .select(day, "symbol", "quote_asset", "notional_volume", converted)
         .withColumn("market_share", F.try_divide("converted_volume", market))
     )
 
 
-def _conversion_links(trades: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Two rows per traded subscription: the ``worth`` of each of its assets in the other, its ``neighbour``."""
-    totals = named(trades="count(*)", price="sum(price * qty) / sum(qty)")
-    traded = trades.where("price > 0 AND qty > 0").groupBy("symbol").agg(*totals)
+def _rates(prices: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """A breadth-first search from the main asset in every ``period`` at once, over ``symbol, trades, price``."""
     both_ways = """stack(2,
         base_asset, quote_asset, price,
         quote_asset, base_asset, try_divide(1, price)
     ) AS (asset, neighbour, worth)"""
-    return subscriptions.join(traded, "symbol").selectExpr("symbol", "trades", both_ways)
+    links = materialize(subscriptions.join(prices, "symbol").selectExpr("period", "symbol", "trades", both_ways))
+    quotes = subscriptions.groupBy("quote_asset").count().orderBy(F.desc("count"), "quote_asset")
+    root = named(asset=quotes.select("quote_asset").limit(1).scalar(), hops="0", via_symbol="string(NULL)", rate="1d")
+    # The main asset has its rate even if nothing was traded.
+    periods = links.select("period").union(subscriptions.select(F.lit(0))).distinct()
+    rings = [materialize(periods.select("period", *root))]
+    while True:
+        # Links go both ways, so a neighbour of the outermost ring is either new or in one of the last two.
+        known = reduce(DataFrame.union, rings[-2:])
+        best_way = F.expr("min(struct(-trades, symbol, hops + 1 AS hops, worth * rate AS rate))")
+        ring = (
+            links.join(rings[-1].selectExpr("period", "asset AS neighbour", "hops", "rate"), ["period", "neighbour"])
+            .join(known, ["period", "asset"], "anti")
+            .groupBy("period", "asset")
+            .agg(best_way.alias("way"))
+            .selectExpr("period", "asset", "way.hops", "way.symbol AS via_symbol", "way.rate")
+        )
+        ring, size = materialize_measured(ring, F.count("*"))
+        if not size:
+            return reduce(DataFrame.union, rings)
+        rings.append(ring)

@@ -57,11 +57,14 @@ def open_topic(spark: SparkSession, data_dir: str) -> Topic:
     return lake.topic if lake else FolderTopic(_path(data_dir, "topic_records"))
 
 
+def is_recorded(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Folder(spark, _path(data_dir, name)).exists()
+
+
 def _path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def _standing_in(spark: SparkSession, data_dir: str, name: str) -> Lakehouse | None:
     """The folder as a lakehouse, if one of its layers has to stand in for a table that isn't recorded there."""
-    is_unrecorded_layer = name in _LAYERS and not Folder(spark, _path(data_dir, name)).exists()
-    return Lakehouse(spark, data_dir) if is_unrecorded_layer else None
+    return Lakehouse(spark, data_dir) if name in _LAYERS and not is_recorded(spark, data_dir, name) else None

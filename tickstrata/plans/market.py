@@ -313,8 +313,25 @@ def converted_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONVERTED_DAILY_VOLUME_SQL = f"""
-SELECT *, converted_volume / sum(converted_volume) OVER (PARTITION BY day) AS market_share
-FROM (SELECT event_ts::DATE AS day, symbol, quote_asset, sum(price * qty) AS notional_volume,
-             sum(price * qty * rate) AS converted_volume
-      FROM {PRICED} JOIN subscriptions USING (symbol) JOIN ({ASSET_CONVERSION_RATES_SQL}) ON asset = quote_asset
-      GROUP BY ALL)"""
+WITH RECURSIVE days AS MATERIALIZED (
+    SELECT event_ts::DATE AS day, symbol, base_asset, quote_asset, count(*) AS trades,
+           sum(price * qty) AS notional_volume, sum(price * qty) / sum(qty) AS mean
+    FROM {PRICED} JOIN subscriptions USING (symbol) GROUP BY ALL),
+latest AS (
+    SELECT valued.day, symbol, base_asset, quote_asset, if(days.day = valued.day, trades, 0) AS n, mean
+    FROM (SELECT DISTINCT day FROM days) valued JOIN days ON days.day <= valued.day
+    QUALIFY days.day = max(days.day) OVER (PARTITION BY valued.day, symbol)),
+links AS MATERIALIZED (
+    SELECT day, symbol, n, unnest([base_asset, quote_asset]) AS asset, unnest([quote_asset, base_asset]) AS neighbour,
+           unnest([mean, 1 / mean]) AS worth
+    FROM latest),
+reached(day, asset, rate) USING KEY (day, asset) AS (
+    SELECT DISTINCT day, (SELECT quote_asset FROM subscriptions GROUP BY ALL ORDER BY count(*) DESC, 1 LIMIT 1), 1e0
+    FROM days
+    UNION ALL
+    SELECT links.day, links.asset, first(worth * rate ORDER BY n DESC, symbol)
+    FROM reached JOIN links ON links.day = reached.day AND neighbour = reached.asset
+    WHERE (links.day, links.asset) NOT IN (SELECT (day, asset) FROM recurring.reached) GROUP BY ALL)
+SELECT days.day, symbol, quote_asset, notional_volume, notional_volume * rate AS converted_volume,
+       converted_volume / sum(converted_volume) OVER (PARTITION BY days.day) AS market_share
+FROM days LEFT JOIN reached ON days.day = reached.day AND asset = quote_asset"""

@@ -35,18 +35,21 @@ def repeated_ids(batches: DataFrame) -> DataFrame:
     return join_on(batches, repeated, ["trade_id"], "semi").groupBy("trade_id").agg(*counts).selectExpr("*", kind)
 
 
-def revisions(batches: DataFrame) -> DataFrame:
+def revisions(silver: DataFrame, batches: DataFrame) -> DataFrame:
     """The audit trail of corrected trades: each set of values that merging gave a trade, and the batches it held for.
 
-    A batch that merely repeats a trade makes no revision. ``until_batch`` is the batch that replaced the values,
-    or null. Each batch is reduced to its winners first, so a trade has at most one row per batch in the windows.
+    The values that Silver held before are the first revision, with a null ``from_batch``. A batch that merely repeats
+    a trade makes no revision. ``until_batch`` is the batch that replaced the values, or null. Each batch is reduced
+    to its winners first, so a trade has at most one row per batch in the windows.
     """
+    stored = silver.join(batches.select("trade_id").distinct(), "trade_id", "semi").select("trade_id", *TRADE_VALUES)
     history, values = Window.partitionBy("trade_id").orderBy("batch_id"), F.struct(*TRADE_VALUES)
     validity = named(
         revision=F.row_number().over(history), from_batch="batch_id", until_batch=F.lead("batch_id").over(history)
     )
     return (
         winners(batches, ["trade_id", "batch_id"])
+        .unionByName(stored, allowMissingColumns=True)
         .withColumn("is_repeat", values.eqNullSafe(F.lag(values).over(history)))
         .where("NOT is_repeat")
         .select("trade_id", *validity, *TRADE_VALUES)
