@@ -1,10 +1,14 @@
 """Folder operations through Hadoop's file system API, so that any path Spark can read works here too."""
 
+import os
 import uuid
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# File systems on which a file can take a name only if no other has it: local ones by a hard link, others by a rename.
+_EXCLUSIVE_SCHEMES = ("file", "hdfs", "webhdfs", "swebhdfs", "abfs", "abfss")
+
 
 class Folder:
     """A folder on the cluster's storage. Names are relative to it, and ``folder / name`` is a name's full path."""
@@ -58,23 +62,32 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Make a file appear with its whole content at once. Raises FileExistsError if the name is taken.
+    @property
+    def publishes_exclusively(self) -> bool:
+        """Whether exactly one of two writers gets a name that both publish at once. On most object stores both may."""
+        return self._system.resolvePath(self._at("")).toUri().getScheme() in _EXCLUSIVE_SCHEMES
 
-        Of two writers at the same moment exactly one succeeds if the storage renames atomically and without
-        overwriting, as HDFS does.
-        """
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a file appear with its whole content at once. Raises FileExistsError if the name is taken."""
         if self.exists(name):
             raise FileExistsError(self / name)
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
-        stream = self._system.create(self._at(draft))
+        suffix = f".{uuid.uuid4().hex}.draft"
+        draft = self._at(name + suffix)
+        stream = self._system.create(draft)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         try:
-            self.move(draft, name)
+            stored = self._system.resolvePath(draft).toUri()
+            if stored.getScheme() == "file":
+                # A local rename would overwrite.
+                os.link(stored.getPath(), stored.getPath().removesuffix(suffix))
+            else:
+                self.move(name + suffix, name)
         except (OSError, Py4JJavaError) as error:
             if self.exists(name):
                 raise FileExistsError(self / name) from error
             raise
+        finally:
+            self._system.delete(draft, False)
