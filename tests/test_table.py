@@ -1,7 +1,9 @@
 """Versioned tables: upserts, time travel, compaction, crashes and concurrent jobs."""
 
 from datetime import date, timedelta
+from functools import partial
 from random import Random
+from threading import Barrier
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_frames, assert_same_rows, tuples
 from tickstrata.errors import ConcurrentWriteError, MissingTableError
-from tickstrata.session import small_frame
-from tickstrata.tables import table as table_module
+from tickstrata.session import concurrently, small_frame
+from tickstrata.sources.files import Folder
 from tickstrata.tables.commits import CommitLog, Layout
 from tickstrata.tables.table import Table
 
@@ -31,11 +33,6 @@ def rows(spark):
     return lambda *values, columns=COLUMNS: small_frame(spark, values, columns)
 
 
-@pytest.fixture
-def indexed(monkeypatch) -> None:
-    monkeypatch.setattr(table_module, "INDEX_MIN_BYTES", 0)
-
-
 def before_next_commit(monkeypatch, action) -> None:
     """Run an action between the next write of files and its commit."""
     append = CommitLog.append
@@ -52,10 +49,7 @@ def dates_read(frame) -> set[str]:
     return {path.split("day=")[1].split("/")[0] for path in frame.inputFiles() if "day=" in path}
 
 
-@pytest.mark.parametrize("with_index", [False, True])
-def test_every_version_equals_a_dict_under_the_same_operations(request, table, rows, with_index):
-    if with_index:
-        request.getfixturevalue("indexed")
+def test_every_version_equals_a_dict_under_the_same_operations(table, rows):
     random, model, versions = Random(11), {}, {}
     keys = [None, 0, *(number * FAR_APART for number in range(-3, 6) if number)]
     for step, operation in enumerate("upsert upsert compact upsert upsert replace upsert compact upsert".split()):
@@ -191,6 +185,51 @@ def test_a_compaction_during_an_upsert_is_kept(spark, table, rows, monkeypatch):
     assert (len(commit.base), len(commit.changes), tuples(table.read(), "value")) == (1, 1, [("new",)])
 
 
+def test_of_writers_released_together_exactly_one_gets_a_name(spark, tmp_path):
+    folder, together = Folder(spark, f"{tmp_path}/a folder"), Barrier(4)
+
+    def claim(name: str, writer: str) -> str | None:
+        together.wait(60)
+        try:
+            folder.publish_text(name, writer)
+        except FileExistsError:
+            return None
+        return writer
+
+    for name in map(str, range(100)):
+        winners = concurrently(spark, *(partial(claim, name, writer) for writer in "abcd"))
+        assert [winner for winner in winners if winner] == [folder.read_text(name)]
+    assert folder.publishes_exclusively and folder.count("*") == 100
+
+
+def test_no_upsert_is_lost_to_a_compaction_that_commits_at_the_same_moment(spark, table, rows, monkeypatch):
+    append, together = CommitLog.append, Barrier(2)
+
+    def released_together(*arguments, **options):
+        together.wait(60)
+        return append(*arguments, **options)
+
+    for number in range(0, 16, 2):
+        table.upsert(rows((number, "before", MONDAY, 1)))
+        with monkeypatch.context() as patched:
+            patched.setattr(CommitLog, "append", released_together)
+            commit_compaction = Table(spark, table.path).rewrite(table.snapshot())
+            concurrently(spark, commit_compaction, partial(table.upsert, rows((number + 1, "during", MONDAY, 1))))
+    assert sorted(tuples(table.read(), "id")) == [(number,) for number in range(16)]
+
+
+def test_reading_runs_no_job(spark, table, rows):
+    table.replace(rows((1, "a", MONDAY, 1)))
+    table.upsert(rows((1, "b", TUESDAY, 2)))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "reading")
+    try:
+        table.read()
+        assert not jobs("reading")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_of_two_upserts_at_once_the_second_is_refused(spark, table, rows, monkeypatch):
     before_next_commit(monkeypatch, lambda: Table(spark, table.path, LAYOUT).upsert(rows((1, "first", MONDAY, 1))))
     with pytest.raises(ConcurrentWriteError):
@@ -208,7 +247,7 @@ def test_one_date_is_read_without_the_others(table, rows):
     assert tuples(table.snapshot().on_dates([None]), "id") == [(4,)]
 
 
-def test_the_index_leads_lookups_to_the_files_that_hold_the_keys(table, rows, indexed):
+def test_a_lookup_opens_only_the_dates_that_hold_its_keys(table, rows):
     table.replace(rows((1, "a", MONDAY, 1), (FAR_APART, "b", TUESDAY, 1), (2 * FAR_APART, "c", WEDNESDAY, 1)))
     found = table.snapshot().lookup(rows((FAR_APART,), (9 * FAR_APART,), columns="id long"))
 
@@ -224,3 +263,8 @@ def test_recent_rows_are_read_without_old_folders(table, rows):
 
     assert (tuples(recent, "id"), dates_read(recent)) == ([(2,)], set())
     assert table.snapshot().since(6) is None
+
+
+def test_each_date_knows_its_own_newest_row(table, rows):
+    table.replace(rows((1, "a", MONDAY, 1), (2, "b", TUESDAY, 7), (3, "c", None, 2)))
+    assert dates_read(table.snapshot().since(7)) == {str(TUESDAY)}

@@ -1,6 +1,5 @@
 """Reading one version of a table: its changes laid over its base, opening as few folders as the question allows."""
 
-from collections import defaultdict
 from collections.abc import Collection, Sequence
 from datetime import date
 from itertools import dropwhile
@@ -14,7 +13,7 @@ from tickstrata.schemas import LONG, TEXT, struct, widen
 from tickstrata.session import small_frame
 from tickstrata.sources.files import Folder
 from tickstrata.tables.commits import Commit, Part, size_of
-from tickstrata.tables.key_index import files_holding
+from tickstrata.tables.key_dates import dates_holding
 
 BASE, CHANGES = "base", "changes"
 
@@ -40,13 +39,17 @@ class Snapshot:
         self._keys = commit.layout.keys
 
     def rows(self) -> DataFrame:
-        """All rows. In a large table only the dates that hold replaced rows are joined with the changes."""
-        base, changes = self.commit.base, self.commit.changes
-        if not changes or not any(part.index for part in base):
-            return self.overlay(base, changes)
-        holding = self._paths_holding(self._scan_changes(changes), base)
-        joined, untouched = [part for part in base if holding[part]], [part for part in base if not holding[part]]
-        return self.overlay(joined, changes).union(self.overlay(untouched, ()))
+        """All rows."""
+        return self.overlay(self.commit.base, self.commit.changes)
+
+    @property
+    def location(self) -> str:
+        """The base's folder if it has just one, and else one without files."""
+        is_plain = self.commit.base and not self.commit.layout.date_column
+        return self._folder / (self.commit.base[0].folder if is_plain else "empty")
+
+    def folders_by_date(self) -> dict[Day, str]:
+        return {self.date_of(part): self._folder / part.folder for part in self.commit.base}
 
     def on_dates(self, dates: Collection[Day]) -> DataFrame:
         """The rows of some dates, without listing the folders of any other."""
@@ -94,23 +97,23 @@ class Snapshot:
 
     def _lookup(self, wanted: DataFrame, base: Sequence[Part], changes: Sequence[Part]) -> DataFrame:
         keys = wanted.select(*self._keys).distinct()
-        paths = [path for files in self._paths_holding(keys, base).values() for path in files]
-        stored = self._scan(BASE, paths, self.commit.schema)
-        candidates = stored.unionByName(self._scan_changes(changes), allowMissingColumns=True)
+        base = self._parts_holding(wanted, base)
+        candidates = self._scan_base(base).unionByName(self._scan_changes(changes), allowMissingColumns=True)
         found = join_on(candidates, keys, self._keys, "semi")
-        return self._last_written(found, overlapping=bool(paths) + len(changes) > 1)
+        return self._last_written(found, overlapping=bool(base) + len(changes) > 1)
 
     def _last_written(self, rows: DataFrame, overlapping: bool) -> DataFrame:
         newest = greatest_per_key(rows, self._keys, [WRITE_NAME, BATCH]) if overlapping else rows
         return newest.where(f"{DELETED} IS NOT TRUE").drop(*_CHANGE_COLUMNS.names)
 
-    def _paths_holding(self, wanted: DataFrame, base: Sequence[Part]) -> dict[Part, list[str]]:
-        """What to read of each part to find keys: the files that its index names, or without one all of it."""
-        indexes = sorted({self._folder / part.index for part in base if part.index})
-        hits = defaultdict(list)
-        for file in files_holding(wanted, self._keys, indexes) if indexes else ():
-            hits[file[file.rindex(f"{BASE}/{WRITE_NAME}=") : file.rindex("/")]].append(file)
-        return {part: hits[part.folder] if part.index else [self._folder / part.folder] for part in base}
+    def _parts_holding(self, wanted: DataFrame, base: Sequence[Part]) -> list[Part]:
+        """The parts whose date can have one of the keys, as far as the key says it or a write noted it."""
+        if self.commit.layout.date_column in self._keys:
+            dates = {day for (day,) in wanted.select(self.commit.layout.date_column).distinct().collect()}
+            return [part for part in base if self.date_of(part) in dates]
+        noted = sorted({self._folder / part.key_dates for part in base if part.key_dates})
+        dates = dates_holding(wanted, self._keys[0], noted) if noted else ()
+        return [part for part in base if not part.key_dates or self.date_of(part) in dates]
 
     def _recent_parts(self, oldest: int) -> tuple[Sequence[Part], Sequence[Part]]:
         def is_old(part: Part) -> bool:

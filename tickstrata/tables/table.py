@@ -6,8 +6,9 @@ lay those changes over the base, and compaction folds them in. Nothing is ever d
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,16 +20,14 @@ from tickstrata.functions.naming import named
 from tickstrata.functions.time import ticks
 from tickstrata.operators.keyed import join_on
 from tickstrata.schemas import widen
-from tickstrata.session import small_frame
+from tickstrata.session import concurrently, small_frame
 from tickstrata.sources.files import Folder
 from tickstrata.tables.commits import COMPACT, MERGE, WRITE, Commit, CommitLog, Layout, Part, size_of
 from tickstrata.tables.compaction import plan_compaction
-from tickstrata.tables.key_index import indexed_key, write_index
+from tickstrata.tables.key_dates import key_dates
 from tickstrata.tables.snapshot import BASE, BATCH, CHANGES, DELETED, WRITE_NAME, Snapshot
 
 TARGET_FILE_BYTES = 128 << 20
-# Below this size, scanning a table for a key is faster than asking an index.
-INDEX_MIN_BYTES = 1 << 30
 
 Properties = Mapping[str, Any]
 
@@ -36,7 +35,7 @@ Properties = Mapping[str, Any]
 class Table:
     """A versioned table at a path. ``layout`` applies when the table is created or replaced.
 
-    One job may upsert into it and another compact it at the same time.
+    One job may upsert into it and another compact it at the same time, if its folder ``publishes_exclusively``.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
@@ -116,10 +115,13 @@ class Table:
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> Commit:
         """Fold the changes into the base and combine small files. The rows stay the same."""
-        snapshot = self.snapshot()
+        return self.rewrite(self.snapshot(), target_file_bytes)()
+
+    def rewrite(self, snapshot: Snapshot, target_file_bytes: int = TARGET_FILE_BYTES) -> Callable[[], Commit]:
+        """Write the files of a compaction, and return the step that commits them on top of any merges meanwhile."""
         head, plan = snapshot.commit, plan_compaction(snapshot, target_file_bytes)
         if plan is None:
-            return head
+            return lambda: head
         stale, rows = plan
         base = tuple(part for part in head.base if part not in stale) + self._write_base(rows, head, head.layout)
 
@@ -127,7 +129,7 @@ class Table:
             later = parent.changes[len(head.changes) :]
             return replace(parent, operation=COMPACT, batch_id=None, base=base, changes=later)
 
-        return self._log.append(head, fold, tolerated=(MERGE,))
+        return partial(self._log.append, head, fold, tolerated=(MERGE,))
 
     def expired_folders(self, keep_versions: int, since: int = 0) -> list[str]:
         """Folders that only versions before the newest ``keep_versions`` use, for a retention job to remove.
@@ -137,7 +139,7 @@ class Table:
 
         def folders(commits: Sequence[Commit]) -> set[str]:
             parts = {part for commit in commits for part in commit.base + commit.changes}
-            return {name for part in parts for name in (part.folder, part.index) if name}
+            return {name for part in parts for name in (part.folder, part.key_dates) if name}
 
         commits = self.commits(after=since - 1)
         return sorted(self._folder / name for name in folders(commits) - folders(commits[-max(keep_versions, 1) :]))
@@ -169,14 +171,24 @@ class Table:
         return self._write(rows, f"{CHANGES}/{_new_write(head)}", BATCH, head.layout.clock)
 
     def _write_base(self, rows: DataFrame, head: Commit, layout: Layout) -> tuple[Part, ...]:
-        write = _new_write(head)
-        parts = self._write(rows, f"{BASE}/{write}", layout.date_column, layout.clock)
-        is_large = parts and max(head.size, size_of(parts)) >= INDEX_MIN_BYTES
-        if not is_large or indexed_key(rows, layout.keys) is None:
+        """Write rows, and for a divided table note each date's newest clock and the dates of an integer key."""
+        write, date, key = _new_write(head), layout.date_column, next(iter(layout.keys), None)
+        parts = self._write(rows, f"{BASE}/{write}", date, layout.clock)
+        if not (parts and date):
             return parts
-        stored, index = self.spark.read.schema(rows.schema).parquet(self._folder / f"{BASE}/{write}"), f"index/{write}"
-        write_index(stored, layout.keys, self._folder / index)
-        return tuple(replace(part, index=index) for part in parts)
+        stored = self.spark.read.schema(rows.schema).parquet(self._folder / f"{BASE}/{write}")
+        dates_folder = f"key_dates/{write}" if dict(rows.dtypes).get(key) == "bigint" else None
+
+        def newest_by_date() -> dict[str | None, int]:
+            by_date = stored.groupBy(F.col(date).cast("string"))
+            return dict(by_date.agg(F.max(ticks(stored, layout.clock))).collect()) if layout.clock else {}
+
+        def write_key_dates() -> None:
+            if dates_folder:
+                key_dates(stored, key, date).write.parquet(self._folder / dates_folder)
+
+        newest, _ = concurrently(self.spark, newest_by_date, write_key_dates)
+        return tuple(replace(part, newest=newest.get(part.partition), key_dates=dates_folder) for part in parts)
 
     def _write(self, rows: DataFrame, name: str, divide_by: str | None, clock: str | None) -> tuple[Part, ...]:
         """Write rows to a folder and describe the parts that this made, none if there were no rows."""
