@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import tuples
 from tests.rows import at
 from tickstrata.functions import time
-from tickstrata.functions.rounding import round_total, round_value
+from tickstrata.functions.rounding import exact, exact_product, round_quotient, round_value
 from tickstrata.session import small_frame
 
 
@@ -65,12 +65,17 @@ def test_stored_values_are_rounded_by_their_decimal_spelling(spark, digits):
     values = [0.0, 1.005, 2.00005, -2.00005, *halves, *others]
 
     expected = [float(Decimal(repr(value)).quantize(Decimal(10) ** -digits, ROUND_HALF_UP)) for value in values]
-    assert evaluate(spark, [*values, None], "double", round_value(F.col("value"), digits)) == [*expected, None]
+    assert evaluate(spark, [*values, None], "double", F.expr(round_value("value", digits))) == [*expected, None]
 
 
-def test_totals_are_rounded_as_on_paper(spark):
-    just_below_half = 0.145 * 3
-    assert just_below_half < 0.435
+def test_products_are_exact_as_on_paper(spark):
+    assert 0.145 * 3 < 0.435
+    pairs = [(0.145, 3.0), (85312.123456, 0.123456789012), (1e12, 0.5), (1e200, 1.0), (1.0, None)]
+    products = evaluate(spark, pairs, "array<double>", F.expr(exact_product("value[0]", "value[1]")))
+    assert products == [Decimal("0.435"), Decimal("85312.123456") * Decimal("0.123456789012"), 5 * 10**11, None, None]
 
-    totals = [1.005, just_below_half, -just_below_half, 0.434999999, 1e15, None]
-    assert evaluate(spark, totals, "double", round_total(F.col("value"), 2)) == [1.01, 0.44, -0.44, 0.43, 1e15, None]
+
+def test_quotients_are_rounded_once(spark):
+    pairs = [(0.315, 3.0), (-0.315, 3.0), (0.314999999999, 3.0), (1.0, 0.0), (None, 1.0), (1e19, 1e-9), (3e30, 2e30)]
+    rounded = round_quotient(exact("value[0]"), exact("value[1]"), "try_divide(value[0], value[1])", 2)
+    assert evaluate(spark, pairs, "array<double>", F.expr(rounded)) == [0.11, -0.11, 0.1, None, None, 1e19 / 1e-9, 1.5]

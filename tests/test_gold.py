@@ -8,9 +8,11 @@ from tickstrata import schemas
 from tickstrata.lakehouse import Lakehouse
 from tickstrata.layers import gold, gold_updates, silver
 from tickstrata.layers.gold import METRICS, REVENUE, TOP
-from tickstrata.tables import table
+from tickstrata.sources.files import Folder
+from tickstrata.sources.scratch import scratch_folder
 
 FULL_RECOMPUTE = {REVENUE: gold.minute_totals, METRICS: gold.symbol_metrics, TOP: gold.top_trades}
+FIGURES = schemas.SYMBOL_METRICS.names[:-1]
 
 
 @pytest.fixture
@@ -35,7 +37,7 @@ def test_metrics_weigh_prices_by_quantity_and_never_divide_by_zero(spark):
         ("zero", 1, 0.0, 0.0, None, 0, 0, None),
         (None, 1, None, None, None, 1, 0, None),
     ]
-    assert_same_rows(tuples(gold.symbol_metrics(silver_frame(spark, trades))), expected)
+    assert_same_rows(tuples(gold.symbol_metrics(silver_frame(spark, trades)), *FIGURES), expected)
 
 
 def test_a_minute_holds_its_start_but_not_its_end(spark):
@@ -85,8 +87,7 @@ def test_an_update_writes_only_the_groups_that_changed_and_a_second_nothing(lake
     assert revenue.read().count() == 9
 
 
-def test_late_and_repeated_trades_need_no_other_trades_of_their_minute(lake, tmp_path, monkeypatch):
-    monkeypatch.setattr(table, "INDEX_MIN_BYTES", 0)
+def test_late_and_repeated_trades_need_no_other_trades_of_their_minute(lake, tmp_path):
     revenue, far_off_id = lake.gold.tables[REVENUE], 1 << 40
     lake.silver.replace(silver_frame(lake.spark, [trade(1, 0), trade(far_off_id, DAY_SECONDS)]))
     gold_updates.update_minutes(lake.silver, revenue)
@@ -101,8 +102,43 @@ def test_late_and_repeated_trades_need_no_other_trades_of_their_minute(lake, tmp
 def test_a_trade_corrected_downwards_gives_its_place_to_an_unlisted_one(lake, corrected_qty):
     top = lake.gold.tables[TOP]
     merge(lake, *(trade(number, qty=float(number)) for number in (1, 2, 3, 4)))
-    gold_updates.update_top_trades(lake.silver, top, n=2)
+    gold_updates.update_top_trades(lake.silver, lake.gold, n=2)
     merge(lake, trade(4, qty=corrected_qty))
-    gold_updates.update_top_trades(lake.silver, top, n=2)
+    gold_updates.update_top_trades(lake.silver, lake.gold, n=2)
 
     assert sorted(tuples(top.read(), "trade_id")) == [(2,), (3,)]
+
+
+def test_a_listed_trade_moved_to_another_day_frees_its_place_on_the_old_one(lake):
+    merge(lake, trade(1, qty=1.0), trade(2, qty=2.0))
+    for correction in (trade(2, qty=2.0), trade(2, DAY_SECONDS, qty=2.0), trade(2, DAY_SECONDS, qty=0.5)):
+        merge(lake, correction)
+        gold_updates.update_top_trades(lake.silver, lake.gold, n=1)
+    assert tuples(lake.gold.read(TOP), "trade_id") == [(1,)]
+
+
+def test_a_batch_a_downward_correction_and_a_compaction_leave_other_days_alone(spark, lake, tmp_path):
+    far_off_id, scratch = 1 << 40, Folder(spark, scratch_folder(spark).rpartition("/")[0])
+    lake.silver.replace(silver_frame(spark, [trade(1, 0), trade(far_off_id, DAY_SECONDS, qty=9.0)]))
+    gold_updates.update(lake.silver, lake.gold)
+    first_day = list(tmp_path.glob(f"**/base/*/*={at(0).date()}"))
+    for folder in first_day:
+        folder.rename(folder.with_name("_out_of_reach"))
+
+    scratch_tables = scratch.count("*")
+    merge(lake, trade(far_off_id, DAY_SECONDS, qty=0.5), trade(far_off_id + 1, DAY_SECONDS + 60, qty=2.0))
+    gold_updates.update(lake.silver, lake.gold)
+    for table in (lake.silver, lake.gold.tables[REVENUE]):
+        table.compact()
+
+    assert len(first_day) == 2 and scratch.count("*") == scratch_tables
+    assert tuples(lake.gold.read(METRICS), "trade_count", "notional_volume") == [(3, 35.0)]
+    assert sorted(tuples(lake.gold.read(TOP), "notional")) == [(5.0,), (10.0,), (20.0,)]
+
+
+def test_a_period_is_read_without_opening_other_days(spark, lake):
+    lake.gold.refresh(silver_frame(spark, [trade(n, n * DAY_SECONDS / 2) for n in range(6)] + [trade(9, None)]))
+    period = lake.gold.read_period(at(DAY_SECONDS + 1), at(2 * DAY_SECONDS))
+
+    assert tuples(period, "minute") == [(at(1.5 * DAY_SECONDS),)]
+    assert all(f"day={at(DAY_SECONDS).date()}" in path for path in period.inputFiles())

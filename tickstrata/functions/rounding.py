@@ -1,31 +1,51 @@
-"""Rounding of doubles, half away from zero, as a person would round the decimal number."""
+"""Sums and rounding as on paper: a double counts as the decimal that it spells, and halves go away from zero.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+The functions take and return Spark SQL, so that lasting views can be made of them. An exact number is a decimal with
+18 places. Unlike a sum of doubles, a sum of those is the same in any order, however many there are.
+"""
 
-# A sum of doubles is trusted to this share of its size.
-_SUM_ERROR = 1e-14
+EXACT = "decimal(38, 18)"
 
 
-def round_value(value: Column, digits: int) -> Column:
+def exact(value: str) -> str:
+    """A double as an exact number, or null if it is too large for one."""
+    return f"try_cast({value} AS {EXACT})"
+
+
+def exact_product(one: str, other: str) -> str:
+    """The product of two doubles as an exact number. Factors from a billion on are multiplied as doubles."""
+    # The widest factors whose product Spark still gives all 18 places.
+    factors = f"try_cast({one} AS decimal(27, 18)) * try_cast({other} AS decimal(28, 18))"
+    return f"coalesce({factors}, {exact(f'{one} * {other}')})"
+
+
+def exact_sum(exact_value: str, value: str) -> str:
+    """The sum of the exact forms of some values. If one has none, or they overflow, it is null rather than short."""
+    return f"if(count({exact_value}) = count({value}), try_sum({exact_value}), NULL)"
+
+
+def round_value(value: str, digits: int) -> str:
     """Round a stored number by its shortest decimal spelling: 2.00005 gives 2.0001.
 
     Spark's ``round`` does this through BigDecimal. Only values close to a half, or too large to scale,
     need that; for all others plain double arithmetic gives the same answer several times faster.
     """
-    scaled = value * 10.0**digits
-    nearest = F.rint(scaled)
-    is_clear = (F.abs(scaled) < 1e14) & (F.abs(scaled - nearest) < 0.45)
+    scaled = f"{value} * 1e{digits}"
+    is_clear = f"abs({scaled}) < 1e14 AND abs({scaled} - rint({scaled})) < 0.45d"
     # Adding zero turns -0.0 into 0.0.
-    return F.when(is_clear, nearest / 10.0**digits + 0.0).otherwise(F.round(value, digits))
+    return f"if({is_clear}, rint({scaled}) / 1e{digits} + 0d, round({value}, {digits}))"
+
+
+def round_total(exact_total: str, total: str, digits: int) -> str:
+    """Round a sum by its exact form. A sum without one is far too large for its double to have any decimals."""
+    return f"coalesce(double(round({exact_total}, {digits})), round({total}, {digits}))"
 
 
-def round_total(total: Column, digits: int) -> Column:
-    """Round a computed sum, mean or ratio as exact decimal arithmetic would.
+def round_quotient(exact_dividend: str, exact_divisor: str, quotient: str, digits: int) -> str:
+    """Round a quotient by its exact terms, or as the double ``quotient`` if one is null or it is too large.
 
-    Doubles that add up to exactly 1.005 on paper can come out a hair below it, by an amount that depends
-    on the order of the additions. Moving the value outwards by that hair first decides such halves the
-    same way on every run. The hair never exceeds a ten-thousandth of the last digit that is kept.
+    Decimal division would itself round, and could turn 0.1049999 into a half. Whole division only cuts digits off.
     """
-    hair = F.least(F.abs(total) * _SUM_ERROR, F.lit(10.0 ** -(digits + 4)))
-    return F.round(total + F.signum(total) * hair, digits)
+    scaled = f"try_multiply(try_cast({exact_dividend} AS {EXACT}), {10 ** (digits + 1)}BD)"
+    cut = f"if(abs({quotient}) < 1e{14 - digits}, {scaled} div nullif({exact_divisor}, 0), NULL)"
+    return f"if({exact_divisor} = 0, NULL, coalesce(round({cut}, -1) / 1e{digits + 1}, round({quotient}, {digits})))"

@@ -5,10 +5,12 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tickstrata import schemas
 from tickstrata.functions.naming import named
-from tickstrata.functions.time import MINUTE, floor_time
+from tickstrata.functions.rounding import exact, exact_product, exact_sum
+from tickstrata.functions.time import DAY, MINUTE, floor_time, utc_date
 from tickstrata.session import concurrently
 from tickstrata.tables.commits import Layout
 from tickstrata.tables.table import Table
@@ -16,37 +18,55 @@ from tickstrata.tables.table import Table
 TOP_COUNT = 100
 
 REVENUE, METRICS, TOP = GOLD_TABLES = ("revenue_per_minute", "symbol_metrics", "top_trades")
+DAILY_TOTALS, DAILY_TOP = "totals_per_day", "top_trades_per_day"
 MINUTE_KEY = ("minute", "symbol")
 
 _SCHEMAS = {REVENUE: schemas.REVENUE_PER_MINUTE, METRICS: schemas.SYMBOL_METRICS, TOP: schemas.TOP_TRADES}
-_KEYS = {REVENUE: MINUTE_KEY, METRICS: ("symbol",), TOP: ()}
+_EXACT_SUMS = schemas.struct(exact_notional=DecimalType(38, 18), exact_qty=DecimalType(38, 18))
+_LAYOUTS = {REVENUE: Layout(("day", *MINUTE_KEY), date_column="day"), METRICS: Layout(("symbol",)), TOP: Layout()}
 _TOTALS = {
     "notional_volume": "sum(price * qty)",
     "trade_count": "count(*)",
     "total_qty": "sum(qty)",
     "buy_count": "count_if(side = 'buy')",
     "sell_count": "count_if(side = 'sell')",
+    "exact_notional": exact_sum("exact_notional", "price * qty"),
+    "exact_qty": exact_sum("exact_qty", "qty"),
+}
+_ADDED_UP = {name: f"sum({name})" for name in _TOTALS} | {
+    "exact_notional": exact_sum("exact_notional", "notional_volume"),
+    "exact_qty": exact_sum("exact_qty", "total_qty"),
 }
 
 
 def minute_totals(trades: DataFrame, **further: str) -> DataFrame:
     """Sums and counts per symbol and UTC minute. Null symbols and null minutes are groups like any other."""
-    return trades.groupBy("symbol", floor_time("event_ts", MINUTE).alias("minute")).agg(*named(**_TOTALS, **further))
+    minutes = _with_exact_values(trades).groupBy("symbol", floor_time("event_ts", MINUTE).alias("minute"))
+    return minutes.agg(*named(**_TOTALS, **further)).withColumn("day", utc_date("minute"))
+
+
+def ordered_minutes(trades: DataFrame) -> DataFrame:
+    """``minute_totals`` as they are stored: each task has an unbroken stretch of the order by minute and symbol."""
+    return minute_totals(trades).orderBy("day", *MINUTE_KEY)
 
 
 def added_up(totals: DataFrame, *keys: str) -> DataFrame:
     """Rows of ``minute_totals`` summed per key."""
-    return totals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    return totals.groupBy(*keys).agg(*named(**_ADDED_UP))
 
 
 def symbol_metrics(trades: DataFrame) -> DataFrame:
     """Totals, volume-weighted average price and buy/sell ratio per symbol. A zero divisor gives null."""
-    return _with_ratios(trades.groupBy("symbol").agg(*named(**_TOTALS)))
+    return _with_ratios(_with_exact_values(trades).groupBy("symbol").agg(*named(**_TOTALS)))
+
 
+def symbol_metrics_from_totals(totals: DataFrame) -> DataFrame:
+    """The same as ``symbol_metrics``, rolled up from the totals of minutes or days."""
+    return _with_ratios(added_up(totals, "symbol"))
 
-def symbol_metrics_from_minutes(minutes: DataFrame) -> DataFrame:
-    """The same as ``symbol_metrics``, rolled up from ``minute_totals``."""
-    return _with_ratios(added_up(minutes, "symbol"))
+
+def _with_exact_values(trades: DataFrame) -> DataFrame:
+    return trades.select("*", *named(exact_notional=exact_product("price", "qty"), exact_qty=exact("qty")))
 
 
 def _with_ratios(totals: DataFrame) -> DataFrame:
@@ -59,6 +79,7 @@ def _with_ratios(totals: DataFrame) -> DataFrame:
         "buy_count",
         "sell_count",
         "try_divide(buy_count, sell_count) AS buy_sell_ratio",
+        *_EXACT_SUMS.names,
     )
 
 
@@ -85,21 +106,34 @@ def stamped(rows: DataFrame, at: datetime | None = None) -> DataFrame:
 class Gold:
     """The three stored Gold tables under one folder.
 
-    The per-minute table also stores each minute's buys and sells. The metrics per symbol are rolled up from it,
-    which spares a scan of Silver.
+    The per-minute table has a folder per day. It also stores each minute's buys and sells, so that the metrics per
+    symbol can be rolled up from it. Both tables of totals keep their sums as exact decimals too, for the views to
+    round. The two ``daily`` tables serve only incremental updates.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.tables = {name: Table(spark, f"{path}/{name}", Layout(keys)) for name, keys in _KEYS.items()}
+        self.tables = {name: Table(spark, f"{path}/{name}", layout) for name, layout in _LAYOUTS.items()}
+        self.daily = {name: Table(spark, f"{path}/{name}") for name in (DAILY_TOTALS, DAILY_TOP)}
 
     def read(self, name: str) -> DataFrame:
         """A table's rows. There are none until Silver has had trades."""
         return self.tables[name].read_or_empty(_SCHEMAS[name])
 
+    def read_exact(self, name: str) -> DataFrame:
+        """A table of totals with ``exact_notional`` and ``exact_qty``."""
+        return self.tables[name].read_or_empty(schemas.widen(_SCHEMAS[name], _EXACT_SUMS))
+
+    def read_period(self, start: datetime, end: datetime) -> DataFrame:
+        """The minutes from ``start`` up to but without ``end``. No other day's folder is opened."""
+        snapshot = self.tables[REVENUE].snapshot()
+        first, last = (moment.astimezone(UTC).date() for moment in (start, end - end.resolution))
+        days = snapshot.on_dates([first + DAY * number for number in range((last - first).days + 1)])
+        return days.where((F.col("minute") >= start) & (F.col("minute") < end)).select(*_SCHEMAS[REVENUE].names)
+
     def rebuild(self, name: str, silver: DataFrame, at: datetime | None = None) -> None:
         """Replace one table from all of Silver."""
-        compute = {REVENUE: minute_totals, METRICS: symbol_metrics, TOP: top_trades}[name]
+        compute = {REVENUE: ordered_minutes, METRICS: symbol_metrics, TOP: top_trades}[name]
         self.tables[name].replace(stamped(compute(silver), at))
 
     def refresh(self, silver: DataFrame, with_top: bool = True) -> bool:
@@ -110,7 +144,7 @@ class Gold:
 
         def write_totals() -> None:
             self.rebuild(REVENUE, silver, now)
-            self.tables[METRICS].replace(stamped(symbol_metrics_from_minutes(self.tables[REVENUE].read()), now))
+            self.tables[METRICS].replace(stamped(symbol_metrics_from_totals(self.tables[REVENUE].read()), now))
 
         writes = [write_totals, partial(self.rebuild, TOP, silver, now)] if with_top else [write_totals]
         concurrently(self.spark, *writes)

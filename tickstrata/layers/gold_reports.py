@@ -2,12 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstrata.functions.naming import named
 from tickstrata.layers.gold import GOLD_TABLES, METRICS, REVENUE, TOP, Gold, largest_first
-from tickstrata.operators.keyed import numbered_top
+from tickstrata.operators.keyed import join_on, numbered_top
 from tickstrata.operators.ordered import Total, with_totals
 
 
@@ -30,6 +30,19 @@ def table_summary(gold: Gold) -> DataFrame:
     return reduce(DataFrame.union, (coverage(name, gold.read(name)) for name in GOLD_TABLES)).where("row_count > 0")
 
 
+def stored_order(gold: Gold) -> DataFrame:
+    """The freshly written or compacted minutes, each with its ``day`` and its ``position`` in that day's files."""
+    snapshot = gold.tables[REVENUE].snapshot()
+    if snapshot.commit.changes:
+        raise ValueError("the table has pending upserts, which have no place in the order until it is compacted")
+    file, row = ("_metadata.file_name", "_metadata.row_index") if snapshot.commit.base else ("''", "0L")
+    rows = snapshot.rows().select("*", *named(file=file, row=row))
+    before = F.sum("count").over(Window.partitionBy("day").orderBy("file")) - F.col("count")
+    files = rows.groupBy("day", "file").count().withColumn("before", before)
+    shown = ("minute", "symbol", "notional_volume", "trade_count", "total_qty")
+    return join_on(rows, files, ["day", "file"]).selectExpr("day", "before + row + 1 AS position", *shown)
+
+
 def highlights(gold: Gold, n: int = 10) -> DataFrame:
     """The three ``sections`` as one table."""
     return reduce(DataFrame.union, sections(gold, n))

@@ -4,23 +4,25 @@ A Gold table notes the Silver version it reflects in the same commit as its rows
 repeated, or skipped by a crash and caught up later, and always ends equal to a full recompute.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.functions.time import MINUTE, floor_time, utc_date
 from tickstrata.layers import gold
-from tickstrata.layers.gold import GOLD_TABLES, METRICS, MINUTE_KEY, REVENUE, TOP, Gold
+from tickstrata.layers.gold import DAILY_TOP, DAILY_TOTALS, GOLD_TABLES, METRICS, MINUTE_KEY, REVENUE, TOP, Gold
 from tickstrata.layers.silver import TRADE_VALUES
-from tickstrata.operators.keyed import join_on
+from tickstrata.operators.keyed import first_per_key, join_on
 from tickstrata.session import concurrently
-from tickstrata.sources.scratch import materialize
-from tickstrata.tables.commits import WRITE, Commit
-from tickstrata.tables.snapshot import DELETED, Snapshot
+from tickstrata.sources.scratch import Scratch
+from tickstrata.tables.commits import MERGE, WRITE, Commit
+from tickstrata.tables.snapshot import DELETED, Day, Snapshot, is_on_dates
 from tickstrata.tables.table import Table
 
-SOURCE_VERSION = "source_version"
+SOURCE_VERSION, TOUCHED_DAYS = "source_version", "touched_days"
 
 
 def update(silver: Table, target: Gold, names: Collection[str] = GOLD_TABLES) -> None:
@@ -30,11 +32,11 @@ def update(silver: Table, target: Gold, names: Collection[str] = GOLD_TABLES) ->
         if REVENUE in names or METRICS in names:
             update_minutes(silver, target.tables[REVENUE])
         if METRICS in names:
-            update_symbol_metrics(target.tables[REVENUE], target.tables[METRICS])
+            update_symbol_metrics(target)
 
     def update_top() -> None:
         if TOP in names:
-            update_top_trades(silver, target.tables[TOP])
+            update_top_trades(silver, target)
 
     concurrently(silver.spark, update_totals, update_top)
 
@@ -61,14 +63,19 @@ def update_minutes(silver: Table, target: Table) -> None:
         return
     current, progress = silver.snapshot(commits[-1].version), {SOURCE_VERSION: commits[-1].version}
     if rebuild:
-        target.replace(gold.stamped(gold.minute_totals(current.rows())), progress)
+        target.replace(gold.stamped(gold.ordered_minutes(current.rows())), progress)
         return
-    touched = materialize(gold.minute_totals(_moves(silver, commits), has_lost="bool_or(direction < 0)"))
-    gains = touched.where("NOT has_lost").drop("has_lost")
-    stored = target.snapshot(head.version).lookup(gains).select(*gains.columns)
-    grown = gold.added_up(gains.union(stored), *MINUTE_KEY)
-    totals = grown.unionByName(_summed_again(current, touched.where("has_lost").select(*MINUTE_KEY)))
-    target.upsert(gold.stamped(totals).withColumn(DELETED, F.isnull("trade_count")), progress)
+    with Scratch(silver.spark) as scratch:
+        moved = gold.minute_totals(_moves(silver, commits), has_lost="bool_or(direction < 0)")
+        touched, days = scratch.store_measured(moved, F.collect_set(F.struct("day", "has_lost")))
+        gains, losses = touched.where("NOT has_lost").drop("has_lost"), touched.where("has_lost")
+        stored = target.snapshot(head.version).on_dates([day for day, has_lost in days if not has_lost])
+        stored = join_on(stored.select(*gains.columns), gains.select(*MINUTE_KEY), MINUTE_KEY, "semi")
+        totals = gold.added_up(gains.union(stored), *MINUTE_KEY, "day")
+        if lost_on := [day for day, has_lost in days if has_lost]:
+            totals = totals.unionByName(_summed_again(current, losses.select(*MINUTE_KEY, "day"), lost_on))
+        progress[TOUCHED_DAYS] = list({day and day.isoformat() for day, _ in days})
+        target.upsert(gold.stamped(totals).withColumn(DELETED, F.isnull("trade_count")), progress)
 
 
 def _moves(silver: Table, commits: Sequence[Commit]) -> DataFrame:
@@ -80,45 +87,63 @@ def _moves(silver: Table, commits: Sequence[Commit]) -> DataFrame:
     return moves.groupBy(*columns).agg(F.sum("direction").alias("direction")).where("direction != 0")
 
 
-def _summed_again(silver: Snapshot, groups: DataFrame) -> DataFrame:
+def _summed_again(silver: Snapshot, groups: DataFrame, days: Collection[Day]) -> DataFrame:
     """The totals of some groups from their trades, null for a group that has none left.
 
-    Only the groups' dates are read, so Silver's ``event_date`` must be that of ``event_ts``, as every merge sets it.
+    Only the groups' days are read, so Silver's ``event_date`` must be that of ``event_ts``, as every merge sets it.
     """
-    # Inside a struct, the null date is collected too.
-    dates, earliest = groups.select(F.collect_set(F.struct(utc_date("minute"))), F.min(F.unix_micros("minute"))).first()
-    is_recent = F.isnull("event_ts") | (F.col("event_ts") >= F.timestamp_micros(F.lit(earliest or 0)))
-    trades = silver.on_dates([day for (day,) in dates]).where(is_recent)
-    members = join_on(trades.withColumn("minute", floor_time("event_ts", MINUTE)), groups, MINUTE_KEY, "semi")
-    return join_on(groups, gold.minute_totals(members), MINUTE_KEY, "left")
+    trades = silver.on_dates(days).withColumn("minute", floor_time("event_ts", MINUTE))
+    return join_on(groups, gold.minute_totals(join_on(trades, groups, MINUTE_KEY, "semi")), groups.columns, "left")
 
 
-def update_symbol_metrics(minutes: Table, target: Table) -> None:
-    """Roll the metrics per symbol up from the table of minutes, if that has changed.
-
-    A correction thus costs a new sum over one minute's trades, not over all trades of its symbol.
-    """
-    commits, _ = _pending(minutes, target.head())
+def update_symbol_metrics(target: Gold) -> None:
+    """Sum the minutes of the days that changed into the totals per symbol and day, and those into the metrics."""
+    minutes, daily = target.tables[REVENUE], target.daily[DAILY_TOTALS]
+    commits, rebuild = _pending(minutes, daily.head())
     if commits:
-        metrics = gold.symbol_metrics_from_minutes(minutes.read(commits[-1].version))
-        target.replace(gold.stamped(metrics), {SOURCE_VERSION: commits[-1].version})
-
-
-def update_top_trades(silver: Table, target: Table, n: int = gold.TOP_COUNT) -> None:
-    """Update the list of the n largest trades.
-
-    The old list and the merged trades normally decide the new list. All of Silver is read only when a listed
-    trade was corrected downwards, because any unlisted trade may then take its place.
+        current = minutes.snapshot(commits[-1].version)
+        if rebuild:
+            totals = gold.added_up(current.rows(), "symbol", "day")
+        else:
+            noted = {day for commit in commits if commit.operation == MERGE for day in commit.properties[TOUCHED_DAYS]}
+            days = [day and date.fromisoformat(day) for day in noted]
+            totals = gold.added_up(current.on_dates(days), "symbol", "day")
+            totals = totals.union(daily.read().where(~is_on_dates("day", days))).hint("rebalance")
+        daily.replace(totals, {SOURCE_VERSION: commits[-1].version})
+    _roll_up(daily, target.tables[METRICS], gold.symbol_metrics_from_totals)
+
+
+def update_top_trades(silver: Table, target: Gold, n: int = gold.TOP_COUNT) -> None:
+    """Update each day's list of its n largest trades, and from those the list of the n largest of all.
+
+    A day's old list and the merged trades normally decide its new list. That day of Silver is read only when a
+    listed trade was corrected downwards or to another day, because any unlisted trade may then take its place.
     """
-    commits, rebuild = _pending(silver, target.head())
-    if not commits:
-        return
-    version, keys = commits[-1].version, commits[-1].layout.keys
-    candidates = None
-    if not rebuild:
-        listed, merged = gold.with_notional(target.read()), gold.with_notional(silver.merged_rows(commits))
-        corrected = join_on(merged, listed.selectExpr(*keys, "notional AS listed_notional"), keys)
-        if corrected.where("notional IS NULL OR notional < listed_notional").isEmpty():
-            candidates = join_on(listed, corrected.select(*keys), keys, "anti").union(merged)
-    largest = gold.top_trades(silver.read(version) if candidates is None else candidates, n)
-    target.replace(gold.stamped(largest), {SOURCE_VERSION: version})
+    daily = target.daily[DAILY_TOP]
+    commits, rebuild = _pending(silver, daily.head())
+    if commits:
+        current, keys = silver.snapshot(commits[-1].version), commits[-1].layout.keys
+        if rebuild:
+            candidates = _dated(current.rows())
+        else:
+            listed, merged = daily.read(), _dated(silver.merged_rows(commits))
+            corrected = join_on(merged, listed.select(*keys, F.struct("notional", "day").alias("was")), keys)
+            fallen = corrected.where("(notional >= was.notional AND day <=> was.day) IS NOT TRUE")
+            days = [day for (day,) in fallen.select("was.day").distinct().collect()]
+            candidates = join_on(listed, merged.select(*keys), keys, "anti").union(merged)
+            if days:
+                candidates = candidates.where(~is_on_dates("day", days)).union(_dated(current.on_dates(days)))
+        largest = first_per_key(candidates, ["day"], gold.largest_first(), n).drop("position")
+        daily.replace(largest, {SOURCE_VERSION: commits[-1].version})
+    _roll_up(daily, target.tables[TOP], partial(gold.top_trades, n=n))
+
+
+def _dated(trades: DataFrame) -> DataFrame:
+    return gold.with_notional(trades).withColumn("day", utc_date("event_ts"))
+
+
+def _roll_up(daily: Table, target: Table, summary: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace a table by the summary of one that has a few rows per day, if that has changed."""
+    commits, _ = _pending(daily, target.head())
+    if commits:
+        target.replace(gold.stamped(summary(daily.read(commits[-1].version))), {SOURCE_VERSION: commits[-1].version})

@@ -8,6 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tickstrata.session import concurrently, small_frame
 from tickstrata.tables.table import TARGET_FILE_BYTES, Table
 
+_SMALL_FILE_ROWS = 500_000
+
+
+def small_file_writers(rows: DataFrame) -> int:
+    """Into how many tasks a drill deals rows, to leave a compaction small files to combine."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // _SMALL_FILE_ROWS, 2)
+
 
 def compact_tables(
     spark: SparkSession, tables: Mapping[str, Table], target_file_bytes: int = TARGET_FILE_BYTES

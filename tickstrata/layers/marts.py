@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tickstrata.functions.naming import named
-from tickstrata.functions.rounding import round_total
+from tickstrata.functions.rounding import round_quotient
 from tickstrata.functions.time import HOUR, floor_time
 from tickstrata.layers.gold import Gold
 from tickstrata.layers.staging import METRICS_VIEW, REVENUE_VIEW, register_views
@@ -16,17 +15,15 @@ from tickstrata.tables.table import Table
 
 SUMMARY, HOURLY = "mart_symbol_summary", "mart_hourly_volume"
 
-
-def _total_cents() -> Column:
-    """Staged minute values are whole cents. Added as such, their sum is exact in any order."""
-    return F.expr("sum(rint(notional_volume * 100))")
+# Staged minute values are whole cents. Added as such, their sum is exact in any order.
+_CENTS = "sum(rint(notional_volume * 100))"
 
 
 def symbol_summary(metrics_view: DataFrame, revenue_view: DataFrame) -> DataFrame:
     """Each symbol's metrics, revenue, and first and last traded minute. The null symbol matches no revenue."""
     revenue = revenue_view.groupBy("symbol").agg(
         *named(
-            total_revenue=_total_cents() / 100,
+            total_revenue=f"{_CENTS} / 100",
             first_minute="min(revenue_minute)",
             last_minute="max(revenue_minute)",
         )
@@ -47,12 +44,12 @@ def symbol_summary(metrics_view: DataFrame, revenue_view: DataFrame) -> DataFram
 
 def hourly_volume(revenue_view: DataFrame) -> DataFrame:
     """Traded value, trades, and the mean value of the minutes that had any, per symbol and UTC hour."""
-    mean = F.try_divide(_total_cents(), 100 * F.count("notional_volume"))
+    divisor = "100 * count(notional_volume)"
     return revenue_view.groupBy("symbol", floor_time("revenue_minute", HOUR).alias("hour")).agg(
         *named(
-            hourly_notional_volume=_total_cents() / 100,
+            hourly_notional_volume=f"{_CENTS} / 100",
             hourly_trade_count="sum(trade_count)",
-            avg_per_minute_volume=round_total(mean, 2),
+            avg_per_minute_volume=round_quotient(_CENTS, divisor, f"try_divide({_CENTS}, {divisor})", 2),
         )
     )
 

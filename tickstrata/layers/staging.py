@@ -1,57 +1,40 @@
 """Staging views: Silver and Gold as analysts see them, renamed and rounded. They copy nothing."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickstrata.functions.rounding import round_total, round_value
+from tickstrata.functions.rounding import round_quotient, round_total, round_value
 from tickstrata.layers.gold import METRICS, REVENUE, Gold
 
 TRADES_VIEW, REVENUE_VIEW, METRICS_VIEW = "stg_silver_trades", "stg_gold_revenue_per_minute", "stg_gold_symbol_metrics"
 
-
-def _named_view(name: str, rows: DataFrame) -> DataFrame:
+_NOTIONAL = f"{round_total('exact_notional', 'notional_volume', 2)} AS notional_volume"
+_QTY = f"{round_total('exact_qty', 'total_qty', 8)} AS total_qty"
+
+# Each view's query over the table that ``source`` stands for.
+VIEW_QUERIES = {
+    TRADES_VIEW: f"""
+        SELECT trade_id, symbol, side, {round_value("price", 4)} AS price, {round_value("qty", 8)} AS qty,
+               ord_type, event_ts, kafka_ts, ingested_at, event_date, silver_processed_at
+        FROM {{source}} WHERE trade_id IS NOT NULL""",
+    REVENUE_VIEW: f"""
+        SELECT symbol, minute AS revenue_minute, {_NOTIONAL}, trade_count, {_QTY}, gold_processed_at
+        FROM {{source}}""",
+    METRICS_VIEW: f"""
+        SELECT symbol, trade_count, {_NOTIONAL}, {_QTY},
+               {round_quotient("exact_notional", "exact_qty", "vwap", 2)} AS vwap, buy_count, sell_count,
+               {round_quotient("buy_count", "sell_count", "buy_sell_ratio", 4)} AS buy_sell_ratio, gold_processed_at
+        FROM {{source}}""",
+}
+
+
+def session_view(name: str, source: DataFrame) -> DataFrame:
+    """Register one of the views in this session, over Silver or a Gold table with its exact sums, and return it."""
+    rows = source.sparkSession.sql(VIEW_QUERIES[name], source=source)
     rows.createOrReplaceTempView(name)
     return rows
 
 
-def _with_rounded_totals(rows: DataFrame, **digits: int) -> DataFrame:
-    return rows.withColumns({name: round_total(F.col(name), count) for name, count in digits.items()})
-
-
-def trades_view(silver: DataFrame) -> DataFrame:
-    """Register and return the SQL view ``stg_silver_trades``."""
-    rows = silver.where("trade_id IS NOT NULL").select(
-        "trade_id",
-        "symbol",
-        "side",
-        round_value(F.col("price"), 4).alias("price"),
-        round_value(F.col("qty"), 8).alias("qty"),
-        "ord_type",
-        "event_ts",
-        "kafka_ts",
-        "ingested_at",
-        "event_date",
-        "silver_processed_at",
-    )
-    return _named_view(TRADES_VIEW, rows)
-
-
-def revenue_view(revenue_per_minute: DataFrame) -> DataFrame:
-    """Register and return the SQL view ``stg_gold_revenue_per_minute``."""
-    rows = _with_rounded_totals(revenue_per_minute, notional_volume=2, total_qty=8)
-    return _named_view(REVENUE_VIEW, rows.withColumnRenamed("minute", "revenue_minute"))
-
-
-def metrics_view(symbol_metrics: DataFrame) -> DataFrame:
-    """Register and return the SQL view ``stg_gold_symbol_metrics``."""
-    rows = _with_rounded_totals(symbol_metrics, notional_volume=2, total_qty=8, vwap=2, buy_sell_ratio=4)
-    return _named_view(METRICS_VIEW, rows)
-
-
 def register_views(silver: DataFrame, gold: Gold) -> dict[str, DataFrame]:
-    """Register all three views and return them by name."""
-    return {
-        TRADES_VIEW: trades_view(silver),
-        REVENUE_VIEW: revenue_view(gold.read(REVENUE)),
-        METRICS_VIEW: metrics_view(gold.read(METRICS)),
-    }
+    """Register all three views in this session and return them by name."""
+    sources = {TRADES_VIEW: silver, REVENUE_VIEW: gold.read_exact(REVENUE), METRICS_VIEW: gold.read_exact(METRICS)}
+    return {name: session_view(name, source) for name, source in sources.items()}

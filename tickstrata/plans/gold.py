@@ -11,11 +11,9 @@ from tickstrata.layers.gold import METRICS, REVENUE, TOP, Gold
 from tickstrata.plans import common_sql as sql
 from tickstrata.plans.inputs import read_table
 from tickstrata.session import concurrently
-from tickstrata.sources.parquet import spread
 from tickstrata.sources.scratch import scratch_folder
 
 _STAMP = "gold_processed_at"
-_SMALL_FILE_ROWS = 500_000
 
 
 def _refreshed(spark: SparkSession, data_dir: str) -> Gold:
@@ -38,6 +36,22 @@ def gold_revenue_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 GOLD_REVENUE_PER_MINUTE_SQL = sql.revenue_per_minute("silver_trades")
 
 
+def gold_time_ordered_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store per-minute Gold in a folder per day and in time order, and list each row with its place on storage.
+
+    ``Gold.read_period`` can then read a stretch of time without scanning all history.
+    """
+    tables = Gold(spark, scratch_folder(spark))
+    tables.rebuild(REVENUE, read_table(spark, data_dir, "silver_trades"))
+    return gold_reports.stored_order(tables)
+
+
+GOLD_TIME_ORDERED_STORE_SQL = f"""
+SELECT minute::DATE AS day, row_number() OVER (PARTITION BY day ORDER BY minute, symbol NULLS FIRST) AS position,
+       minute, symbol, notional_volume, trade_count, total_qty
+FROM ({GOLD_REVENUE_PER_MINUTE_SQL})"""
+
+
 def gold_symbol_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store totals, volume-weighted average price and buy/sell ratio per symbol, and list them by symbol."""
     return _rebuilt(spark, data_dir, METRICS).orderBy(F.asc_nulls_last("symbol"))
@@ -94,7 +108,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build per-minute Gold, merge the batches into Silver, and redo only the minutes that they touched."""
     lake = Lakehouse.in_scratch(spark)
     revenue = lake.gold.tables[REVENUE]
-    lake.silver.replace(silver.stamped(spread(read_table(spark, data_dir, "silver_trades"), "event_date")))
+    lake.silver.replace(silver.stamped(read_table(spark, data_dir, "silver_trades")))
     gold_updates.update_minutes(lake.silver, revenue)
     silver.merge_batches(lake.silver, read_table(spark, data_dir, "trade_batches"))
     gold_updates.update_minutes(lake.silver, revenue)
@@ -111,7 +125,7 @@ def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake, trades = Lakehouse.in_scratch(spark), read_table(spark, data_dir, "silver_trades")
     tables = {name: lake.table(name) for name in ("silver", REVENUE, METRICS)}
-    writers = max(spark.sparkContext.defaultParallelism, trades.count() // _SMALL_FILE_ROWS, 2)
+    writers = maintenance.small_file_writers(trades)
     days = trades.repartition(writers, "trade_id").selectExpr("*", "nvl(unix_date(event_date), 0) AS day")
     concurrently(
         spark,
