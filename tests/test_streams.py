@@ -112,6 +112,21 @@ def test_silver_and_live_gold(lake, replay, awkward_dir, monkeypatch):
         assert_matches_sql(lake.gold.read(name).drop("gold_processed_at"), sql(common_sql.BRONZE_WINNERS), awkward_dir)
 
 
+def test_silver_reads_each_batch_once(spark, lake):
+    trades = replay_of(spark, [trade(1), trade(2)], [trade(2, price=20.0), trade(3), trade(4)])
+    query = lake.start_silver(runner.NO_PAUSE, trades.stream)
+    trades.play(query)
+    assert [progress.numInputRows for progress in query.recentProgress if progress.numInputRows] == [2, 3]
+
+
+def test_state_has_the_partitions_asked_for_and_the_shared_session_keeps_its_own(spark, tmp_path):
+    trades = replay_of(runner.stateful_session(spark, 3), [trade(1)])
+    trades.play(start_closed_minutes(trades.stream, f"{tmp_path}/minutes", f"{tmp_path}/progress", runner.NO_PAUSE))
+
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 @pytest.mark.parametrize("job", MARKET_JOBS)
 def test_market_figures(spark, replay, awkward_dir, tmp_path, job):
     (start, schema, sql), trades = MARKET_JOBS[job], replay("silver_trades", "event_ts")

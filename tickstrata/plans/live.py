@@ -17,7 +17,7 @@ from tickstrata.sources.replay import Replay
 from tickstrata.sources.scratch import scratch_folder
 from tickstrata.streaming import live_market, monitors
 from tickstrata.streaming.closed_minutes import CLOSED_MINUTES, start_closed_minutes
-from tickstrata.streaming.runner import NO_PAUSE, ONCE
+from tickstrata.streaming.runner import NO_PAUSE, ONCE, STATE_PARTITIONS, stateful_session
 from tickstrata.tables.table import Table
 
 
@@ -58,12 +58,13 @@ def stream_top_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_TOP_TRADES_SQL = sql.top_trades(sql.BATCH_WINNERS)
 
 
-def stream_closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_minutes(spark: SparkSession, data_dir: str, state_partitions: int = STATE_PARTITIONS) -> DataFrame:
     """Stream Silver one ingestion day at a time, appending each minute once the two-minute watermark closes it.
 
     A written minute never changes, which suits consumers that cannot take corrections.
     """
-    trades = read_table(spark, data_dir, "silver_trades").select("symbol", "event_ts", "price", "qty", "ingested_at")
+    trades = read_table(stateful_session(spark, state_partitions), data_dir, "silver_trades")
+    trades = trades.select("symbol", "event_ts", "price", "qty", "ingested_at")
     days, folder = Replay(trades, period_number("ingested_at", DAY)), scratch_folder(spark)
     days.play(start_closed_minutes(days.stream, f"{folder}/minutes", f"{folder}/checkpoint", NO_PAUSE))
     return spark.read.schema(CLOSED_MINUTES).parquet(f"{folder}/minutes")
@@ -125,9 +126,10 @@ SELECT symbol, last(trade_id ORDER BY event_ts, trade_id) AS last_trade_id, max(
 FROM {sql.PRICED} GROUP BY symbol"""
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, state_partitions: int = STATE_PARTITIONS) -> DataFrame:
     """Count empty messages, rejected entries and unaccepted values per minute while Bronze is streaming."""
-    bronze, subscriptions = stream_table(spark, data_dir, "bronze_events"), read_table(spark, data_dir, "subscriptions")
+    own = stateful_session(spark, state_partitions)
+    bronze, subscriptions = stream_table(own, data_dir, "bronze_events"), read_table(own, data_dir, "subscriptions")
     return _run_to_end(spark, partial(monitors.start_quality_monitor, bronze, subscriptions), monitors.QUALITY)
 
 

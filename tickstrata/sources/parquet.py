@@ -20,9 +20,3 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, max_files
         path = f"{parent}{slash}{{{name}}}"
     limit = {"maxBytesPerTrigger": MAX_BATCH_BYTES} if max_files is None else {"maxFilesPerTrigger": max_files}
     return spark.readStream.schema(schema).options(**limit).parquet(path)
-
-
-def spread(rows: DataFrame, column: str) -> DataFrame:
-    """A scan as it is, or shuffled by a column if it has so few splits that most cores would stand idle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, column) if 2 * rows.rdd.getNumPartitions() < cores else rows

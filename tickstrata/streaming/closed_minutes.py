@@ -10,7 +10,7 @@ from tickstrata.functions.naming import named
 from tickstrata.functions.time import micros
 from tickstrata.schemas import DOUBLE, INSTANT, LONG, TEXT, struct
 from tickstrata.streaming.ingest import WATERMARK_DELAY
-from tickstrata.streaming.runner import MERGE_INTERVAL, small_state, start
+from tickstrata.streaming.runner import MERGE_INTERVAL, start
 
 CLOSED_MINUTES = struct(symbol=TEXT, minute=INSTANT, notional_volume=DOUBLE, trade_count=LONG, total_qty=DOUBLE)
 
@@ -24,7 +24,8 @@ def start_closed_minutes(
 ) -> StreamingQuery:
     """Append each symbol's minute to a Parquet folder when the watermark of a stream of distinct trades passes it.
 
-    Trades for a minute that has been written are dropped. The state holds only the open minutes.
+    Trades for a minute that has been written are dropped. The state holds only the open minutes, so read the
+    trades in a ``stateful_session``.
     """
     minutes = (
         trades.where("event_ts IS NOT NULL")
@@ -36,5 +37,4 @@ def start_closed_minutes(
         .select(*CLOSED_MINUTES.names)
     )
     writer = minutes.writeStream.outputMode("append").format("parquet").option("path", path)
-    with small_state(trades.sparkSession):
-        return start(writer, checkpoint, interval)
+    return start(writer, checkpoint, interval)

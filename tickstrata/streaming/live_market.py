@@ -1,8 +1,8 @@
 """Market figures kept current from a stream of distinct trades, without dropping any for being late.
 
 With no watermark, a streaming aggregation would hold every window and burst in executor state forever. These
-jobs instead condense each micro-batch and fold it into the stored result, of which they read only the part
-that is recent enough to be affected.
+jobs instead condense each micro-batch and fold it into the stored result, which has a folder per day, and of
+which they shuffle only the rows that the batch can affect.
 """
 
 from datetime import timedelta
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstrata.functions.naming import named
-from tickstrata.functions.time import MINUTE, micros, tick_range
+from tickstrata.functions.time import MINUTE, micros, utc_date
 from tickstrata.market.prints import per_period, priced
 from tickstrata.operators.keyed import first_per_key
 from tickstrata.schemas import DOUBLE, INSTANT, LONG, TEXT, struct
+from tickstrata.sources.scratch import Scratch
 from tickstrata.streaming.runner import MERGE_INTERVAL, Progress, start_exactly_once
 from tickstrata.tables.commits import Layout
 from tickstrata.tables.snapshot import DELETED
@@ -37,12 +38,6 @@ TICKER = struct(
 )
 
 
-def _stored_near(table: Table, batch: DataFrame, margin: timedelta) -> DataFrame | None:
-    """The stored rows whose clock is no more than ``margin`` before the batch's earliest trade, if any can be."""
-    times = tick_range(batch, "event_ts") if table.exists() else None
-    return table.snapshot().since(times[0] - micros(margin)) if times else None
-
-
 def _marked_union(fresh: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Both sets of rows in the columns of the fresh ones, told apart by ``is_new``."""
     marked = fresh.withColumn("is_new", F.lit(True))
@@ -53,7 +48,7 @@ def start_sliding_vwap(
     trades: DataFrame, path: str, checkpoint: str, interval: str | None = MERGE_INTERVAL, minutes: int = 5
 ) -> StreamingQuery:
     """Keep each symbol's volume-weighted average price in windows of ``minutes`` that start every minute."""
-    table = Table(trades.sparkSession, path, Layout(("window_start", "symbol"), clock="window_start"))
+    table = Table(trades.sparkSession, path, Layout(("day", "window_start", "symbol"), date_column="day"))
     totals = {"trade_count": "count(*)", "total_qty": "sum(qty)", "notional": "sum(price * qty)"}
     sums = [F.sum(name).alias(name) for name in totals]
 
@@ -64,14 +59,14 @@ def start_sliding_vwap(
             .withColumn("window", F.window("minute", f"{minutes} minutes", "1 minute"))
             .selectExpr("symbol", "window.start AS window_start", "window.end AS window_end", *totals)
         )
-        windows = (
-            _marked_union(fresh, _stored_near(table, batch, minutes * MINUTE))
-            .groupBy("window_start", "window_end", "symbol")
-            .agg(*sums, F.bool_or("is_new").alias("has_changed"))
-            .where("has_changed")
-            .selectExpr("* EXCEPT (has_changed)", "notional / total_qty AS vwap")
-        )
-        table.upsert(windows, progress)
+        with Scratch(table.spark) as scratch:
+            parts = fresh.withColumn("day", utc_date("window_start"))
+            if table.exists():
+                parts, days = scratch.store_measured(parts, F.collect_set("day"))
+                stored = table.snapshot().on_dates(days).join(parts, ["window_start", "symbol"], "semi")
+                parts = parts.union(stored.select(*parts.columns))
+            windows = parts.groupBy("day", "window_start", "window_end", "symbol").agg(*sums)
+            table.upsert(windows.selectExpr("*", "notional / total_qty AS vwap"), progress)
 
     used = priced(trades).select("symbol", "event_ts", "price", "qty")
     return start_exactly_once(used, fold, table, checkpoint, interval)
@@ -81,7 +76,7 @@ def start_bursts(
     trades: DataFrame, path: str, checkpoint: str, interval: str | None = MERGE_INTERVAL, gap: timedelta = MINUTE
 ) -> StreamingQuery:
     """Keep each symbol's bursts: runs of trades at most ``gap`` apart. A late trade can unite two."""
-    table = Table(trades.sparkSession, path, Layout(("first_ts", "symbol"), clock="last_ts"))
+    table = Table(trades.sparkSession, path, Layout(("first_ts", "symbol"), date_column="day", clock="last_ts"))
 
     def fold(batch: DataFrame, progress: Progress) -> None:
         # All trades within one period of the gap's length belong together, so they can be summed at once.
@@ -94,25 +89,42 @@ def start_bursts(
             trade_count="count(*)",
             notional_volume="sum(price * qty)",
         ).drop("period")
-        stored = _stored_near(table, batch, gap)
-        pieces = _with_burst_start(_marked_union(fresh, stored), gap)
-        totals = named(
-            last_ts="max(last_ts)",
-            trade_count="sum(trade_count)",
-            notional_volume="sum(notional_volume)",
-            has_changed="bool_or(is_new)",
-        )
-        bursts = pieces.groupBy("symbol", F.col("burst_start").alias("first_ts")).agg(*totals)
-        changes = bursts.where("has_changed").drop("has_changed")
-        if stored is not None:
-            absorbed = pieces.where("NOT is_new AND first_ts > burst_start").select(*BURSTS.names)
-            changes = changes.unionByName(absorbed.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
-        table.upsert(changes, progress)
+        with Scratch(table.spark) as scratch:
+            stored = None
+            if table.exists():
+                fresh, earliest = scratch.store_measured(fresh, F.min(F.unix_micros("first_ts")))
+                recent = None if earliest is None else table.snapshot().since(earliest - micros(gap))
+                stored = None if recent is None else _within_reach(recent, fresh, gap)
+            table.upsert(_changed_bursts(fresh, stored, gap).withColumn("day", utc_date("last_ts")), progress)
 
     used = priced(trades).select("symbol", "event_ts", "price", "qty")
     return start_exactly_once(used, fold, table, checkpoint, interval)
 
 
+def _within_reach(stored: DataFrame, fresh: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored bursts within the gap of their own symbol's fresh trades of some day."""
+    reach = named(since=F.min("first_ts") - gap, until=F.max("last_ts") + gap)
+    spans = fresh.groupBy(F.col("symbol").alias("traded"), utc_date("first_ts")).agg(*reach)
+    return stored.join(spans, F.expr("symbol = traded AND last_ts >= since AND first_ts <= until"), "semi")
+
+
+def _changed_bursts(fresh: DataFrame, stored: DataFrame | None, gap: timedelta) -> DataFrame:
+    """The bursts that fresh trades start or extend, and the deletion of the stored ones that those absorb."""
+    pieces = _with_burst_start(_marked_union(fresh, stored), gap)
+    totals = named(
+        last_ts="max(last_ts)",
+        trade_count="sum(trade_count)",
+        notional_volume="sum(notional_volume)",
+        has_changed="bool_or(is_new)",
+    )
+    bursts = pieces.groupBy("symbol", F.col("burst_start").alias("first_ts")).agg(*totals)
+    changes = bursts.where("has_changed").drop("has_changed")
+    if stored is None:
+        return changes
+    absorbed = pieces.where("NOT is_new AND first_ts > burst_start").select(*BURSTS.names)
+    return changes.unionByName(absorbed.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
+
+
 def _with_burst_start(pieces: DataFrame, gap: timedelta) -> DataFrame:
     """Tell each piece where its burst starts. A symbol has at most two pieces per period, however busy it is."""
     in_order = Window.partitionBy("symbol").orderBy("first_ts", "is_new")

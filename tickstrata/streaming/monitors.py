@@ -12,7 +12,7 @@ from tickstrata.functions.wire import IS_TRADE_EVENT, with_message
 from tickstrata.operators.keyed import join_on
 from tickstrata.operators.ordered import Total, with_range_totals
 from tickstrata.schemas import INSTANT, LONG, struct
-from tickstrata.streaming.runner import MERGE_INTERVAL, small_state, start_batches
+from tickstrata.streaming.runner import MERGE_INTERVAL, start_batches
 from tickstrata.tables.commits import Layout
 from tickstrata.tables.table import Table
 
@@ -48,14 +48,13 @@ def quality_per_minute(bronze: DataFrame, subscriptions: DataFrame) -> DataFrame
 def start_quality_monitor(
     bronze: DataFrame, subscriptions: DataFrame, path: str, checkpoint: str, interval: str | None = MERGE_INTERVAL
 ) -> StreamingQuery:
-    """Keep ``quality_per_minute`` stored. The state is one small row per minute, whatever the traffic."""
+    """Keep ``quality_per_minute`` stored. The state is one small row per minute, so use a ``stateful_session``."""
     table = Table(bronze.sparkSession, path, Layout(keys=("minute",)))
 
     def store(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed, batch_id=batch_id)
 
-    with small_state(bronze.sparkSession):
-        return start_batches(quality_per_minute(bronze, subscriptions), store, [table], checkpoint, interval)
+    return start_batches(quality_per_minute(bronze, subscriptions), store, [table], checkpoint, interval)
 
 
 def _sightings(frames: DataFrame, records: DataFrame) -> DataFrame:

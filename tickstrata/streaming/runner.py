@@ -4,10 +4,8 @@ Every job takes an ``interval``: a trigger interval such as ``"20 seconds"`` to
 work off what is available and then end.
 """
 
-import math
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, suppress
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +20,8 @@ NO_PAUSE = "0 seconds"
 INGEST_INTERVAL = "10 seconds"
 MERGE_INTERVAL = "20 seconds"
 
+STATE_PARTITIONS = 4
+
 # A stream compacts a table of its own once readers would have to lay this much over its base.
 MAX_PENDING_CHANGES = 200
 MAX_PENDING_BYTES = 256 << 30
@@ -30,8 +30,6 @@ STREAM_ID, STREAM_BATCH = "stream_id", "stream_batch"
 
 Progress = dict[str, Any]
 
-_SETTINGS_LOCK = threading.Lock()
-
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start a writer that saves its progress in ``checkpoint`` and resumes from there."""
@@ -39,21 +37,15 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> St
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-@contextmanager
-def small_state(spark: SparkSession) -> Iterator[None]:
-    """Give streams that start in this block one state store per four cores.
+def stateful_session(spark: SparkSession, state_partitions: int = STATE_PARTITIONS) -> SparkSession:
+    """A new session whose streams keep their state in so many partitions. A checkpoint keeps that number for good.
 
     By default a stream has a store per shuffle partition, and each writes files in every micro-batch. That is
     wasted on totals that are already aggregated before the shuffle.
     """
-    setting = "spark.sql.shuffle.partitions"
-    with _SETTINGS_LOCK:
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, min(int(usual), math.ceil(spark.sparkContext.defaultParallelism / 4)))
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, usual)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    return session
 
 
 def start_batches(
