@@ -3,11 +3,13 @@
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, tuples
-from tests.rows import DAY_SECONDS, at, entry, frame, silver_frame, trade
+from tests.rows import DAY_SECONDS, at, entry, frame, message, silver_frame, topic_records, trade
 from tickstrata import schemas
-from tickstrata.layers import silver, silver_reports
+from tickstrata.layers import repair, silver, silver_reports
+from tickstrata.layers.bronze import bronze_rows
 from tickstrata.layers.tape import Tape
 from tickstrata.tables.table import Table
 
@@ -105,7 +107,7 @@ def test_a_backfill_only_replaces_older_trades_and_a_second_keeps_all(spark, tab
     assert table.head().version == 1
 
 
-def test_history_counts_rows_across_compactions_and_replacements(spark, table, load):
+def test_history_counts_rows_across_compactions_and_replacements_and_only_once(spark, table, load, tmp_path):
     silver.merge(table, load(trade(1), trade(2)), batch_id=7)
     table.compact()
     silver.merge(table, load(trade(2), trade(3), trade(4)), batch_id=8)
@@ -122,6 +124,10 @@ def test_history_counts_rows_across_compactions_and_replacements(spark, table, l
     for last in (3, 4, 9):
         assert tuples(silver_reports.merge_history(table, last).drop("committed_at")) == expected[:last]
 
+    for area in ("base", "changes"):
+        (tmp_path / "silver" / area).rename(tmp_path / f"{area} out of reach")
+    assert tuples(silver_reports.merge_history(table).drop("committed_at")) == expected
+
 
 def test_a_diff_lists_only_real_changes_between_two_versions(spark, table, load):
     table.replace(silver_frame(spark, [trade(1), trade(2), trade(3)]))
@@ -150,3 +156,29 @@ def test_the_tape_takes_each_trade_once(spark, table, load, tmp_path):
 
     taped = tuples(spark.read.parquet(f"{tmp_path}/tape/v*"), "trade_id", "price")
     assert sorted(taped) == [(1, 10.0), (2, 10.0), (3, 10.0)]
+
+
+def test_a_restarted_tape_catches_up_with_each_trade_as_first_stored(spark, table, load, tmp_path):
+    table.replace(silver_frame(spark, [trade(1)]))
+    Tape(spark, f"{tmp_path}/tape").extend(table)
+    silver.merge(table, load(trade(2, price=20.0)), batch_id=7)
+    silver.merge(table, load(trade(2, price=99.0), trade(3)), batch_id=8)
+    for _ in range(2):
+        Tape(spark, f"{tmp_path}/tape").extend(table)
+
+    taped = tuples(spark.read.parquet(f"{tmp_path}/tape/v*"), "trade_id", "price", "batch_id")
+    assert sorted(taped) == [(1, 10.0, None), (2, 20.0, 7), (3, 10.0, 8)]
+
+
+def test_a_repair_recovers_quoted_numbers_and_a_second_finds_nothing(spark, table):
+    quoted = [entry(1), entry("2"), entry(3, price="1.5e1"), entry(4, qty="-0.25")]
+    unreadable = [entry(5, price=" 1"), entry(6, price="NaN"), entry("7.0"), entry(str(2**63)), entry(8, qty="1\n")]
+    texts = [message(*quoted, *unreadable), message(entry("9"))[:-1], "junk"]
+    records = frame(spark, topic_records(texts), schemas.TOPIC_RECORD)
+    bronze = bronze_rows(records).withColumn("ingested_at", F.lit(at(9)))
+    silver.merge(table, silver.flatten(bronze))
+
+    repairs = sorted(tuples(repair.repair(table, bronze), "trade_id", "price", "qty", "action"))
+    assert repairs == [(2, 10.0, 1.0, "inserted"), (3, 15.0, 1.0, "inserted"), (4, 10.0, -0.25, "updated")]
+    assert sorted(tuples(table.read(), "trade_id", "qty")) == [(1, 1.0), (2, 1.0), (3, 1.0), (4, -0.25), (8, None)]
+    assert repair.repair(table, bronze).isEmpty() and table.head().version == 1

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickstrata.functions.time import parse_instant, tick_range, utc_date
 from tickstrata.operators.keyed import greatest_per_key, join_on
 from tickstrata.schemas import TRADE
+from tickstrata.session import cached
 from tickstrata.sources.scratch import materialize
 from tickstrata.tables.commits import Commit, Layout
 from tickstrata.tables.table import Properties, Table
@@ -101,14 +102,16 @@ def merge_newest(
     layout = table.head().layout
     if layout.clock != precedence[0]:
         raise ValueError(f"{table.path} tracks arrival by {layout.clock}, not by {precedence[0]}")
-    arrivals = tick_range(trades, layout.clock) if table.exists() else None
-    rivals = table.snapshot().lookup_since(trades, arrivals[0]) if arrivals else None
-
-    contest = trades.withColumn("_is_stored", F.lit(False))
-    if rivals is not None:
-        contest = contest.unionByName(rivals.withColumn("_is_stored", F.lit(True)), allowMissingColumns=True)
-    best = winners(contest.select(*trades.columns, "_is_stored"), layout.keys, [*precedence, "_is_stored"])
-    return table.upsert(stamped(best.where("NOT _is_stored").drop("_is_stored")), batch_id=batch_id)
+    if not table.exists():
+        return table.upsert(stamped(winners(trades, layout.keys, precedence)), batch_id=batch_id)
+    with cached(trades) as load:
+        arrivals = tick_range(load, layout.clock)
+        rivals = table.snapshot().lookup_since(load, arrivals[0]) if arrivals else None
+        contest = load.withColumn("_is_stored", F.lit(False))
+        if rivals is not None:
+            contest = contest.unionByName(rivals.withColumn("_is_stored", F.lit(True)), allowMissingColumns=True)
+        best = winners(contest.select(*load.columns, "_is_stored"), layout.keys, [*precedence, "_is_stored"])
+        return table.upsert(stamped(best.where("NOT _is_stored").drop("_is_stored")), batch_id=batch_id)
 
 
 def backfill(table: Table, bronze: DataFrame) -> DataFrame:

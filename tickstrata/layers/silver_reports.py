@@ -1,7 +1,10 @@
 """Inspection of Silver: what it holds, how it got there, and what a merge changed."""
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Sequence
+from contextlib import suppress
 from functools import partial, reduce
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from tickstrata.functions.naming import named
 from tickstrata.layers.silver import TRADE_KEY, TRADE_VALUES
 from tickstrata.operators.keyed import join_on, numbered_top
 from tickstrata.session import concurrently, small_frame
+from tickstrata.sources.files import Folder
 from tickstrata.tables.commits import MERGE, WRITE, Commit
 from tickstrata.tables.table import Table
 
@@ -90,31 +94,43 @@ def version_diff(table: Table, old: int, new: int | None = None) -> DataFrame:
 def merge_history(table: Table, last: int = 5) -> DataFrame:
     """The newest commits, newest first, with the rows each inserted and updated and the table's size after it.
 
-    A merge doesn't read the table, so these figures are worked out here, from the keys that each commit stored.
+    A merge doesn't read the table, so these figures are worked out from the keys that each commit stored when they
+    are first asked for. They are then kept beside the table.
     """
+    saved, commits = Folder(table.spark, f"{table.path}/_row_counts"), table.last_commits(last)
     runs: list[list[Commit]] = []
-    for commit in table.last_commits(last):
+    for commit in dropwhile(lambda commit: saved.exists(str(commit.version)), commits):
         if not runs or commit.operation == WRITE:
             runs.append([])
         runs[-1].append(commit)
-    rows = [row for run in runs for row in _history_rows(table, run)]
+    for run in runs:
+        _save_row_counts(table, run, saved)
+    rows = [(c.version, c.committed_at, c.operation, c.batch_id, *_row_counts(saved, c.version)) for c in commits]
     return small_frame(table.spark, rows[::-1], _HISTORY)
 
 
-def _history_rows(table: Table, run: Sequence[Commit]) -> Iterator[tuple]:
-    """The rows for successive commits, of which only the first can have replaced the table."""
+def _row_counts(saved: Folder, version: int) -> list[int]:
+    """The rows that a version inserted, updated and then held."""
+    return json.loads(saved.read_text(str(version)))
+
+
+def _save_row_counts(table: Table, run: Sequence[Commit], saved: Folder) -> None:
+    """Count for successive commits, of which only the first can have replaced the table."""
     start = run[0].version if run[0].operation == WRITE else run[0].version - 1
+
+    def size_at_start() -> int:
+        if start < 0:
+            return 0
+        return _row_counts(saved, start)[-1] if saved.exists(str(start)) else table.read(start).count()
+
     merges = [commit for commit in run if commit.operation == MERGE]
-    total, counts = concurrently(
-        table.spark,
-        lambda: table.read(start).count() if start >= 0 else 0,
-        partial(_merge_counts, table, start, merges),
-    )
+    total, counts = concurrently(table.spark, size_at_start, partial(_merge_counts, table, start, merges))
     for commit in run:
         inserted, updated = counts.get(commit.version, (0, 0))
         total += inserted
         inserted = total if commit.operation == WRITE else inserted
-        yield commit.version, commit.committed_at, commit.operation, commit.batch_id, inserted, updated, total
+        with suppress(FileExistsError):
+            saved.publish_text(str(commit.version), json.dumps([inserted, updated, total]))
 
 
 def _merge_counts(table: Table, start: int, merges: Sequence[Commit]) -> dict[int, tuple[int, int]]:

@@ -7,38 +7,51 @@ and leaves out repeats and corrections however late they come.
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickstrata.operators.keyed import join_on
-from tickstrata.schemas import SILVER
+from tickstrata.schemas import LONG, SILVER, struct, widen
 from tickstrata.sources.files import Folder
 from tickstrata.sources.parquet import stream_parquet
-from tickstrata.tables.commits import WRITE
+from tickstrata.tables.commits import COMPACT, WRITE, Commit
 from tickstrata.tables.table import Table
 
+TAPE = widen(SILVER, struct(batch_id=LONG))
+
 
 class Tape:
-    """A folder with one subfolder for each extension, named by the Silver version that it reaches up to."""
+    """A folder with a subfolder for each version of Silver that wrote trades. One job at a time may extend it.
+
+    A trade's ``batch_id`` is its own if Silver keeps one, and else that of the commit that brought it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
+        self._reached: int | None = None
 
     def extend(self, silver: Table) -> None:
-        """Append the trades that Silver has gained since the last call. They appear at once or not at all."""
-        reached = max((int(name.removeprefix("v")) for name in self._folder.names("v*")), default=-1)
-        commits = silver.commits(after=reached) if reached >= 0 else silver.last_commits(1)
-        if not commits:
-            return
-        version, keys = commits[-1].version, commits[-1].layout.keys
-        if reached < 0:
-            new = silver.read(version)
-        else:
-            was_replaced = any(commit.operation == WRITE for commit in commits)
-            written = silver.read(version) if was_replaced else silver.merged_rows(commits)
-            new = join_on(written, silver.snapshot(reached).lookup(written).select(*keys), keys, "anti")
-        draft = f"_draft-{uuid.uuid4().hex}"
-        new.select(*SILVER.names).write.parquet(self._folder / draft)
-        self._folder.move(draft, f"v{version}")
+        """Append the trades that Silver has gained since the last call, or all that it has to an empty tape.
+
+        Each version appears at once or not at all. The tape is listed only in a job's first call.
+        """
+        if self._reached is None:
+            self._reached = max((int(name.removeprefix("v")) for name in self._folder.names("v*")), default=-1)
+        for commit in silver.commits(after=self._reached) if self._reached >= 0 else silver.last_commits(1):
+            if self._reached < 0:
+                self._append(silver.read(commit.version), commit)
+            elif commit.operation != COMPACT and not self._folder.exists(f"v{commit.version}"):
+                written = silver.read(commit.version) if commit.operation == WRITE else silver.merged_rows([commit])
+                known = silver.snapshot(commit.version - 1).lookup(written).select(*commit.layout.keys)
+                self._append(join_on(written, known, commit.layout.keys, "anti"), commit)
+            self._reached = commit.version
 
     def read_stream(self, max_files: int | None = None) -> DataFrame:
-        return stream_parquet(self.spark, self._folder / "v*", SILVER, max_files)
+        return stream_parquet(self.spark, self._folder / "v*", TAPE, max_files)
+
+    def _append(self, trades: DataFrame, commit: Commit) -> None:
+        if "batch_id" not in trades.columns:
+            trades = trades.withColumn("batch_id", F.lit(commit.batch_id).cast(LONG))
+        draft = f"_draft-{uuid.uuid4().hex}"
+        trades.select(*TAPE.names).write.parquet(self._folder / draft)
+        self._folder.move(draft, f"v{commit.version}")

@@ -3,21 +3,24 @@
 import logging
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstrata.lakehouse import Lakehouse
-from tickstrata.layers import silver, silver_reports
+from tickstrata.layers import repair, silver, silver_reports
+from tickstrata.layers.maintenance import small_file_writers
+from tickstrata.layers.tape import TAPE
 from tickstrata.plans import common_sql as sql
 from tickstrata.plans.inputs import open_topic, read_as_stored, read_table, stream_table
-from tickstrata.schemas import BATCHED_TRADE, SILVER, TRADE, widen
-from tickstrata.sources.parquet import spread
+from tickstrata.schemas import BATCHED_TRADE, LONG, SILVER, TRADE, struct, widen
+from tickstrata.session import concurrently
 from tickstrata.sources.replay import Replay
 from tickstrata.sources.scratch import materialize, scratch_folder
 from tickstrata.streaming.ingest import WATERMARK_DELAY, start_silver
-from tickstrata.streaming.runner import NO_PAUSE, ONCE, start_batches
+from tickstrata.streaming.runner import NO_PAUSE, ONCE, start, start_batches
 from tickstrata.tables.table import Table
 
 log = logging.getLogger(__name__)
@@ -28,7 +31,7 @@ _STAMP = "silver_processed_at"
 def _stored_silver(spark: SparkSession, data_dir: str) -> Table:
     """A new Silver table whose version 0 is the recorded one."""
     table = silver.silver_table(spark, scratch_folder(spark))
-    table.replace(spread(read_table(spark, data_dir, "silver_trades"), "event_date"))
+    table.replace(read_table(spark, data_dir, "silver_trades"))
     return table
 
 
@@ -77,6 +80,52 @@ def silver_merge_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 SILVER_MERGE_BATCHES_SQL = f"SELECT * FROM {sql.upserted('trade_batches')}"
 
 
+def silver_concurrent_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concurrency drill: merge the batches while a second writer compacts Silver, and return what the table holds.
+
+    The compaction commits last, so it has to lay its files under merges that it never saw. None of them may be lost.
+    """
+    table = silver.silver_table(spark, scratch_folder(spark))
+    trades = read_table(spark, data_dir, "silver_trades")
+    table.replace(trades.repartition(small_file_writers(trades), "trade_id"))
+    batches = read_table(spark, data_dir, "trade_batches").withColumn("won_in", F.col("batch_id"))
+    compactor = Table(spark, table.path)
+    commit_compaction, _ = concurrently(
+        spark, partial(compactor.rewrite, compactor.snapshot()), partial(silver.merge_batches, table, batches)
+    )
+    commit_compaction()
+    compactor.compact()
+    return table.read().to(widen(SILVER, struct(won_in=LONG))).withColumnRenamed("won_in", "batch_id").drop(_STAMP)
+
+
+SILVER_CONCURRENT_COMPACTION_SQL = f"""
+SELECT held.*, batch_id FROM {sql.upserted("trade_batches")} held LEFT JOIN {sql.BATCH_WINNERS} USING (trade_id)"""
+
+
+def silver_new_trade_tape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the batches into Silver, put each trade on the tape as it was first stored, and follow that tape.
+
+    The live market jobs read the tape, since neither a repeat nor a correction ever shows on it.
+    """
+    lake = Lakehouse.in_scratch(spark, precedence=silver.BY_BATCH)
+    lake.silver.replace(read_table(spark, data_dir, "silver_trades").to(TAPE))
+    lake.tape.extend(lake.silver)
+    batches = Replay(read_table(spark, data_dir, "trade_batches"), F.col("batch_id"))
+    batches.play(lake.start_silver(NO_PAUSE, batches.stream, with_tape=True))
+    received = f"{lake.paths['live']}/follower"
+    follower = lake.tape.read_stream().writeStream.format("parquet").option("path", received)
+    start(follower, lake.checkpoint("follower"), ONCE).awaitTermination()
+    return spark.read.schema(TAPE).parquet(received).drop(_STAMP)
+
+
+SILVER_NEW_TRADE_TAPE_SQL = f"""
+SELECT {sql.TRADE_COLUMNS}, event_date, NULL::BIGINT AS batch_id FROM silver_trades
+UNION ALL
+SELECT {sql.TRADE_COLUMNS}, event_ts::DATE, batch_id
+FROM {sql.winners("trade_batches", sql.BY_BATCH, "trade_id, batch_id")} ANTI JOIN silver_trades USING (trade_id)
+QUALIFY batch_id = min(batch_id) OVER (PARTITION BY trade_id)"""
+
+
 class PlannedCrash(Exception):
     """Stops the stream of a recovery drill."""
 
@@ -167,6 +216,35 @@ UNION ALL
 SELECT held.*, 'kept' FROM best JOIN held ON best.trade_id = held.trade_id AND best.ingested_at <= held.ingested_at"""
 
 
+def bronze_reparse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build Silver from Bronze, then repair it from the raw messages, and list the trades that this added or changed.
+
+    A number in quotes is null to the Bronze job, which costs a trade its quantity or keeps it out of Silver.
+    """
+    table, bronze = silver.silver_table(spark, scratch_folder(spark)), read_table(spark, data_dir, "bronze_events")
+    silver.merge(table, silver.flatten(bronze))
+    return repair.repair(table, bronze)
+
+
+def _unquoted(field: str, spelling: str, kind: str) -> str:
+    text = f"(entry ->> '$.{field}')"
+    return f"try_cast(if(regexp_full_match({text}, '{spelling}'), {text}, NULL) AS {kind})"
+
+
+_INTEGER = "-?(0|[1-9][0-9]*)"
+_NUMBER = f"{_INTEGER}([.][0-9]+)?([eE][+-]?[0-9]+)?"
+_REPARSED = f"""(
+    SELECT kafka_ts, ingested_at, list_transform(entries, lambda entry: struct_update({sql.TYPED_ENTRY},
+               price := {_unquoted("price", _NUMBER, "DOUBLE")}, qty := {_unquoted("qty", _NUMBER, "DOUBLE")},
+               trade_id := {_unquoted("trade_id", _INTEGER, "BIGINT")})) AS data
+    FROM {sql.messages("bronze_events", "json_str")})"""
+
+BRONZE_REPARSE_REPAIR_SQL = f"""
+WITH held AS {sql.BRONZE_WINNERS}
+SELECT *, if(trade_id IN (SELECT trade_id FROM held), 'updated', 'inserted') AS action
+FROM (FROM {sql.winners(sql.flattened(_REPARSED), sql.BY_INGESTION)} EXCEPT FROM held)"""
+
+
 def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the batches, then list Silver's last five commits with what each inserted and updated."""
     return silver_reports.merge_history(_merged_silver(spark, data_dir)).drop("committed_at")
