@@ -10,6 +10,7 @@ from tests.rows import entry, feed_frames, message
 from tickstrata import schemas
 from tickstrata.cli.main import build_parser, main
 from tickstrata.lakehouse import Lakehouse
+from tickstrata.sources.files import Folder
 from tickstrata.tables.table import Table
 
 
@@ -65,6 +66,8 @@ def test_jobs_run_one_by_one_and_reports_show_their_work(site, capsys):
         ("marts", site.subscriptions),
         ("quarantine", site.frames),
         ("compact",),
+        ("repair",),
+        ("catalog", "--staging=site_staging", "--marts=site_marts", "--sources=site_sources"),
     ]
     assert [site.run(*arguments) for arguments in jobs] == [0] * len(jobs)
 
@@ -80,6 +83,7 @@ def test_jobs_run_one_by_one_and_reports_show_their_work(site, capsys):
         ("diff", "0"): "price,side",
         ("expired", "silver", "--keep=1"): "/changes/",
         ("sql", "SELECT sum(hourly_notional_volume) FROM mart_hourly_volume"): "87.0",
+        ("sql", "SELECT total_revenue FROM site_marts.mart_symbol_summary"): "87.0",
         ("backfill",): "kept",
         ("plan", "candles"): "77.0",
         ("plan", "symbol_freshness"): "AAA/USD",
@@ -132,6 +136,20 @@ def test_a_missing_table_is_reported_without_a_traceback(site, caplog, arguments
     assert "there is no" in caplog.text
 
 
+def test_skipped_frames_are_never_reported_as_lost_offsets(site, caplog):
+    assert site.run("publish", site.frames, "--once") == 0
+    assert site.run("plan", "topic_offset_gaps") == 2
+    assert "a folder loses nothing" in caplog.text
+
+
+def test_compaction_refuses_storage_that_cannot_take_a_second_writer(site, monkeypatch):
+    site.ingest()
+    monkeypatch.setattr(Folder, "publishes_exclusively", False)
+    with pytest.raises(SystemExit, match="two writers"):
+        site.run("compact", "silver")
+    assert site.run("compact", "silver", "--alone") == 0
+
+
 def test_paths_can_come_from_the_environment(site, monkeypatch):
     monkeypatch.setenv("TICKSTRATA_SILVER_PATH", f"{site.root}/elsewhere")
     site.ingest()

@@ -1,12 +1,18 @@
 """Staging views, marts, data tests and the gate."""
 
+from decimal import ROUND_HALF_UP, Decimal
+
 import pytest
 
 from tests.compare import assert_same_rows, tuples
-from tests.rows import at, frame, silver_frame, trade
+from tests.rows import DAY_SECONDS, at, frame, silver_frame, trade
 from tickstrata import schemas
 from tickstrata.lakehouse import Lakehouse
+from tickstrata.layers import gold_updates, silver
+from tickstrata.layers.gold import METRICS
 from tickstrata.layers.marts import HOURLY, SUMMARY, Marts
+from tickstrata.layers.publishing import Publication
+from tickstrata.layers.staging import METRICS_VIEW, REVENUE_VIEW
 from tickstrata.quality import gate
 from tickstrata.quality.data_tests import ColumnTests, run_tests
 from tickstrata.session import small_frame
@@ -44,6 +50,72 @@ def test_marts_add_up_minutes_that_are_already_rounded(lake_of):
     assert_same_rows(tuples(models[SUMMARY].drop("gold_processed_at")), symbols)
 
 
+@pytest.mark.parametrize(("partitions", "late_trades"), [(1, 0), (16, 0), (16, 777)])
+def test_many_half_cents_round_like_decimals(spark, tmp_path, partitions, late_trades):
+    def cents(amount: Decimal) -> float:
+        return float(amount.quantize(Decimal("0.01"), ROUND_HALF_UP))
+
+    cases = {f"{n} at {price}": (n, Decimal(price)) for n in (2001, 10_001) for price in ("0.105", "1.005", "2.675")}
+    places = [(symbol, float(price), place) for symbol, (count, price) in cases.items() for place in range(count)]
+    trades = [trade(n, symbol=symbol, price=price, batch_id=place) for n, (symbol, price, place) in enumerate(places)]
+    lake, rows = Lakehouse(spark, str(tmp_path)), frame(spark, trades, schemas.BATCHED_TRADE)
+    early, late = (rows.where(f"batch_id {test} {late_trades}").drop("batch_id") for test in (">=", "<"))
+    lake.silver.replace(silver.stamped(early).repartition(partitions))
+    gold_updates.update(lake.silver, lake.gold, [METRICS])
+    silver.merge(lake.silver, late)
+    gold_updates.update(lake.silver, lake.gold, [METRICS])
+    models = lake.marts.build(lake.trades(), lake.gold)
+
+    totals = {symbol: cents(count * price) for symbol, (count, price) in cases.items()}
+    sums = [(REVENUE_VIEW, "notional_volume"), (METRICS_VIEW, "notional_volume"), (SUMMARY, "total_revenue")]
+    for model, column in [*sums, (HOURLY, "hourly_notional_volume"), (HOURLY, "avg_per_minute_volume")]:
+        assert dict(tuples(models[model], "symbol", column)) == totals
+    for model in (METRICS_VIEW, SUMMARY):
+        assert dict(tuples(models[model], "symbol", "vwap")) == {name: cents(case[1]) for name, case in cases.items()}
+
+
+def test_a_value_too_large_for_a_decimal_is_never_left_out_of_its_sum(lake_of):
+    overflowing = [trade(number, symbol="overflow", price=9e19) for number in (3, 4)]
+    lake = lake_of(trade(1, price=1e30), trade(2), *overflowing)
+    staged = lake.marts.build(lake.trades(), lake.gold, [SUMMARY])[METRICS_VIEW]
+    expected = [("AAA/USD", 1e30, 5e29), ("overflow", 1.8e20, 9e19)]
+    assert_same_rows(tuples(staged, "symbol", "notional_volume", "vwap"), expected)
+
+
+def test_known_figures_of_two_symbols(lake_of):
+    fills = [("BTC/USD", 85000.0, 0.001, "buy"), ("BTC/USD", 85100.0, 0.002, "sell")]
+    fills += [("BTC/USD", 85200.0, 0.0015, "buy"), ("ETH/USD", 2700.0, 0.5, "buy"), ("ETH/USD", 2705.0, 1.0, "sell")]
+    singles = [("a", 85000.0, 0.001), ("b", 2700.5, 1.5), ("c", 121.42, 10.0), ("d", 0.0, 1.0)]
+    fills += [(*single, "buy") for single in singles]
+    names = ("symbol", "price", "qty", "side")
+    lake = lake_of(*(trade(number, **dict(zip(names, fill, strict=True))) for number, fill in enumerate(fills)))
+    staged = lake.marts.build(lake.trades(), lake.gold, [SUMMARY])[METRICS_VIEW]
+
+    assert sorted(tuples(staged, "symbol", "notional_volume", "total_qty", "vwap", "buy_sell_ratio")) == [
+        ("BTC/USD", 383.0, 0.0045, 85111.11, 2.0),
+        ("ETH/USD", 4055.0, 1.5, 2703.33, 1.0),
+        ("a", 85.0, 0.001, 85000.0, None),
+        ("b", 4050.75, 1.5, 2700.5, None),
+        ("c", 1214.2, 10.0, 121.42, None),
+        ("d", 0.0, 1.0, 0.0, None),
+    ]
+
+
+def test_another_session_reads_the_published_models_and_never_a_replaced_row(spark, lake_of):
+    lake, names, analyst = lake_of(trade(1), trade(2, DAY_SECONDS), trade(3, None)), Publication(), spark.newSession()
+    for price, total in ((10.0, 30.0), (40.0, 60.0)):
+        silver.merge(lake.silver, frame(spark, [trade(1, price=price)], schemas.TRADE))
+        lake.gold.refresh(lake.trades())
+        lake.marts.build(lake.trades(), lake.gold)
+        for _ in range(2):
+            lake.publish(names)
+        assert tuples(analyst.sql("SELECT count(*), sum(price) FROM staging.stg_silver_trades")) == [(3, total)]
+        assert tuples(analyst.sql("SELECT notional_volume FROM staging.stg_gold_symbol_metrics")) == [(total,)]
+        assert tuples(spark.newSession().sql("SELECT total_revenue FROM marts.mart_symbol_summary")) == [(total,)]
+    assert tuples(analyst.sql("SELECT trade_id FROM staging.stg_silver_trades WHERE event_date IS NULL")) == [(3,)]
+    assert sum(not table.isTemporary for table in spark.catalog.listTables(names.sources)) == 3
+
+
 def test_views_can_be_queried_by_name(spark, lake_of):
     lake_of(trade(1, price=2.00005, qty=0.123456785)).register_views()
 

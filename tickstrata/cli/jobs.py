@@ -3,19 +3,22 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from dataclasses import fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tickstrata.functions.time import SECOND
 from tickstrata.lakehouse import Lakehouse
-from tickstrata.layers import feed, gold_updates, maintenance, silver
+from tickstrata.layers import feed, gold_updates, maintenance, repair, silver
 from tickstrata.layers.gold import GOLD_TABLES, METRICS, REVENUE
+from tickstrata.layers.publishing import Publication
 from tickstrata.quality.gate import GateReport
 from tickstrata.schemas import FEED_FRAME, SUBSCRIPTION
+from tickstrata.sources.files import Folder
 from tickstrata.sources.parquet import stream_parquet
-from tickstrata.streaming import closed_minutes, live_market, monitors
-from tickstrata.streaming.runner import INGEST_INTERVAL, MERGE_INTERVAL, NO_PAUSE, ONCE
+from tickstrata.streaming import closed_minutes, live_market, monitors, runner
+from tickstrata.streaming.runner import INGEST_INTERVAL, MERGE_INTERVAL, NO_PAUSE, ONCE, STATE_PARTITIONS
 from tickstrata.tables.table import TARGET_FILE_BYTES
 
 log = logging.getLogger(__name__)
@@ -60,17 +63,26 @@ def declare(add_command: AddCommand) -> None:
     command.add_argument("--drop-late", type=float, metavar="SECONDS", help="drop trades behind a watermark")
 
     add("backfill", backfill)
+    add("repair", repair_silver)
     add("gold", refresh_gold).add_argument("--incremental", action="store_true", help="redo only what Silver changed")
     add("marts", refresh_marts, "subscriptions")
     add("run", run_everything, "frames", "subscriptions")
 
+    command = add("catalog", publish_models)
+    for name in fields(Publication):
+        command.add_argument(f"--{name.name}", default=name.default, metavar="NAME", help="default: %(default)s")
+
     command = add("compact", compact)
+    command.add_argument("--alone", action="store_true", help="promise that no other job is writing these tables")
     command.add_argument("tables", nargs="*", default=["silver", REVENUE, METRICS], help="default: %(default)s")
     command.add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="default: %(default)s")
 
     add("quarantine", quarantine, "frames")
-    add("live", run_live, interval=MERGE_INTERVAL).add_argument("job", choices=_LIVE_JOBS)
-    add("monitor-quality", monitor_quality, "subscriptions", interval=MERGE_INTERVAL)
+    live = add("live", run_live, interval=MERGE_INTERVAL)
+    live.add_argument("job", choices=_LIVE_JOBS)
+    for command in (live, add("monitor-quality", monitor_quality, "subscriptions", interval=MERGE_INTERVAL)):
+        about = "partitions of the streaming state, if any; fixed at the first start (default: %(default)s)"
+        command.add_argument("--state-partitions", type=int, default=STATE_PARTITIONS, metavar="N", help=about)
     add("monitor-delivery", monitor_delivery, "frames", interval=MERGE_INTERVAL)
 
 
@@ -102,6 +114,11 @@ def backfill(lake: Lakehouse, options: Namespace) -> None:
     silver.backfill(lake.silver, lake.bronze.read()).groupBy("action").count().show()
 
 
+def repair_silver(lake: Lakehouse, options: Namespace) -> None:
+    """Parse Bronze's raw messages again, accepting numbers in quotes, and correct Silver in one commit."""
+    repair.repair(lake.silver, lake.bronze.read(), lake.precedence).groupBy("action").count().show()
+
+
 def refresh_gold(lake: Lakehouse, options: Namespace) -> None:
     """Bring the three Gold tables up to date with Silver."""
     if options.incremental:
@@ -115,6 +132,11 @@ def refresh_marts(lake: Lakehouse, options: Namespace) -> int:
     return _exit_status(lake.refresh_marts(_subscriptions(lake, options)))
 
 
+def publish_models(lake: Lakehouse, options: Namespace) -> None:
+    """Put the staging views and the stored marts into the catalog, for any session to query by name."""
+    lake.publish(Publication(*(getattr(options, name.name) for name in fields(Publication))))
+
+
 def run_everything(lake: Lakehouse, options: Namespace) -> int:
     """Carry new feed frames through every layer once. Exits with 1 if a check of the marts fails."""
     return _exit_status(lake.run_once(_frames(lake, options), _subscriptions(lake, options)))
@@ -123,6 +145,9 @@ def run_everything(lake: Lakehouse, options: Namespace) -> int:
 def compact(lake: Lakehouse, options: Namespace) -> None:
     """Rewrite tables into fewer, larger files."""
     tables = {name: lake.table(name) for name in options.tables}
+    for table in tables.values():
+        if table.exists() and not (options.alone or Folder(lake.spark, table.path).publishes_exclusively):
+            raise SystemExit(f"{table.path} cannot take two writers safely; stop its stream and pass --alone")
     maintenance.compact_tables(lake.spark, tables, options.file_mb << 20).show(len(tables), truncate=False)
 
 
@@ -134,11 +159,14 @@ def quarantine(lake: Lakehouse, options: Namespace) -> None:
 
 def run_live(lake: Lakehouse, options: Namespace) -> None:
     """Keep a market figure current from the tape, as live/JOB."""
+    if options.job == "closed_minutes":
+        lake = _with_state(lake, options)
     _LIVE_JOBS[options.job](lake.tape.read_stream(), *_live_target(lake, options.job, options)).awaitTermination()
 
 
 def monitor_quality(lake: Lakehouse, options: Namespace) -> None:
     """Count Bronze's faulty messages and entries per minute, as live/quality."""
+    lake = _with_state(lake, options)
     sources = lake.bronze.read_stream(), _subscriptions(lake, options)
     monitors.start_quality_monitor(*sources, *_live_target(lake, "quality", options)).awaitTermination()
 
@@ -149,6 +177,11 @@ def monitor_delivery(lake: Lakehouse, options: Namespace) -> None:
     monitors.start_delivery_audit(*sources, *_live_target(lake, "delivery", options)).awaitTermination()
 
 
+def _with_state(lake: Lakehouse, options: Namespace) -> Lakehouse:
+    session = runner.stateful_session(lake.spark, options.state_partitions)
+    return Lakehouse(session, options.root, lake.paths, lake.topic)
+
+
 def _frames(lake: Lakehouse, options: Namespace) -> DataFrame:
     return stream_parquet(lake.spark, options.frames, FEED_FRAME)
 

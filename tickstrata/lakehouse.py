@@ -12,6 +12,7 @@ from tickstrata.layers import silver, staging
 from tickstrata.layers.bronze import Bronze
 from tickstrata.layers.gold import Gold
 from tickstrata.layers.marts import Marts
+from tickstrata.layers.publishing import Publication
 from tickstrata.layers.tape import Tape
 from tickstrata.quality import gate
 from tickstrata.quality.data_tests import TEST_RESULTS
@@ -91,6 +92,10 @@ class Lakehouse:
             if table.exists():
                 table.read().createOrReplaceTempView(name)
 
+    def publish(self, names: Publication) -> None:
+        """Offer the staging views and the stored marts to every session of the catalog, as they stand now."""
+        names.publish(self.silver, self.gold, self.marts, f"{self.paths['marts']}/_schemas")
+
     def start_publisher(self, frames: DataFrame, interval: str | None = NO_PAUSE) -> StreamingQuery:
         """Publish the trade events of a stream of feed frames to the topic."""
         return ingest.start_publisher(frames, self.topic, self.checkpoint("publisher"), interval)

@@ -1,18 +1,22 @@
 """Staging views, marts, their tests and gate, and the run of the whole project."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstrata.lakehouse import Lakehouse
-from tickstrata.layers import marts, staging
+from tickstrata.layers import gold_updates, marts, silver
 from tickstrata.layers.gold import METRICS, REVENUE, Gold
 from tickstrata.layers.marts import HOURLY, SUMMARY, Marts
+from tickstrata.layers.publishing import Publication
+from tickstrata.layers.staging import METRICS_VIEW, REVENUE_VIEW, TRADES_VIEW, session_view
 from tickstrata.plans import common_sql as sql
 from tickstrata.plans.inputs import read_table, stream_table
 from tickstrata.quality import data_tests
 from tickstrata.quality.gate import refresh_marts
 from tickstrata.session import small_frame
-from tickstrata.sources.scratch import scratch_folder
+from tickstrata.sources.scratch import materialize, scratch_folder
 
 _STAMP = "gold_processed_at"
 
@@ -20,7 +24,7 @@ _STAMP = "gold_processed_at"
 def _gold_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     tables = Gold(spark, scratch_folder(spark))
     tables.rebuild(name, read_table(spark, data_dir, "silver_trades"))
-    return tables.read(name)
+    return tables.read_exact(name)
 
 
 def _ready_for_marts(trades: DataFrame) -> Lakehouse:
@@ -32,7 +36,7 @@ def _ready_for_marts(trades: DataFrame) -> Lakehouse:
 
 def stg_silver_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view over Silver, with price and quantity rounded for analysts."""
-    return staging.trades_view(read_table(spark, data_dir, "silver_trades"))
+    return session_view(TRADES_VIEW, read_table(spark, data_dir, "silver_trades"))
 
 
 STG_SILVER_TRADES_SQL = """
@@ -44,7 +48,7 @@ FROM silver_trades WHERE trade_id IS NOT NULL"""
 
 def stg_gold_revenue_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view over the stored per-minute Gold table, renamed and rounded."""
-    return staging.revenue_view(_gold_table(spark, data_dir, REVENUE)).drop(_STAMP)
+    return session_view(REVENUE_VIEW, _gold_table(spark, data_dir, REVENUE)).drop(_STAMP)
 
 
 def _revenue_view_sql(trades: str) -> str:
@@ -59,7 +63,7 @@ STG_GOLD_REVENUE_PER_MINUTE_SQL = _revenue_view_sql("silver_trades")
 
 def stg_gold_symbol_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view over the stored per-symbol Gold table, rounded."""
-    return staging.metrics_view(_gold_table(spark, data_dir, METRICS)).drop(_STAMP)
+    return session_view(METRICS_VIEW, _gold_table(spark, data_dir, METRICS)).drop(_STAMP)
 
 
 def _metrics_view_sql(trades: str) -> str:
@@ -99,7 +103,7 @@ MART_SYMBOL_SUMMARY_SQL = _summary_sql("silver_trades")
 
 def mart_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart of traded value and trades per symbol and hour, and list it from the latest hour back."""
-    hours = marts.hourly_volume(staging.revenue_view(_gold_table(spark, data_dir, REVENUE)))
+    hours = marts.hourly_volume(session_view(REVENUE_VIEW, _gold_table(spark, data_dir, REVENUE)))
     stored = Marts(spark, scratch_folder(spark)).write(HOURLY, hours)
     return stored.orderBy(F.desc_nulls_last("hour"), F.asc_nulls_last("symbol"))
 
@@ -178,6 +182,39 @@ UNION ALL SELECT run, 'notify_failure', if(offending > 0 OR symbols = 0, 'succes
                  if(offending > 0 OR symbols = 0, 1, 0) FROM figures"""
 
 
+def catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the views and marts in the catalog, before and after merging the batches, and list what others see.
+
+    Each run is counted by a new session that knows only the names. Those are in schemas of the plan's own.
+    """
+    lake, own = Lakehouse.in_scratch(spark), uuid.uuid4().hex
+    names = Publication(staging=f"staging_{own}", marts=f"marts_{own}", sources=f"sources_{own}")
+
+    def published(run: int) -> DataFrame:
+        gold_updates.update(lake.silver, lake.gold, [METRICS])
+        lake.marts.build(lake.trades(), lake.gold)
+        lake.publish(names)
+        return materialize(names.contents(spark.newSession()).select(F.lit(run).alias("run"), "*"))
+
+    lake.silver.replace(silver.stamped(read_table(spark, data_dir, "silver_trades")))
+    first = published(1)
+    silver.merge(lake.silver, silver.winners(read_table(spark, data_dir, "trade_batches")).drop("batch_id"))
+    return first.union(published(2))
+
+
+CATALOG_PUBLISH_SQL = f"""
+SELECT run, unnest(['stg_silver_trades', 'stg_gold_revenue_per_minute', 'stg_gold_symbol_metrics',
+                    'mart_symbol_summary', 'mart_hourly_volume']) AS model, symbol,
+       unnest(['staging', 'staging', 'staging', 'marts', 'marts']) AS layer,
+       unnest(['view', 'view', 'view', 'table', 'table']) AS kind,
+       unnest([count(*), count(DISTINCT [date_trunc('minute', event_ts)]), 1, 1,
+               count(DISTINCT [date_trunc('hour', event_ts)])]) AS row_count,
+       count(*) AS trade_count
+FROM (SELECT 1 AS run, symbol, event_ts FROM silver_trades
+      UNION ALL SELECT 2, symbol, event_ts FROM {sql.upserted("trade_batches")})
+GROUP BY run, symbol"""
+
+
 def feed_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every layer, from raw feed frames to the symbol mart. The data tests are logged and stored beside it."""
     lake = Lakehouse.in_scratch(spark)
