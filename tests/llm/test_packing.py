@@ -21,7 +21,7 @@ from tickstrata.llm.tokens import WordwiseEncoder, token_pieces
 
 TOKENIZER = Path(plans.default_tokenizer())
 PIECES = "doc_id long, piece int, length long"
-FRAGMENTS = [*"   \n\t\u00a0\u2003\x85", "a", "the", "é", "'s", "7", ".", "😀", "<|endoftext|>"]
+FRAGMENTS = [*"   \n\t\u00a0\u2003\x85", "a", "the", "é", "'s", "'", "7", ".", ",", "<", "😀", "<|endoftext|>"]
 
 
 def sequences_of(places, capacity: int) -> int:

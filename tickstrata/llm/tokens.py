@@ -1,6 +1,8 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
-import json
+import os
+import re
+import string
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -14,16 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 _PIECE = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
-# Text bytes whose distinct words are encoded together, and words per call of the tokenizer.
-_GROUP_BYTES = 24 << 20
-_WORDS_PER_CALL = 4096
+# Text bytes whose distinct words are encoded together, and how many of those the tokenizer gets at once.
+_GROUP_BYTES = 12 << 20
+_WORDS_PER_RUN, _RUNS_PER_CALL = 64, 256
 _TOKENS_PER_BATCH = 1 << 21
-# The bytes with which a white-space character can begin in UTF-8.
-_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+# The form of special tokens that no cut falls into, and the bytes with which one of them or white space can begin.
+_ENCLOSED = re.compile(r"<[\w|/]+>", re.ASCII)
+_NO_WORD_LEADS = bytes([ord("<"), *range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int, id_bytes: int = 4) -> DataFrame:
@@ -49,50 +53,77 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
 class WordwiseEncoder:
     """Gives the ids of ``Tokenizer.encode``, but runs the tokenizer only once for each distinct word of many texts.
 
-    A byte-level tokenizer never merges across the start of a space that stands before a visible character, so
-    texts can be taken apart there. With any other kind of tokenizer they are left whole.
+    A plain byte-level tokenizer never merges across the start of a space before a visible character, nor from a
+    letter on to punctuation, so texts can be taken apart there. With any other kind they are encoded whole.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._opens_word = _word_openers(json.loads(definition))
+        vocabulary, added = self._tokenizer.get_vocab(), self._tokenizer.get_added_tokens_decoder().values()
+        splitter = self._tokenizer.pre_tokenizer
+        self._is_plain = (
+            isinstance(splitter, ByteLevel)
+            and (splitter.use_regex, splitter.add_prefix_space, self._tokenizer.normalizer) == (True, False, None)
+            and vocabulary.keys() >= set(ByteLevel.alphabet())
+            and all(_ENCLOSED.fullmatch(token.content) and not (token.lstrip or token.rstrip) for token in added)
+        )
+        # A byte-level token has one character for each byte that it stands for.
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        if not self._is_plain:
+            yield from (self._ids([text.decode()]) for text in texts)
+            return
         joined, ends = b"".join(texts), np.cumsum([0, *map(len, texts)])
-        data = np.frombuffer(joined, np.uint8)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: max(len(data) - 1, 0)] = (data[:-1] == ord(" ")) & self._opens_word[data[1:]]
-        is_cut[ends] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
-        coded = words.dictionary_encode()
-        ids, lengths = self._encode_each(coded.dictionary)
-        stops = lengths.cumsum()
-        for codes in np.split(coded.indices.to_numpy(), np.searchsorted(cuts, ends[1:-1])):
-            counts = lengths[codes]
-            yield ids[np.repeat(stops[codes] - counts.cumsum(), counts) + np.arange(counts.sum())]
-
-    def _encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words in a row, and how many each word has."""
-        ids, lengths = [np.empty(0, np.uint32)], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoded = [word.ids for word in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            lengths += map(len, encoded)
-        return np.concatenate(ids), np.array(lengths, np.int64)
-
-
-def _word_openers(definition: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space that it follows."""
-    splitter, added = definition["pre_tokenizer"] or {}, [token["content"] for token in definition["added_tokens"]]
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
-    eats_spaces = any(" " in token["content"] or token["rstrip"] for token in definition["added_tokens"])
-    openers = np.full(256, bool(is_plain) and definition["normalizer"] is None and not eats_spaces)
-    openers[_SPACE_LEADS + [token.encode()[0] for token in added]] = False
-    return openers
+        words, cuts = _distinct_words(joined, ends)
+        ids, starts = self._encode_each(words.dictionary)
+        for codes in np.split(words.indices.to_numpy(), cuts[1:-1]):
+            stops = starts[codes + 1]
+            counts = stops - starts[codes]
+            yield ids[np.repeat(stops - counts.cumsum(), counts) + np.arange(counts.sum())]
+
+    def _encode_each(self, words: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and where each word's begin. Words that a space keeps apart go in together."""
+        if not len(words):
+            return np.empty(0, np.uint32), np.zeros(1, np.int64)
+        _, offsets, data = words.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(words) + 1)
+        opens_run = ~_is_spaced(np.frombuffer(data, np.uint8, offsets[-1]))[offsets]
+        opens_run[:-1] |= np.diff(offsets) < 2
+        opens_run[::_WORDS_PER_RUN] = True
+        runs = pa.LargeStringArray.from_buffers(opens_run.sum() - 1, pa.py_buffer(offsets[opens_run]), data)
+        calls = (runs[start : start + _RUNS_PER_CALL].to_pylist() for start in range(0, len(runs), _RUNS_PER_CALL))
+        ids = np.concatenate([self._ids(call) for call in calls])
+        return ids, np.searchsorted(self._token_bytes[ids].cumsum(), offsets, side="right")
+
+    def _ids(self, texts: list[str]) -> np.ndarray:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(text.ids for text in encoded), np.uint32)
+
+
+def _distinct_words(joined: bytes, ends: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of texts in a row, and the number of words before each of the texts' ends."""
+    data = np.frombuffer(joined, np.uint8)
+    is_cut = _is_spaced(data)
+    is_cut[1:-1] |= _is_among(data[:-1], string.ascii_letters.encode()) & _is_among(data[1:], b".,:;!?\n")
+    is_cut[ends] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
+    return words.dictionary_encode(), np.searchsorted(cuts, ends)
+
+
+def _is_spaced(data: np.ndarray) -> np.ndarray:
+    """For each place in some bytes, their end included, whether a space and a visible character follow."""
+    is_spaced = np.zeros(len(data) + 1, bool)
+    is_spaced[:-2] = (data[:-1] == ord(" ")) & ~_is_among(data[1:], _NO_WORD_LEADS)
+    return is_spaced
+
+
+def _is_among(data: np.ndarray, members: bytes) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(bytes(byte in members for byte in range(256))), bool)
 
 
 def _cut(
@@ -113,6 +144,8 @@ def _cut(
 
 
 def _encoded(definition: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
+    # The task has one core, and each further thread of the tokenizer would only cost memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = None
     for batch in batches:
         encoder = encoder or WordwiseEncoder(definition.value)
