@@ -60,7 +60,8 @@ def fit_language_model(labelled: DataFrame, sample_size: int = 4000) -> Language
     """
     rows = labelled.select("text", "lang").where((F.col("lang") != UNDETERMINED) & _has_letter(F.col("text")))
     most = min(MAX_LANGUAGES, sample_size)
-    languages = [lang for (lang,) in rows.select("lang").distinct().orderBy("lang").take(most + 1)]
+    rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1) / float(1 << 63))
+    languages = dict(rows.groupBy("lang").agg(F.approx_count_distinct("draw")).orderBy("lang").take(most + 1))
     if len(languages) > most:
         raise ValueError(f"the rows have more than {most} languages")
     classes: dict[str | None, list[str]] = {None: sorted({_family(lang) for lang in languages})}
@@ -75,7 +76,7 @@ def fit_language_model(labelled: DataFrame, sample_size: int = 4000) -> Language
             for option, sign in zip(pair, (1, -1), strict=True)
             for lang in ([option] if choice else classes[option])
         ]
-        examples = _sample(rows, sample_size // len(languages)).mapInArrow(_examples, "lang string, row binary")
+        examples = _sample(rows, languages, sample_size).mapInArrow(_examples, "lang string, row binary")
         roles = small_frame(rows.sparkSession, sides, "lang string, machine int, sign int")
         lessons = examples.join(F.broadcast(roles), "lang").groupBy("machine")
         for machine, fitted in lessons.applyInArrow(_fit_machine, "machine int, weights binary").collect():
@@ -128,11 +129,12 @@ def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
-def _sample(rows: DataFrame, quota: int) -> DataFrame:
-    """Each language's ``quota`` distinct texts of the least hashes. Only hashes are shuffled to find them."""
-    drawn = rows.withColumn("draw", F.xxhash64("text"))
-    chosen = first_per_key(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], quota)
-    return drawn.join(F.broadcast(chosen), ["lang", "draw"], "semi").drop("draw").distinct()
+def _sample(rows: DataFrame, distinct_texts: dict[str, int], size: int) -> DataFrame:
+    """Each language's share of distinct texts, by their least ``draw``. Only about twice as many leave the scan."""
+    quota = size // len(distinct_texts)
+    bars = [(2 * quota + 20) / max(count, 1) for count in distinct_texts.values()]
+    bar = F.map_from_arrays(F.lit(list(distinct_texts)), F.lit(bars))[F.col("lang")]
+    return first_per_key(rows.where(F.col("draw") <= bar).distinct(), ["lang"], ["draw"], quota)
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
