@@ -61,7 +61,8 @@ class Scratch(Folder):
 
 
 def _stored_at(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    # Scratch tables are mostly keys and hashes, for which a dictionary is built only to be thrown away.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
