@@ -3,17 +3,23 @@
 import random
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import tuples
 from tests.llm.corpus import documents, mutated, physical_plan, prose, with_clashing, words
 from tickstrata.llm.jaccard import Threshold
 from tickstrata.llm.line_dedup import drop_repeated_lines
-from tickstrata.llm.line_join import leader_pairs, open_pairs, outline
+from tickstrata.llm.line_join import crowds, leader_pairs, open_pairs, outline
 from tickstrata.llm.rarity import Rarity
+from tickstrata.llm.text import word_set
 from tickstrata.sources.scratch import Scratch
 
 
+def with_words(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("words", word_set(F.col("text")))
+
+
 def brute_force(rows: list[tuple], percent: int) -> list[tuple]:
     earlier, cleaned = set(), []
     for doc_id, text in sorted(rows):
@@ -70,9 +76,9 @@ def test_odd_rows_and_a_match_with_a_line_that_went_itself(spark):
 def test_tokens_come_rarest_first_without_a_join_or_a_copy_of_the_counts_in_each_row(spark):
     docs = documents(spark, [(n, "common " * 9 + "middle") for n in range(20)] + [(20, "common rare middle")])
     with Scratch(spark) as scratch:
-        rarity = Rarity(docs, 4096, scratch)
+        rarity = Rarity(with_words(docs), 4096, scratch)
         asked = documents(spark, enumerate(["rare", "middle", "common", "common rare middle rare"])).coalesce(1)
-        tokenized = rarity.with_tokens(asked)
+        tokenized = rarity.with_tokens(with_words(asked))
         *single, (together,) = tuples(tokenized, "tokens")
         assert together == [tokens[0] for (tokens,) in single]
         assert "Join" not in physical_plan(tokenized) and " AS levels" not in physical_plan(tokenized)
@@ -83,8 +89,8 @@ def test_a_large_group_of_near_copies_costs_its_size_and_not_its_pairs(spark):
     line = " ".join(f"word{n}" for n in range(60))
     docs = documents(spark, [(n, mutated(rng, line, 1)) for n in range(3000)])
     with Scratch(spark) as scratch:
-        tokenized = Rarity(docs, 1 << 16, scratch).with_tokens(docs)
+        tokenized = Rarity(with_words(docs), 1 << 16, scratch).with_tokens(with_words(docs))
         lines = scratch.store(tokenized.select("doc_id", *outline(F.col("tokens"), threshold)))
         lines = lines.withColumns({"line_id": F.col("doc_id"), "settled": F.col("doc_id") > 0})
-        assert 2999 <= leader_pairs(lines, threshold, scratch).count() < 4 * 3000
-        assert open_pairs(lines, threshold, scratch).isEmpty()
+        assert 2999 <= leader_pairs(crowds(lines, scratch), threshold).count() < 4 * 3000
+        assert open_pairs(lines, threshold).isEmpty()

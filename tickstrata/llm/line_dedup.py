@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from tickstrata.functions.naming import named
 from tickstrata.llm.jaccard import Threshold
-from tickstrata.llm.line_join import BITMAPS, leader_pairs, open_pairs, outline
+from tickstrata.llm.line_join import BITMAPS, crowds, leader_pairs, open_pairs, outline
 from tickstrata.llm.rarity import Rarity
-from tickstrata.llm.text import document_key, has_word, word_hashes
+from tickstrata.llm.text import document_key, has_word, word_set
 from tickstrata.llm.workspace import workspace
+from tickstrata.session import cached
 from tickstrata.sources.scratch import Scratch, materialize
 
+_PLACE = ("doc_id", "text_hash", "line_no")
+
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, counters: int = 1 << 20) -> DataFrame:
     """Every row, with its ``text`` cleaned and the numbers ``lines_kept`` and ``lines_removed`` of lines with words.
@@ -31,16 +34,16 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, counters: int
     threshold = Threshold(similarity)
     texts = docs.select(document_key(), "text")
     with workspace(docs.sparkSession) as scratch:
-        lines = scratch.store(_distinct_lines(texts, threshold, counters, scratch))
+        lines = _distinct_lines(texts, threshold, counters, scratch)
 
-        def later_matches(pairs: DataFrame) -> DataFrame:
-            return scratch.store(_later_matches(scratch.store(pairs), lines, texts, threshold, scratch))
+        def later_matches(pairs: DataFrame, among: DataFrame) -> DataFrame:
+            return _later_matches(scratch.store(pairs), among, texts, threshold, scratch)
 
-        settled = later_matches(leader_pairs(lines, threshold, scratch))
+        crowded = scratch.store(crowds(lines, scratch))
+        settled = scratch.store(later_matches(leader_pairs(crowded, threshold), crowded.dropDuplicates(["line_id"])))
         marked = lines.join(settled.withColumn("settled", F.lit(True)), "line_id", "left").fillna({"settled": False})
-        removed = settled.union(later_matches(open_pairs(marked, threshold, scratch)))
-        kept = lines.join(removed, "line_id", "anti")
-        kept = materialize(kept.groupBy(_document()).agg(F.collect_list("line_no").alias("kept")))
+        removed = settled.union(later_matches(open_pairs(marked, threshold), lines))
+        kept = materialize(_masks(lines.join(removed, "line_id", "anti")))
     return _rewritten(docs.drop("lines_kept", "lines_removed"), kept)
 
 
@@ -55,12 +58,13 @@ def _document() -> Column:
 def _distinct_lines(texts: DataFrame, threshold: Threshold, counters: int, scratch: Scratch) -> DataFrame:
     """The outline of each distinct line with words, a ``line_id``, and its first ``doc_id, text_hash, line_no``."""
     lines = texts.select("document", F.posexplode(_lines_of("text")).alias("line_no", "text"))
-    tokenized = Rarity(lines, counters, scratch).with_tokens(lines.where(has_word(F.col("text"))))
-    line_hash = F.xxhash64("text").alias("line_hash")
-    outlined = tokenized.select("document.*", "line_no", line_hash, *outline(F.col("tokens"), threshold))
-    first = F.min(F.struct("doc_id", "text_hash", "line_no", "prefix")).alias("first")
-    distinct = outlined.groupBy("line_hash", "size", *BITMAPS).agg(first)
-    return distinct.select(F.monotonically_increasing_id().alias("line_id"), "first.*", "size", *BITMAPS)
+    hashed = lines.select("document.*", "line_no", *named(line_hash="xxhash64(text)", words=word_set(F.col("text"))))
+    with cached(hashed):
+        tokenized = Rarity(hashed, counters, scratch).with_tokens(hashed.where("size(words) > 0"))
+        outlined = tokenized.select(*_PLACE, "line_hash", *outline(F.col("tokens"), threshold))
+        first = F.min(F.struct(*_PLACE, "prefix")).alias("first")
+        distinct = outlined.groupBy("line_hash", "size", *BITMAPS).agg(first)
+        return scratch.store(distinct.selectExpr("monotonically_increasing_id() line_id", "first.*", "size", *BITMAPS))
 
 
 def _later_matches(
@@ -69,8 +73,8 @@ def _later_matches(
     """The ``line_id`` of the later line of each pair that is really similar."""
     wanted = lines.join(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line_id", "semi")
     wanted = wanted.groupBy(_document()).agg(F.collect_list(F.struct("line_id", "line_no")).alias("wanted"))
-    opened = texts.join(wanted, "document").select("document", "wanted", _lines_of("text").alias("lines"))
-    whole = named(place=F.struct("document", "line_no"), words=F.array_distinct(word_hashes(F.expr("lines[line_no]"))))
+    opened = texts.join(scratch.store(wanted), "document").withColumn("lines", _lines_of("text"))
+    whole = named(place=F.struct("document", "line_no"), words=word_set(F.expr("lines[line_no]")))
     fetched = opened.select("*", F.inline("wanted")).select("line_id", *whole)
     fetched = scratch.store(fetched.dropDuplicates(["line_id"]))
 
@@ -81,13 +85,24 @@ def _later_matches(
     return similar.selectExpr("if(one.place > other.place, a, b) AS line_id").distinct()
 
 
+def _masks(lines: DataFrame) -> DataFrame:
+    """For each document, its ``lines_kept`` and a map from each block of 64 line numbers to a bit for each of them."""
+    bits = F.expr("bit_or(shiftleft(1L, line_no % 64)) AS bits")
+    blocks = lines.groupBy("doc_id", "text_hash", F.expr("line_no div 64 AS block")).agg(bits)
+    totals = named(lines_kept="sum(bit_count(bits))", masks="map_from_entries(collect_list(struct(block, bits)))")
+    return blocks.groupBy(_document()).agg(*totals)
+
+
 def _rewritten(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    def stays(line: Column, number: Column) -> Column:
+        bits = F.try_element_at("masks", F.call_function("div", number, F.lit(64)))
+        return (F.getbit(bits, number % 64) == 1) | ~has_word(line)
+
     joined = docs.select(document_key(), F.struct("*").alias("row")).join(kept, "document", "left")
-    opened = joined.select("row", *named(lines=_lines_of("row.text"), kept=F.coalesce("kept", F.array())))
-    blank = F.array_compact(F.transform("lines", lambda line, number: F.when(~has_word(line), number)))
-    staying = opened.withColumn("staying", F.sort_array(F.concat("kept", blank)))
-    text = F.array_join(F.transform("staying", lambda number: F.col("lines")[number]), "\n")
-    counts = named(lines_kept="size(kept)", lines_removed="nvl(array_size(lines) - array_size(staying), 0)")
-    return staying.select(F.col("row").withField("text", text).alias("row"), *counts).select(
-        "row.*", "lines_kept", "lines_removed"
+    opened = joined.withColumn("lines", _lines_of("row.text")).withColumn("staying", F.filter("lines", stays))
+    cleaned = named(
+        row=F.col("row").withField("text", F.array_join("staying", "\n")),
+        lines_kept="nvl(lines_kept, 0)",
+        lines_removed="nvl(array_size(lines) - array_size(staying), 0L)",
     )
+    return opened.select(*cleaned).select("row.*", "lines_kept", "lines_removed")

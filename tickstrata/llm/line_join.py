@@ -5,8 +5,6 @@ at a token are then tested by their lengths, by how many tokens follow that posi
 differing bits are never more than the differing tokens (Sandes et al., 2020). No filter loses a similar pair.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +16,11 @@ from tickstrata.sources.scratch import Scratch
 BITMAPS = ("all_bits", "odd_bits")
 
 # From this many tokens on, 64 bits no longer tell unrelated lines apart.
-_LONG_LINE = 64
+_LONG_LINE = 96
 # A token that occurs fewer times than this cannot make a list that is long enough to matter.
 _COMMON = 1024
-# The tokens are joined in this many passes, each of which frees its shuffle before the next.
-_PASSES = 2
+# Fewer lines than this need no leader, since their pairs are few.
+_CROWD = 16
 _LINE = ("line_id", "doc_id", "size", *BITMAPS)
 
 
@@ -46,23 +44,29 @@ def outline(tokens: Column, threshold: Threshold) -> list[Column]:
     )
 
 
-def leader_pairs(lines: DataFrame, threshold: Threshold, scratch: Scratch) -> DataFrame:
-    """A few likely matches ``a, b`` for each line: the first line whose prefix ends alike or has a common token of it.
+def crowds(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """The outlines that share a ``key`` with many others: the ending of their prefix, or a common token of it."""
+    last, second = (F.get("prefix", F.size("prefix") - place) for place in (1, 2))
+    common = F.when(may_occur(last, _COMMON), F.filter("prefix", lambda token: may_occur(token, _COMMON)))
+    keys = F.concat(F.array(F.xxhash64(second, last)), common.otherwise(F.array()))
+    keyed = lines.withColumn("key", F.explode(keys)).drop("prefix")
+    return keyed.join(scratch.store(keyed.groupBy("key").count().where(F.col("count") >= _CROWD)), "key", "semi")
+
+
+def leader_pairs(crowded: DataFrame, threshold: Threshold) -> DataFrame:
+    """A likely match ``a, b`` for each line of the ``crowds``: the first line of its crowd.
 
-    ``lines`` are outlines with a ``line_id`` and ``doc_id``. These pairs are linear in number, and enough to settle
-    nearly every line of a large group of near copies before the full join could pair them all.
+    These pairs are linear in number, and enough to settle nearly every line of a large group of near copies before
+    the full join could pair them all.
     """
-    ending = F.xxhash64(F.get("prefix", F.size("prefix") - 2), F.get("prefix", F.size("prefix") - 1))
-    keys = F.array_append(F.filter("prefix", lambda token: may_occur(token, _COMMON)), ending)
-    keyed = lines.select(*_LINE, F.explode(keys).alias("key"))
-    first = (F.min_by(name, "doc_id").alias(name) for name in _LINE)
-    leaders = scratch.store(keyed.groupBy("key").agg(*first, F.count("*").alias("lines")).where("lines > 1"))
-    met = leaders.alias("one").join(keyed.alias("other"), "key")
+    leaders = crowded.groupBy("key").agg(F.min_by(F.struct(*_LINE), F.struct("doc_id", "line_id")).alias("first"))
+    # Null-safe keys don't inherit the aggregate's partitioning, so Spark can split a large crowd.
+    met = leaders.select("key", "first.*").alias("one").join(crowded.alias("other"), F.expr("one.key <=> other.key"))
     return _pairs(met.where((F.col("one.line_id") != F.col("other.line_id")) & _may_match(threshold)))
 
 
-def open_pairs(lines: DataFrame, threshold: Threshold, scratch: Scratch) -> DataFrame:
-    """Every pair ``a, b`` that may be similar and whose later line may not be ``settled`` yet.
+def open_pairs(lines: DataFrame, threshold: Threshold) -> DataFrame:
+    """Every pair ``a, b`` of outlines that may be similar and whose later line may not be ``settled`` yet.
 
     The smaller line of a pair needs a shorter prefix, since its partner is at least as large. A settled line files a
     common token under its complement, where only unsettled lines look, so that settled lines never meet there.
@@ -70,6 +74,8 @@ def open_pairs(lines: DataFrame, threshold: Threshold, scratch: Scratch) -> Data
     token, settled = F.col("token"), F.col("settled")
     is_common = may_occur(token, _COMMON)
     entries = lines.select(*_LINE, "settled", F.posexplode("prefix").alias("position", "token"))
+    # The order of documents is worth its bytes only where it can spare many pairs.
+    entries = entries.withColumn("doc_id", F.when(is_common, F.col("doc_id")))
     short = _prefix_length(F.col("size"), 2 * threshold.shared, threshold.whole + threshold.shared)
     sought = F.when(is_common & ~settled, F.array(token, F.bitwise_not(token))).otherwise(F.array(token))
     smaller = entries.where(F.col("position") < short).withColumn("key", F.explode(sought)).alias("one")
@@ -83,9 +89,7 @@ def open_pairs(lines: DataFrame, threshold: Threshold, scratch: Scratch) -> Data
         "NOT one.settled AND (one.doc_id < other.doc_id) IS NOT TRUE"
         " OR NOT other.settled AND (other.doc_id < one.doc_id) IS NOT TRUE"
     )
-    met = larger.join(smaller, "key").where(can_reach & in_order & _may_match(threshold) & is_open)
-    passes = (scratch.store(_pairs(met.where(F.pmod("key", F.lit(_PASSES)) == part))) for part in range(_PASSES))
-    return reduce(DataFrame.union, passes).distinct()
+    return _pairs(larger.join(smaller, "key").where(_may_match(threshold) & can_reach & in_order & is_open))
 
 
 def _prefix_length(size: Column, shared: int, whole: int) -> Column:
@@ -94,12 +98,16 @@ def _prefix_length(size: Column, shared: int, whole: int) -> Column:
 
 
 def _may_match(threshold: Threshold) -> Column:
-    """The length and bitmap filters. Each differing bit is a token of just one line, and all others count twice."""
+    """The bitmap and length filters, led by the test that nearly every unrelated pair fails."""
     size, other_size = F.col("one.size"), F.col("other.size")
+
+    def allows(differing_bits: Column) -> Column:
+        """Each is a token of just one line, and all other tokens count twice."""
+        return threshold.is_met(size + other_size - differing_bits, 2 * size, 2 * other_size)
+
     of_all, of_odd = (F.col(f"one.{name}").bitwiseXOR(F.col(f"other.{name}")) for name in BITMAPS)
-    differing = F.coalesce(F.bit_count(of_odd) + F.bit_count(of_all.bitwiseXOR(of_odd)), F.bit_count(of_all))
-    is_close = threshold.is_met(size + other_size - differing, 2 * size, 2 * other_size)
-    return threshold.admits_sizes(size, other_size) & is_close
+    of_halves = F.zeroifnull(F.bit_count(of_odd) + F.bit_count(of_all.bitwiseXOR(of_odd)))
+    return allows(F.bit_count(of_all)) & allows(of_halves) & threshold.admits_sizes(size, other_size)
 
 
 def _pairs(met: DataFrame) -> DataFrame:

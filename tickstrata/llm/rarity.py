@@ -9,39 +9,43 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstrata.llm.text import word_hashes, words_and_gaps
+from tickstrata.llm.workspace import setting
 from tickstrata.sources.scratch import Scratch
 
 _LEVELS, _LEVELS_PER_DOUBLING = 128, 3
 _HASH_BITS = 56
+# Spark aggregates much faster while all keys fit into its first-level hash map, which may have up to 2**20.
+_FAST_MAP_BITS, _MAX_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit", 20
 
 
 class Rarity:
-    """The levels of ``counters`` counters over the words of a column ``text``. Every task gets them, a byte each."""
+    """The levels of ``counters`` counters over a column of hashed ``words``. Every task gets them, a byte each."""
 
-    def __init__(self, texts: DataFrame, counters: int, scratch: Scratch):
+    def __init__(self, rows: DataFrame, counters: int, scratch: Scratch):
         if counters & (counters - 1) or not 0 < counters <= 1 << 24:
             raise ValueError("the number of counters must be a power of two of at most 2**24")
         self._mask = counters - 1
-        words = texts.select(F.explode(words_and_gaps(F.col("text"))).alias("word"))
-        hits = words.select(self._counter(F.xxhash64("word")).alias("id"))
+        hits = rows.select(F.explode_outer("words").alias("word")).select(self._counter(F.col("word")).alias("id"))
         # One more hit for each counter leaves none of them out of the table.
-        counts = hits.union(texts.sparkSession.range(counters, numPartitions=1)).groupBy("id").count()
+        counts = hits.fillna(0).union(rows.sparkSession.range(counters, numPartitions=1)).groupBy("id").count()
         level = F.least(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(_LEVELS - 1))
         in_order = F.sort_array(F.collect_list((F.col("id") * _LEVELS + level).cast("int")))
         table = F.transform(in_order, lambda entry: (entry % _LEVELS).cast("byte"))
-        self._levels = scratch.store(counts.agg(table.alias("levels")))
+        with setting(rows.sparkSession, _FAST_MAP_BITS, _MAX_FAST_MAP_BITS):
+            self._levels = scratch.store(counts.agg(table.alias("levels")))
 
     def with_tokens(self, rows: DataFrame) -> DataFrame:
-        """Add the ``tokens`` of the distinct words of ``text``, rarest first."""
+        """Replace the ``words`` by their ``tokens``, rarest first."""
 
         def token(word: Column) -> Column:
             level = F.get("levels", self._counter(word).cast("int")).cast("long")
-            return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word, 64 - _HASH_BITS))
+            # Known not to be null, tokens are sorted as plain longs.
+            rank = F.coalesce(F.shiftleft(level, _HASH_BITS), F.lit(0))
+            return rank.bitwiseOR(F.shiftrightunsigned(word, 64 - _HASH_BITS))
 
         # A lambda may not name a subquery, so it passes through a column, which the optimizer inlines again.
-        tokens = F.sort_array(F.transform(F.array_distinct(word_hashes(F.col("text"))), token))
-        return rows.withColumn("levels", self._levels.scalar()).select(*rows.columns, tokens.alias("tokens"))
+        tokens = F.sort_array(F.transform("words", token)).alias("tokens")
+        return rows.withColumn("levels", self._levels.scalar()).select(*rows.drop("words").columns, tokens)
 
     def _counter(self, word: Column) -> Column:
         return word.bitwiseAND(self._mask)

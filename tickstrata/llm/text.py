@@ -12,17 +12,7 @@ _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
 def words(text: Column) -> Column:
     """The words in order, none for a null text."""
-    return F.array_remove(words_and_gaps(text), "")
-
-
-def words_and_gaps(text: Column) -> Column:
-    """The words in order, with an empty one wherever white space repeats or ends the text.
-
-    The regex engine is several times slower than a split at one plain character, so it sees only texts that need it.
-    """
-    has_others = reduce(or_, (text.contains(character) for character in "\n\r\t\v\f"))
-    spaced = F.when(has_others, F.regexp_replace(text, r"[\x09-\x0D]", " ")).otherwise(F.coalesce(text, F.lit("")))
-    return F.split(spaced, " ")
+    return F.array_remove(_words_and_gaps(text), "")
 
 
 def word_hashes(text: Column) -> Column:
@@ -30,6 +20,12 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words(text), lambda word: F.xxhash64(word))
 
 
+def word_set(text: Column) -> Column:
+    """The distinct ``word_hashes``. What feeds a transform is interpreted, so the gaps are removed after it."""
+    hashes = F.transform(_words_and_gaps(text), lambda word: F.xxhash64(word))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+
+
 def has_word(text: Column) -> Column:
     return text.rlike(_WORD_CHARACTER)
 
@@ -42,3 +38,13 @@ def document_key() -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once per row. Spark would compute it anew for each use in a lambda."""
     return F.transform(F.array(value), body)[0]
+
+
+def _words_and_gaps(text: Column) -> Column:
+    """The words in order, with an empty one wherever white space repeats or ends the text.
+
+    The regex engine is several times slower than a split at one plain character, so it sees only texts that need it.
+    """
+    has_others = reduce(or_, (text.contains(character) for character in "\n\r\t\v\f"))
+    spaced = F.when(has_others, F.regexp_replace(text, r"[\x09-\x0D]", " ")).otherwise(F.coalesce(text, F.lit("")))
+    return F.split(spaced, " ")

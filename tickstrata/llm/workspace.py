@@ -15,12 +15,18 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """Scratch tables for one block, in which Spark frees the shuffle files of each pass as soon as it has ended.
 
     Otherwise they would pile up until the next garbage collection. Every pass ends in a table on shared storage,
-    so nothing needs them again, and no plan or result depends on the setting.
+    so nothing needs them again.
     """
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    with setting(spark, _FREE_SHUFFLES, True), Scratch(spark) as scratch:
+        yield scratch
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: bool | int) -> Iterator[None]:
+    """Change a setting for one block. Other threads of the session see it too, so no result may depend on it."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
-        with Scratch(spark) as scratch:
-            yield scratch
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        spark.conf.set(name, before)
