@@ -3,10 +3,13 @@
 A stage takes ``(spark, docs, sf_dir)``. Its result is stored as Parquet and read again as the next stage's documents.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstrata.llm import language, line_dedup, mixing, ngram_join, packing, plans, tokens
+from tickstrata.session import session_builder
 from tickstrata.sources.scratch import Scratch, materialize
 
 
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    spark = session_builder("corpus pipeline").getOrCreate()
+    packing.assemble_sequences(run(spark, options.corpus)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
