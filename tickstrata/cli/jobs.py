@@ -2,7 +2,7 @@
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import fields
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from tickstrata.sources.files import Folder
 from tickstrata.sources.parquet import stream_parquet
 from tickstrata.streaming import closed_minutes, live_market, monitors, runner
 from tickstrata.streaming.runner import INGEST_INTERVAL, MERGE_INTERVAL, NO_PAUSE, ONCE, STATE_PARTITIONS
-from tickstrata.tables.table import TARGET_FILE_BYTES
+from tickstrata.tables.table import TARGET_FILE_BYTES, Table
 
 log = logging.getLogger(__name__)
 
@@ -68,12 +68,14 @@ def declare(add_command: AddCommand) -> None:
     add("marts", refresh_marts, "subscriptions")
     add("run", run_everything, "frames", "subscriptions")
 
+    alone = {"action": "store_true", "help": "promise that no other job is writing the tables that this compacts"}
     command = add("catalog", publish_models)
+    command.add_argument("--alone", **alone)
     for name in fields(Publication):
         command.add_argument(f"--{name.name}", default=name.default, metavar="NAME", help="default: %(default)s")
 
     command = add("compact", compact)
-    command.add_argument("--alone", action="store_true", help="promise that no other job is writing these tables")
+    command.add_argument("--alone", **alone)
     command.add_argument("tables", nargs="*", default=["silver", REVENUE, METRICS], help="default: %(default)s")
     command.add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="default: %(default)s")
 
@@ -134,6 +136,7 @@ def refresh_marts(lake: Lakehouse, options: Namespace) -> int:
 
 def publish_models(lake: Lakehouse, options: Namespace) -> None:
     """Put the staging views and the stored marts into the catalog, for any session to query by name."""
+    _check_second_writer([lake.silver, *lake.gold.tables.values()], options)
     lake.publish(Publication(*(getattr(options, name.name) for name in fields(Publication))))
 
 
@@ -145,9 +148,7 @@ def run_everything(lake: Lakehouse, options: Namespace) -> int:
 def compact(lake: Lakehouse, options: Namespace) -> None:
     """Rewrite tables into fewer, larger files."""
     tables = {name: lake.table(name) for name in options.tables}
-    for table in tables.values():
-        if table.exists() and not (options.alone or Folder(lake.spark, table.path).publishes_exclusively):
-            raise SystemExit(f"{table.path} cannot take two writers safely; stop its stream and pass --alone")
+    _check_second_writer(tables.values(), options)
     maintenance.compact_tables(lake.spark, tables, options.file_mb << 20).show(len(tables), truncate=False)
 
 
@@ -177,6 +178,13 @@ def monitor_delivery(lake: Lakehouse, options: Namespace) -> None:
     monitors.start_delivery_audit(*sources, *_live_target(lake, "delivery", options)).awaitTermination()
 
 
+def _check_second_writer(tables: Iterable[Table], options: Namespace) -> None:
+    """Refuse to compact where the storage could let this job and a stream both claim a version."""
+    for table in tables:
+        if table.exists() and not (options.alone or Folder(table.spark, table.path).publishes_exclusively):
+            raise SystemExit(f"{table.path} cannot take two writers safely; stop its stream and pass --alone")
+
+
 def _with_state(lake: Lakehouse, options: Namespace) -> Lakehouse:
     session = runner.stateful_session(lake.spark, options.state_partitions)
     return Lakehouse(session, options.root, lake.paths, lake.topic)
