@@ -98,7 +98,8 @@ def _rewritten(docs: DataFrame, kept: DataFrame) -> DataFrame:
         bits = F.try_element_at("masks", F.call_function("div", number, F.lit(64)))
         return (F.getbit(bits, number % 64) == 1) | ~has_word(line)
 
-    joined = docs.select(document_key(), F.struct("*").alias("row")).join(kept, "document", "left")
+    # A partition's masks are far smaller than its texts, which thus need no sorting.
+    joined = docs.select(document_key(), F.struct("*").alias("row")).join(kept.hint("shuffle_hash"), "document", "left")
     opened = joined.withColumn("lines", _lines_of("row.text")).withColumn("staying", F.filter("lines", stays))
     cleaned = named(
         row=F.col("row").withField("text", F.array_join("staying", "\n")),

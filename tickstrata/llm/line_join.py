@@ -78,9 +78,9 @@ def open_pairs(lines: DataFrame, threshold: Threshold) -> DataFrame:
     entries = entries.withColumn("doc_id", F.when(is_common, F.col("doc_id")))
     short = _prefix_length(F.col("size"), 2 * threshold.shared, threshold.whole + threshold.shared)
     sought = F.when(is_common & ~settled, F.array(token, F.bitwise_not(token))).otherwise(F.array(token))
-    smaller = entries.where(F.col("position") < short).withColumn("key", F.explode(sought)).alias("one")
+    smaller = entries.where(F.col("position") < short).withColumn("key", F.explode(sought))
     filed = F.when(is_common & settled, F.bitwise_not(token)).otherwise(token)
-    larger = entries.withColumn("key", filed).alias("other")
+    met = _meetings(smaller, entries.withColumn("key", filed))
 
     in_order = F.expr("one.size < other.size OR one.size = other.size AND one.line_id < other.line_id")
     reach = F.expr("least(one.size - one.position, other.size - other.position)")
@@ -89,7 +89,25 @@ def open_pairs(lines: DataFrame, threshold: Threshold) -> DataFrame:
         "NOT one.settled AND (one.doc_id < other.doc_id) IS NOT TRUE"
         " OR NOT other.settled AND (other.doc_id < one.doc_id) IS NOT TRUE"
     )
-    return _pairs(larger.join(smaller, "key").where(_may_match(threshold) & can_reach & in_order & is_open))
+    return _pairs(met.where(_may_match(threshold) & can_reach & in_order & is_open))
+
+
+def _meetings(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Entries with the same key, as the structs ``one`` and ``other``.
+
+    Entries are most of what is shuffled, and any field takes eight bytes, so their three small ones travel as one.
+    """
+    whole = ("line_id", "doc_id", *BITMAPS)
+
+    def packed(entries: DataFrame, side: str) -> DataFrame:
+        return entries.selectExpr("key", *whole, "size << 32 | position << 1 | int(settled) AS small").alias(side)
+
+    def unpacked(side: str) -> Column:
+        small = f"{side}.small"
+        fields = named(size=f"{small} >> 32", position=f"{small} >> 1 & {2**31 - 1}", settled=f"({small} & 1) = 1")
+        return F.struct(*(f"{side}.{name}" for name in whole), *fields).alias(side)
+
+    return packed(other, "other").join(packed(one, "one"), "key").select(unpacked("one"), unpacked("other"))
 
 
 def _prefix_length(size: Column, shared: int, whole: int) -> Column:
