@@ -89,6 +89,8 @@ def test_jobs_run_one_by_one_and_reports_show_their_work(site, capsys):
         ("plan", "symbol_freshness"): "AAA/USD",
         ("plan", "topic_to_silver_stream"): "77.0",
         ("plan", "stream_symbol_metrics"): "87.0",
+        ("expire", "silver", "--keep=1"): "/changes/",
+        ("inspect-silver", "--rows=9"): "compact",
         ("plans",): "a sign of automated orders",
     }
     for arguments, expected in reports.items():

@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from functools import partial
+from pathlib import Path
 from random import Random
 from threading import Barrier
 
@@ -268,3 +269,36 @@ def test_recent_rows_are_read_without_old_folders(table, rows):
 def test_each_date_knows_its_own_newest_row(table, rows):
     table.replace(rows((1, "a", MONDAY, 1), (2, "b", TUESDAY, 7), (3, "c", None, 2)))
     assert dates_read(table.snapshot().since(7)) == {str(TUESDAY)}
+
+
+def stored_values(spark, table: Table) -> set[str]:
+    files = [str(file) for area in ("base", "changes") for file in Path(table.path, area).rglob("*.parquet")]
+    return {value for (value,) in tuples(spark.read.schema("value string").parquet(*files))}
+
+
+def test_expiry_frees_the_rows_of_old_versions_and_keeps_the_others_whole(spark, table, rows):
+    table.replace(rows((0, "v0", MONDAY, 0), (9, "never changed", TUESDAY, 0)))
+    for first, last in ((1, 4), (5, 5)):
+        for version in range(first, last + 1):
+            table.upsert(rows((0, f"v{version}", MONDAY, version)))
+        freed, left = table.expire(2)
+
+        assert freed > 0 and left == [] and table.expire(2) == table.expire(9) == (0, [])
+        assert stored_values(spark, table) == {f"v{last - 1}", f"v{last}", "never changed"}
+        for version in (last - 1, last):
+            assert sorted(tuples(table.read(version), "value")) == [("never changed",), (f"v{version}",)]
+        with pytest.raises(MissingTableError, match="expired"):
+            table.read(last - 2)
+    assert sorted(tuples(table.read(table.compact().version), "value")) == [("never changed",), ("v5",)]
+
+
+def test_expiry_only_lists_the_folders_that_another_job_wrote(spark, table, rows):
+    for value in ("old", "new"):
+        table.upsert(rows((0, value, MONDAY, 0)))
+    commit_compaction = table.rewrite(table.snapshot(0))
+    freed, left = Table(spark, table.path).expire(1)
+
+    assert (freed, len(left), tuples(table.read(), "value")) == (0, 2, [("new",)])
+    assert all(Path(folder).exists() for folder in left)
+    with pytest.raises(MissingTableError, match="expired"):
+        commit_compaction()

@@ -79,6 +79,10 @@ def declare(add_command: AddCommand) -> None:
     command.add_argument("tables", nargs="*", default=["silver", REVENUE, METRICS], help="default: %(default)s")
     command.add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="default: %(default)s")
 
+    command = add("expire", expire)
+    command.add_argument("table")
+    command.add_argument("--keep", type=int, required=True, metavar="N", help="versions that must stay readable")
+
     add("quarantine", quarantine, "frames")
     live = add("live", run_live, interval=MERGE_INTERVAL)
     live.add_argument("job", choices=_LIVE_JOBS)
@@ -152,6 +156,14 @@ def compact(lake: Lakehouse, options: Namespace) -> None:
     maintenance.compact_tables(lake.spark, tables, options.file_mb << 20).show(len(tables), truncate=False)
 
 
+def expire(lake: Lakehouse, options: Namespace) -> None:
+    """Give up a table's old versions, and list the folders that can then be removed."""
+    _, unused = lake.table(options.table).expire(options.keep)
+    for folder in unused:
+        print(folder)
+    log.info("removing them frees %d bytes", sum(Folder(lake.spark, folder).size() for folder in unused))
+
+
 def quarantine(lake: Lakehouse, options: Namespace) -> None:
     """Store what the publisher and Silver turn away, as quarantine/feed and quarantine/silver."""
     lake.quarantine("feed", feed.rejected_frames(lake.spark.read.schema(FEED_FRAME).parquet(options.frames)))

@@ -14,7 +14,7 @@ from tickstrata.layers.silver import TRADE_KEY, TRADE_VALUES
 from tickstrata.operators.keyed import join_on, numbered_top
 from tickstrata.session import concurrently, small_frame
 from tickstrata.sources.files import Folder
-from tickstrata.tables.commits import MERGE, WRITE, Commit
+from tickstrata.tables.commits import COMPACT, MERGE, WRITE, Commit
 from tickstrata.tables.table import Table
 
 _HISTORY = """version long, committed_at timestamp, operation string, batch_id long,
@@ -95,9 +95,10 @@ def merge_history(table: Table, last: int = 5) -> DataFrame:
     """The newest commits, newest first, with the rows each inserted and updated and the table's size after it.
 
     A merge doesn't read the table, so these figures are worked out from the keys that each commit stored when they
-    are first asked for. They are then kept beside the table.
+    are first asked for. They are then kept beside the table. A commit is left out once the version before it expires.
     """
-    saved, commits = Folder(table.spark, f"{table.path}/_row_counts"), table.last_commits(last)
+    saved, oldest = Folder(table.spark, f"{table.path}/_row_counts"), table.oldest_version()
+    commits = [commit for commit in table.last_commits(last) if commit.version > oldest or not oldest]
     runs: list[list[Commit]] = []
     for commit in dropwhile(lambda commit: saved.exists(str(commit.version)), commits):
         if not runs or commit.operation == WRITE:
@@ -109,6 +110,17 @@ def merge_history(table: Table, last: int = 5) -> DataFrame:
     return small_frame(table.spark, rows[::-1], _HISTORY)
 
 
+def version_totals(table: Table) -> DataFrame:
+    """Each merge and replacement, whether it is still ``readable``, and if so its trades and their value."""
+    commits, oldest = [commit for commit in table.commits() if commit.operation != COMPACT], table.oldest_version()
+    figures = named(row_count="count(*)", notional="sum(price * qty)")
+    kept = [commit.version for commit in commits if commit.version >= oldest]
+    totals = reduce(DataFrame.union, (table.read(n).select(F.lit(n).alias("version"), *figures) for n in kept))
+    listed = [(commit.version, commit.batch_id, commit.version in kept) for commit in commits]
+    versions = small_frame(table.spark, listed, "version long, batch_id long, readable boolean")
+    return versions.join(totals, "version", "left")
+
+
 def _row_counts(saved: Folder, version: int) -> list[int]:
     """The rows that a version inserted, updated and then held."""
     return json.loads(saved.read_text(str(version)))

@@ -280,6 +280,28 @@ WITH early AS (SELECT * FROM {_VERSIONED_BATCHES} QUALIFY version <= max(version
 SELECT * FROM {sql.upserted("early")}"""
 
 
+def silver_expire_versions(spark: SparkSession, data_dir: str, keep_versions: int = 3) -> DataFrame:
+    """Retention drill: merge the batches, expire all but the newest versions, and list what each version then holds."""
+    table = _merged_silver(spark, data_dir)
+    freed, _ = table.expire(keep_versions)
+    log.info("expiring old versions freed %d bytes", freed)
+    return silver_reports.version_totals(table)
+
+
+SILVER_EXPIRE_VERSIONS_SQL = f"""
+WITH written AS (
+    SELECT version, batch_id, trade_id, price, qty
+    FROM {sql.winners(_VERSIONED_BATCHES, sql.BY_BATCH, "trade_id, batch_id")}
+    UNION ALL SELECT 0, NULL, trade_id, price, qty FROM silver_trades),
+lives AS (SELECT *, lead(version) OVER (PARTITION BY trade_id ORDER BY version) AS replaced_in FROM written),
+versions AS (
+    SELECT *, version > max(version) OVER () - 3 AS readable
+    FROM (SELECT version, batch_id FROM written UNION SELECT 0, NULL))
+SELECT v.version, v.batch_id, readable, if(readable, count(trade_id), NULL) AS row_count, fsum(price * qty) AS notional
+FROM versions v LEFT JOIN lives ON readable AND lives.version <= v.version AND (replaced_in <= v.version) IS NOT TRUE
+GROUP BY v.version, v.batch_id, readable"""
+
+
 def silver_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that merging the batches inserts or really changes, with old and new values."""
     incoming = materialize(silver.winners(read_table(spark, data_dir, "trade_batches")))

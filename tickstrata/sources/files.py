@@ -55,6 +55,12 @@ class Folder:
         if not self._system.rename(self._at(source), self._at(target)):
             raise OSError(f"cannot move {self / source} to {self / target}")
 
+    def remove(self, name: str) -> int:
+        """Remove something that the caller wrote itself, and return the bytes that it held."""
+        size = self.size(name)
+        self._system.delete(self._at(name), True)
+        return size
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:

@@ -2,13 +2,12 @@
 
 Every write goes to a new folder and becomes visible through one commit, so readers never see half of it and
 a crash leaves the table as it was. An upsert writes only its own rows, however large the table is. Readers
-lay those changes over the base, and compaction folds them in. Nothing is ever deleted.
+lay those changes over the base, and compaction folds them in. Old versions stay until they are expired.
 """
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -43,11 +42,16 @@ class Table:
         self._folder = Folder(spark, path)
         self._layout = layout
         self._log = CommitLog(self._folder)
+        self._written: set[str] = set()
         self.path = self._folder.path
 
     def exists(self) -> bool:
         return self._log.newest_version() >= 0
 
+    def oldest_version(self) -> int:
+        """The first version that can still be read."""
+        return self._log.oldest_version()
+
     def head(self) -> Commit:
         """The newest commit, or an empty one of version -1 before the table exists."""
         version = self._log.newest_version()
@@ -72,6 +76,8 @@ class Table:
         commit = self.head() if version is None else self._log.at(version)
         if commit.version < 0:
             raise MissingTableError(f"there is no table at {self.path}")
+        if version is not None:
+            self._refuse_expired(version)
         return Snapshot(self._folder, commit)
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -84,6 +90,7 @@ class Table:
 
     def merged_rows(self, commits: Sequence[Commit]) -> DataFrame:
         """The last row for each key that the merges among ``commits`` wrote. The rest of the table isn't read."""
+        self._refuse_expired(max(commits[0].version - 1, 0))
         parts = [commit.changes[-1] for commit in commits if commit.operation == MERGE]
         return Snapshot(self._folder, commits[-1]).overlay((), parts)
 
@@ -119,30 +126,56 @@ class Table:
 
     def rewrite(self, snapshot: Snapshot, target_file_bytes: int = TARGET_FILE_BYTES) -> Callable[[], Commit]:
         """Write the files of a compaction, and return the step that commits them on top of any merges meanwhile."""
-        head, plan = snapshot.commit, plan_compaction(snapshot, target_file_bytes)
-        if plan is None:
+        head, base = snapshot.commit, self._folded_base(snapshot, target_file_bytes)
+        if base == head.base and not head.changes:
             return lambda: head
-        stale, rows = plan
-        base = tuple(part for part in head.base if part not in stale) + self._write_base(rows, head, head.layout)
 
         def fold(parent: Commit) -> Commit:
-            later = parent.changes[len(head.changes) :]
+            later = tuple(part for part in parent.changes if part not in head.changes)
             return replace(parent, operation=COMPACT, batch_id=None, base=base, changes=later)
 
-        return partial(self._log.append, head, fold, tolerated=(MERGE,))
+        def commit() -> Commit:
+            self._refuse_expired(head.version)
+            return self._log.append(head, fold, tolerated=(MERGE,))
+
+        return commit
+
+    def expire(self, keep_versions: int) -> tuple[int, list[str]]:
+        """Give up all but the newest ``keep_versions`` merges and replacements. Run it while no compaction does.
+
+        The oldest kept version is folded first, so that no kept folder holds a row of expired versions alone. Of the
+        folders that are then unused, those that this object wrote are removed. Returns the bytes that this freed, and
+        the other unused folders, which are left to the storage's own retention.
+        """
+        commits = self.commits()
+        versions = [commit.version for commit in commits if commit.operation != COMPACT]
+        oldest = min(versions[-max(keep_versions, 1) :], default=0)
+        if oldest > self.oldest_version():
+            self._log.expire_before(oldest, self._folded_base(self.snapshot(oldest), TARGET_FILE_BYTES))
+        unused = _folders(commits) - _folders(self.commits(after=self.oldest_version() - 1))
+        unused = set(filter(self._folder.exists, unused))
+        freed = sum(self._folder.remove(name) for name in sorted(unused & self._written))
+        return freed, sorted(self._folder / name for name in unused - self._written)
 
     def expired_folders(self, keep_versions: int, since: int = 0) -> list[str]:
         """Folders that only versions before the newest ``keep_versions`` use, for a retention job to remove.
 
         Such a job can pass the oldest version that it kept last time as ``since``, and skip the log before it.
         """
+        commits = self.commits(after=since - 1)
+        return sorted(self._folder / name for name in _folders(commits) - _folders(commits[-max(keep_versions, 1) :]))
 
-        def folders(commits: Sequence[Commit]) -> set[str]:
-            parts = {part for commit in commits for part in commit.base + commit.changes}
-            return {name for part in parts for name in (part.folder, part.key_dates) if name}
+    def _refuse_expired(self, version: int) -> None:
+        if version < self.oldest_version():
+            raise MissingTableError(f"version {version} of {self.path} has expired")
 
-        commits = self.commits(after=since - 1)
-        return sorted(self._folder / name for name in folders(commits) - folders(commits[-max(keep_versions, 1) :]))
+    def _folded_base(self, snapshot: Snapshot, target_file_bytes: int) -> tuple[Part, ...]:
+        """Parts that hold exactly a version's rows. Only the dates that changed or have small files are rewritten."""
+        commit, plan = snapshot.commit, plan_compaction(snapshot, target_file_bytes)
+        if plan is None:
+            return commit.base
+        stale, rows = plan
+        return tuple(part for part in commit.base if part not in stale) + self._write_base(rows, commit, commit.layout)
 
     def _commit_merge(
         self, head: Commit, part: Part, schema: StructType, batch_id: int | None, properties: Properties | None = None
@@ -186,6 +219,7 @@ class Table:
         def write_key_dates() -> None:
             if dates_folder:
                 key_dates(stored, key, date).write.parquet(self._folder / dates_folder)
+                self._written.add(dates_folder)
 
         newest, _ = concurrently(self.spark, newest_by_date, write_key_dates)
         return tuple(replace(part, newest=newest.get(part.partition), key_dates=dates_folder) for part in parts)
@@ -199,12 +233,18 @@ class Table:
         if not measured["rows"]:
             return ()
         folders = [f"{name}/{leaf}" for leaf in self._folder.names(f"{name}/*=*")] if divide_by else [name]
+        self._written.update(folders)
         return tuple(
             Part(folder, self._folder.count(f"{folder}/*.parquet"), self._folder.size(folder), measured["newest"])
             for folder in folders
         )
 
 
+def _folders(commits: Sequence[Commit]) -> set[str]:
+    parts = {part for commit in commits for part in commit.base + commit.changes}
+    return {name for part in parts for name in (part.folder, part.key_dates) if name}
+
+
 def _new_write(head: Commit) -> str:
     """A folder name that no other write has and that sorts after those of earlier versions."""
     return f"{WRITE_NAME}=v{head.version + 1:012d}-{uuid.uuid4().hex}"
