@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstrata.sources.scratch import materialize, materialize_measured
+from tickstrata.sources.scratch import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,18 +17,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.select("a", "b").union(edges.select("b", "a"))
     passes = []
-    for seed in count():
-        ranked = [F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node")) for end in "ab"]
-        unions = materialize(links.groupBy("a").agg(F.min(F.least(*ranked))["node"]).toDF("node", "component"))
-        passes.append(unions)
-        renamed = links.join(unions.toDF("a", "new_a"), "a").join(unions.toDF("b", "new_b"), "b")
-        contracted = renamed.selectExpr("new_a AS a", "new_b AS b").where("a != b").distinct()
-        links, remaining = materialize_measured(contracted, F.count("*"))
-        if not remaining:
-            break
+    with Scratch(edges.sparkSession) as scratch:
+        for seed in count():
+            ranked = [F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node")) for end in "ab"]
+            unions = scratch.store(links.groupBy("a").agg(F.min(F.least(*ranked))["node"]).toDF("node", "component"))
+            passes.append(unions)
+            renamed = links.join(unions.toDF("a", "new_a"), "a").join(unions.toDF("b", "new_b"), "b")
+            contracted = renamed.selectExpr("new_a AS a", "new_b AS b").where("a != b").distinct()
+            links, remaining = scratch.store_measured(contracted, F.count("*"))
+            if not remaining:
+                break
 
-    labels = passes.pop()
-    for earlier in reversed(passes):
-        followed = earlier.join(labels.toDF("component", "final"), "component", "left")
-        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
-    return labels
+        labels = passes.pop()
+        for earlier in reversed(passes):
+            followed = earlier.join(labels.toDF("component", "final"), "component", "left")
+            labels = followed.select("node", F.coalesce("final", "component").alias("component"))
+        return materialize(labels)

@@ -21,7 +21,7 @@ from tickstrata.operators.keyed import join_on
 from tickstrata.schemas import widen
 from tickstrata.session import concurrently, small_frame
 from tickstrata.sources.files import Folder
-from tickstrata.tables.commits import COMPACT, MERGE, WRITE, Commit, CommitLog, Layout, Part, size_of
+from tickstrata.tables.commits import COMPACT, MERGE, WRITE, Commit, CommitLog, Layout, Part
 from tickstrata.tables.compaction import plan_compaction
 from tickstrata.tables.key_dates import key_dates
 from tickstrata.tables.snapshot import BASE, BATCH, CHANGES, DELETED, WRITE_NAME, Snapshot
