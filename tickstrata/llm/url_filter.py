@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.llm.link_graph import host_reputation
-from tickstrata.sources.scratch import materialize
+from tickstrata.sources.scratch import Scratch, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -66,11 +66,12 @@ def judge_urls(
     """
     url = F.col("url")
     located = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
-    hosts = materialize(_with_rules(located.select("host").distinct(), rules))
-    edges = hyperlinks(pages).union(site_links(hosts)) if edges is None else edges
-    reputation = host_reputation(edges, _seeds(hosts, spam_terms), steps=steps)
-    # Stored, so that the join below shuffles both its sides and Spark can split the pages of a hot host.
-    known = materialize(hosts.join(reputation, "host", "left").fillna(0.0, ["trust", "distrust"]))
+    with Scratch(pages.sparkSession) as scratch:
+        hosts = scratch.store(_with_rules(located.select("host").distinct(), rules))
+        edges = hyperlinks(pages).union(site_links(hosts)) if edges is None else edges
+        reputation = host_reputation(edges, _seeds(hosts, spam_terms), steps=steps)
+        # Stored, so that the join below shuffles both its sides and Spark can split the pages of a hot host.
+        known = materialize(hosts.join(reputation, "host", "left").fillna(0.0, ["trust", "distrust"]))
 
     ruled = located.join(known, "host").withColumn("winner", _winning_rule(F.col("path")))
     by_rule = F.when(F.col("winner.blocks"), BLOCK).when(~F.col("winner.blocks"), ALLOW)
