@@ -5,18 +5,20 @@ the second step sees only two related languages, so all its weights go to what t
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.llm.svm import fit_svm, one_versus_one
+from tickstrata.llm.workers import Batches, map_batches, release_memory
 from tickstrata.operators.keyed import first_per_key
 from tickstrata.session import small_frame
 
@@ -76,7 +78,7 @@ def fit_language_model(labelled: DataFrame, sample_size: int = 4000) -> Language
             for option, sign in zip(pair, (1, -1), strict=True)
             for lang in ([option] if choice else classes[option])
         ]
-        examples = _sample(rows, languages, sample_size).mapInArrow(_examples, "lang string, row binary")
+        examples = map_batches(_sample(rows, languages, sample_size), _examples, "lang string, row binary")
         roles = small_frame(rows.sparkSession, sides, "lang string, machine int, sign int")
         lessons = examples.join(F.broadcast(roles), "lang").groupBy("machine")
         for machine, fitted in lessons.applyInArrow(_fit_machine, "machine int, weights binary").collect():
@@ -137,7 +139,7 @@ def _sample(rows: DataFrame, distinct_texts: dict[str, int], size: int) -> DataF
     return first_per_key(rows.where(F.col("draw") <= bar).distinct(), ["lang"], ["draw"], quota)
 
 
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _examples(batches: Batches) -> Batches:
     for batch in batches:
         langs, rows = [], []
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
@@ -149,8 +151,10 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit_machine(examples: pa.Table) -> pa.Table:
-    rows, signs = zip(*sorted(zip(examples["row"].to_pylist(), examples["sign"].to_pylist(), strict=True)), strict=True)
-    weights = fit_svm(np.frombuffer(b"".join(rows), np.float16).reshape(len(rows), -1), np.array(signs))
+    """The rows are used where they lie, in an order that doesn't depend on how they arrived."""
+    order = pc.sort_indices(examples, [("row", "ascending"), ("sign", "ascending")]).to_numpy()
+    rows = [np.frombuffer(examples["row"][index].as_buffer(), np.float16) for index in order]
+    weights = fit_svm(rows, examples["sign"].to_numpy()[order])
     return pa.table({"machine": examples["machine"][:1], "weights": [weights.tobytes()]})
 
 
@@ -159,6 +163,7 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
+        release_memory()
         found = map(partial(_predict, shared), texts)
         return pa.array(found, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
 

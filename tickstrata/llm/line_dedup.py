@@ -4,6 +4,7 @@ Equal lines are reduced to their first by an aggregate. The others go through an
 ``line_join`` finds candidates from short outlines, and only candidates are fetched whole and compared.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +20,19 @@ from tickstrata.sources.scratch import Scratch, materialize
 _PLACE = ("doc_id", "text_hash", "line_no")
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, counters: int = 1 << 20) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame,
+    similarity: float = 0.8,
+    counters: int = 1 << 20,
+    cache: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER,
+) -> DataFrame:
     """Every row, with its ``text`` cleaned and the numbers ``lines_kept`` and ``lines_removed`` of lines with words.
 
     A line ends at a line feed. It is removed if the set of its words has a Jaccard similarity of at least
     ``similarity`` with that of any earlier line, whether that one stays or not. Lines are ordered by doc_id, null
     first, then by a hash of the text, then by their place. Words compare by a 64-bit hash, without folding case.
-    ``counters`` is the size of the table of word counts, which affects only the cost.
+    ``counters`` is the size of the table of word counts, and ``cache`` is where the hashed words, about as many bytes
+    as the text, wait while they are counted. Both affect only the cost.
 
     Lines without words always stay. A null text stays null, and a text that loses all its lines becomes empty. Rows
     that agree in doc_id and text are one document and come out alike. Other columns are kept as they are, but for any
@@ -34,7 +41,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, counters: int
     threshold = Threshold(similarity)
     texts = docs.select(document_key(), "text")
     with workspace(docs.sparkSession) as scratch:
-        lines = _distinct_lines(texts, threshold, counters, scratch)
+        with cached(_hashed_lines(texts), cache) as hashed:
+            lines = scratch.store(_distinct_outlines(hashed, Rarity(hashed, counters, scratch), threshold))
 
         def later_matches(pairs: DataFrame, among: DataFrame) -> DataFrame:
             return _later_matches(scratch.store(pairs), among, texts, threshold, scratch)
@@ -55,16 +63,17 @@ def _document() -> Column:
     return F.struct("doc_id", "text_hash").alias("document")
 
 
-def _distinct_lines(texts: DataFrame, threshold: Threshold, counters: int, scratch: Scratch) -> DataFrame:
-    """The outline of each distinct line with words, a ``line_id``, and its first ``doc_id, text_hash, line_no``."""
+def _hashed_lines(texts: DataFrame) -> DataFrame:
     lines = texts.select("document", F.posexplode(_lines_of("text")).alias("line_no", "text"))
-    hashed = lines.select("document.*", "line_no", *named(line_hash="xxhash64(text)", words=word_set(F.col("text"))))
-    with cached(hashed):
-        tokenized = Rarity(hashed, counters, scratch).with_tokens(hashed.where("size(words) > 0"))
-        outlined = tokenized.select(*_PLACE, "line_hash", *outline(F.col("tokens"), threshold))
-        first = F.min(F.struct(*_PLACE, "prefix")).alias("first")
-        distinct = outlined.groupBy("line_hash", "size", *BITMAPS).agg(first)
-        return scratch.store(distinct.selectExpr("monotonically_increasing_id() line_id", "first.*", "size", *BITMAPS))
+    return lines.select("document.*", "line_no", *named(line_hash="xxhash64(text)", words=word_set(F.col("text"))))
+
+
+def _distinct_outlines(hashed: DataFrame, rarity: Rarity, threshold: Threshold) -> DataFrame:
+    """The outline of each distinct line with words, a ``line_id``, and the place where it first occurs."""
+    tokenized = rarity.with_tokens(hashed.where("size(words) > 0"))
+    outlined = tokenized.select(*_PLACE, "line_hash", *outline(F.col("tokens"), threshold))
+    distinct = outlined.groupBy("line_hash", "size", *BITMAPS).agg(F.min(F.struct(*_PLACE, "prefix")).alias("first"))
+    return distinct.selectExpr("monotonically_increasing_id() AS line_id", "first.*", "size", *BITMAPS)
 
 
 def _later_matches(

@@ -4,7 +4,6 @@ A word is a run of characters other than ASCII white space, with A-Z lowered. A
 one shingle, and one without words has none. Shingles are compared by 64-bit hashes, whole sets by 128-bit digests.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tickstrata.llm.jaccard import Threshold
+from tickstrata.llm.workers import Batches, map_batches
 
 # Shingles are counted in a table of fixed size, by the leading bits of their hash. Tasks send it in pages.
 _COUNTER_BITS = 22
@@ -35,7 +35,7 @@ def shingle_set(text: bytes | None, shingle_words: int) -> np.ndarray:
 
 def with_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
     """Replace the binary column ``text`` by its ``shingles``, as the bytes of a ``shingle_set``."""
-    return texts.mapInArrow(partial(_shingle, shingle_words), _in_place_of_text(texts, "shingles binary"))
+    return map_batches(texts, partial(_shingle, shingle_words), _in_place_of_text(texts, "shingles binary"))
 
 
 def with_prefixes(texts: DataFrame, shingle_words: int, threshold: Threshold, overlap: int, cap: int) -> DataFrame:
@@ -47,7 +47,7 @@ def with_prefixes(texts: DataFrame, shingle_words: int, threshold: Threshold, ov
     """
     counts = texts.sparkSession.sparkContext.broadcast(_count_shingles(texts, shingle_words))
     schema = _in_place_of_text(texts, "digest binary, size long, prefix array<long>, company long")
-    return texts.mapInArrow(partial(_profile, shingle_words, threshold, overlap, cap, counts), schema)
+    return map_batches(texts, partial(_profile, shingle_words, threshold, overlap, cap, counts), schema)
 
 
 def _in_place_of_text(texts: DataFrame, columns: str) -> StructType:
@@ -57,7 +57,7 @@ def _in_place_of_text(texts: DataFrame, columns: str) -> StructType:
 def _count_shingles(texts: DataFrame, shingle_words: int) -> np.ndarray:
     """For each counter, how far the number of documents with its shingles exceeds that of a typical counter."""
     columns = "page int, counts binary"
-    pages = texts.select("text").mapInArrow(partial(_count, shingle_words), columns)
+    pages = map_batches(texts.select("text"), partial(_count, shingle_words), columns)
     counts = np.zeros((_PAGES, (1 << _COUNTER_BITS) // _PAGES), np.float32)
     for page, summed in pages.groupBy("page").applyInArrow(_add_pages, columns).collect():
         counts[page] = np.frombuffer(summed, np.float32)
@@ -68,7 +68,7 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> (64 - _COUNTER_BITS)).view(np.int64)
 
 
-def _count(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(shingle_words: int, batches: Batches) -> Batches:
     counts = np.zeros(1 << _COUNTER_BITS, np.uint32)
     for batch in batches:
         for text in batch["text"]:
@@ -79,7 +79,7 @@ def _count(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.record_batch({"page": np.arange(_PAGES, dtype=np.int32), "counts": [page.tobytes() for page in pages]})
 
 
-def _add_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_pages(batches: Batches) -> Batches:
     total = np.zeros((1 << _COUNTER_BITS) // _PAGES)
     for batch in batches:
         for counts in batch["counts"]:
@@ -88,13 +88,8 @@ def _add_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _profile(
-    shingle_words: int,
-    threshold: Threshold,
-    overlap: int,
-    cap: int,
-    counts: Broadcast,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
+    shingle_words: int, threshold: Threshold, overlap: int, cap: int, counts: Broadcast, batches: Batches
+) -> Batches:
     def profile(text: pa.Scalar) -> tuple[bytes, int, np.ndarray, int]:
         shingles = shingle_set(text.as_py(), shingle_words)
         size, frequency = len(shingles), counts.value[_counter(shingles)]
@@ -108,7 +103,7 @@ def _profile(
         yield pa.record_batch([*kept.columns, *map(pa.array, found)], names)
 
 
-def _shingle(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingle(shingle_words: int, batches: Batches) -> Batches:
     for batch in batches:
         sets = [shingle_set(text.as_py(), shingle_words).tobytes() for text in batch["text"]]
         yield batch.drop_columns("text").append_column("shingles", pa.array(sets, pa.binary()))

@@ -9,12 +9,12 @@ _MAX_EPOCHS = 50
 _TOLERANCE = 0.1
 
 
-def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float = 1.0) -> np.ndarray:
+def fit_svm(features: Sequence[np.ndarray], signs: Sequence[int], cost: float = 1.0) -> np.ndarray:
     """Weights that minimise the hinge loss, by dual coordinate descent (Hsieh et al., 2008). Signs are 1 or -1.
 
     Rows must have unit length. The result depends only on the rows and their order.
     """
-    weights, duals, shuffle = np.zeros(features.shape[1], np.float32), [0.0] * len(signs), np.random.default_rng(0)
+    weights, duals, shuffle = np.zeros(len(features[0]), np.float32), [0.0] * len(signs), np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
         largest_step = 0.0
         for index in shuffle.permutation(len(signs)):

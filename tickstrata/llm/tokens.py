@@ -18,13 +18,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from tickstrata.llm.workers import Batches, map_batches, release_memory
+
 _PIECE = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
 # Text bytes whose distinct words are encoded together, and how many of those the tokenizer gets at once.
 _GROUP_BYTES = 12 << 20
 _WORDS_PER_RUN, _RUNS_PER_CALL = 64, 256
-_TOKENS_PER_BATCH = 1 << 21
+_TOKENS_PER_BATCH = 1 << 19
 # The form of special tokens that no cut falls into, and the bytes with which one of them or white space can begin.
 _ENCLOSED = re.compile(r"<[\w|/]+>", re.ASCII)
 _NO_WORD_LEADS = bytes([ord("<"), *range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -47,7 +49,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
         raise ValueError("max_tokens must be positive, and id_bytes 2 or 4 and enough for every id")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return texts.mapInArrow(partial(_cut, shared, max_tokens, end_id, f"<u{id_bytes}"), from_arrow_schema(_PIECE))
+    return map_batches(texts, partial(_cut, shared, max_tokens, end_id, f"<u{id_bytes}"), from_arrow_schema(_PIECE))
 
 
 class WordwiseEncoder:
@@ -126,9 +128,7 @@ def _is_among(data: np.ndarray, members: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(bytes(byte in members for byte in range(256))), bool)
 
 
-def _cut(
-    definition: Broadcast, max_tokens: int, end_id: int, id_type: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _cut(definition: Broadcast, max_tokens: int, end_id: int, id_type: str, batches: Batches) -> Batches:
     pieces, held = [], 0
     for doc_id, text_ids in _encoded(definition, batches):
         ids = np.append(text_ids, end_id).astype(id_type)
@@ -143,7 +143,7 @@ def _cut(
         yield pa.record_batch(list(zip(*pieces, strict=True)), schema=_PIECE)
 
 
-def _encoded(definition: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
+def _encoded(definition: Broadcast, batches: Batches) -> Iterator[tuple[int | None, np.ndarray]]:
     # The task has one core, and each further thread of the tokenizer would only cost memory.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = None
@@ -152,5 +152,6 @@ def _encoded(definition: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
         sizes = pc.binary_length(batch["text"]).to_numpy().cumsum(dtype=np.int64)
         group = sizes * (sizes[-1] // _GROUP_BYTES + 1) // (sizes[-1] + 1)
         for start, length in zip(*np.unique(group, return_index=True, return_counts=True)[1:], strict=True):
+            release_memory()
             some = batch.slice(start, length)
             yield from zip(some["doc_id"].to_pylist(), encoder.encode(some["text"].to_pylist()), strict=True)

@@ -32,6 +32,7 @@ from tickstrata.llm.warc_format import (
     record_head,
     record_heads,
 )
+from tickstrata.llm.workers import Batches, map_batches
 from tickstrata.llm.workspace import workspace
 from tickstrata.operators.keyed import join_on
 from tickstrata.sources.files import Folder
@@ -65,7 +66,7 @@ def chunk_pages(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     record_id = F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "urn:uuid:$1-$2-3$3-8$4-$5")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(record_id.alias("record_id"), F.col("page_id").cast("long"), "url", payload.alias("payload"))
-    return rows.mapInArrow(partial(_chunk, chunk_bytes), from_arrow_schema(_PAGE_CHUNKS))
+    return map_batches(rows, partial(_chunk, chunk_bytes), from_arrow_schema(_PAGE_CHUNKS))
 
 
 def write_archives(
@@ -89,7 +90,7 @@ def write_archives(
         parts = heads.unionByName(chunks.select("record_id", "chunk_no", "data"), allowMissingColumns=True)
         in_order = parts.repartition("record_id").sortWithinPartitions("record_id", F.asc_nulls_first("chunk_no"))
         write = partial(_write_archive, f"{target.uri}/{uuid.uuid4().hex}", date)
-        return materialize(in_order.mapInArrow(write, "path string, records long, bytes long"))
+        return materialize(map_batches(in_order, write, "path string, records long, bytes long"))
 
 
 def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -100,7 +101,7 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
     """
     tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     paths = archives.select("path").dropna().repartition(tasks)
-    return paths.mapInArrow(partial(_read_archives, chunk_bytes), from_arrow_schema(_STORED_CHUNKS))
+    return map_batches(paths, partial(_read_archives, chunk_bytes), from_arrow_schema(_STORED_CHUNKS))
 
 
 def record_index(stored_chunks: DataFrame) -> DataFrame:
@@ -135,7 +136,7 @@ def _with_originals(records: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return join_on(records, originals, payload, "left").select(*records.columns, original.alias("original"))
 
 
-def _chunk(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunk(chunk_bytes: int, batches: Batches) -> Batches:
     rows = (
         (*page, *chunk)
         for *page, payload in _rows(batches)
@@ -144,7 +145,7 @@ def _chunk(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     return _batches(rows, _PAGE_CHUNKS, chunk_bytes)
 
 
-def _write_archive(stem: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_archive(stem: str, date: str, batches: Batches) -> Batches:
     rows = _rows(batches)
     if (first := next(rows, None)) is None:
         return
@@ -198,7 +199,7 @@ def _fields(head: dict, date: str) -> dict[str, object]:
     return fields
 
 
-def _read_archives(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_archives(chunk_bytes: int, batches: Batches) -> Batches:
     rows = (row for (uri,) in _rows(batches) for row in _read_archive(uri, chunk_bytes))
     return _batches(rows, _STORED_CHUNKS, chunk_bytes)
 
@@ -218,12 +219,12 @@ def _read_archive(uri: str, chunk_bytes: int) -> Iterator[tuple]:
             yield from (record + chunk for chunk in digested_chunks(stream, size, chunk_bytes))
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _rows(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
 
 
-def _batches(rows: Iterable[tuple], schema: pa.Schema, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+def _batches(rows: Iterable[tuple], schema: pa.Schema, chunk_bytes: int) -> Batches:
     per_batch = min(max(_BATCH_BYTES // chunk_bytes, 1), 10_000)
     for _, numbered in groupby(enumerate(rows), lambda entry: entry[0] // per_batch):
         yield pa.record_batch(list(zip(*(row for _, row in numbered), strict=True)), schema=schema)
