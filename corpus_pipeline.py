@@ -1,10 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes ``(spark, docs, sf_dir)``. Its result is stored as Parquet and read again as the next stage's documents.
+Python workers outlive their stage and share each executor's memory, so the stages use small batches and cache on disk.
 """
 
 from argparse import ArgumentParser
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,19 +17,21 @@ from tickstrata.sources.scratch import Scratch, materialize
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose text is in none of the languages that the corpus's own labels teach."""
+    _use_small_batches(spark)
     return language.keep_identified(docs, language.fit_language_model(docs))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that nearly repeat an earlier one, and drop the documents that this leaves without words."""
     rest = F.struct("*").dropFields("text").alias("rest")
-    cleaned = line_dedup.drop_repeated_lines(docs.select("doc_id", "text", rest))
+    cleaned = line_dedup.drop_repeated_lines(docs.select("doc_id", "text", rest), cache=StorageLevel.DISK_ONLY)
     fresh = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cleaned.where("lines_kept > 0").select(*(fresh.get(c, F.col("rest")[c]).alias(c) for c in docs.columns))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
+    _use_small_batches(spark)
     return ngram_join.drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
@@ -38,11 +42,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every document with its token ids, two bytes each, and its place in a sequence."""
+    _use_small_batches(spark)
     tokenizer = plans.default_tokenizer()
     pieces = tokens.token_pieces(docs, tokenizer, plans.SEQUENCE_TOKENS, plans.END_OF_DOCUMENT, id_bytes=2)
     return packing.pack(pieces, plans.SEQUENCE_TOKENS)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "3m")
+
+
 STAGES = [
     ("language_id", identify_languages),
     ("line_dedup", deduplicate_lines),
