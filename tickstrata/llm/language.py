@@ -99,11 +99,11 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 1 / 3, languages: Sequence[str] | None = None
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Sequence[str] | None = None
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of the ``languages``, by default in any that the model knows.
 
-    The default score rejects a text only if both steps are unsure, so a text that mixes two languages stays.
+    The default score rejects a text on which a step is undecided. One with a passage in another language stays.
     """
     known = [lang for family in model.classes[None] for lang in model.classes[family]]
     wanted = known if languages is None else list(languages)
