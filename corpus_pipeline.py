@@ -16,7 +16,7 @@ from tickstrata.sources.scratch import Scratch, materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose text is in none of the languages that the corpus's own labels teach."""
+    """Learn the languages from the corpus's own labels, and drop the documents whose language cannot be told."""
     _use_small_batches(spark)
     return language.keep_identified(docs, language.fit_language_model(docs))
 
