@@ -109,7 +109,8 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequenc
 
     Layout and turns are null for a record that is null, no valid JSON, of no declared layout or of two at once. A
     null role or text in a list of turns is empty. Every row is kept, repeated or not, and so is every column without
-    one of the three new names. Layouts that could claim the same record are a ValueError.
+    one of the three new names. No rows give no rows, and a record beyond the size of Spark's variants counts as
+    invalid. Layouts that could claim the same record are a ValueError.
     """
     claims = [(fingerprint, layout.name) for layout in layouts for fingerprint in layout.fingerprints()]
     if len(dict(claims)) < len(claims):

@@ -22,6 +22,7 @@ class Sketcher:
 
     A text of fewer words is one shingle. A null text or one without words has the empty sketch. A short text may have
     no hash below the threshold. Its sketch is then its least hash, which keeps it apart from unrelated short texts.
+    A sketch depends on nothing but its own text, however long, so repeated rows get equal ones and no rows get none.
     """
 
     fraction: float = 1 / 8

@@ -92,7 +92,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the confidence in the family times that in the language, each one half at a margin of zero. A text
     that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language. Ties go
-    to the name that sorts first. All rows and columns are kept, but for columns with the two new names.
+    to the name that sorts first. All rows and columns are kept, but for columns with the two new names. Repeated
+    rows get equal results, and no rows give no rows.
     """
     predicted = docs.drop("lang_pred", "score").select(F.struct("*").alias("row"), _prediction(docs, model))
     return predicted.select("row.*", "prediction.*")

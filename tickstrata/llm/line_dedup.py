@@ -36,7 +36,7 @@ def drop_repeated_lines(
 
     Lines without words always stay. A null text stays null, and a text that loses all its lines becomes empty. Rows
     that agree in doc_id and text are one document and come out alike. Other columns are kept as they are, but for any
-    with the two new names.
+    with the two new names. Lines and texts of any length are compared whole, and no rows give no rows.
     """
     threshold = Threshold(similarity)
     texts = docs.select(document_key(), "text")

@@ -28,7 +28,8 @@ def plan_mix(
     A null text has size 0, and a document without words is never taken. A null source is a source like any other.
     One without a positive weight gets nothing, and repeated weights add up. Rows that agree in doc_id (even if null),
     source and text are one document of so many ``rows``, each of which gets the same ``copies``. Other columns are
-    ignored. The plan depends only on the rows and the seed, not on their order or partitioning.
+    ignored. The plan depends only on the rows and the seed, not on their order or partitioning. A document is taken
+    whole or not at all, however long, and no rows give an empty plan.
     """
     if total_share < 0 or max_epochs < 1 or max_epochs % 1:
         raise ValueError("the share must not be negative, and max_epochs must be a positive whole number")

@@ -33,6 +33,7 @@ def similarity_classes(
 
     A null text or one without words has no shingles and links with nothing. Nor does a row without a doc_id, whose
     component is null. Rows that share a doc_id are each judged by their own text. Other columns are ignored.
+    Texts of any length are compared whole, a pair exactly at the threshold links, and no rows give no rows.
     """
     if shingle_words < 1 or not 0.5 < similarity <= 1:
         raise ValueError("a shingle needs a word, and the similarity must lie above 0.5 and not above 1")

@@ -62,7 +62,8 @@ def judge_urls(
     ``edges`` are by default the pages' ``hyperlinks`` and the hosts' ``site_links``.
 
     A null url or one without ``://`` has an empty host and path, and is allowed. Repeated rows and null ids are
-    judged like any other. Rules with a null or another action are ignored, as are other columns.
+    judged like any other. Rules with a null or another action are ignored, as are other columns. No pages give no
+    rows, and a url may have any length.
     """
     url = F.col("url")
     located = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
