@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes ``(spark, docs, sf_dir)``. Its result is stored as Parquet and read again as the next stage's documents.
+Every stage reads whole texts of any length and gives no rows for no rows. All but the last pass extra columns on.
+
 Python workers outlive their stage and share each executor's memory, so the stages use small batches and cache on disk.
 """
 
@@ -16,13 +18,21 @@ from tickstrata.sources.scratch import Scratch, materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the corpus's own labels, and drop the documents whose language cannot be told."""
+    """Learn the languages from the corpus's own labels, and drop the documents whose language cannot be told.
+
+    A text that is null or has no letter goes, and without any label so does every text. Other rows stay as they are,
+    whatever else in them is null or repeated.
+    """
     _use_small_batches(spark)
     return language.keep_identified(docs, language.fit_language_model(docs))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat an earlier one, and drop the documents that this leaves without words."""
+    """Remove lines that nearly repeat an earlier one, and drop the documents that this leaves without words.
+
+    Null and empty texts go too. A null doc_id counts as the first, rows that repeat doc_id and text come out alike, and
+    ``n_chars`` is counted anew.
+    """
     rest = F.struct("*").dropFields("text").alias("rest")
     cleaned = line_dedup.drop_repeated_lines(docs.select("doc_id", "text", rest), cache=StorageLevel.DISK_ONLY)
     fresh = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
@@ -30,18 +40,27 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Rows without words or without a doc_id belong to no group and stay. Of rows that repeat doc_id and text, one stays.
+    """
     _use_small_batches(spark)
     return ngram_join.drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources have their target weights. A repeat keeps its doc_id."""
+    """Leave out or repeat documents until the sources have their target weights. A repeat keeps its doc_id.
+
+    A null source is the last source, a text without words is left out, and equal rows get equally many copies.
+    """
     return mixing.apply_mix(docs, plans.standard_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its token ids, two bytes each, and its place in a sequence."""
+    """Every piece of every document with its token ids, two bytes each, and its place in a sequence.
+
+    Each row is packed on its own, also with a null or repeated doc_id. A null or empty text is the end id alone.
+    """
     _use_small_batches(spark)
     tokenizer = plans.default_tokenizer()
     pieces = tokens.token_pieces(docs, tokenizer, plans.SEQUENCE_TOKENS, plans.END_OF_DOCUMENT, id_bytes=2)
