@@ -10,18 +10,23 @@ from tests.compare import tuples
 from tests.llm.corpus import documents, mutated, prose, with_clashing, words
 from tickstrata.llm import plans
 from tickstrata.llm.jaccard import Threshold
-from tickstrata.llm.ngram_join import drop_near_duplicates, similarity_classes
+from tickstrata.llm.ngram_join import drop_near_duplicates, similar_pairs, similarity_classes
 from tickstrata.llm.size_aware import candidate_groups, choose_boundary
 from tickstrata.sources.scratch import Scratch
 
 RESULT = ("doc_id", "n_shingles", "component_id")
 
 
+def shingle_sets(rows: list[tuple], width: int) -> dict[int, frozenset]:
+    lowered = {doc_id: [word.encode().lower() for word in words(text)] for doc_id, text in rows}
+    return {
+        doc_id: frozenset(tuple(listed[n : n + width]) for n in range(max(len(listed) - width + 1, 1)) if listed)
+        for doc_id, listed in lowered.items()
+    }
+
+
 def brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple]:
-    sets, parent = {}, {doc_id: doc_id for doc_id, _ in rows}
-    for doc_id, text in rows:
-        listed = [word.encode().lower() for word in words(text)]
-        sets[doc_id] = {tuple(listed[n : n + width]) for n in range(max(len(listed) - width + 1, 1)) if listed}
+    sets, parent = shingle_sets(rows, width), {doc_id: doc_id for doc_id, _ in rows}
 
     def root(doc_id: int) -> int:
         return doc_id if parent[doc_id] == doc_id else root(parent[doc_id])
@@ -58,6 +63,20 @@ def test_classes_are_exact_for_any_boundary_and_tiling(spark, width, percent, bo
     assert sorted(tuples(classes, *RESULT)) == brute_force(rows, width, percent)
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    rows, firsts, expected = awkward_corpus(), {}, []
+    for doc_id, shingles in shingle_sets(rows, 3).items():
+        if firsts.setdefault(shingles, doc_id) != doc_id:
+            expected.append((firsts[shingles], doc_id, 1.0))
+    for a, b in combinations(firsts, 2):
+        if 10 * len(a & b) >= 9 * len(a | b):
+            expected.append((firsts[a], firsts[b], len(a & b) / len(a | b)))
+
+    docs = documents(spark, [*rows, rows[0], (None, rows[0][1]), (-1, None), (-2, "")])
+    assert sorted(tuples(similar_pairs(docs, 3, 0.9, block_units=16))) == sorted(expected)
+    assert similar_pairs(docs.limit(0)).isEmpty()
+
+
 def test_the_boundary_rises_where_lists_are_crowded(spark):
     def boundary(company_per_element: int) -> int:
         sets = [(size, [0] * (size // 5 + 2), (size // 5 + 2) * company_per_element) for size in range(1, 2000, 7)]

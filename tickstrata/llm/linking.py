@@ -1,6 +1,6 @@
-"""The exact check of a similarity join: from groups of candidate sets to their connected classes.
+"""The exact check of a similarity join: from groups of candidate sets to their links or connected classes.
 
-A group is checked in tiles of bounded size, and a tile returns only as many links as it takes to connect its similar
+A group is checked in tiles of bounded size. For classes, a tile returns only the links that connect its similar
 sets. A first pass connects most of a large group through a few tiles per set. The second compares those sets that
 are still outside the group's main class with all others. So no link that would change a class is missed, and a pile
 of near copies costs its size and not its pairs.
@@ -8,7 +8,7 @@ of near copies costs its size and not its pairs.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickstrata.functions.naming import named
@@ -34,17 +34,13 @@ def connected_classes(
         return _spanning_links(tile, threshold)
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        loaded = tiles.select("group", "tile", "set_id").join(shingles, "set_id")
-        return loaded.groupBy("group", "tile").applyInArrow(check, "a long, b long")
-
-    weighed = members.withColumn("units", F.least(F.ceil(F.col("size") / _UNIT_SHINGLES), F.lit(_MAX_UNITS)))
-    blocks = weighed.groupBy("group").agg(F.ceil(F.sum("units") / block_units).alias("blocks"))
-    members, most_blocks = scratch.store_measured(join_on(weighed, blocks, ["group"]), F.max("blocks"))
+        return _loaded(tiles, shingles).applyInArrow(check, "a long, b long")
 
+    members, most_blocks = scratch.store_measured(_with_blocks(members, block_units), F.max("blocks"))
     # Being in two blocks, each set ties them together.
     two_blocks = F.array_distinct(F.array(_dealt("blocks", seed=0), _dealt("blocks", seed=1)))
     links = scratch.store(links_in(members.withColumn("tile", F.explode(two_blocks))))
-    classes = scratch.store(connected_components(links).toDF("set_id", "label"))
+    classes = connected_components(links).toDF("set_id", "label")
     if (most_blocks or 0) <= 1:
         return classes
 
@@ -56,6 +52,31 @@ def connected_classes(
     return connected_components(bridges.union(classes)).toDF("set_id", "label") if count else classes
 
 
+def all_links(members: DataFrame, shingles: DataFrame, threshold: Threshold, block_units: int) -> DataFrame:
+    """``a, b, similarity`` for every two similar sets, from a tile for every two blocks of a group."""
+
+    def check(tile: pa.Table) -> pa.Table:
+        ids, sizes, overlaps = _compared(tile)
+        a, b = np.nonzero(np.triu(threshold.is_met(overlaps, sizes[:, None], sizes), 1))
+        shared = overlaps[a, b]
+        return pa.table({"a": ids[a], "b": ids[b], "similarity": shared / (sizes[a] + sizes[b] - shared)})
+
+    dealt = _with_blocks(members, block_units).withColumns({"own": _dealt("blocks"), "other": _each("blocks")})
+    tiles = dealt.withColumn("tile", F.least("own", "other") * F.col("blocks") + F.greatest("own", "other"))
+    return _loaded(tiles, shingles).applyInArrow(check, "a long, b long, similarity double").distinct()
+
+
+def _with_blocks(members: DataFrame, block_units: int) -> DataFrame:
+    """Add each set's ``units``, and the number of ``blocks`` that its group needs."""
+    weighed = members.withColumn("units", F.least(F.ceil(F.col("size") / _UNIT_SHINGLES), F.lit(_MAX_UNITS)))
+    blocks = weighed.groupBy("group").agg(F.ceil(F.sum("units") / block_units).alias("blocks"))
+    return join_on(weighed, blocks, ["group"])
+
+
+def _loaded(tiles: DataFrame, shingles: DataFrame) -> GroupedData:
+    return tiles.select("group", "tile", "set_id").join(shingles, "set_id").groupBy("group", "tile")
+
+
 def _labelled(sets: DataFrame, classes: DataFrame) -> DataFrame:
     return sets.join(classes, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
 
@@ -82,10 +103,8 @@ def _each(blocks: str) -> Column:
 
 def _spanning_links(tile: pa.Table, threshold: Threshold) -> pa.Table:
     """A link from each set of a tile to the first one that a chain of similar sets leads it to."""
-    ids, rows = np.unique(tile["set_id"].to_numpy(), return_index=True)
-    sets = [np.frombuffer(tile["shingles"][row].as_buffer(), np.uint64) for row in rows]
-    sizes = np.array([len(shingles) for shingles in sets])
-    is_similar = threshold.is_met(_overlaps(sets, sizes), sizes[:, None], sizes)
+    ids, sizes, overlaps = _compared(tile)
+    is_similar = threshold.is_met(overlaps, sizes[:, None], sizes)
     first = np.arange(len(ids))
     while ((reached := np.where(is_similar, first, len(ids)).min(axis=1)) < first).any():
         first = reached[reached]
@@ -93,6 +112,14 @@ def _spanning_links(tile: pa.Table, threshold: Threshold) -> pa.Table:
     return pa.table({"a": ids[first][is_linked], "b": ids[is_linked]})
 
 
+def _compared(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of a tile's distinct sets in ascending order, their sizes, and the matrix of their overlaps."""
+    ids, rows = np.unique(tile["set_id"].to_numpy(), return_index=True)
+    sets = [np.frombuffer(tile["shingles"][row].as_buffer(), np.uint64) for row in rows]
+    sizes = np.array([len(shingles) for shingles in sets])
+    return ids, sizes, _overlaps(sets, sizes)
+
+
 def _overlaps(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     """How many shingles any two sets share, by products of their incidence matrix over the shingles that recur."""
     _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)

@@ -1,20 +1,33 @@
-"""Near-duplicate documents: the exact Jaccard self-join of their word shingles, as connected classes.
+"""Near-duplicate documents: the exact Jaccard self-join of their word shingles, as classes or as links.
 
 Documents with equal sets are reduced to one. ``size_aware`` finds candidates among those from their rarest shingles
 alone, and ``linking`` checks the candidates on their whole sets, which only they are ever shuffled with.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.llm.jaccard import Threshold
-from tickstrata.llm.linking import connected_classes
+from tickstrata.llm.linking import all_links, connected_classes
 from tickstrata.llm.shingles import with_prefixes, with_shingles
 from tickstrata.llm.size_aware import SHORT_LIST, SUBSET_SIZE, candidate_groups, choose_boundary
 from tickstrata.llm.text import document_key
 from tickstrata.llm.workspace import workspace
 from tickstrata.operators.keyed import first_per_key, join_on
-from tickstrata.sources.scratch import materialize
+from tickstrata.sources.scratch import Scratch, materialize
+
+_CAN_LINK = "size > 0 AND document.doc_id IS NOT NULL"
+
+
+class _Candidates(NamedTuple):
+    """A profile for each row, the distinct sets among those, their groups of candidates, and those sets in full."""
+
+    profiles: DataFrame
+    sets: DataFrame
+    members: DataFrame
+    shingles: DataFrame
 
 
 def similarity_classes(
@@ -35,30 +48,39 @@ def similarity_classes(
     component is null. Rows that share a doc_id are each judged by their own text. Other columns are ignored.
     Texts of any length are compared whole, a pair exactly at the threshold links, and no rows give no rows.
     """
-    if shingle_words < 1 or not 0.5 < similarity <= 1:
-        raise ValueError("a shingle needs a word, and the similarity must lie above 0.5 and not above 1")
-    threshold = Threshold(similarity)
-    texts = docs.select(document_key(), F.col("text").cast("binary"))
     with workspace(docs.sparkSession) as scratch:
-        profiles = scratch.store(with_prefixes(texts, shingle_words, threshold, SUBSET_SIZE, SHORT_LIST))
-        can_link = (F.col("size") > 0) & F.col("document.doc_id").isNotNull()
-        distinct = first_per_key(profiles.where(can_link), ["digest"], ["document"], 1).drop("position")
-        sets = scratch.store(distinct.withColumn("set_id", F.monotonically_increasing_id()))
-
-        boundary = choose_boundary(sets, threshold) if boundary is None else boundary
-        members = scratch.store(candidate_groups(sets, threshold, boundary, scratch))
-        wanted = sets.join(members, "set_id", "semi").select("document", "set_id")
-        fetched = texts.join(wanted, "document").drop("document").dropDuplicates(["set_id"])
-        shingles = scratch.store(with_shingles(fetched, shingle_words))
-        classes = connected_classes(members, shingles, threshold, block_units, scratch)
-
-        label = F.coalesce("label", "set_id").alias("label")
-        labelled = scratch.store(sets.join(classes, "set_id", "left").select("digest", "document.doc_id", label))
+        found = _candidates(docs, shingle_words, similarity, boundary, scratch)
+        classes = connected_classes(found.members, found.shingles, Threshold(similarity), block_units, scratch)
+        labelled = found.sets.join(classes, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+        labelled = scratch.store(labelled.select("digest", "document.doc_id", "label"))
         firsts = labelled.groupBy("label").agg(F.min("doc_id").alias("first"))
         by_digest = join_on(labelled, firsts, ["label"]).select("digest", "first")
-        component = F.when(can_link, F.col("first")).otherwise(F.col("document.doc_id")).alias("component_id")
-        classed = profiles.join(by_digest, "digest", "left")
-        return materialize(classed.select("document.*", F.col("size").alias("n_shingles"), component))
+        component = f"if({_CAN_LINK}, first, document.doc_id) AS component_id"
+        classed = found.profiles.join(by_digest, "digest", "left")
+        return materialize(classed.selectExpr("document.*", "size AS n_shingles", component))
+
+
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    similarity: float = 0.8,
+    boundary: int | None = None,
+    block_units: int = 512,
+) -> DataFrame:
+    """The links behind ``similarity_classes``, under the same rules: ``doc_a < doc_b`` and their ``similarity``.
+
+    Of documents with equal sets, the first stands for all, and each other one is listed only with it. No link between
+    different sets is left out, so a large group of near copies makes many; classes are cheaper where they will do.
+    """
+    with workspace(docs.sparkSession) as scratch:
+        found = _candidates(docs, shingle_words, similarity, boundary, scratch)
+        ids = found.sets.select("set_id", "document.doc_id")
+        links = all_links(found.members, found.shingles, Threshold(similarity), block_units)
+        links = links.join(ids.toDF("a", "one"), "a").join(ids.toDF("b", "other"), "b")
+        copies = found.profiles.join(found.sets.selectExpr("digest", "document.doc_id AS one"), "digest")
+        pairs = links.select("one", "other", "similarity").union(copies.select("one", "document.doc_id", F.lit(1.0)))
+        ordered = ("least(one, other) AS doc_a", "greatest(one, other) AS doc_b", "similarity")
+        return materialize(pairs.where("one != other").selectExpr(*ordered).distinct())
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -70,3 +92,20 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     firsts = classes.where("doc_id <=> component_id").select(F.struct("doc_id", "text_hash").alias("document"))
     distinct = docs.select(document_key(), F.struct("*").alias("row")).dropDuplicates(["document"])
     return distinct.join(firsts, "document", "semi").select("row.*")
+
+
+def _candidates(
+    docs: DataFrame, shingle_words: int, similarity: float, boundary: int | None, scratch: Scratch
+) -> _Candidates:
+    if shingle_words < 1 or not 0.5 < similarity <= 1:
+        raise ValueError("a shingle needs a word, and the similarity must lie above 0.5 and not above 1")
+    threshold, texts = Threshold(similarity), docs.select(document_key(), F.col("text").cast("binary"))
+    profiles = scratch.store(with_prefixes(texts, shingle_words, threshold, SUBSET_SIZE, SHORT_LIST))
+    distinct = first_per_key(profiles.where(_CAN_LINK), ["digest"], ["document"], 1).drop("position")
+    sets = scratch.store(distinct.withColumn("set_id", F.monotonically_increasing_id()))
+
+    boundary = choose_boundary(sets, threshold) if boundary is None else boundary
+    members = scratch.store(candidate_groups(sets, threshold, boundary, scratch))
+    wanted = sets.join(members, "set_id", "semi").select("document", "set_id")
+    fetched = texts.join(wanted, "document").drop("document").dropDuplicates(["set_id"])
+    return _Candidates(profiles, sets, members, scratch.store(with_shingles(fetched, shingle_words)))
