@@ -4,6 +4,7 @@ A sequence is one row's array of steps, and a step is an array of features, whic
 forward-backward pass over their sequences, and Spark adds up the few expected counts that each of them returns.
 """
 
+import logging
 import sys
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
@@ -50,6 +51,8 @@ def fit(sequences: DataFrame, model: MarkovModel, tolerance: float = 1e-3, max_s
         if likelihood - previous < tolerance:
             break
         previous = likelihood
+    else:
+        logging.getLogger(__name__).warning("the Markov model was still improving after %d steps", max_steps)
     return model
 
 
