@@ -83,8 +83,10 @@ def _later_matches(
     wanted = lines.join(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line_id", "semi")
     wanted = wanted.groupBy(_document()).agg(F.collect_list(F.struct("line_id", "line_no")).alias("wanted"))
     opened = texts.join(scratch.store(wanted), "document").withColumn("lines", _lines_of("text"))
-    whole = named(place=F.struct("document", "line_no"), words=word_set(F.expr("lines[line_no]")))
-    fetched = opened.select("*", F.inline("wanted")).select("line_id", *whole)
+    # Lines are picked before they become rows, each of which would otherwise carry a copy of its whole document.
+    picked = F.transform("wanted", lambda line: line.withField("line", F.col("lines")[line["line_no"]]))
+    whole = named(place=F.struct("document", "line_no"), words=word_set(F.col("line")))
+    fetched = opened.select("document", F.inline_outer(picked)).select("line_id", *whole)
     fetched = scratch.store(fetched.dropDuplicates(["line_id"]))
 
     one, other = fetched.alias("one"), fetched.alias("other")
