@@ -14,8 +14,11 @@ from tickstrata.sources.scratch import Scratch
 
 _LEVELS, _LEVELS_PER_DOUBLING = 128, 3
 _HASH_BITS = 56
-# Spark aggregates much faster while all keys fit into its first-level hash map, which may have up to 2**20.
-_FAST_MAP_BITS, _MAX_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit", 20
+# So many counters share a row of the aggregate, which then takes less memory and shuffles fewer rows.
+_BLOCK_BITS = 3
+_BLOCK = 1 << _BLOCK_BITS
+# Spark aggregates much faster while all keys fit into its first-level hash map, as those of 2**21 counters do.
+_FAST_MAP = "spark.sql.codegen.aggregate.fastHashMap.capacityBit", 18
 
 
 class Rarity:
@@ -24,21 +27,23 @@ class Rarity:
     def __init__(self, rows: DataFrame, counters: int, scratch: Scratch):
         if counters & (counters - 1) or not 0 < counters <= 1 << 24:
             raise ValueError("the number of counters must be a power of two of at most 2**24")
-        self._mask = counters - 1
+        self._mask, blocks = counters - 1, math.ceil(counters / _BLOCK)
         hits = rows.select(F.explode_outer("words").alias("word")).select(self._counter(F.col("word")).alias("id"))
-        # One more hit for each counter leaves none of them out of the table.
-        counts = hits.fillna(0).union(rows.sparkSession.range(counters, numPartitions=1)).groupBy("id").count()
-        level = F.least(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(_LEVELS - 1))
-        in_order = F.sort_array(F.collect_list((F.col("id") * _LEVELS + level).cast("int")))
-        table = F.transform(in_order, lambda entry: (entry % _LEVELS).cast("byte"))
-        with setting(rows.sparkSession, _FAST_MAP_BITS, _MAX_FAST_MAP_BITS):
+        placed = hits.fillna(0).selectExpr(f"id >> {_BLOCK_BITS} AS block", f"1L << int(id & {_BLOCK - 1}) AS bit")
+        levels = F.array(*(_level(F.expr(f"sum(bit >> {place} & 1)")) for place in range(_BLOCK)))
+        counts = placed.groupBy("block").agg(levels.alias("levels"))
+        # Blocks without hits are added only now, so that words are counted in the very loop that lists them.
+        counts = rows.sparkSession.range(blocks, numPartitions=1).toDF("block").join(counts, "block", "left")
+        filled = F.coalesce("levels", F.array_repeat(F.lit(0).cast("byte"), _BLOCK)).alias("levels")
+        table = F.flatten(F.sort_array(F.collect_list(F.struct("block", filled)))["levels"])
+        with setting(rows.sparkSession, *_FAST_MAP):
             self._levels = scratch.store(counts.agg(table.alias("levels")))
 
     def with_tokens(self, rows: DataFrame) -> DataFrame:
         """Replace the ``words`` by their ``tokens``, rarest first."""
 
         def token(word: Column) -> Column:
-            level = F.get("levels", self._counter(word).cast("int")).cast("long")
+            level = F.col("levels")[self._counter(word)].cast("long")
             # Known not to be null, tokens are sorted as plain longs.
             rank = F.coalesce(F.shiftleft(level, _HASH_BITS), F.lit(0))
             return rank.bitwiseOR(F.shiftrightunsigned(word, 64 - _HASH_BITS))
@@ -51,6 +56,10 @@ class Rarity:
         return word.bitwiseAND(self._mask)
 
 
+def _level(count: Column) -> Column:
+    return F.least(F.floor(F.log2(count + 1) * _LEVELS_PER_DOUBLING), F.lit(_LEVELS - 1)).cast("byte")
+
+
 def may_occur(token: Column, times: int) -> Column:
     """False only if the token's word occurs fewer times than that."""
     return token >= int(math.log2(times) * _LEVELS_PER_DOUBLING) << _HASH_BITS
