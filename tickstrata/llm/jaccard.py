@@ -18,6 +18,10 @@ class Threshold:
         """Whether two sets with so many common elements are similar. Given an upper bound, whether they can be."""
         return overlap * (self.whole + self.shared) >= (size + other_size) * self.shared
 
+    def admits_difference(self, differing: Count, size: Count, other_size: Count) -> Count:
+        """Whether two sets can be similar if at least so many elements belong to just one of them."""
+        return differing * (self.whole + self.shared) <= (size + other_size) * (self.whole - self.shared)
+
     def admits_sizes(self, size: Count, other_size: Count) -> Count:
         """The length filter: neither set is too small for the other."""
         return (size * self.whole >= other_size * self.shared) & (other_size * self.whole >= size * self.shared)

@@ -17,6 +17,8 @@ BITMAPS = ("all_bits", "odd_bits")
 
 # From this many tokens on, 64 bits no longer tell unrelated lines apart.
 _LONG_LINE = 96
+# A token that occurs this often has a list for each band of line sizes, in which few lines of unlike sizes meet.
+_BANDED = 32
 # A token that occurs fewer times than this cannot make a list that is long enough to matter.
 _COMMON = 1024
 # Fewer lines than this need no leader, since their pairs are few.
@@ -32,8 +34,9 @@ def outline(tokens: Column, threshold: Threshold) -> list[Column]:
     """
 
     def flip(bits: Column, token: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int")))
+        return bits.bitwiseXOR(single_bits[token.bitwiseAND(63)])
 
+    single_bits = F.array(*(F.expr(f"1L << {place}") for place in range(64)))
     size, no_bits = F.size(tokens).cast("long"), F.lit(0).cast("long")
     odd_tokens = F.filter(tokens, lambda token: token.bitwiseAND(64) == 64)
     return named(
@@ -47,9 +50,9 @@ def outline(tokens: Column, threshold: Threshold) -> list[Column]:
 def crowds(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """The outlines that share a ``key`` with many others: the ending of their prefix, or a common token of it."""
     last, second = (F.get("prefix", F.size("prefix") - place) for place in (1, 2))
-    common = F.when(may_occur(last, _COMMON), F.filter("prefix", lambda token: may_occur(token, _COMMON)))
-    keys = F.concat(F.array(F.xxhash64(second, last)), common.otherwise(F.array()))
-    keyed = lines.withColumn("key", F.explode(keys)).drop("prefix")
+    keys = F.posexplode(F.concat(F.array(F.xxhash64(second, last)), "prefix")).alias("place", "key")
+    keyed = lines.select("*", keys).where((F.col("place") == 0) | may_occur(F.col("key"), _COMMON))
+    keyed = keyed.drop("prefix", "place")
     return keyed.join(scratch.store(keyed.groupBy("key").count().where(F.col("count") >= _CROWD)), "key", "semi")
 
 
@@ -68,19 +71,24 @@ def leader_pairs(crowded: DataFrame, threshold: Threshold) -> DataFrame:
 def open_pairs(lines: DataFrame, threshold: Threshold) -> DataFrame:
     """Every pair ``a, b`` of outlines that may be similar and whose later line may not be ``settled`` yet.
 
-    The smaller line of a pair needs a shorter prefix, since its partner is at least as large. A settled line files a
-    common token under its complement, where only unsettled lines look, so that settled lines never meet there.
+    The smaller line of a pair needs a shorter prefix, since its partner is at least as large, and looks in the bands
+    of all sizes that its partner may have. A settled line files a common token under its complement, where only
+    unsettled lines look, so that settled lines never meet there.
     """
-    token, settled = F.col("token"), F.col("settled")
-    is_common = may_occur(token, _COMMON)
-    entries = lines.select(*_LINE, "settled", F.posexplode("prefix").alias("position", "token"))
+    token, settled, size = F.col("token"), F.col("settled"), F.col("size")
+    is_common, is_banded = may_occur(token, _COMMON), may_occur(token, _BANDED)
+    largest_partner = F.call_function("div", size * threshold.whole, F.lit(threshold.shared))
+    banded = lines.withColumns({"band": _band(size), "last_band": _band(largest_partner)})
+    entries = banded.select(*_LINE, "settled", "band", "last_band", F.posexplode("prefix").alias("position", "token"))
     # The order of documents is worth its bytes only where it can spare many pairs.
     entries = entries.withColumn("doc_id", F.when(is_common, F.col("doc_id")))
-    short = _prefix_length(F.col("size"), 2 * threshold.shared, threshold.whole + threshold.shared)
-    sought = F.when(is_common & ~settled, F.array(token, F.bitwise_not(token))).otherwise(F.array(token))
-    smaller = entries.where(F.col("position") < short).withColumn("key", F.explode(sought))
-    filed = F.when(is_common & settled, F.bitwise_not(token)).otherwise(token)
-    met = _meetings(smaller, entries.withColumn("key", filed))
+    short = _prefix_length(size, 2 * threshold.shared, threshold.whole + threshold.shared)
+    bands = F.sequence("band", F.when(is_banded, F.col("last_band")).otherwise(F.col("band")))
+    smaller = entries.where(F.col("position") < short).withColumn("band", F.explode(bands))
+    key = F.when(is_banded, token.bitwiseXOR(F.col("band"))).otherwise(token)
+    sought = F.when(is_common & ~settled, F.array(key, F.bitwise_not(key))).otherwise(F.array(key))
+    filed = F.when(is_common & settled, F.bitwise_not(key)).otherwise(key)
+    met = _meetings(smaller.withColumn("key", F.explode(sought)), entries.withColumn("key", filed))
 
     in_order = F.expr("one.size < other.size OR one.size = other.size AND one.line_id < other.line_id")
     reach = F.expr("least(one.size - one.position, other.size - other.position)")
@@ -110,6 +118,11 @@ def _meetings(one: DataFrame, other: DataFrame) -> DataFrame:
     return packed(other, "other").join(packed(one, "one"), "key").select(unpacked("one"), unpacked("other"))
 
 
+def _band(size: Column) -> Column:
+    """Sizes from one power of two to below the next are in one band."""
+    return F.floor(F.log2(size))
+
+
 def _prefix_length(size: Column, shared: int, whole: int) -> Column:
     """One more than the number of tokens that a partner may lack if it has to share so many of the whole."""
     return (F.call_function("div", size * (whole - shared), F.lit(whole)) + 1).cast("int")
@@ -117,15 +130,11 @@ def _prefix_length(size: Column, shared: int, whole: int) -> Column:
 
 def _may_match(threshold: Threshold) -> Column:
     """The bitmap and length filters, led by the test that nearly every unrelated pair fails."""
-    size, other_size = F.col("one.size"), F.col("other.size")
-
-    def allows(differing_bits: Column) -> Column:
-        """Each is a token of just one line, and all other tokens count twice."""
-        return threshold.is_met(size + other_size - differing_bits, 2 * size, 2 * other_size)
-
+    sizes = F.col("one.size"), F.col("other.size")
     of_all, of_odd = (F.col(f"one.{name}").bitwiseXOR(F.col(f"other.{name}")) for name in BITMAPS)
     of_halves = F.zeroifnull(F.bit_count(of_odd) + F.bit_count(of_all.bitwiseXOR(of_odd)))
-    return allows(F.bit_count(of_all)) & allows(of_halves) & threshold.admits_sizes(size, other_size)
+    by_all, by_halves = (threshold.admits_difference(bits, *sizes) for bits in (F.bit_count(of_all), of_halves))
+    return by_all & by_halves & threshold.admits_sizes(*sizes)
 
 
 def _pairs(met: DataFrame) -> DataFrame:
