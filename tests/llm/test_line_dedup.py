@@ -11,7 +11,7 @@ from tests.llm.corpus import documents, mutated, physical_plan, prose, with_clas
 from tickstrata.llm.jaccard import Threshold
 from tickstrata.llm.line_dedup import drop_repeated_lines
 from tickstrata.llm.line_join import crowds, leader_pairs, open_pairs, outline
-from tickstrata.llm.rarity import Rarity
+from tickstrata.llm.rarity import Rarity, may_occur
 from tickstrata.llm.text import word_set
 from tickstrata.sources.scratch import Scratch
 
@@ -84,6 +84,31 @@ def test_tokens_come_rarest_first_without_a_join_or_a_copy_of_the_counts_in_each
         assert "Join" not in physical_plan(tokenized) and " AS levels" not in physical_plan(tokenized)
 
 
+def test_a_word_is_as_common_as_its_count_wherever_its_counter_lies(spark):
+    counts = {f"word{power}": 2**power - 1 for power in range(1, 10)}
+    docs = documents(spark, enumerate(word for word, count in counts.items() for _ in range(count)))
+    with Scratch(spark) as scratch:
+        tokenized = Rarity(with_words(docs), 1 << 16, scratch).with_tokens(with_words(docs))
+        reached = sum(may_occur(F.col("tokens")[0], 2**power).cast("int") for power in range(1, 12))
+        assert set(tuples(tokenized.select("text", reached))) == {(f"word{power}", power) for power in range(1, 10)}
+
+
+def test_lines_meet_across_the_borders_of_size_bands(spark):
+    frequent, sizes = 100 << 56, range(1, 140)
+    tokens = F.sequence(F.lit(frequent), frequent + F.col("id") - 1)
+    lines = spark.range(sizes.start, sizes.stop).select("id", *outline(tokens, Threshold(0.8)))
+    lines = lines.withColumns({"line_id": F.col("id"), "doc_id": F.col("id"), "settled": F.lit(False)})
+    similar = {(a, b) for a in sizes for b in sizes if a < b and 5 * a >= 4 * b}
+    assert set(tuples(open_pairs(lines, Threshold(0.8)))) == similar
+
+
+def test_one_document_of_very_many_matching_lines_is_not_copied_for_each(spark):
+    firsts = [" ".join(f"w{line}x{place}" for place in range(9)) for line in range(10_000)]
+    text = "\n".join([*firsts, *(f"{line} more" for line in firsts)])
+    cleaned = drop_repeated_lines(documents(spark, [(1, text)]), counters=1 << 16)
+    assert tuples(cleaned) == [(1, "\n".join(firsts), 10_000, 10_000)]
+
+
 def test_a_large_group_of_near_copies_costs_its_size_and_not_its_pairs(spark):
     rng, threshold = random.Random(2), Threshold(0.8)
     line = " ".join(f"word{n}" for n in range(60))
