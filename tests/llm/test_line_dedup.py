@@ -1,6 +1,7 @@
 """Line dedup against the comparison of every line with all earlier ones."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import DataFrame
@@ -102,6 +103,37 @@ def test_lines_meet_across_the_borders_of_size_bands(spark):
     assert set(tuples(open_pairs(lines, Threshold(0.8)))) == similar
 
 
+@pytest.mark.parametrize("percent", [50, 80])
+def test_lines_meet_even_if_all_their_rarest_tokens_differ(spark, percent):
+    sizes = [(a, b) for b in range(2, 70) for a in range(1, b) if 100 * a >= percent * b]
+    rng, rows, threshold = random.Random(3), [], Threshold(percent / 100)
+    for pair in sizes:
+        overlap = -(-sum(pair) * percent // (100 + percent))
+        shared = [100 << 56 | rng.getrandbits(56) for _ in range(overlap)]
+        for size in pair:
+            rows.append((len(rows), sorted(shared + [99 << 56 | rng.getrandbits(56) for _ in range(size - overlap)])))
+    lines = documents(spark, rows, "id long, tokens array<long>").select("id", *outline(F.col("tokens"), threshold))
+    lines = lines.withColumns({"line_id": F.col("id"), "doc_id": F.col("id"), "settled": F.lit(False)})
+    assert set(tuples(open_pairs(lines, threshold))) == {(a, a + 1) for a in range(0, len(rows), 2)}
+
+
+def test_any_white_space_parts_words_and_stays_as_it_was(spark):
+    rows = [(n, f"é{n}{gap}語{n}\n語{n} é{n}\n{gap}\né{n} 語{n}") for n, gap in enumerate("\t\v\f\r\xa0")]
+    assert sorted(tuples(drop_repeated_lines(documents(spark, rows), counters=64))) == brute_force(rows, 80)
+
+
+def test_a_long_document_is_not_hashed_again_for_each_of_its_lines(spark):
+    def seconds(*texts: str) -> float:
+        start = time.perf_counter()
+        cleaned = drop_repeated_lines(documents(spark, enumerate(texts)).repartition(2), counters=64)
+        assert tuples(cleaned.agg(F.sum("lines_kept"), F.sum("lines_removed"))) == [(2, 99_999)]
+        return time.perf_counter() - start
+
+    many, long = "again\n" * 100_000, "x" * 4_000_000
+    apart = seconds(many, long)
+    assert seconds(many + long) < 4 * apart
+
+
 def test_one_document_of_very_many_matching_lines_is_not_copied_for_each(spark):
     firsts = [" ".join(f"w{line}x{place}" for place in range(9)) for line in range(10_000)]
     text = "\n".join([*firsts, *(f"{line} more" for line in firsts)])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickstrata.functions.naming import named
 from tickstrata.llm.jaccard import Threshold
 from tickstrata.llm.rarity import may_occur
+from tickstrata.llm.text import once
 from tickstrata.sources.scratch import Scratch
 
 BITMAPS = ("all_bits", "odd_bits")
@@ -50,7 +51,10 @@ def outline(tokens: Column, threshold: Threshold) -> list[Column]:
 def crowds(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """The outlines that share a ``key`` with many others: the ending of their prefix, or a common token of it."""
     last, second = (F.get("prefix", F.size("prefix") - place) for place in (1, 2))
-    keys = F.posexplode(F.concat(F.array(F.xxhash64(second, last)), "prefix")).alias("place", "key")
+    ending = F.array(F.xxhash64(second, last))
+    # A prefix ends with its most common token, and most prefixes need not be listed at all.
+    listed = F.when(may_occur(last, _COMMON), F.concat(ending, "prefix")).otherwise(ending)
+    keys = F.posexplode(listed).alias("place", "key")
     keyed = lines.select("*", keys).where((F.col("place") == 0) | may_occur(F.col("key"), _COMMON))
     keyed = keyed.drop("prefix", "place")
     return keyed.join(scratch.store(keyed.groupBy("key").count().where(F.col("count") >= _CROWD)), "key", "semi")
@@ -72,23 +76,30 @@ def open_pairs(lines: DataFrame, threshold: Threshold) -> DataFrame:
     """Every pair ``a, b`` of outlines that may be similar and whose later line may not be ``settled`` yet.
 
     The smaller line of a pair needs a shorter prefix, since its partner is at least as large, and looks in the bands
-    of all sizes that its partner may have. A settled line files a common token under its complement, where only
-    unsettled lines look, so that settled lines never meet there.
+    of all sizes that its partner may have, with fewer tokens the higher the band. A settled line files a common token
+    under its complement, where only unsettled lines look, so that settled lines never meet there.
     """
     token, settled, size = F.col("token"), F.col("settled"), F.col("size")
     is_common, is_banded = may_occur(token, _COMMON), may_occur(token, _BANDED)
     largest_partner = F.call_function("div", size * threshold.whole, F.lit(threshold.shared))
-    banded = lines.withColumns({"band": _band(size), "last_band": _band(largest_partner)})
-    entries = banded.select(*_LINE, "settled", "band", "last_band", F.posexplode("prefix").alias("position", "token"))
-    # The order of documents is worth its bytes only where it can spare many pairs.
-    entries = entries.withColumn("doc_id", F.when(is_common, F.col("doc_id")))
-    short = _prefix_length(size, 2 * threshold.shared, threshold.whole + threshold.shared)
-    bands = F.sequence("band", F.when(is_banded, F.col("last_band")).otherwise(F.col("band")))
-    smaller = entries.where(F.col("position") < short).withColumn("band", F.explode(bands))
+    banded = lines.select("*", once(_band(size).alias("band")))
+    bands = F.posexplode_outer(F.sequence("band", _band(largest_partner))).alias("step", "band")
+    seeking = banded.select(*_LINE, "settled", "prefix", bands)
+    least_partner = F.greatest(size, F.expr("1L << int(band)"))
+    spare = size * threshold.whole - least_partner * threshold.shared
+    short = (F.call_function("div", spare, F.lit(threshold.whole + threshold.shared)) + 1).cast("int")
+
+    def entries(outlines: DataFrame, tokens: Column) -> DataFrame:
+        listed = outlines.select("*", F.posexplode_outer(tokens).alias("position", "token"))
+        # The order of documents is worth its bytes only where it can spare many pairs.
+        return listed.withColumn("doc_id", F.when(is_common, F.col("doc_id")))
+
+    smaller = entries(seeking, F.slice("prefix", 1, short)).where(is_banded | (F.col("step") == 0))
+    larger = entries(banded, F.col("prefix"))
     key = F.when(is_banded, token.bitwiseXOR(F.col("band"))).otherwise(token)
     sought = F.when(is_common & ~settled, F.array(key, F.bitwise_not(key))).otherwise(F.array(key))
     filed = F.when(is_common & settled, F.bitwise_not(key)).otherwise(key)
-    met = _meetings(smaller.withColumn("key", F.explode(sought)), entries.withColumn("key", filed))
+    met = _meetings(smaller.withColumn("key", F.explode(sought)), larger.withColumn("key", filed))
 
     in_order = F.expr("one.size < other.size OR one.size = other.size AND one.line_id < other.line_id")
     reach = F.expr("least(one.size - one.position, other.size - other.position)")

@@ -21,9 +21,19 @@ def word_hashes(text: Column) -> Column:
 
 
 def word_set(text: Column) -> Column:
-    """The distinct ``word_hashes``. What feeds a transform is interpreted, so the gaps are removed after it."""
-    hashes = F.transform(_words_and_gaps(text), lambda word: F.xxhash64(word))
-    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+    """The distinct ``word_hashes``."""
+    return distinct_hashes(_words_and_gaps(text))
+
+
+def distinct_hashes(pieces: Column) -> Column:
+    """The distinct hashes of all but empty strings. What feeds a transform is interpreted, so those go after it."""
+    return F.array_except(F.transform(pieces, lambda word: F.xxhash64(word)), F.array(F.xxhash64(F.lit(""))))
+
+
+def spaced_lines(utf8: Column) -> Column:
+    """The lines of an encoded text, with blanks for all other white space. Bytes are searched faster than strings."""
+    text, has_others = utf8.cast("string"), reduce(or_, (F.contains(utf8, F.lit(c.encode())) for c in "\r\t\v\f"))
+    return F.split(F.when(has_others, F.regexp_replace(text, r"[\x09\x0B-\x0D]", " ")).otherwise(text), "\n")
 
 
 def has_word(text: Column) -> Column:
@@ -40,6 +50,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def once(*columns: Column) -> Column:
+    """The named columns, computed once per row. Spark would compute them anew for each row of a later explode."""
+    return F.inline_outer(F.array(F.struct(*columns)))
+
+
 def _words_and_gaps(text: Column) -> Column:
     """The words in order, with an empty one wherever white space repeats or ends the text.
 
