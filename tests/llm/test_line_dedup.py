@@ -2,6 +2,7 @@
 
 import random
 import time
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import tuples
 from tests.llm.corpus import documents, mutated, physical_plan, prose, with_clashing, words
+from tickstrata.llm import line_join
 from tickstrata.llm.jaccard import Threshold
 from tickstrata.llm.line_dedup import drop_repeated_lines
 from tickstrata.llm.line_join import crowds, leader_pairs, open_pairs, outline
@@ -117,6 +119,16 @@ def test_lines_meet_even_if_all_their_rarest_tokens_differ(spark, percent):
     assert set(tuples(open_pairs(lines, threshold))) == {(a, a + 1) for a in range(0, len(rows), 2)}
 
 
+def test_a_line_seeks_a_higher_band_with_fewer_tokens(spark):
+    frequent, threshold = 100 << 56, Threshold(0.8)
+    lines = spark.range(1).select("id", *outline(F.sequence(F.lit(frequent), F.lit(frequent + 51)), threshold))
+    lines = lines.withColumns({"line_id": F.col("id"), "doc_id": F.col("id"), "settled": F.lit(True)})
+    with patch.object(line_join, "_meetings", wraps=line_join._meetings) as meetings:
+        open_pairs(lines, threshold)
+    seeking, _ = meetings.call_args.args
+    assert sorted(tuples(seeking.groupBy("band").count())) == [(5, 6), (6, 1)]
+
+
 def test_any_white_space_parts_words_and_stays_as_it_was(spark):
     rows = [(n, f"é{n}{gap}語{n}\n語{n} é{n}\n{gap}\né{n} 語{n}") for n, gap in enumerate("\t\v\f\r\xa0")]
     assert sorted(tuples(drop_repeated_lines(documents(spark, rows), counters=64))) == brute_force(rows, 80)

@@ -51,7 +51,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def once(*columns: Column) -> Column:
-    """The named columns, computed once per row. Spark would compute them anew for each row of a later explode."""
+    """The named columns, computed once per row. Spark could otherwise inline them into each of their uses."""
     return F.inline_outer(F.array(F.struct(*columns)))
 
 
