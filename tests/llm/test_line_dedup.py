@@ -1,6 +1,7 @@
 """Line dedup against the comparison of every line with all earlier ones."""
 
 import random
+import re
 import time
 from unittest.mock import patch
 
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import tuples
 from tests.llm.corpus import documents, mutated, physical_plan, prose, with_clashing, words
-from tickstrata.llm import line_join
+from tickstrata.llm import line_dedup, line_join
 from tickstrata.llm.jaccard import Threshold
 from tickstrata.llm.line_dedup import drop_repeated_lines
 from tickstrata.llm.line_join import crowds, leader_pairs, open_pairs, outline
 from tickstrata.llm.rarity import Rarity, may_occur
 from tickstrata.llm.text import word_set
+from tickstrata.llm.workspace import setting
 from tickstrata.sources.scratch import Scratch
 
 
@@ -87,6 +89,50 @@ def test_tokens_come_rarest_first_without_a_join_or_a_copy_of_the_counts_in_each
         assert "Join" not in physical_plan(tokenized) and " AS levels" not in physical_plan(tokenized)
 
 
+@pytest.mark.parametrize("compiled", [True, False])
+def test_every_word_gets_its_token_at_any_place_of_a_line_of_any_length(spark, compiled):
+    rng = random.Random(4)
+    hashes = [(rng.getrandbits(52) << 12 | counter) - 2**63 for counter in range(200)]
+    lines = documents(spark, [(size, hashes[:size]) for size in range(201)], "size long, words array<long>")
+    levels = [((201 - place) ** 3).bit_length() - 1 for place in range(200)]
+    tokens = [level << 56 | word % 2**64 >> 8 for level, word in zip(levels, hashes, strict=True)]
+    with Scratch(spark) as scratch, setting(spark, "spark.sql.codegen.wholeStage", compiled):
+        tokenized = Rarity(lines, 4096, scratch).with_tokens(lines)
+        assert dict(tokenized.collect()) == {size: sorted(tokens[:size]) for size in range(201)}
+
+
+def test_levels_are_looked_up_in_compiled_methods_that_the_jvm_will_optimize(spark, capsys):
+    with Scratch(spark) as scratch, setting(spark, "spark.sql.adaptive.enabled", False):
+        lines = scratch.store(with_words(documents(spark, [(1, "a b c")])))
+        lines = lines.selectExpr("doc_id", "transform(words, word -> coalesce(word, 0L)) AS words")
+        Rarity(lines, 64, scratch).with_tokens(lines).explain("codegen")
+    looking_up = [stage for stage in capsys.readouterr().out.split("== Subtree") if ".getByte(" in stage]
+    assert len(looking_up) == 1
+    assert 0 < int(re.search(r"maxMethodCodeSize:(\d+)", looking_up[0])[1]) < 8000
+
+
+def test_texts_without_a_candidate_are_not_shuffled_to_fetch_the_candidates(spark):
+    rows = [(n, f"own{n} text{n}") for n in range(500)] + [(500, "a b c d e"), (501, "a b c d e f")]
+    frame, joined = type(documents(spark, [])), []
+    join = frame.join
+
+    def counting_join(left: DataFrame, right: DataFrame, *how) -> DataFrame:
+        if "text" in left.columns and "wanted" in right.columns:
+            joined.append(left.count())
+        return join(left, right, *how)
+
+    with patch.object(frame, "join", counting_join):
+        cleaned = drop_repeated_lines(documents(spark, rows), counters=4096)
+    assert joined == [0, 2]
+    assert sorted(tuples(cleaned)) == brute_force(rows, 80)
+
+
+def test_a_full_sieve_loses_no_match(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_SIEVE_BLOCKS", 2)
+    rows = awkward_corpus()
+    assert sorted(tuples(drop_repeated_lines(documents(spark, rows), counters=4096))) == brute_force(rows, 80)
+
+
 def test_a_word_is_as_common_as_its_count_wherever_its_counter_lies(spark):
     counts = {f"word{power}": 2**power - 1 for power in range(1, 10)}
     docs = documents(spark, enumerate(word for word, count in counts.items() for _ in range(count)))
