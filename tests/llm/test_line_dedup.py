@@ -106,7 +106,8 @@ def test_levels_are_looked_up_in_compiled_methods_that_the_jvm_will_optimize(spa
         lines = scratch.store(with_words(documents(spark, [(1, "a b c")])))
         lines = lines.selectExpr("doc_id", "transform(words, word -> coalesce(word, 0L)) AS words")
         Rarity(lines, 64, scratch).with_tokens(lines).explain("codegen")
-    looking_up = [stage for stage in capsys.readouterr().out.split("== Subtree") if ".getByte(" in stage]
+    stages = capsys.readouterr().out.split("== Subtree")
+    looking_up = [stage for stage in stages if ".getByte(" in stage and " >>> " in stage]
     assert len(looking_up) == 1
     assert 0 < int(re.search(r"maxMethodCodeSize:(\d+)", looking_up[0])[1]) < 8000
 
